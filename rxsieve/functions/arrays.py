@@ -1,4 +1,4 @@
-"""Searching sorted arrays, and turning named expressions into rows."""
+"""Literal arrays, and generators that turn expressions into rows."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -12,20 +12,9 @@ def double_array(values: Sequence[float]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
 
 
-def count_below(cuts: Column, value: Column, most: int, *, or_equal: bool = False) -> Column:
-    """How many of at most ``most`` ascending ``cuts`` lie below ``value``, by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        cut = F.get(cuts, passed + step - 1)
-        return F.when(cut <= value if or_equal else cut < value, passed + step).otherwise(passed)
-
-    steps = [2**bit for bit in reversed(range(max(most, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def place_among(cuts: Column, value: Column, most: int) -> Column:
-    """The number of ascending ``cuts`` below ``value``, those equal to it counting half."""
-    return (count_below(cuts, value, most) + count_below(cuts, value, most, or_equal=True)) / 2
+def computed_once(value: Column) -> Column:
+    """The value, behind a generator. A later filter on it is then not pushed down, to compute it again."""
+    return F.explode(F.array(value))
 
 
 def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:

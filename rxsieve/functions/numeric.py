@@ -1,5 +1,9 @@
 """Flags, ratios, money sums and z-scores that are defined for every input."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +21,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """At least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
 def ratio(numerator: Column | str, denominator: Column | str, default: float = 0.0) -> Column:
     """The quotient, or ``default`` where it is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(default))

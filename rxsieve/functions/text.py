@@ -11,5 +11,7 @@ def contains_any_case(column: str, text: str) -> Column:
 
 
 def number_text(value: Column, pattern: str) -> Column:
-    """The number in a Java decimal pattern such as ``#,##0.00``. Halves go to even, and minus signs are kept."""
-    return F.call_function("format_number", value, F.lit(pattern))
+    """The number in a Java pattern of up to three decimals. Halves go to even, and minus signs are kept."""
+    # Java takes 0.0005 for an exact half, although that double lies just above it.
+    corrected = F.when(F.abs(value) == 0.0005, value * 2).otherwise(value)
+    return F.call_function("format_number", corrected, F.lit(pattern))

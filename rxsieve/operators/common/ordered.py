@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rxsieve.functions.arrays import count_below
 from rxsieve.functions.numeric import as_column
+from rxsieve.operators.common.search import with_cuts_below
 
 SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 16
@@ -109,50 +109,43 @@ def _find_cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
     return F.from_json(F.lit(text), cuts.schema["cuts"].dataType), count
 
 
-def scan_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
-    *,
-    shaped_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``measures`` over each group of ``keys``, taken in ascending ``order``.
+def _with_slices(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add ``_slice``: 2i for the rows that lead up to cut i, 2i + 1 for those after a group's last cut i.
 
-    ``rows`` is read more than once, so it should be a table or close to one. When it is an aggregate,
-    ``shaped_like`` names the cheaper table to sample instead, which needs the key and order columns.
+    It is null in a group without cuts.
     """
-    position = _position(keys, order)
-    cuts, cut_count = _find_cuts(rows if shaped_like is None else shaped_like, position)
+    searched = with_cuts_below(rows.withColumn("_position", position), cuts, "_position", cut_count, "_cut")
+    next_cut, group = F.col("_cut"), F.col("_position.group")
+    leads_up, trails = (F.get(cuts, next_cut - back)["group"] == group for back in (0, 1))
+    return searched.select(*rows.columns, F.when(leads_up, 2 * next_cut).when(trails, 2 * next_cut - 1).alias("_slice"))
+
+
+def scan_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """``scan_groups`` by a plain window, for groups whose size is known to be bounded."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
 
-    def measured(frame: DataFrame, *partition: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return frame.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
 
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Add ``measures`` over each group of ``keys``, taken in ascending ``order``, which must have no ties.
+
+    ``rows`` is read more than once, so it should be a stored table or a projection of one.
+    """
+    position = _position(keys, order)
+    cuts, cut_count = _find_cuts(rows, position)
     if cut_count == 0:
-        return measured(rows, *keys)
+        return scan_small_groups(rows, keys, order, measures)
 
-    sliced = rows.withColumn("_slice", count_below(cuts, position, cut_count, or_equal=True))
-    bordering = [F.get(cuts, F.col("_slice") + offset)["group"] for offset in (-1, 0)]
-    cut_group = F.when(position["group"].isin(bordering), position["group"])
-    across_slices = Window.partitionBy("_group").orderBy("_slice")
+    sliced = _with_slices(rows, position, cuts, cut_count)
+    across_slices = Window.partitionBy(F.get(cuts, F.shiftright("_slice", 1))["group"]).orderBy("_slice")
     carried = (
-        sliced.withColumn("_group", cut_group)
-        .where(F.col("_group").isNotNull())
-        .groupBy("_group", "_slice")
+        sliced.where(F.col("_slice").isNotNull())
+        .groupBy("_slice")
         .agg(*(measure.summarise(measure.value, position["place"]).alias(name) for name, measure in measures.items()))
-        .select(
-            "_group",
-            "_slice",
-            *(measure.over(F.col(name), across_slices).alias(f"_carried_{name}") for name, measure in measures.items()),
-        )
-    )
-    return (
-        measured(sliced, *keys, "_slice")
-        .withColumn("_group", cut_group)
-        .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .select(
-            *rows.columns,
-            *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),
-        )
+        .select("_slice", *(measure.over(F.col(name), across_slices).alias(f"_in_{name}") for name, measure in measures.items()))
     )
+    combined = (measure.combine(F.col(name), F.col(f"_in_{name}")).alias(name) for name, measure in measures.items())
+    within_slices = scan_small_groups(sliced, [*keys, "_slice"], order, measures)
+    return within_slices.join(F.broadcast(carried), "_slice", "left").select(*rows.columns, *combined)

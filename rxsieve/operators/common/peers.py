@@ -10,23 +10,13 @@ from rxsieve.operators.common.joins import lookup
 
 
 def with_peer_zscore(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    *,
-    mean_as: str | None = None,
-    peers: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, *, mean_as: str | None = None
 ) -> DataFrame:
     """Add the sample z-score of ``value`` among rows with equal ``keys``, and their mean if it is named.
 
-    The score is null for a null key or a lone row. ``peers`` may name a cheaper frame with the same rows.
+    The score is null for a null key or a lone row. A window would put a whole peer group in one task.
     """
-    groups = (
-        (rows if peers is None else peers)
-        .dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_deviation"))
-    )
+    moments = F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_deviation")
+    groups = rows.dropna(subset=list(keys)).groupBy(*keys).agg(*moments)
     scored = lookup(rows, groups, keys).withColumn(name, zscore(value, F.col("_mean"), F.col("_deviation")))
     return (scored.withColumnRenamed("_mean", mean_as) if mean_as else scored).drop("_mean", "_deviation")

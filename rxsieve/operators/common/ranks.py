@@ -13,8 +13,8 @@ from rxsieve.sources.folders import materialize
 
 def _value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct value: the rows that ``tie`` on it, lie ``below`` it, and the group's ``size``."""
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("tie"))
-    return scan_groups(counts, keys, [value], {"below": sum_before("tie"), "size": group_sum("tie")}, shaped_like=rows)
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("tie")))
+    return scan_groups(counts, keys, [value], {"below": sum_before("tie"), "size": group_sum("tie")})
 
 
 def percentile_ranks(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -14,6 +14,9 @@ from rxsieve.functions.numeric import money_sum
 
 WINDOW_DAYS = 90
 
+# Daily maxima are taken for this many days at once, as the columns of one aggregate.
+DAYS_PER_ROW = 32
+
 
 def changes(start: Column, stop: Column, amount: Column) -> Column:
     """Generator of ``day`` and ``change``: ``amount`` comes in on ``start`` and is gone on ``stop``."""
@@ -26,7 +29,7 @@ def changes(start: Column, stop: Column, amount: Column) -> Column:
 
 
 def levels(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to daily ``change`` totals the ``level`` that they reach, and the day ``until`` which it lasts."""
+    """Add the ``level`` that all changes up to a row's day reach, and the next row's day, ``until`` which it lasts."""
     by_day = Window.partitionBy(*keys).orderBy("day")
     return events.withColumns({"level": F.sum("change").over(by_day), "until": F.lead("day").over(by_day)})
 
@@ -54,25 +57,26 @@ def trailing_totals(
     *,
     distinct: Mapping[str, Column | str],
     counts: Mapping[str, Column] | None = None,
+    amounts: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``keys`` and ``service_date`` with a claim, about the ``days`` days that end on it.
 
-    It has ``claim_count``, ``cost``, the number of non-null values of each ``distinct`` expression, and
-    the number of claims that meet each condition in ``counts``. Distinct values are never gathered into
-    sets: their number is the running sum of values that come into the window and leave it.
+    It has ``claim_count``, the number of non-null values of each ``distinct`` expression, the claims that
+    meet each condition in ``counts``, and the sum of each money column in ``amounts``. Distinct values are
+    never gathered into sets: their number is the running sum of values that come into the window and leave it.
     """
     conditions = {"claim_count": F.lit(True), **(counts or {})}
     facts = claims.select(
         *keys,
         service_day().alias("day"),
-        "total_cost",
+        *amounts,
         *(condition.alias(f"_{name}") for name, condition in conditions.items()),
     )
     daily = (
         facts.unionByName(_visibility_changes(claims, keys, list(distinct.values()), days), allowMissingColumns=True)
         .groupBy(*keys, "day")
         .agg(
-            money_sum("total_cost").alias("_cost"),
+            *(money_sum(name).alias(f"_{name}") for name in amounts),
             *(F.count_if(f"_{name}").alias(f"_{name}") for name in conditions),
             *(
                 F.sum(F.when(F.col("kind") == kind, F.col("change")).otherwise(0)).alias(f"_{name}")
@@ -86,7 +90,7 @@ def trailing_totals(
         *keys,
         date_of(F.col("day")).alias("service_date"),
         "_claim_count",
-        money_sum("_cost", trailing).alias("cost"),
+        *(money_sum(f"_{name}", trailing).alias(name) for name in amounts),
         *(F.sum(f"_{name}").over(trailing).alias(name) for name in conditions),
         *(F.sum(f"_{name}").over(so_far).alias(name) for name in distinct),
     )
@@ -97,24 +101,19 @@ def with_trailing_top_count(windows: DataFrame, claims: DataFrame, key: str, par
     """Add to ``trailing_totals`` rows ``top_count``, the claims of the window's most frequent ``partner``.
 
     A partner's count is constant between the days on which one of its claims comes or goes. Only
-    stretches above one claim are spread out into days, as every window with a claim reaches one.
+    stretches above one claim matter, as every window with a claim reaches one.
     """
-    events = (
-        claims.select(key, partner, changes(service_day(), service_day() + days, F.lit(1)))
-        .groupBy(key, partner, "day")
-        .agg(F.sum("change").alias("change"))
-    )
-    stretches = (
-        levels(events, [key, partner])
-        .where(F.col("level") > 1)
-        .groupBy(key, "day", "until")
-        .agg(F.max("level").alias("level"))
-    )
-    # A key now has at most ``days`` stretches per start day, so it is safe to bring them together first.
-    highest = (
-        stretches.repartition(key)
-        .select(key, "level", F.explode(F.sequence("day", F.col("until") - 1)).alias("day"))
-        .groupBy(key, date_of(F.col("day")).alias("service_date"))
-        .agg(F.max("level").alias("top_count"))
-    )
-    return windows.join(highest, [key, "service_date"], "left").fillna({"top_count": 1})
+    daily = claims.groupBy(key, partner, service_day().alias("filled")).count().repartition(key, partner)
+    events = daily.select(key, partner, changes(F.col("filled"), F.col("filled") + days, F.col("count")))
+    stretches = levels(events, [key, partner]).where((F.col("level") > 1) & (F.col("until") > F.col("day")))
+
+    def block_of(day: Column) -> Column:
+        return day - F.pmod(day, F.lit(DAYS_PER_ROW))
+
+    blocks = F.sequence(block_of(F.col("day")), F.col("until") - 1, F.lit(DAYS_PER_ROW))
+    days_of_block = (F.col("block") + offset for offset in range(DAYS_PER_ROW))
+    maxima = [F.max(F.when((F.col("day") <= day) & (day < F.col("until")), F.col("level"))) for day in days_of_block]
+    highest = stretches.withColumn("block", F.explode(blocks)).groupBy(key, "block").agg(F.array(maxima).alias("maxima"))
+    top_count = F.coalesce(F.get("maxima", (service_day() - F.col("block")).cast("int")), F.lit(1))
+    joined = windows.withColumn("block", block_of(service_day())).join(highest, [key, "block"], "left")
+    return joined.select(*windows.columns, top_count.alias("top_count"))

@@ -74,24 +74,23 @@ def add_contributions(
 
 def explain(inputs: DataFrame, model: BoostedModel) -> DataFrame:
     """Per claim: ``base_value``, ``margin``, and structs of the ``contributions`` and ``raw_values`` by feature."""
-    trees, features = model.trees, list(model.scaling.features)
+    trees, scaling, features = model.trees, model.scaling, list(model.scaling.features)
 
     @F.arrow_udf(schema_of(**dict.fromkeys(features, DOUBLE)))
     def contributions(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         tables: dict[int, np.ndarray] = {}
-        for columns in batches:
-            values = {name: column.to_numpy() for name, column in zip(features, columns, strict=True)}
-            totals = {name: np.zeros(len(columns[0])) for name in features}
-            add_contributions(trees, values, totals, tables)
+        for batch in batches:
+            totals = {name: np.zeros(len(batch[0])) for name in features}
+            add_contributions(trees, scaling.standardise(batch), totals, tables)
             yield pa.StructArray.from_arrays(list(totals.values()), features)
 
     explained = inputs.select(
         "claim_id",
         F.lit(base_value(trees)).alias("base_value"),
-        contributions(*model.scaling.columns()).alias("contributions"),
+        contributions(*features).alias("contributions"),
         F.struct(*features).alias("raw_values"),
     )
-    return explained.withColumn("margin", sum((F.col("contributions")[name] for name in features), F.col("base_value")))
+    return explained.withColumn("margin", F.expr(" + contributions.".join(["base_value", *features])))
 
 
 def explained_features(explained: DataFrame) -> list[str]:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsieve.functions.arrays import place_among
 from rxsieve.operators.common.joins import lookup
 from rxsieve.operators.common.ranks import approximate_cuts
-from rxsieve.operators.features.entities import each_side
+from rxsieve.operators.common.search import with_place_among
+from rxsieve.operators.features.totals import each_side
 
 # 2 ** 13 registers give a standard error of about 1.2%. Small sets stay small and all but exact.
 SKETCH_BITS = 13
@@ -40,8 +40,8 @@ def approximate_cost_percentiles(claims: DataFrame) -> DataFrame:
         .groupBy("therapeutic_class")
         .agg(approximate_cuts("total_cost", PERCENTILE_CUTS).alias("cuts"))
     )
-    place = place_among(F.col("cuts"), F.col("total_cost"), PERCENTILE_CUTS)
-    estimate = F.when(F.col("cuts").isNotNull(), (place + 0.5) / (PERCENTILE_CUTS + 1))
-    return lookup(claims, class_cuts, "therapeutic_class").select(
-        "claim_id", "therapeutic_class", "total_cost", estimate.alias("estimated_percentile")
-    )
+    costs = claims.select("claim_id", "therapeutic_class", "total_cost")
+    with_cuts = lookup(costs, class_cuts, "therapeutic_class")
+    placed = with_place_among(with_cuts, F.col("cuts"), "total_cost", PERCENTILE_CUTS, "place")
+    estimate = F.when(F.col("therapeutic_class").isNotNull(), (F.col("place") + 0.5) / (PERCENTILE_CUTS + 1))
+    return placed.select(*costs.columns, estimate.alias("estimated_percentile"))

@@ -1,19 +1,17 @@
 """Behaviour profiles of prescribers and pharmacies.
 
-Claims are summed once per prescriber-pharmacy pair and both profiles roll that table up. Counting its
-rows gives the distinct partners, so no aggregate has to hold a set.
+``links`` are stored totals per prescriber, pharmacy and member, or finer. Distinct partners and members
+are counted as rows of a rolled-up table, so no aggregate has to hold a set.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxsieve.functions.arrays import one_row_each
-from rxsieve.functions.claims import OPIOID_CLASS, has_status, is_after_hours, is_controlled, is_weekend, total_mme
 from rxsieve.functions.numeric import money_sum
 from rxsieve.operators.common.peers import with_peer_zscore
 from rxsieve.operators.common.ranks import exact_quantile
-
-PAIR = ["prescriber_id", "pharmacy_id"]
+from rxsieve.operators.features.totals import PAIR, per_claim, roll_up
+from rxsieve.sources.folders import materialize
 
 PRESCRIBER_FEATURES = (
     "presc_total_claims",
@@ -57,107 +55,76 @@ PHARMACY_FEATURES = (
 )
 
 
-def each_side() -> Column:
-    """Generator of ``entity_kind``, ``entity_id`` and ``partner_id``: a claim as either provider sees it."""
-    prescriber, pharmacy = F.col("prescriber_id"), F.col("pharmacy_id")
-    sides = {
-        "prescriber": {"entity_id": prescriber, "partner_id": pharmacy},
-        "pharmacy": {"entity_id": pharmacy, "partner_id": prescriber},
-    }
-    return one_row_each("entity_kind", sides)
-
-
-def pair_totals(claims: DataFrame) -> DataFrame:
-    """Additive totals of every prescriber and pharmacy that share a claim."""
-    return claims.groupBy(PAIR).agg(
-        F.count("*").alias("pair_claims"),
-        money_sum("total_cost").alias("cost"),
-        F.sum("quantity").alias("units"),
-        F.count_if(is_controlled()).alias("controlled"),
-        F.count_if(is_weekend()).alias("weekend"),
-        F.count_if(is_after_hours()).alias("after_hours"),
-        F.count_if(has_status("reversed")).alias("reversed"),
-        F.count_if(has_status("rejected")).alias("rejected"),
-        F.count_if("is_brand").alias("brand"),
-    )
-
-
-def _per_claim(total: Column) -> Column:
-    return total / F.sum("pair_claims")
-
-
 def _common_measures(prefix: str) -> list[Column]:
     return [
-        F.sum("pair_claims").alias(f"{prefix}_total_claims"),
+        F.sum("claims").alias(f"{prefix}_total_claims"),
         money_sum("cost").alias(f"{prefix}_total_cost"),
-        _per_claim(money_sum("cost")).alias(f"{prefix}_avg_cost"),
-        _per_claim(F.sum("units")).alias(f"{prefix}_avg_quantity"),
+        per_claim(money_sum("cost")).alias(f"{prefix}_avg_cost"),
+        per_claim(F.sum("units")).alias(f"{prefix}_avg_quantity"),
         F.sum("controlled").alias(f"{prefix}_controlled_count"),
-        _per_claim(F.sum("controlled")).alias(f"{prefix}_controlled_ratio"),
-        _per_claim(F.sum("after_hours")).alias(f"{prefix}_after_hours_ratio"),
+        per_claim(F.sum("controlled")).alias(f"{prefix}_controlled_ratio"),
+        per_claim(F.sum("after_hours")).alias(f"{prefix}_after_hours_ratio"),
     ]
 
 
-def _claims_per_member(prefix: str) -> Column:
-    return F.col(f"{prefix}_total_claims") / F.col(f"{prefix}_unique_members")
-
-
-def _with_median_cost(profile: DataFrame, claims: DataFrame, key: str, name: str) -> DataFrame:
-    return profile.join(exact_quantile(claims, [key], "total_cost", 0.5, name), key, "left")
-
-
-def prescriber_profile(claims: DataFrame, pairs: DataFrame, prescribers: DataFrame, *, median: bool = True) -> DataFrame:
-    """One row of ``PRESCRIBER_FEATURES`` per prescriber with claims; ``pairs`` is ``pair_totals(claims)``.
-
-    The exact median is the costliest column and no model reads it, so it can be left out.
-    """
+def prescriber_behaviour(links: DataFrame, prescribers: DataFrame) -> DataFrame:
+    """Per prescriber with claims, all ``PRESCRIBER_FEATURES`` but the median, which needs the claims themselves."""
     totals = (
-        pairs.groupBy("prescriber_id")
+        roll_up(links, PAIR)
+        .groupBy("prescriber_id")
         .agg(
             *_common_measures("presc"),
             F.count("*").alias("presc_unique_pharmacies"),
-            _per_claim(F.max("pair_claims")).alias("presc_top_pharmacy_pct"),
-            _per_claim(F.sum("weekend")).alias("presc_weekend_ratio"),
+            per_claim(F.max("claims")).alias("presc_top_pharmacy_pct"),
+            per_claim(F.sum("weekend")).alias("presc_weekend_ratio"),
         )
-        .join(prescribers.select("prescriber_id", "specialty"), "prescriber_id", "left")
     )
     patients = (
-        claims.groupBy("prescriber_id", "member_id")
-        .agg(F.sum(F.when(F.col("therapeutic_class") == OPIOID_CLASS, total_mme())).alias("mme"))
+        roll_up(links, ["prescriber_id", "member_id"])
         .groupBy("prescriber_id")
         .agg(
             F.count("*").alias("presc_unique_members"),
-            F.coalesce(F.avg("mme"), F.lit(0.0)).alias("presc_avg_mme_per_patient"),
+            F.avg("claims").alias("presc_claims_per_member"),
+            F.coalesce(F.avg("opioid_mme"), F.lit(0.0)).alias("presc_avg_mme_per_patient"),
         )
     )
-    profile = totals.join(patients, "prescriber_id").withColumn("presc_claims_per_member", _claims_per_member("presc"))
-    if median:
-        profile = _with_median_cost(profile, claims, "prescriber_id", "presc_median_cost")
-    profile = with_peer_zscore(profile, ["specialty"], "presc_avg_cost", "presc_cost_peer_zscore", peers=totals)
-    return profile.select("prescriber_id", *(name for name in PRESCRIBER_FEATURES if name in profile.columns))
+    details = prescribers.select("prescriber_id", "specialty")
+    profile = materialize(totals.join(patients, "prescriber_id").join(details, "prescriber_id", "left"))
+    return with_peer_zscore(profile, ["specialty"], "presc_avg_cost", "presc_cost_peer_zscore")
 
 
-def pharmacy_profile(claims: DataFrame, pairs: DataFrame, pharmacies: DataFrame, *, median: bool = True) -> DataFrame:
-    """One row of ``PHARMACY_FEATURES`` per pharmacy with claims; arguments as for ``prescriber_profile``."""
+def pharmacy_behaviour(links: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Per pharmacy with claims, all ``PHARMACY_FEATURES`` but the median, which needs the claims themselves."""
     totals = (
-        pairs.groupBy("pharmacy_id")
+        roll_up(links, PAIR)
+        .groupBy("pharmacy_id")
         .agg(
             *_common_measures("pharm"),
             F.count("*").alias("pharm_unique_prescribers"),
-            _per_claim(F.max("pair_claims")).alias("pharm_top_prescriber_pct"),
-            _per_claim(F.sum("reversed")).alias("pharm_reversal_rate"),
-            _per_claim(F.sum("rejected")).alias("pharm_rejection_rate"),
-            _per_claim(F.sum("brand")).alias("pharm_brand_ratio"),
+            per_claim(F.max("claims")).alias("pharm_top_prescriber_pct"),
+            per_claim(F.sum("reversed")).alias("pharm_reversal_rate"),
+            per_claim(F.sum("rejected")).alias("pharm_rejection_rate"),
+            per_claim(F.sum("brand")).alias("pharm_brand_ratio"),
         )
-        .join(pharmacies.select("pharmacy_id", "pharmacy_type", "state"), "pharmacy_id", "left")
     )
-    patients = claims.groupBy("pharmacy_id").agg(F.count_distinct("member_id").alias("pharm_unique_members"))
-    profile = totals.join(patients, "pharmacy_id").withColumn("pharm_claims_per_member", _claims_per_member("pharm"))
-    if median:
-        profile = _with_median_cost(profile, claims, "pharmacy_id", "pharm_median_cost")
-    for peer_keys, value, name in (
-        (["pharmacy_type", "state"], "pharm_avg_cost", "pharm_cost_peer_zscore"),
-        (["pharmacy_type"], "pharm_total_claims", "pharm_volume_peer_zscore"),
-    ):
-        profile = with_peer_zscore(profile, peer_keys, value, name, peers=totals)
-    return profile.select("pharmacy_id", *(name for name in PHARMACY_FEATURES if name in profile.columns))
+    patients = (
+        roll_up(links, ["pharmacy_id", "member_id"])
+        .groupBy("pharmacy_id")
+        .agg(F.count("*").alias("pharm_unique_members"), F.avg("claims").alias("pharm_claims_per_member"))
+    )
+    details = pharmacies.select("pharmacy_id", "pharmacy_type", "state")
+    profile = materialize(totals.join(patients, "pharmacy_id").join(details, "pharmacy_id", "left"))
+    by_cost = with_peer_zscore(profile, ["pharmacy_type", "state"], "pharm_avg_cost", "pharm_cost_peer_zscore")
+    return with_peer_zscore(by_cost, ["pharmacy_type"], "pharm_total_claims", "pharm_volume_peer_zscore")
+
+
+def prescriber_profile(behaviour: DataFrame, claims: DataFrame) -> DataFrame:
+    """All ``PRESCRIBER_FEATURES``: ``prescriber_behaviour`` and the exact median cost."""
+    medians = exact_quantile(claims, ["prescriber_id"], "total_cost", 0.5, "presc_median_cost")
+    return behaviour.join(medians, "prescriber_id", "left").select("prescriber_id", *PRESCRIBER_FEATURES)
+
+
+def pharmacy_profile(behaviour: DataFrame, claims: DataFrame) -> DataFrame:
+    """All ``PHARMACY_FEATURES``: ``pharmacy_behaviour`` and the exact median cost."""
+    medians = exact_quantile(claims, ["pharmacy_id"], "total_cost", 0.5, "pharm_median_cost")
+    return behaviour.join(medians, "pharmacy_id", "left").select("pharmacy_id", *PHARMACY_FEATURES)

@@ -1,61 +1,41 @@
-"""Prescriber and pharmacy summaries that can be merged batch by batch.
+"""Prescriber and pharmacy summaries from totals that can be merged batch by batch.
 
-Distinct counts and top shares cannot be added up, so what is kept are links: one row of additive totals
-per entity and partner, and per entity and member. The summaries follow from the links exactly.
+Distinct counts and top shares cannot be added up, so what is kept are totals per prescriber, pharmacy
+and member. The summaries follow from those exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsieve.functions.arrays import one_row_each
-from rxsieve.functions.claims import is_controlled
-from rxsieve.functions.numeric import flag, money_sum
-from rxsieve.operators.features.entities import each_side
-from rxsieve.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
-
-LINK = ["entity_kind", "entity_id", "link_kind", "linked_id"]
-LINK_SCHEMA = schema_of(**dict.fromkeys(LINK, TEXT), claims=LONG, controlled=LONG, cost=DOUBLE, last_service_date=DATE)
-LINK_INPUTS = ["prescriber_id", "pharmacy_id", "member_id", "service_date", "dea_schedule", "total_cost"]
-
-
-def merge_links(links: DataFrame) -> DataFrame:
-    """One row per link, with the totals of all its rows."""
-    return links.groupBy(LINK).agg(
-        F.sum("claims").alias("claims"),
-        F.sum("controlled").alias("controlled"),
-        money_sum("cost").alias("cost"),
-        F.max("last_service_date").alias("last_service_date"),
-    )
-
-
-def claim_links(claims: DataFrame) -> DataFrame:
-    """The four links that each claim adds to, ready for ``merge_links``."""
-    targets = {"partner": {"linked_id": F.col("partner_id")}, "member": {"linked_id": F.col("member_id")}}
-    return claims.select(each_side(), *LINK_INPUTS).select(
-        "entity_kind",
-        "entity_id",
-        one_row_each("link_kind", targets),
-        F.lit(1).alias("claims"),
-        flag(is_controlled()).alias("controlled"),
-        F.col("total_cost").alias("cost"),
-        F.col("service_date").alias("last_service_date"),
+from rxsieve.functions.numeric import money_sum
+from rxsieve.operators.features.totals import PAIR, each_side, per_claim, roll_up
+
+ENTITY = ["entity_kind", "entity_id"]
+
+
+def summarise_entities(links: DataFrame) -> DataFrame:
+    """One summary per prescriber and pharmacy. ``links`` may hold several rows for the same keys."""
+    by_partner = (
+        roll_up(links, PAIR)
+        .select(each_side(), "*")
+        .groupBy(ENTITY)
+        .agg(
+            F.sum("claims").alias("total_claims"),
+            F.count("*").alias("unique_partners"),
+            money_sum("cost").alias("total_cost"),
+            per_claim(F.sum("controlled")).alias("controlled_ratio"),
+            per_claim(F.max("claims")).alias("top_partner_pct"),
+            F.max("last_service_date").alias("last_service_date"),
+        )
     )
-
-
-def summarise_links(links: DataFrame) -> DataFrame:
-    """One summary per prescriber and pharmacy, from merged links."""
-    to_partner = F.col("link_kind") == "partner"
-
-    def with_partners(total: str) -> Column:
-        return F.when(to_partner, F.col(total))
-
-    total_claims = F.sum(with_partners("claims"))
-    return links.groupBy("entity_kind", "entity_id").agg(
-        total_claims.alias("total_claims"),
-        F.count_if(~to_partner).alias("unique_members"),
-        F.count_if(to_partner).alias("unique_partners"),
-        money_sum(with_partners("cost")).alias("total_cost"),
-        (F.sum(with_partners("controlled")) / total_claims).alias("controlled_ratio"),
-        (F.max(with_partners("claims")) / total_claims).alias("top_partner_pct"),
-        F.max("last_service_date").alias("last_service_date"),
+    members = links.select(each_side(), "member_id").groupBy(ENTITY).agg(F.count_distinct("member_id").alias("unique_members"))
+    return by_partner.join(members, ENTITY).select(
+        *ENTITY,
+        "total_claims",
+        "unique_members",
+        "unique_partners",
+        "total_cost",
+        "controlled_ratio",
+        "top_partner_pct",
+        "last_service_date",
     )

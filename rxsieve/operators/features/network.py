@@ -1,14 +1,15 @@
-"""How exclusive a prescriber and a pharmacy are to each other, and how widely a member shops."""
+"""How exclusive a prescriber and a pharmacy are to each other, and how widely a member shops.
+
+``links`` are totals at the grain that a function needs, or finer.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsieve.functions.claims import is_controlled
 from rxsieve.functions.numeric import flag
 from rxsieve.operators.common.joins import lookup
-from rxsieve.operators.features.entities import PAIR
-
-MEMBER_CLASS = ["member_id", "therapeutic_class"]
+from rxsieve.operators.features.totals import LINK, MEMBER_CLASS, PAIR, per_claim, totals_by
+from rxsieve.sources.folders import materialize
 
 NETWORK_FEATURES = (
     "pair_claim_count",
@@ -28,6 +29,11 @@ NETWORK_FEATURES = (
 SHOPPING_SOURCES = 3
 
 
+def network_links(claims: DataFrame) -> DataFrame:
+    """Stored ``links`` with only the totals that the network features read."""
+    return materialize(totals_by(claims, LINK).select(*LINK, "claims", "controlled"))
+
+
 def with_exclusivity(pairs: DataFrame, prescriber_totals: DataFrame, pharmacy_totals: DataFrame) -> DataFrame:
     """Join both sides' totals to each pair's ``pair_claim_count``, and add its share of either."""
     shared = F.col("pair_claim_count")
@@ -40,9 +46,14 @@ def with_exclusivity(pairs: DataFrame, prescriber_totals: DataFrame, pharmacy_to
     )
 
 
-def pair_exclusivity(claims: DataFrame) -> DataFrame:
+def pair_counts(links: DataFrame) -> DataFrame:
+    """The ``pair_claim_count`` of every prescriber and pharmacy that share a claim."""
+    return links.groupBy(PAIR).agg(F.sum("claims").alias("pair_claim_count"))
+
+
+def pair_exclusivity(links: DataFrame) -> DataFrame:
     """One row per prescriber-pharmacy pair with its claim count, both sides' totals and its shares of them."""
-    pairs = claims.groupBy(PAIR).agg(F.count("*").alias("pair_claim_count"))
+    pairs = pair_counts(links)
     return with_exclusivity(
         pairs,
         pairs.groupBy("prescriber_id").agg(F.sum("pair_claim_count").alias("presc_total_claims")),
@@ -50,21 +61,21 @@ def pair_exclusivity(claims: DataFrame) -> DataFrame:
     )
 
 
-def member_totals(claims: DataFrame) -> DataFrame:
+def member_totals(links: DataFrame) -> DataFrame:
     """Each member's claims, controlled share and distinct pharmacies and prescribers."""
-    by_pharmacy = claims.groupBy("member_id").agg(
+    by_pharmacy = links.groupBy("member_id").agg(
         F.count_distinct("pharmacy_id").alias("member_unique_pharmacies"),
-        F.count("*").alias("member_total_claims"),
-        (F.count_if(is_controlled()) / F.count("*")).alias("member_controlled_ratio"),
+        F.sum("claims").alias("member_total_claims"),
+        per_claim(F.sum("controlled")).alias("member_controlled_ratio"),
     )
-    by_prescriber = claims.groupBy("member_id").agg(F.count_distinct("prescriber_id").alias("member_unique_prescribers"))
+    by_prescriber = links.groupBy("member_id").agg(F.count_distinct("prescriber_id").alias("member_unique_prescribers"))
     return by_pharmacy.join(by_prescriber, "member_id", "left")
 
 
-def member_class_totals(claims: DataFrame) -> DataFrame:
+def member_class_totals(links: DataFrame) -> DataFrame:
     """Each member's distinct prescribers per class; the row for claims without a class has no count."""
     prescribers = F.when(F.col("therapeutic_class").isNotNull(), F.count_distinct("prescriber_id"))
-    return claims.groupBy(MEMBER_CLASS).agg(prescribers.alias("member_class_unique_prescribers"))
+    return links.groupBy(MEMBER_CLASS).agg(prescribers.alias("member_class_unique_prescribers"))
 
 
 def with_shopping_signals(member_classes: DataFrame, members: DataFrame) -> DataFrame:
@@ -77,8 +88,8 @@ def with_shopping_signals(member_classes: DataFrame, members: DataFrame) -> Data
     )
 
 
-def with_network_features(claims: DataFrame) -> DataFrame:
+def with_network_features(claims: DataFrame, links: DataFrame) -> DataFrame:
     """Add all ``NETWORK_FEATURES``. The totals meet each other first, so the claims are joined only twice."""
-    shopping = with_shopping_signals(member_class_totals(claims), member_totals(claims))
-    joined = lookup(lookup(claims, pair_exclusivity(claims), PAIR), shopping, MEMBER_CLASS)
+    shopping = with_shopping_signals(member_class_totals(links), member_totals(links))
+    joined = lookup(lookup(claims, pair_exclusivity(links), PAIR), shopping, MEMBER_CLASS)
     return joined.select(*claims.columns, *NETWORK_FEATURES)

@@ -67,7 +67,10 @@ def with_rules(
     ``thresholds`` overrides defaults by rule name; ``enable`` switches optional rules on.
     """
     flags = {name: flag(fires) for name, fires in _conditions(features.columns, thresholds or {}, enable).items()}
-    return features.withColumns(flags).withColumn("rule_flags_count", sum(F.col(name) for name in flags))
+    # The lambda also keeps this projection apart from the joins below it. Generated as one method they
+    # exceed the 8,000 bytes that the JVM compiles, and run several times slower.
+    count = F.aggregate(F.array(*flags), F.lit(0), lambda total, fired: total + fired)
+    return features.withColumns(flags).withColumn("rule_flags_count", count)
 
 
 def compare_thresholds(features: DataFrame, thresholds: Mapping[str, float], enable: Collection[str] = ()) -> DataFrame:

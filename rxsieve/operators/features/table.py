@@ -2,26 +2,27 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsieve.functions.claims import is_controlled
-from rxsieve.functions.numeric import share
 from rxsieve.operators.common.joins import lookup
 from rxsieve.operators.features import entities, network
 from rxsieve.operators.features.claim import CLAIM_FEATURES, class_cost_ranks, with_fill_features
-from rxsieve.operators.features.entities import PAIR, PHARMACY_FEATURES, PRESCRIBER_FEATURES
-from rxsieve.operators.features.network import MEMBER_CLASS, NETWORK_FEATURES
+from rxsieve.operators.features.entities import PHARMACY_FEATURES, PRESCRIBER_FEATURES
+from rxsieve.operators.features.network import NETWORK_FEATURES
 from rxsieve.operators.features.rules import RULE_COLUMNS, with_rules
-from rxsieve.sources.folders import store_all
+from rxsieve.operators.features.totals import LINK, MEMBER_CLASS, PAIR, per_claim, totals_by
+from rxsieve.session import run_together
+from rxsieve.sources.folders import materialize, store_all
 
 DERIVED_COLUMNS = (*CLAIM_FEATURES, *PRESCRIBER_FEATURES, *PHARMACY_FEATURES, *NETWORK_FEATURES, *RULE_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Stored tables with everything that a claim's features need to know about other claims."""
+    """Everything that a claim's features need to know about other claims."""
 
     pairs: DataFrame
     prescribers: DataFrame
@@ -31,32 +32,41 @@ class Profiles:
     cost_ranks: DataFrame
 
     @classmethod
-    def build(
-        cls, claims: DataFrame, prescribers: DataFrame, pharmacies: DataFrame, folder: str, *, medians: bool = True
-    ) -> "Profiles":
-        """Profile ``claims`` and store the tables in ``folder``."""
+    def build(cls, claims: DataFrame, prescribers: DataFrame, pharmacies: DataFrame) -> "Profiles":
+        """Profile ``claims``, without the two medians."""
         spark = claims.sparkSession
-        totals = store_all(
-            spark,
-            folder,
-            pairs=lambda: entities.pair_totals(claims),
-            members=lambda: network.member_totals(claims),
-            member_classes=lambda: network.member_class_totals(claims),
-            cost_ranks=lambda: class_cost_ranks(claims),
-        )
-        providers = store_all(
-            spark,
-            folder,
-            prescribers=lambda: entities.prescriber_profile(claims, totals["pairs"], prescribers, median=medians),
-            pharmacies=lambda: entities.pharmacy_profile(claims, totals["pairs"], pharmacies, median=medians),
-        )
-        return cls(**totals, **providers)
+
+        def from_links() -> dict[str, DataFrame]:
+            links = materialize(totals_by(claims, LINK))
+            builders = {
+                "prescribers": lambda: entities.prescriber_behaviour(links, prescribers),
+                "pharmacies": lambda: entities.pharmacy_behaviour(links, pharmacies),
+                "pairs": lambda: network.pair_counts(links),
+                "members": lambda: network.member_totals(links),
+                "member_classes": lambda: network.member_class_totals(links),
+            }
+            return run_together(spark, builders)
+
+        built = run_together(spark, {"from_links": from_links, "cost_ranks": lambda: class_cost_ranks(claims)})
+        return cls(**built["from_links"], cost_ranks=built["cost_ranks"])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Profiles":
-        """The tables that ``build`` stored in ``folder``."""
+        """The tables that ``save`` wrote to ``folder``."""
         return cls(**{table.name: spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)})
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write each table to ``folder``."""
+        store_all(spark, folder, **{table.name: partial(getattr, self, table.name) for table in fields(self)})
+
+    def with_medians(self, claims: DataFrame) -> "Profiles":
+        """Add both providers' exact median cost: the costliest columns, and ones that no model reads."""
+        builders = {
+            "prescribers": lambda: entities.prescriber_profile(self.prescribers, claims),
+            "pharmacies": lambda: entities.pharmacy_profile(self.pharmacies, claims),
+        }
+        return replace(self, **run_together(claims.sparkSession, builders))
+
     def covering(self, claims: DataFrame) -> "Profiles":
         """These profiles, for claims they were not built from.
 
@@ -73,14 +83,13 @@ class Profiles:
 def with_features(
     claims: DataFrame, drugs: DataFrame, profiles: Profiles, thresholds: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Add the ``DERIVED_COLUMNS`` from stored profiles.
+    """Add the ``DERIVED_COLUMNS``.
 
     The six profile tables are combined into three first, so even when none is small enough to broadcast
     the claims are shuffled three times, and the widest table comes last.
     """
     shopping = network.with_shopping_signals(profiles.member_classes, profiles.members)
-    pair_counts = profiles.pairs.select(*PAIR, F.col("pair_claims").alias("pair_claim_count"))
-    providers = network.with_exclusivity(pair_counts, profiles.prescribers, profiles.pharmacies)
+    providers = network.with_exclusivity(profiles.pairs, profiles.prescribers, profiles.pharmacies)
     joined = lookup(claims, profiles.cost_ranks, ["therapeutic_class", "total_cost"])
     joined = lookup(lookup(joined, shopping, MEMBER_CLASS), providers, PAIR)
     features = with_rules(with_fill_features(joined, drugs), thresholds)
@@ -89,6 +98,7 @@ def with_features(
 
 
 def rule_inputs(claims: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Just the features that the rules read, in one lazy plan without stored profiles."""
-    pharmacies = claims.groupBy("pharmacy_id").agg(share(is_controlled()).alias("pharm_controlled_ratio"))
-    return with_fill_features(lookup(network.with_network_features(claims), pharmacies, "pharmacy_id"), drugs)
+    """Just the features that the rules read, which need neither the provider profiles nor the cost ranks."""
+    links = network.network_links(claims)
+    pharmacies = links.groupBy("pharmacy_id").agg(per_claim(F.sum("controlled")).alias("pharm_controlled_ratio"))
+    return with_fill_features(lookup(network.with_network_features(claims, links), pharmacies, "pharmacy_id"), drugs)

@@ -86,7 +86,7 @@ def pharmacy_links(scored: DataFrame, count: int = 10) -> DataFrame:
 
 
 def peer_comparison(profiles: DataFrame, measures: Sequence[str] = PEER_MEASURES) -> DataFrame:
-    """Each measure of a stored ``prescriber_profile`` beside its claim-weighted mean in the same specialty."""
+    """Each measure of ``prescriber_behaviour`` beside its claim-weighted mean in the same specialty."""
     weight = F.col("presc_total_claims")
     means = (
         (F.sum(weight * F.col(name)) / F.sum(F.when(F.col(name).isNotNull(), weight))).alias(f"peer_{name}")

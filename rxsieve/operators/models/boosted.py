@@ -77,7 +77,7 @@ class BoostedModel:
 
     def margin(self) -> Column:
         """The log-odds of fraud for ``model_inputs``."""
-        return self.trees.leaf_sum_column(self.scaling.features, self.scaling.columns())
+        return self.trees.leaf_sum_column(self.scaling)
 
     def with_scores(self, inputs: DataFrame, threshold: float = BOOSTED_THRESHOLD) -> DataFrame:
         """Add ``margin``, ``xgb_probability`` and ``xgb_prediction`` to ``model_inputs``."""
@@ -107,7 +107,7 @@ def _training_rows(train: DataFrame, scaling: Scaling, settings: BoostingSetting
     return real.unionByName(synthetic).repartition(tasks, "place").sortWithinPartitions("place").drop("place")
 
 
-def _from_mllib(spark: SparkSession, fitted: GBTClassificationModel, scaling: Scaling) -> BoostedModel:
+def from_mllib(spark: SparkSession, fitted: GBTClassificationModel, scaling: Scaling) -> BoostedModel:
     """Read MLlib's trees from its saved form. Its score is half the log-odds, so the leaves are doubled."""
     folder = f"{scratch_folder(spark)}/model"
     fitted.save(folder)
@@ -154,7 +154,7 @@ def fit_boosted(train: DataFrame, scaling: Scaling, settings: BoostingSettings =
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
     )
-    return _from_mllib(train.sparkSession, classifier.fit(checkpoint(rows)), scaling)
+    return from_mllib(train.sparkSession, classifier.fit(checkpoint(rows)), scaling)
 
 
 def _constant_model(normal: int, anomalous: int, scaling: Scaling) -> BoostedModel:

@@ -75,7 +75,7 @@ class Forest:
         """The anomaly score of ``model_inputs``, up to 1: the sooner the trees isolate a claim, the higher."""
         paths = self.trees.with_leaf_values(lambda leaf: leaf.node_depth + average_path_length(leaf.cover))
         expected = math.fsum(average_path_length(root.cover) for root in self.trees.roots)
-        length = paths.leaf_sum_column(self.scaling.features, self.scaling.columns())
+        length = paths.leaf_sum_column(self.scaling)
         return F.pow(2.0, -length / expected) if expected else F.lit(NEUTRAL_SCORE)
 
     def with_verdict(self, scores: DataFrame, score_range: tuple[float, float] | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def grow_tree(tree_id: int, rows: np.ndarray, features: list[str], seed: int) ->
     return grow(1, 0, rows)
 
 
-def _tree_samples(inputs: DataFrame, scaling: Scaling, settings: ForestSettings) -> DataFrame:
+def _tree_samples(inputs: DataFrame, settings: ForestSettings) -> DataFrame:
     """Each tree's own uniform sample, drawn from one pool that is itself a uniform sample of all claims."""
     pool_size = min(inputs.count(), settings.tree_count * settings.claims_per_tree)
     pool = inputs.join(sample_claim_ids(inputs, pool_size, settings.seed), "claim_id")
@@ -130,7 +130,7 @@ def _tree_samples(inputs: DataFrame, scaling: Scaling, settings: ForestSettings)
         for sample_no in rng.choice(pool_size, min(pool_size, settings.claims_per_tree), replace=False).tolist()
     ]
     dealt = literal_table(inputs.sparkSession, draws, "tree_id long, sample_no int")
-    return pool.join(dealt, "sample_no").select("tree_id", *scaling.columns())
+    return pool.join(dealt, "sample_no")
 
 
 def train_forest(
@@ -140,11 +140,11 @@ def train_forest(
     features, node_schema = list(scaling.features), to_arrow_schema(MODEL_NODES)
 
     def grow(sample: pa.Table) -> pa.Table:
-        rows = np.column_stack([sample[name].to_numpy() for name in features])
+        rows = np.column_stack(list(scaling.standardise(sample.select(features).columns).values()))
         nodes = grow_tree(sample["tree_id"][0].as_py(), rows, features, settings.seed)
         return pa.Table.from_pylist([{**node._asdict(), "model_name": MODEL_NAME} for node in nodes], node_schema)
 
-    nodes = _tree_samples(inputs, scaling, settings).groupBy("tree_id").applyInArrow(grow, MODEL_NODES)
+    nodes = _tree_samples(inputs, settings).groupBy("tree_id").applyInArrow(grow, MODEL_NODES)
     forest = Forest(Trees.from_table(nodes, MODEL_NAME), scaling)
     scores = materialize(inputs.select("claim_id", forest.raw_score().alias("raw_score")))
     cutoff = exact_quantile(scores, [], "raw_score", 1 - settings.contamination, "cutoff").fillna(NEUTRAL_SCORE)

@@ -1,9 +1,10 @@
 """The model inputs: which features they are, and how they are cleaned and standardised."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,12 +61,14 @@ def available_features(rows: DataFrame) -> list[str]:
 
 def model_inputs(features: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns and the available features as doubles, with 0 for null, NaN and infinite values."""
+    types = dict(features.dtypes)
 
-    def cleaned(name: str) -> Column:
-        value = F.col(name).cast("double")
-        return F.when(F.abs(value) < math.inf, value).otherwise(0.0).alias(name)
+    def cleaned(name: str) -> str:
+        if types[name] in ("double", "float"):
+            return f"if(abs({name}) < double('inf'), double({name}), 0d) AS {name}"
+        return f"double(coalesce({name}, 0)) AS {name}"
 
-    return features.select(*keep, *map(cleaned, available_features(features)))
+    return features.selectExpr(*keep, *map(cleaned, available_features(features)))
 
 
 @dataclass(frozen=True)
@@ -99,6 +102,13 @@ class Scaling:
     def columns(self) -> list[Column]:
         """The standardised ``model_inputs``, under their own names. A constant feature becomes 0."""
         return [
-            ((F.col(name) - mean) / deviation if deviation else F.lit(0.0)).alias(name)
+            F.expr(f"({name} - ({mean!r}d)) / {deviation!r}d AS {name}" if deviation else f"0d AS {name}")
             for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
         ]
+
+    def standardise(self, batch: Sequence[pa.Array]) -> dict[str, np.ndarray]:
+        """``columns`` for a batch of ``model_inputs`` that is already inside a Python task."""
+        return {
+            name: (values.to_numpy() - mean) / deviation if deviation else np.zeros(len(values))
+            for name, mean, deviation, values in zip(self.features, self.means, self.deviations, batch, strict=True)
+        }

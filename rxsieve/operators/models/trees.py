@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve.operators.models.inputs import Scaling
 from rxsieve.sources.schemas import MODEL_NODES
 from rxsieve.sources.tables import literal_table
 
@@ -97,12 +98,11 @@ class Trees:
             sums += np.take(leaf_values, numbers)
         return sums
 
-    def leaf_sum_column(self, features: Sequence[str], inputs: Sequence[Column]) -> Column:
-        """``leaf_sums`` as a column; ``inputs`` holds the values of ``features``, in their order."""
+    def leaf_sum_column(self, scaling: Scaling) -> Column:
+        """``leaf_sums`` of ``model_inputs``, for trees that were grown under ``scaling``."""
 
         @F.arrow_udf("double")
-        def leaf_sum(*columns: pa.Array) -> pa.Array:
-            values = {name: column.to_numpy() for name, column in zip(features, columns, strict=True)}
-            return pa.array(self.leaf_sums(values, len(columns[0])))
+        def leaf_sum(*batch: pa.Array) -> pa.Array:
+            return pa.array(self.leaf_sums(scaling.standardise(batch), len(batch[0])))
 
-        return leaf_sum(*inputs)
+        return leaf_sum(*scaling.features)

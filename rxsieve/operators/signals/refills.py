@@ -11,7 +11,7 @@ from rxsieve.functions.arrays import one_row_each
 from rxsieve.functions.claims import date_of, is_controlled, service_day
 from rxsieve.functions.numeric import flag
 from rxsieve.operators.common.ordered import max_before, previous_row, rows_before, scan_groups, sum_before
-from rxsieve.operators.features.network import MEMBER_CLASS
+from rxsieve.operators.features.totals import MEMBER_CLASS
 
 MEMBER_DRUG = ["member_id", "ndc"]
 FILL_ORDER = ["service_date", "claim_id"]

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import one_row_each
 from rxsieve.functions.claims import has_status, is_controlled
-from rxsieve.functions.numeric import flag, money_sum, ratio, share
+from rxsieve.functions.numeric import any_of, flag, money_sum, ratio, share
 from rxsieve.operators.common.joins import lookup
 from rxsieve.operators.common.trailing import WINDOW_DAYS, trailing_totals
 from rxsieve.operators.features.claim import with_drug_norms
-from rxsieve.operators.features.entities import PAIR
-from rxsieve.operators.features.network import MEMBER_CLASS
+from rxsieve.operators.features.totals import MEMBER_CLASS, PAIR
 from rxsieve.operators.signals.collusion import concentrated_prescribers
 from rxsieve.operators.signals.duplication import duplicate_claims
 from rxsieve.operators.signals.formulary import generic_alternatives
@@ -36,7 +35,7 @@ def pharmacy_audit_scorecard(claims: DataFrame, drugs: DataFrame, class_diagnosi
         "over_awp_rate": is_overpriced(),
         "inflated_quantity_rate": is_inflated(),
     }
-    is_suspect = reduce(lambda one, other: one | other, signals.values())
+    is_suspect = any_of(signals.values())
     checked = with_diagnosis_problem(with_drug_norms(claims, drugs), class_diagnosis)
     return (
         lookup(checked, generic_alternatives(drugs), "ndc")

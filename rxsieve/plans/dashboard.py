@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rxsieve.operators.evaluation import curves, metrics
 from rxsieve.operators.explain.reports import global_importance
-from rxsieve.operators.features import entities
+from rxsieve.operators.features.entities import prescriber_behaviour
+from rxsieve.operators.features.totals import PAIR_MEMBER, totals_by
 from rxsieve.operators.investigate import explorer, overview, prescribers
 from rxsieve.operators.investigate.explorer import ClaimFilter
 from rxsieve.operators.quality.report import stack
@@ -121,8 +122,7 @@ def prescriber_pharmacy_links(spark: SparkSession, data_dir: str, scores_dir: st
 def prescriber_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prescriber beside the peers of their specialty, on five measures."""
     claims, details = read_tables(spark, data_dir, "claims", "prescribers")
-    profiles = entities.prescriber_profile(claims, materialize(entities.pair_totals(claims)), details, median=False)
-    return prescribers.peer_comparison(materialize(profiles))
+    return prescribers.peer_comparison(prescriber_behaviour(materialize(totals_by(claims, PAIR_MEMBER)), details))
 
 
 def dashboard_refresh(

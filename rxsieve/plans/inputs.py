@@ -7,8 +7,8 @@ from rxsieve.operators.features.table import Profiles, with_features
 from rxsieve.operators.models.ensemble import with_ensemble
 from rxsieve.operators.models.inputs import LABEL, Scaling, model_inputs
 from rxsieve.operators.models.scorer import Scorer
-from rxsieve.sources.folders import materialize, scratch_folder
-from rxsieve.sources.tables import read_table, read_tables
+from rxsieve.sources.folders import materialize
+from rxsieve.sources.tables import read_table, read_tables, spread
 from rxsieve.sources.versions import read_output, require_version
 
 FEATURE_SOURCES = ("claims", "drug_reference", "prescribers", "pharmacies")
@@ -27,8 +27,11 @@ def read_features(
     ``only`` names the claim ids to return. Their features still rest on all claims.
     """
     claims, drugs, prescribers, pharmacies = read_tables(spark, data_dir, *FEATURE_SOURCES)
-    profiles = Profiles.build(claims, prescribers, pharmacies, scratch_folder(spark), medians=medians)
-    return with_features(claims if only is None else claims.join(only, "claim_id", "semi"), drugs, profiles)
+    profiles = Profiles.build(claims, prescribers, pharmacies)
+    if medians:
+        profiles = profiles.with_medians(claims)
+    wanted = spread(claims, "claim_id") if only is None else claims.join(only, "claim_id", "semi")
+    return with_features(wanted, drugs, profiles)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *, only: DataFrame | None = None) -> DataFrame:

@@ -1,37 +1,42 @@
 """Keeping prescriber and pharmacy summaries current, one month of claims at a time."""
 
 from collections.abc import Collection, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsieve.operators.features.incremental import LINK, LINK_INPUTS, LINK_SCHEMA, claim_links, merge_links, summarise_links
+from rxsieve.operators.features.incremental import summarise_entities
+from rxsieve.operators.features.totals import PAIR_MEMBER, as_totals, roll_up, totals_by
 from rxsieve.sources.folders import list_names, new_folder, scratch_folder, store
 from rxsieve.sources.merged_table import MergedTable
-from rxsieve.sources.tables import read_table
+from rxsieve.sources.schemas import CLAIMS
+from rxsieve.sources.tables import literal_table, read_table
 from rxsieve.sources.versions import new_version
 
 
 def link_table(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The stored links. Their ``progress`` lists the batches that have been merged."""
-    return MergedTable(spark, f"{output_dir}/links", LINK_SCHEMA, LINK, merge_links)
+    """The stored totals per prescriber, pharmacy and member. Its ``progress`` lists the merged batches."""
+    schema = totals_by(literal_table(spark, [], CLAIMS), PAIR_MEMBER).schema
+    return MergedTable(spark, f"{output_dir}/links", schema, PAIR_MEMBER, partial(roll_up, keys=PAIR_MEMBER))
 
 
-def merge_batch(links: MergedTable, name: str, claims: DataFrame) -> None:
-    """Merge a batch of claims into the links, unless a batch of that name already is."""
+def merge_batch(links: MergedTable, name: str, totals: DataFrame) -> None:
+    """Merge a batch's totals into the stored ones, unless a batch of that name already is."""
     merged = links.progress() or []
     if name not in merged:
-        links.add(claim_links(claims), progress=[*merged, name])
+        links.add(totals, progress=[*merged, name])
 
 
 def _new_months(claims: DataFrame, merged: Collection[str]) -> Iterator[tuple[str, DataFrame]]:
     """The claims of each month that is not merged yet, set apart in one pass so that no month reads another's."""
     spark, staged = claims.sparkSession, f"{scratch_folder(claims.sparkSession)}/months"
-    batches = claims.select(*LINK_INPUTS, F.date_format("service_date", "yyyy-MM").alias("month"))
+    totals = as_totals(claims)
+    batches = totals.withColumn("month", F.trunc("last_service_date", "month"))
     batches.where(~F.col("month").isin(*merged)).write.partitionBy("month").parquet(staged)
     for folder in sorted(list_names(spark, staged)):
         if folder.startswith("month="):
-            yield folder.removeprefix("month="), spark.read.schema(batches.schema[:-1]).parquet(f"{staged}/{folder}")
+            yield folder.removeprefix("month="), spark.read.schema(totals.schema).parquet(f"{staged}/{folder}")
 
 
 def refresh_profiles_incrementally(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,8 +46,8 @@ def refresh_profiles_incrementally(spark: SparkSession, data_dir: str, output_di
     """
     folder = output_dir or new_folder(spark, "profile-summaries")
     links = link_table(spark, folder)
-    for month, claims in _new_months(read_table(spark, data_dir, "claims"), links.progress() or []):
-        merge_batch(links, month, claims)
+    for month, totals in _new_months(read_table(spark, data_dir, "claims"), links.progress() or []):
+        merge_batch(links, month, totals)
     with new_version(spark, folder) as output:
         output.notes["batches"] = links.progress() or []
-        return store(summarise_links(links.read()), output.path("summaries"))
+        return store(summarise_entities(links.read()), output.path("summaries"))

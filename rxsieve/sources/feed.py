@@ -4,18 +4,23 @@ Spark's CSV reader forgives stray quotes and loose numbers, which the feed must
 against the grammar below. Its quantifiers are possessive: any length of line takes linear time.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from rxsieve.functions.arrays import computed_once
+from rxsieve.functions.numeric import any_of
 from rxsieve.sources.schemas import BOOLEAN, CLAIMS, DATE, DOUBLE, INT, OPTIONAL_CLAIM_COLUMNS
+from rxsieve.sources.tables import spread
 
 HEADER = ",".join(CLAIMS.names)
 QUARANTINE_COLUMNS = ["line_id", "file_name", "received_at", "raw_line", "outcome"]
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WHOLE_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(CLAIMS) - 1}}}+\z"
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+# In a well-quoted line with a comma added at the end, group 2 is each field without its enclosing quotes.
+_CONTENT = r'\G("?+)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
 
 # The text that each type accepts. A date must also exist in the calendar.
 _READABLE = {
@@ -26,13 +31,17 @@ _READABLE = {
 }
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _fields(line: Column) -> Column:
+    """The line's fields, inner quotes still doubled; null if a quote is unclosed or stray."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 2)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
 
 
-def _any(conditions: list[Column]) -> Column:
-    return reduce(lambda one, other: one | other, conditions)
+def _value(text: Column, data_type: DataType) -> Column:
+    """A field's typed value; null if it is empty or unreadable."""
+    if data_type in _READABLE:
+        return F.when(text.rlike(_READABLE[data_type]), text.try_cast(data_type))
+    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -41,25 +50,18 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     The other outcomes are, in order of precedence: blank, header, bad_shape, missing_value and bad_value.
     """
     line = F.col("raw_line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    split = feed.withColumn("_fields", F.when(line.rlike(_WHOLE_LINE), F.transform(fields, _unquoted)))
-
-    texts = {column.name: F.get("_fields", index) for index, column in enumerate(CLAIMS)}
-    typed = {
-        column.name: F.when(texts[column.name].rlike(pattern), texts[column.name].try_cast(column.dataType))
-        for column in CLAIMS
-        if (pattern := _READABLE.get(column.dataType))
-    }
+    texts = {name: F.get("_fields", index) for index, name in enumerate(CLAIMS.names)}
+    values = {column.name: _value(texts[column.name], column.dataType) for column in CLAIMS}
     outcome = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line.startswith("claim_id,"), "header")
-        .when(F.col("_fields").isNull(), "bad_shape")
-        .when(_any([text.isNull() for name, text in texts.items() if name not in OPTIONAL_CLAIM_COLUMNS]), "missing_value")
-        .when(_any([texts[name].isNotNull() & F.col(name).isNull() for name in typed]), "bad_value")
+        .when(~F.array_size("_fields").eqNullSafe(len(texts)), "bad_shape")
+        .when(any_of(text == "" for name, text in texts.items() if name not in OPTIONAL_CLAIM_COLUMNS), "missing_value")
+        .when(any_of(F.isnull(name) & (text != "") for name, text in texts.items()), "bad_value")
         .otherwise("ok")
     )
-    # Behind a generator, a later filter on the outcome is not pushed down, where it would parse the line again.
-    judged = split.withColumns({**texts, **typed}).withColumn("outcome", F.explode(F.array(outcome)))
+    typed = spread(feed, "line_id").withColumn("_fields", _fields(line)).withColumns(values)
+    judged = typed.withColumn("outcome", computed_once(outcome))
     is_ok = F.col("outcome") == "ok"
     return judged.select(*feed.columns, "outcome", *(F.when(is_ok, F.col(name)).alias(name) for name in CLAIMS.names))
 

@@ -35,6 +35,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """The table dealt to all cores by its unique ``key``. One that already fills them is not shuffled."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of settings or results, held in the plan itself so that reading them starts no Python task."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,7 +9,7 @@ from rxsieve.sources.folders import new_folder
 from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from rxsieve.sources.tables import read_table, read_tables, stream_table
-from rxsieve.sources.versions import current_version, new_version
+from rxsieve.sources.versions import Version, current_version, new_version
 from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, drain
 
 SCORES = schema_of(
@@ -29,12 +29,12 @@ def score_table(spark: SparkSession, output_dir: str) -> MergedTable:
     return MergedTable(spark, f"{output_dir}/scores", SCORES)
 
 
-def store_profiles(spark: SparkSession, data_dir: str, output_dir: str) -> Profiles:
+def store_profiles(spark: SparkSession, data_dir: str, output_dir: str) -> Version:
     """Profile all claims in ``data_dir``. From its next start, the stream in ``output_dir`` scores against them."""
+    profiles = Profiles.build(*read_tables(spark, data_dir, "claims", "prescribers", "pharmacies"))
     with new_version(spark, f"{output_dir}/profiles") as version:
-        return Profiles.build(
-            *read_tables(spark, data_dir, "claims", "prescribers", "pharmacies"), version.folder, medians=False
-        )
+        profiles.save(spark, version.folder)
+    return version
 
 
 def stream_score_claims(
@@ -50,8 +50,8 @@ def stream_score_claims(
     A claim of an unknown prescriber, pharmacy or member is still scored, with 0 for the inputs that it lacks.
     """
     folder = output_dir or new_folder(spark, "live-scores")
-    stored = current_version(spark, f"{folder}/profiles")
-    profiles = Profiles.load(spark, stored.folder) if stored else store_profiles(spark, data_dir, folder)
+    stored = current_version(spark, f"{folder}/profiles") or store_profiles(spark, data_dir, folder)
+    profiles = Profiles.load(spark, stored.folder)
     drugs, scorer = read_table(spark, data_dir, "drug_reference"), read_scorer(spark, data_dir, models_dir)
     scores = score_table(spark, folder)
 
