@@ -70,6 +70,7 @@ _JOBS = (
     signals.refill_profile,
     signals.refill_acceleration,
     signals.fills_within_supply,
+    signals.claim_pattern_flags,
     signals.pharmacy_audit_scorecard,
     signals.member_abuse_scorecard,
     signals.signal_yield_by_type,

@@ -1,6 +1,7 @@
-"""The join that puts per-key facts beside many rows."""
+"""Putting tables beside and below each other."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     renamed = {name: f"_key_{name}" for name in names}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """Several tables with the same columns as one."""
+    return reduce(DataFrame.unionByName, tables)

@@ -17,6 +17,8 @@ from rxsieve.operators.common.search import with_cuts_below
 
 SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 16
+MIN_ROWS_PER_SLICE = 10_000
+MIN_SLICES = 16
 
 # Bounds the sample, the list of cuts and the table of slice summaries, whatever the size of the input.
 MAX_SLICES = 32_768
@@ -94,10 +96,10 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 def _find_cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
     """A literal array of the ascending positions at which large groups are cut, and its length."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions, row_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count()
+    slices = max(MIN_SLICES, min(partitions * SLICES_PER_PARTITION, row_count // MIN_ROWS_PER_SLICE, MAX_SLICES))
     step = SAMPLED_ROWS_PER_SLICE
-    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * step
-    sample = rows.select(position.alias("position")).sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
+    sample = rows.select(position.alias("position")).sample(min(1.0, slices * step / max(row_count, 1)), seed=0)
 
     def ends_a_slice(here: Column, index: Column) -> Column:
         return (index % step == 0) & (here["group"] == F.get("sample", index - step)["group"])
@@ -128,7 +130,9 @@ def scan_small_groups(
     return rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
 
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
     """Add ``measures`` over each group of ``keys``, taken in ascending ``order``, which must have no ties.
 
     ``rows`` is read more than once, so it should be a stored table or a projection of one.
@@ -144,7 +148,8 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], meas
         sliced.where(F.col("_slice").isNotNull())
         .groupBy("_slice")
         .agg(*(measure.summarise(measure.value, position["place"]).alias(name) for name, measure in measures.items()))
-        .select("_slice", *(measure.over(F.col(name), across_slices).alias(f"_in_{name}") for name, measure in measures.items()))
+        .withColumns({f"_in_{name}": measure.over(F.col(name), across_slices) for name, measure in measures.items()})
+        .drop(*measures)
     )
     combined = (measure.combine(F.col(name), F.col(f"_in_{name}")).alias(name) for name, measure in measures.items())
     within_slices = scan_small_groups(sliced, [*keys, "_slice"], order, measures)

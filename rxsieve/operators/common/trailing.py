@@ -113,7 +113,8 @@ def with_trailing_top_count(windows: DataFrame, claims: DataFrame, key: str, par
     blocks = F.sequence(block_of(F.col("day")), F.col("until") - 1, F.lit(DAYS_PER_ROW))
     days_of_block = (F.col("block") + offset for offset in range(DAYS_PER_ROW))
     maxima = [F.max(F.when((F.col("day") <= day) & (day < F.col("until")), F.col("level"))) for day in days_of_block]
-    highest = stretches.withColumn("block", F.explode(blocks)).groupBy(key, "block").agg(F.array(maxima).alias("maxima"))
+    by_block = stretches.withColumn("block", F.explode(blocks)).groupBy(key, "block")
+    highest = by_block.agg(F.array(maxima).alias("maxima"))
     top_count = F.coalesce(F.get("maxima", (service_day() - F.col("block")).cast("int")), F.lit(1))
     joined = windows.withColumn("block", block_of(service_day())).join(highest, [key, "block"], "left")
     return joined.select(*windows.columns, top_count.alias("top_count"))

@@ -10,7 +10,7 @@ from rxsieve.functions.numeric import ratio
 from rxsieve.operators.common.ranks import top_rows
 from rxsieve.operators.evaluation.curves import curve_areas
 from rxsieve.operators.evaluation.detectors import ALL_DETECTORS, MODELS, Detector
-from rxsieve.operators.models.inputs import LABEL
+from rxsieve.sources.schemas import LABEL
 
 CELLS = {"tn": "true_negatives", "fp": "false_positives", "fn": "false_negatives", "tp": "true_positives"}
 RATE_DECIMALS = 4

@@ -1,20 +1,21 @@
 """Review load and quality of the ensemble under other weights and thresholds."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.operators.evaluation.metrics import f1_score, precision_score, recall_score
 from rxsieve.operators.models.ensemble import blend
-from rxsieve.operators.models.inputs import LABEL
+from rxsieve.sources.schemas import LABEL
 from rxsieve.sources.tables import literal_table
 
 WEIGHT_COLUMNS = ["forest_pct", "boosted_pct", "rules_pct"]
 
 # In whole percent: every mix in steps of 20, and the default mix.
 WEIGHTS = (
-    *((forest, boosted, 100 - forest - boosted) for forest in range(0, 101, 20) for boosted in range(0, 101 - forest, 20)),
+    *(mix for mix in product(range(0, 101, 20), repeat=3) if sum(mix) == 100),
     (25, 55, 20),
 )
 THRESHOLDS = (30, 40, 50, 60, 70)

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import one_row_each
 from rxsieve.operators.models.boosted import BoostedModel
+from rxsieve.operators.models.inputs import MODEL_FEATURES
 from rxsieve.operators.models.trees import Node, Trees
 from rxsieve.sources.schemas import DOUBLE, schema_of
 
 # A path with more features than this is worked out for each claim, as its table would be too large.
 MAX_TABULATED_FEATURES = 8
 
+# Points and weights by their number n, which integrate a polynomial of degree below 2n exactly.
+_QUADRATURES = {count: np.polynomial.legendre.leggauss(count) for count in range(1, len(MODEL_FEATURES) // 2 + 2)}
+
 
 def base_value(trees: Trees) -> float:
     """The log-odds when no feature is known: each tree's leaves, weighted by their training rows."""
@@ -36,7 +40,7 @@ def _leaf_values(value: float, shares: np.ndarray, strays: np.ndarray) -> np.nda
     The integrand is a polynomial of low degree, so Gauss-Legendre quadrature is exact.
     """
     follows = 1 - ((strays >> np.arange(len(shares))[:, None]) & 1)
-    points, weights = np.polynomial.legendre.leggauss((len(shares) + 1) // 2)
+    points, weights = _QUADRATURES[(len(shares) + 1) // 2]
     gain = follows - shares[:, None]
     factors = shares[:, None, None] + gain[:, :, None] * (points + 1) / 2
     return value * gain * (factors.prod(axis=0) / factors @ (weights / 2))

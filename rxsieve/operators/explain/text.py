@@ -34,7 +34,8 @@ def _shown_value() -> Column:
 
 def _sentence(labels: Mapping[str, str]) -> Column:
     feature, contribution = F.col("feature"), F.col("contribution")
-    label = F.coalesce(*(F.when(feature == name, text) for name, text in labels.items()), F.translate(feature, "_", " "))
+    own_wording = (F.when(feature == name, text) for name, text in labels.items())
+    label = F.coalesce(*own_wording, F.translate(feature, "_", " "))
     size = F.abs(contribution)
     strength = F.when(size > STRONG, "strongly").when(size > MODERATE, "moderately").otherwise("slightly")
     direction = F.when(contribution > 0, "increases").otherwise("decreases")

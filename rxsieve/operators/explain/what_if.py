@@ -54,10 +54,11 @@ def score_scenarios(scenarios: DataFrame, model: BoostedModel) -> DataFrame:
 def normalise_each(flagged: DataFrame, model: BoostedModel, normal: Mapping[str, float] = NORMAL_VALUES) -> DataFrame:
     """Per scored claim and feature in ``normal``: the probability if that input alone had its normal value."""
     each_feature = one_row_each("feature", {name: {"raw_value": F.col(name)} for name in normal})
-    changed = {name: F.when(F.col("feature") == name, float(value)).otherwise(F.col(name)) for name, value in normal.items()}
+    changed = {name: F.when(F.col("feature") == name, value).otherwise(F.col(name)) for name, value in normal.items()}
     return (
         flagged.select("*", each_feature)
         .withColumns(changed)
-        .select("claim_id", "feature", "raw_value", "xgb_probability", logistic(model.margin()).alias("changed_probability"))
+        .withColumn("changed_probability", logistic(model.margin()))
+        .select("claim_id", "feature", "raw_value", "xgb_probability", "changed_probability")
         .withColumn("still_flagged", F.col("changed_probability") >= BOOSTED_THRESHOLD)
     )

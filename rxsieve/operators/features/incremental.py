@@ -28,7 +28,8 @@ def summarise_entities(links: DataFrame) -> DataFrame:
             F.max("last_service_date").alias("last_service_date"),
         )
     )
-    members = links.select(each_side(), "member_id").groupBy(ENTITY).agg(F.count_distinct("member_id").alias("unique_members"))
+    patients = links.select(each_side(), "member_id")
+    members = patients.groupBy(ENTITY).agg(F.count_distinct("member_id").alias("unique_members"))
     return by_partner.join(members, ENTITY).select(
         *ENTITY,
         "total_claims",

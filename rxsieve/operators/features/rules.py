@@ -48,7 +48,9 @@ OPTIONAL_RULES = {"rule_pharmacy_controlled": Rule("pharm_controlled_ratio", ope
 RULE_COLUMNS = (*RULES, "rule_flags_count")
 
 
-def _conditions(columns: Collection[str], thresholds: Mapping[str, float], enable: Collection[str]) -> dict[str, Column]:
+def _conditions(
+    columns: Collection[str], thresholds: Mapping[str, float], enable: Collection[str]
+) -> dict[str, Column]:
     active = {**RULES, **{name: rule for name, rule in OPTIONAL_RULES.items() if name in enable}}
     if unknown := {*thresholds, *enable} - set(active):
         raise ValueError(f"unknown or inactive rules: {', '.join(sorted(unknown))}")

@@ -44,7 +44,9 @@ def risk_ranking(cards: DataFrame) -> DataFrame:
 def search(cards: DataFrame, texts: Sequence[str], count: int = 20) -> DataFrame:
     """Per text, the ``count`` riskiest ``prescriber_cards`` whose id, name or provider number contains it."""
     found = [
-        F.when(contains_any_case(column, text), text) for text in texts for column in ("prescriber_id", "full_name", "npi")
+        F.when(contains_any_case(column, text), text)
+        for text in texts
+        for column in ("prescriber_id", "full_name", "npi")
     ]
     matches = materialize(cards.withColumn("search_text", F.explode(F.array_distinct(F.array_compact(F.array(found))))))
     totals = matches.groupBy("search_text").agg(F.count("*").alias("match_count"))
@@ -64,7 +66,8 @@ def claim_breakdown(scored: DataFrame, top_drugs: int = 10) -> DataFrame:
     most_first = [F.desc("claim_count"), "item"]
     type_rank = F.row_number().over(Window.partitionBy("prescriber_id").orderBy(most_first))
     types = counted(scored.where(is_flagged()), "flagged_type", "anomaly_type").withColumn("item_rank", type_rank)
-    drugs = top_per_group(counted(scored, "top_drug", "drug_name"), ["prescriber_id"], most_first, top_drugs, "item_rank")
+    all_drugs = counted(scored, "top_drug", "drug_name")
+    drugs = top_per_group(all_drugs, ["prescriber_id"], most_first, top_drugs, "item_rank")
     return types.unionByName(drugs)
 
 

@@ -15,17 +15,19 @@ from rxsieve.functions.draws import DEFAULT_SEED
 from rxsieve.functions.numeric import flag, logistic
 from rxsieve.operators.evaluation.detectors import BOOSTED, BOOSTED_THRESHOLD
 from rxsieve.operators.evaluation.metrics import model_report
-from rxsieve.operators.models.inputs import LABEL, Scaling
+from rxsieve.operators.models.inputs import Scaling
 from rxsieve.operators.models.oversampling import TARGET_RATIO, synthetic_anomalies, synthetic_count
 from rxsieve.operators.models.sampling import anomaly_weight, is_training, label_counts
 from rxsieve.operators.models.trees import MAX_NODES, Node, Trees
 from rxsieve.sources.folders import checkpoint, read_json, scratch_folder, write_json
+from rxsieve.sources.schemas import LABEL
 from rxsieve.sources.tables import literal_table
 
 MODEL_NAME = "boosted"
 
-# Training starts one Spark job per tree level, so tasks with fewer rows than this are mostly overhead.
+# Training starts one Spark job per tree level, so small tasks are mostly overhead. Large ones outgrow the cache.
 MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 log = logging.getLogger(__name__)
 
@@ -102,8 +104,8 @@ def _training_rows(train: DataFrame, scaling: Scaling, settings: BoostingSetting
     synthetic = synthetic_anomalies(train, scaling, settings.oversample_to, seed=settings.seed).select(
         F.xxhash64("sample_no").alias("place"), "features", F.lit(True).alias(LABEL)
     )
-    most_tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(most_tasks, row_count // MIN_ROWS_PER_TASK))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK))
     return real.unionByName(synthetic).repartition(tasks, "place").sortWithinPartitions("place").drop("place")
 
 
@@ -112,18 +114,20 @@ def from_mllib(spark: SparkSession, fitted: GBTClassificationModel, scaling: Sca
     folder = f"{scratch_folder(spark)}/model"
     fitted.save(folder)
     tree_weights, id_bits = fitted.treeWeights, fitted.getMaxDepth() + 1
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow().to_pylist()
+    # Among very few claims a tree's sample can be empty, and then it has nothing to add.
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").where(F.col("rawCount") > 0)
 
     nodes, depths, gains = [], defaultdict(int), dict.fromkeys(scaling.features, 0.0)
-    for row in sorted(saved, key=lambda row: (row["treeID"], row["id"])):
+    for row in sorted(saved.toArrow().to_pylist(), key=lambda row: (row["treeID"], row["id"])):
         tree_id, first_id = row["treeID"], row["treeID"] << id_bits
         node = Node.leaf(first_id + row["id"], tree_id, depths[first_id + row["id"]], row["rawCount"])
         if row["leftChild"] < 0:
             nodes.append(node._replace(leaf_value=2 * tree_weights[tree_id] * row["prediction"]))
             continue
-        feature, (threshold,) = scaling.features[row["split"]["featureIndex"]], row["split"]["leftCategoriesOrThreshold"]
+        feature = scaling.features[row["split"]["featureIndex"]]
+        (threshold,) = row["split"]["leftCategoriesOrThreshold"]
         left_id, right_id = first_id + row["leftChild"], first_id + row["rightChild"]
-        nodes.append(node._replace(is_leaf=False, feature=feature, threshold=threshold, left_id=left_id, right_id=right_id))
+        nodes.append(node.split(feature, threshold, left_id, right_id))
         depths[left_id] = depths[right_id] = node.node_depth + 1
         gains[feature] += row["gain"] * row["impurityStats"][0]
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsieve.functions.numeric import is_constant
-from rxsieve.operators.models.inputs import LABEL, available_features
+from rxsieve.operators.models.inputs import available_features
+from rxsieve.sources.schemas import LABEL
 from rxsieve.sources.tables import literal_table
 
 

@@ -25,6 +25,9 @@ EULER_GAMMA = 0.5772156649
 # The raw score of a claim that is as hard to isolate as an average one.
 NEUTRAL_SCORE = 0.5
 
+# Standardised values closer than this count as equal, so that floating-point noise never shapes a tree.
+MIN_SPREAD = 1e-9
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -105,15 +108,14 @@ def grow_tree(tree_id: int, rows: np.ndarray, features: list[str], seed: int) ->
 
     def grow(slot: int, depth: int, part: np.ndarray) -> list[Node]:
         lowest, highest = part.min(axis=0), part.max(axis=0)
-        varying = np.flatnonzero(lowest < highest)
+        varying = np.flatnonzero(highest - lowest > MIN_SPREAD)
+        leaf = Node.leaf(first_id + slot, tree_id, depth, len(part))
         if depth == max_depth or len(varying) == 0:
-            return [Node.leaf(first_id + slot, tree_id, depth, len(part))]
+            return [leaf]
         chosen = rng.choice(varying)
-        threshold = min(rng.uniform(lowest[chosen], highest[chosen]), math.nextafter(highest[chosen], -math.inf))
+        threshold = rng.uniform(lowest[chosen], highest[chosen] - MIN_SPREAD / 2)
         goes_left, left, right = part[:, chosen] <= threshold, 2 * slot, 2 * slot + 1
-        split = Node.leaf(first_id + slot, tree_id, depth, len(part))._replace(
-            is_leaf=False, feature=features[chosen], threshold=threshold, left_id=first_id + left, right_id=first_id + right
-        )
+        split = leaf.split(features[chosen], threshold, first_id + left, first_id + right)
         return [split, *grow(left, depth + 1, part[goes_left]), *grow(right, depth + 1, part[~goes_left])]
 
     return grow(1, 0, rows)

@@ -1,6 +1,6 @@
 """The model inputs: which features they are, and how they are cleaned and standardised."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.numeric import is_constant
 
-LABEL = "is_anomaly"
-
 # The columns of the feature table that both models read, in vector order. Labels are never among them.
 MODEL_FEATURES = (
     "cost_vs_awp_ratio",
@@ -99,16 +97,16 @@ class Scaling:
         """The scaling of a model that reads its features as they are."""
         return cls(list(features), [0.0] * len(features), [1.0] * len(features))
 
+    def _steps(self) -> Iterator[tuple[str, float, float]]:
+        """Each feature with the mean to subtract and the factor to apply, which is 0 for a constant feature."""
+        factors = (1 / deviation if deviation else 0.0 for deviation in self.deviations)
+        return zip(self.features, self.means, factors, strict=True)
+
     def columns(self) -> list[Column]:
-        """The standardised ``model_inputs``, under their own names. A constant feature becomes 0."""
-        return [
-            F.expr(f"({name} - ({mean!r}d)) / {deviation!r}d AS {name}" if deviation else f"0d AS {name}")
-            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
-        ]
+        """The standardised ``model_inputs``, under their own names. Adding 0 turns -0.0 into 0.0."""
+        return [F.expr(f"({name} - ({mean!r}d)) * {factor!r}d + 0d AS {name}") for name, mean, factor in self._steps()]
 
     def standardise(self, batch: Sequence[pa.Array]) -> dict[str, np.ndarray]:
         """``columns`` for a batch of ``model_inputs`` that is already inside a Python task."""
-        return {
-            name: (values.to_numpy() - mean) / deviation if deviation else np.zeros(len(values))
-            for name, mean, deviation, values in zip(self.features, self.means, self.deviations, batch, strict=True)
-        }
+        steps = zip(self._steps(), batch, strict=True)
+        return {name: (values.to_numpy() - mean) * factor for (name, mean, factor), values in steps}

@@ -10,7 +10,7 @@ from rxsieve.functions.draws import DEFAULT_SEED, random_key, uniform
 from rxsieve.functions.numeric import flag
 from rxsieve.operators.common.ordered import group_sum, rows_before, scan_groups
 from rxsieve.operators.common.ranks import top_rows
-from rxsieve.operators.models.inputs import LABEL
+from rxsieve.sources.schemas import LABEL
 
 TEST_SHARE = 0.2
 

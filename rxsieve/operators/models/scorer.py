@@ -79,6 +79,10 @@ class Scorer:
         notes = {"settings": asdict(self.settings), "locations": {name: name for name in models}}
         write_json(spark, f"{folder}/ensemble.json", notes)
 
+    def frozen_scale(self) -> FrozenScale:
+        """The scale of the forest's training claims if it is known, else the default one."""
+        return FrozenScale(*self.forest.score_range) if self.forest.score_range else FrozenScale()
+
     def score(self, features: DataFrame, frozen: FrozenScale | None = None) -> DataFrame:
         """The scored table: the ``CLAIM_DETAILS`` that ``features`` has, and the ``SCORES``.
 

@@ -36,6 +36,11 @@ class Node(NamedTuple):
         """A leaf has no feature and is its own child."""
         return cls(node_id, tree_id, node_depth, True, "", 0.0, node_id, node_id, value, cover)
 
+    def split(self, feature: str, threshold: float, left_id: int, right_id: int) -> "Node":
+        """This leaf as an inner node."""
+        test = {"feature": feature, "threshold": threshold, "left_id": left_id, "right_id": right_id}
+        return self._replace(is_leaf=False, leaf_value=0.0, **test)
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -48,7 +53,8 @@ class Trees:
     def of(cls, nodes: Iterable[Node]) -> "Trees":
         """The trees that these nodes form."""
         by_id = {node.node_id: node for node in sorted(nodes)}
-        return cls(by_id, sorted((node for node in by_id.values() if node.node_depth == 0), key=lambda n: n.tree_id))
+        roots = [node for node in by_id.values() if node.node_depth == 0]
+        return cls(by_id, sorted(roots, key=lambda root: root.tree_id))
 
     @classmethod
     def from_table(cls, table: DataFrame, model_name: str) -> "Trees":
@@ -70,7 +76,8 @@ class Trees:
 
     def with_leaf_values(self, value_of: Callable[[Node], float]) -> "Trees":
         """The same trees with other values in their leaves."""
-        return Trees.of(node._replace(leaf_value=value_of(node)) if node.is_leaf else node for node in self.nodes.values())
+        leaves = {key: node._replace(leaf_value=value_of(node)) for key, node in self.nodes.items() if node.is_leaf}
+        return Trees.of({**self.nodes, **leaves}.values())
 
     def children(self, node: Node) -> tuple[Node, Node]:
         """The left and right child of an inner node."""
@@ -80,7 +87,7 @@ class Trees:
         """For a batch of rows, the sum of the leaves that each reaches.
 
         Each split is tested on a whole column at once. Leaves are numbered from left to right, so choosing
-        a side is a maximum of small integers, which NumPy computes without branching.
+        a side is arithmetic on small unsigned integers, which NumPy does without branching.
         """
 
         def reached(node: Node, values: list[float]) -> np.ndarray:
@@ -89,7 +96,7 @@ class Trees:
                 values.append(node.leaf_value)
                 return np.min_scalar_type(number).type(number)
             left, right = (reached(child, values) for child in self.children(node))
-            return np.maximum(left, (inputs[node.feature] > node.threshold).view(np.uint8) * right)
+            return left + (inputs[node.feature] > node.threshold).view(np.uint8) * (right - left)
 
         sums = np.zeros(row_count)
         for root in self.roots:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import one_row_each
 from rxsieve.functions.risk import TIERS
+from rxsieve.operators.common.joins import stack
 from rxsieve.operators.evaluation.metrics import model_report
-from rxsieve.operators.quality.report import breaches, measure, stack, verdicts
+from rxsieve.operators.quality.report import breaches, measure, verdicts
 from rxsieve.sources.folders import materialize
 
 BINARY_FEATURES = ("is_controlled", "is_specialty", "is_weekend", "is_after_hours", "high_refill")
@@ -65,12 +66,13 @@ def check_features(features: DataFrame, claims: DataFrame) -> DataFrame:
     checked = materialize(features.select("claim_id", *dict.fromkeys(name for _, name, _ in offences)))
 
     def finding(check: str, name: str, violations: Column) -> Column:
-        return F.struct(F.lit(check).alias("check_name"), F.lit(name).alias("column_name"), violations.alias("violations"))
+        labels = F.lit(check).alias("check_name"), F.lit(name).alias("column_name")
+        return F.struct(*labels, violations.alias("violations"))
 
     identity = ["claim_id", "is_anomaly"]
     unmatched = _unmatched_rows(claims.select(identity), checked.select(identity))
     return verdicts(
-        checked.agg(F.inline(F.array([finding(check, name, F.count_if(offends)) for check, name, offends in offences]))),
+        checked.agg(F.inline(F.array([finding(check, name, F.count_if(bad)) for check, name, bad in offences]))),
         unmatched.select(F.inline(F.array(finding("preserved", "is_anomaly", F.col("violations"))))),
     )
 
@@ -86,7 +88,8 @@ def check_scores(scored: DataFrame) -> DataFrame:
         "ensemble_binary": ("ensemble_prediction", lambda call: call.isin(0, 1)),
         "known_tier": ("risk_tier", lambda tier: tier.isNull() | tier.isin(*TIERS)),
     }
-    counts = {name: breaches(demand(F.col(column))) for name, (column, demand) in demands.items() if column in scored.columns}
+    present = set(scored.columns)
+    counts = {name: breaches(demand(F.col(column))) for name, (column, demand) in demands.items() if column in present}
     return verdicts(measure(scored, "violations", counts))
 
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import one_row_each
 from rxsieve.functions.hashing import row_hash
-from rxsieve.operators.quality.report import stack
+from rxsieve.functions.numeric import any_of
+from rxsieve.operators.common.joins import stack
+from rxsieve.sources.tables import literal_table
 
 
 def orphan_keys(claims: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,32 +23,43 @@ def orphan_keys(claims: DataFrame, masters: Mapping[str, DataFrame]) -> DataFram
             F.max("service_date").alias("last_service_date"),
         )
     )
-    known = (table.select(F.lit(key).alias("key_column"), F.col(key).alias("key_value")) for key, table in masters.items())
+    known = (table.select(F.lit(key), key).toDF("key_column", "key_value") for key, table in masters.items())
     return used.join(stack(*known), ["key_column", "key_value"], "anti")
 
 
-def check_key(source_name: str, rows: DataFrame, key: str, also_filled: Sequence[str] = ()) -> DataFrame:
-    """One row: how many keys are null, distinct and repeated, and how many repeat with different content.
+def check_key(
+    rows: DataFrame, columns: Sequence[str], sources: Mapping[str, Column], also_filled: Sequence[str] = ()
+) -> DataFrame:
+    """Per source: how many keys are null, distinct and repeated, and how many repeat with different content.
 
-    Content is compared by a 64-bit hash, so that only keys and hashes are shuffled.
+    The first of ``columns`` is the key, and all are compared by a 64-bit hash, so that only keys and hashes
+    are shuffled. ``sources`` says which of ``rows`` belong to each, so overlapping ones share a pass.
     """
-    has_null = F.array_contains(F.array([F.isnull(name) for name in (key, *also_filled)]), True)
-    per_key = (
-        rows.select(key, row_hash(rows.columns).alias("content"), has_null.alias("has_null"))
-        .groupBy(key)
+    key = columns[0]
+    has_null = any_of(F.isnull(name) for name in (key, *also_filled))
+    hashed = rows.withColumn("_content", row_hash(columns))
+
+    def of_one_key(belongs: Column) -> dict[str, Column]:
+        content = F.when(belongs, F.col("_content"))
+        return {
+            "rows": F.count_if(belongs),
+            "nulls": F.count_if(belongs & has_null),
+            "differs": F.min(content) != F.max(content),
+        }
+
+    is_key = F.col(key).isNotNull()
+    counts = (
+        hashed.groupBy(key)
+        .agg(one_row_each("source_name", {name: of_one_key(belongs) for name, belongs in sources.items()}))
+        .groupBy("source_name")
         .agg(
-            F.count("*").alias("rows"),
-            F.count_if("has_null").alias("nulls"),
-            (F.min("content") != F.max("content")).alias("differs"),
+            F.sum("rows").alias("row_count"),
+            F.sum("nulls").alias("null_keys"),
+            F.count_if(is_key & (F.col("rows") > 0)).alias("distinct_keys"),
+            F.count_if(is_key & (F.col("rows") > 1)).alias("repeated_keys"),
+            F.count_if(is_key & F.col("differs")).alias("conflicting_keys"),
         )
     )
-    is_key = F.col(key).isNotNull()
-    counts = per_key.agg(
-        F.lit(source_name).alias("source_name"),
-        F.sum("rows").alias("row_count"),
-        F.sum("nulls").alias("null_keys"),
-        F.count_if(is_key).alias("distinct_keys"),
-        F.count_if(is_key & (F.col("rows") > 1)).alias("repeated_keys"),
-        F.count_if(is_key & F.col("differs")).alias("conflicting_keys"),
-    )
-    return counts.fillna(0).withColumn("passed", (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))
+    names = literal_table(rows.sparkSession, [(name,) for name in sources], "source_name string")
+    passed = (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0)
+    return names.join(counts, "source_name", "left").fillna(0).withColumn("passed", passed)

@@ -1,12 +1,12 @@
 """The shape that checks report in. A failed check is a row, never an exception, so all of them always run."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import one_row_each
+from rxsieve.operators.common.joins import stack
 
 
 def breaches(demand: Column) -> Column:
@@ -19,11 +19,6 @@ def measure(rows: DataFrame, column: str, aggregates: Mapping[str, Column]) -> D
     return rows.agg(one_row_each("check_name", {name: {column: value} for name, value in aggregates.items()}))
 
 
-def stack(*reports: DataFrame) -> DataFrame:
-    """Several reports with the same columns as one."""
-    return reduce(DataFrame.unionByName, reports)
-
-
 def verdicts(*reports: DataFrame) -> DataFrame:
     """Stack reports on ``violations``; a check has ``passed`` if it found none."""
     return stack(*reports).withColumn("passed", F.col("violations") == 0)

@@ -15,6 +15,7 @@ from rxsieve.operators.features.totals import MEMBER_CLASS
 
 MEMBER_DRUG = ["member_id", "ndc"]
 FILL_ORDER = ["service_date", "claim_id"]
+_EVENT_ORDER = ["day", "is_fill", "claim_id"]
 EARLY_REFILL_COLUMNS = ["claim_id", *MEMBER_DRUG, "previous_claim_id", "gap_days", "previous_days_supply", "days_early"]
 
 # A refill is early if it comes before this share of the previous supply is used.
@@ -28,7 +29,8 @@ def with_previous_fill(claims: DataFrame, *also: str) -> DataFrame:
     previous = F.col("_previous")
     gap = F.datediff("service_date", previous["service_date"])
     columns = {f"previous_{name}": previous[name] for name in carried}
-    return scanned.withColumns({**columns, "gap_days": gap, "days_early": previous["days_supply"] - gap}).drop(previous)
+    columns |= {"gap_days": gap, "days_early": F.try_subtract(previous["days_supply"], gap)}
+    return scanned.withColumns(columns).drop(previous)
 
 
 def is_early(min_used_share: float = MIN_USED_SHARE) -> Column:
@@ -92,9 +94,6 @@ def _supply_events(claims: DataFrame, *columns: str) -> DataFrame:
     return events.withColumn("is_fill", F.col("event") == "fill").drop("event")
 
 
-_EVENT_ORDER = ["day", "is_fill", "claim_id"]
-
-
 def overlapping_fills(claims: DataFrame) -> DataFrame:
     """Fills made while earlier supplies of the same class still lasted: how many, and for how many days."""
     supplies = claims.where(F.col("therapeutic_class").isNotNull() & (F.col("days_supply") > 0))

@@ -1,4 +1,4 @@
-"""The pattern detectors side by side: per pharmacy, per member and per labelled fraud pattern."""
+"""The pattern detectors side by side: per claim, per pharmacy, per member and per labelled fraud pattern."""
 
 from functools import reduce
 
@@ -15,7 +15,7 @@ from rxsieve.operators.features.totals import MEMBER_CLASS, PAIR
 from rxsieve.operators.signals.collusion import concentrated_prescribers
 from rxsieve.operators.signals.duplication import duplicate_claims
 from rxsieve.operators.signals.formulary import generic_alternatives
-from rxsieve.operators.signals.phantom import with_diagnosis_problem
+from rxsieve.operators.signals.phantom import billing_spikes, is_mismatched, with_diagnosis_problem
 from rxsieve.operators.signals.pricing import is_overpriced
 from rxsieve.operators.signals.quantity import is_inflated
 from rxsieve.operators.signals.refills import is_early, with_previous_fill
@@ -27,10 +27,34 @@ def _side_by_side(key: str, everyone: DataFrame, *findings: DataFrame) -> DataFr
     return reduce(lambda joined, found: joined.join(found, key, "left"), findings, everyone).fillna(0)
 
 
+def claim_pattern_flags(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:
+    """Per claim, a 0/1 flag from each of nine detectors, and ``pattern_count``, their sum. No label is read."""
+    spikes = billing_spikes(claims).where(F.col("grain") == "date")
+    findings = {
+        "concentrated_prescriber": concentrated_prescribers(claims).select(PAIR),
+        "doctor_shopping": doctor_shopping(claims).select(*MEMBER_CLASS, "service_date"),
+        "therapeutic_duplication": duplicate_claims(claims, "claim_id").select("claim_id"),
+        "billing_spike": spikes.select("pharmacy_id", F.col("period_key").try_cast("date").alias("service_date")),
+        "brand_with_generic": generic_alternatives(drugs).select("ndc"),
+    }
+    checked = with_diagnosis_problem(with_drug_norms(with_previous_fill(claims), drugs), class_diagnosis)
+    for name, found in findings.items():
+        checked = lookup(checked, found.withColumn(name, F.lit(True)), found.columns)
+    patterns = {
+        "inflated_quantity": is_inflated(),
+        "over_awp": is_overpriced(),
+        "diagnosis_mismatch": is_mismatched(),
+        "early_refill": is_early(),
+        **{name: F.col(name) for name in findings},
+    }
+    flags = checked.select("claim_id", *(flag(fires).alias(name) for name, fires in patterns.items()))
+    return flags.withColumn("pattern_count", sum(F.col(name) for name in patterns))
+
+
 def pharmacy_audit_scorecard(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:
     """Per pharmacy, the rates of four billing signals and what the plan paid for claims with any of them."""
     signals = {
-        "diagnosis_mismatch_rate": F.col("diagnosis_problem") == "mismatch",
+        "diagnosis_mismatch_rate": is_mismatched(),
         "brand_with_generic_rate": F.col("generic_options").isNotNull(),
         "over_awp_rate": is_overpriced(),
         "inflated_quantity_rate": is_inflated(),
@@ -84,7 +108,7 @@ def signal_yield_by_type(claims: DataFrame, drugs: DataFrame, class_diagnosis: D
     per_claim = {
         "inflated_quantities": is_inflated(),
         "cost_over_awp": is_overpriced(),
-        "diagnosis_mismatches": F.col("diagnosis_problem") == "mismatch",
+        "diagnosis_mismatches": is_mismatched(),
     }
     hits = {
         "therapeutic_duplication": duplicate_claims(labelled, "anomaly_type"),

@@ -9,22 +9,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve.operators.common.joins import stack
 from rxsieve.operators.evaluation import curves, metrics
 from rxsieve.operators.explain.reports import global_importance
 from rxsieve.operators.features.entities import prescriber_behaviour
 from rxsieve.operators.features.totals import PAIR_MEMBER, totals_by
 from rxsieve.operators.investigate import explorer, overview, prescribers
 from rxsieve.operators.investigate.explorer import ClaimFilter
-from rxsieve.operators.quality.report import stack
 from rxsieve.plans.inputs import read_contributions, read_scored
 from rxsieve.sources.csv_files import read_csv, write_csv
 from rxsieve.sources.folders import materialize, store_all
 from rxsieve.sources.tables import read_table, read_tables
 from rxsieve.sources.versions import job_output
 
-# The explorer's opening view: claims of medium risk that carry no fraud label.
-UNLABELLED_MEDIUM_RISK = ClaimFilter(anomaly_type="none", risk_tier="Medium", pharmacy_text="ph", prescriber_text="1")
-
+# The explorer's opening view and the search page's suggestions.
+OPENING_VIEW = ClaimFilter(anomaly_type="none", risk_tier="Medium", pharmacy_text="ph", prescriber_text="1")
 EXAMPLE_SEARCHES = ("VEK", "É", "dr00", "42")
 
 
@@ -64,7 +63,7 @@ def explorer_top_claims(
     spark: SparkSession,
     data_dir: str,
     scores_dir: str | None = None,
-    filters: ClaimFilter = UNLABELLED_MEDIUM_RISK,
+    filters: ClaimFilter = OPENING_VIEW,
     count: int = 500,
 ) -> DataFrame:
     """The riskiest claims that pass an investigator's filters."""
@@ -86,10 +85,15 @@ def claims_explorer_export(
 
 
 def flagged_claim_queue(
-    spark: SparkSession, data_dir: str, scores_dir: str | None = None, explanations_dir: str | None = None, count: int = 200
+    spark: SparkSession,
+    data_dir: str,
+    scores_dir: str | None = None,
+    explanations_dir: str | None = None,
+    count: int = 200,
 ) -> DataFrame:
     """The riskiest flagged claims, with their details and strongest reason."""
-    scored, contributions = read_scored(spark, data_dir, scores_dir), read_contributions(spark, data_dir, explanations_dir)
+    scored = read_scored(spark, data_dir, scores_dir)
+    contributions = read_contributions(spark, data_dir, explanations_dir)
     return explorer.flagged_queue(scored, contributions, count)
 
 
@@ -145,7 +149,7 @@ def dashboard_refresh(
         },
         "explorer": {
             "explorer_filter_stats": lambda: explorer.filter_stats_grid(scored),
-            "explorer_top_claims": lambda: explorer.top_claims(scored, UNLABELLED_MEDIUM_RISK),
+            "explorer_top_claims": lambda: explorer.top_claims(scored, OPENING_VIEW),
         },
         "prescribers": {
             "prescriber_risk_ranking": lambda: prescribers.risk_ranking(_cards(spark, data_dir, scored)),

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.draws import DEFAULT_SEED
 from rxsieve.functions.hashing import row_hash
+from rxsieve.operators.common.joins import stack
 from rxsieve.operators.explain import reports, shapley, text, what_if
 from rxsieve.operators.models import sampling
 from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings, fit_boosted
-from rxsieve.operators.quality.report import stack
 from rxsieve.plans.inputs import (
     EXPLANATIONS,
     FEATURE_SOURCES,
     read_contributions,
     read_inputs,
+    read_model,
     read_scored,
-    read_scorer,
     read_training_inputs,
 )
 from rxsieve.sources.folders import shared_folder, store
@@ -33,7 +33,8 @@ from rxsieve.sources.versions import current_version, job_output, new_version
 
 def _fingerprint(tables: Sequence[DataFrame], model: BoostedModel) -> str:
     """A digest of the tables' rows, in any order, and of the model."""
-    digests = stack(*(table.agg(F.count("*").alias("rows"), F.bit_xor(row_hash(table.columns)).alias("hash")) for table in tables))
+    hashes = (table.select(row_hash(table.columns).alias("hash")) for table in tables)
+    digests = stack(*(rows.agg(F.count("*"), F.bit_xor("hash")) for rows in hashes))
     parts = (sorted(map(str, digests.collect())), model.scaling, list(model.trees.nodes.values()))
     return hashlib.sha256(repr(parts).encode()).hexdigest()
 
@@ -49,7 +50,7 @@ def explain_all_claims(
 
     A finished cache of the same tables and model is read instead of computed again.
     """
-    model = read_scorer(spark, data_dir, models_dir).boosted
+    model = read_model(BoostedModel, spark, data_dir, models_dir)
     fingerprint = _fingerprint(read_tables(spark, data_dir, *FEATURE_SOURCES), model)
     folder = output_dir or f"{shared_folder(spark)}/explanations-{fingerprint}"
     cache = current_version(spark, folder)
@@ -69,7 +70,7 @@ def sampled_feature_importance(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Estimate global feature importance from a random sample of claims, whose explanations are stored."""
-    model = read_scorer(spark, data_dir, models_dir).boosted
+    model = read_model(BoostedModel, spark, data_dir, models_dir)
     sample = sampling.sample_claim_ids(read_table(spark, data_dir, "claims"), sample_size, seed)
     with job_output(spark, output_dir, "sampled-explanations") as output:
         explained = store(shapley.explain(read_inputs(spark, data_dir, only=sample), model), output.path(EXPLANATIONS))
@@ -93,12 +94,13 @@ def what_if_scenarios(
     axes: Mapping[str, Sequence[float]] = what_if.SCENARIO_AXES,
 ) -> DataFrame:
     """The saved classifier's probability for every combination of the values on the ``axes``."""
-    return what_if.score_scenarios(what_if.scenario_grid(spark, axes), read_scorer(spark, data_dir, models_dir).boosted)
+    model = read_model(BoostedModel, spark, data_dir, models_dir)
+    return what_if.score_scenarios(what_if.scenario_grid(spark, axes), model)
 
 
 def what_if_per_claim(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """For each claim that the saved classifier flags, its risk with one key feature at a time set to normal."""
-    model = read_scorer(spark, data_dir, models_dir).boosted
+    model = read_model(BoostedModel, spark, data_dir, models_dir)
     return what_if.normalise_each(_flagged_by(model, read_inputs(spark, data_dir)), model)
 
 
@@ -107,7 +109,9 @@ def global_feature_importance(spark: SparkSession, data_dir: str, explanations_d
     return reports.global_importance(read_contributions(spark, data_dir, explanations_dir))
 
 
-def claim_waterfalls(spark: SparkSession, data_dir: str, explanations_dir: str | None = None, count: int = 10) -> DataFrame:
+def claim_waterfalls(
+    spark: SparkSession, data_dir: str, explanations_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """Each explained claim's ``count`` largest contributions, with direction and running total."""
     return reports.waterfalls(read_contributions(spark, data_dir, explanations_dir), count)
 

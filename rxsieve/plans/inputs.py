@@ -1,23 +1,30 @@
 """What several jobs start from: features, model inputs, saved models and scored claims."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.operators.explain.shapley import by_feature
 from rxsieve.operators.features.table import Profiles, with_features
+from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.ensemble import with_ensemble
-from rxsieve.operators.models.inputs import LABEL, Scaling, model_inputs
+from rxsieve.operators.models.forest import Forest
+from rxsieve.operators.models.inputs import Scaling, model_inputs
 from rxsieve.operators.models.scorer import Scorer
 from rxsieve.sources.folders import materialize
+from rxsieve.sources.schemas import LABEL
 from rxsieve.sources.tables import read_table, read_tables, spread
 from rxsieve.sources.versions import read_output, require_version
 
 FEATURE_SOURCES = ("claims", "drug_reference", "prescribers", "pharmacies")
 
 # The names under which jobs store what other jobs read.
-MODELS = "models"
+MODEL_FOLDERS = {Scorer: "models", Forest: "models/forest", BoostedModel: "models/boosted"}
 SCORED_CLAIMS = "scored_claims"
 EXPLANATIONS = "explanations"
 
+Model = TypeVar("Model", Scorer, Forest, BoostedModel)
+
 
 def read_features(
     spark: SparkSession, data_dir: str, *, medians: bool = False, only: DataFrame | None = None
@@ -45,11 +52,11 @@ def read_training_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return inputs, Scaling.fit(inputs)
 
 
-def read_scorer(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> Scorer:
-    """The models that a training or scoring run left in ``models_dir``, or else those of ``model_nodes``."""
+def read_model(kind: type[Model], spark: SparkSession, data_dir: str, models_dir: str | None = None) -> Model:
+    """The forest, the classifier or the whole scorer that a run left in ``models_dir``, or else in ``model_nodes``."""
     if models_dir is None:
-        return Scorer.from_nodes(read_table(spark, data_dir, "model_nodes"))
-    return Scorer.load(spark, require_version(spark, models_dir).path(MODELS))
+        return kind.from_nodes(read_table(spark, data_dir, "model_nodes"))
+    return kind.load(spark, require_version(spark, models_dir).path(MODEL_FOLDERS[kind]))
 
 
 def read_scored(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Checks on raw tables, features and scores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rxsieve.operators.common.joins import stack
 from rxsieve.operators.quality import derived, keys, raw
-from rxsieve.operators.quality.report import stack
 from rxsieve.plans.inputs import read_features, read_scored
 from rxsieve.sources import feed
 from rxsieve.sources.tables import read_table, read_tables
@@ -31,12 +32,13 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether keys are filled and unique in each raw table, and would stay so with the feed appended."""
     claims, lines = read_tables(spark, data_dir, "claims", "claim_feed")
-    delivered = feed.accepted(feed.parse_feed(lines)).select(claims.columns)
+    delivered = feed.accepted(feed.parse_feed(lines))
+    both = claims.unionByName(delivered, allowMissingColumns=True)
+    claim_sources = {"claims": F.isnull("source_line_id"), "claims_and_feed": F.lit(True)}
     masters = {name: read_table(spark, data_dir, name) for name in ("pharmacies", "prescribers", "members")}
     return stack(
-        keys.check_key("claims", claims, "claim_id", list(MASTER_TABLES)),
-        *(keys.check_key(name, table, table.columns[0]) for name, table in masters.items()),
-        keys.check_key("claims_and_feed", claims.unionByName(delivered), "claim_id", list(MASTER_TABLES)),
+        keys.check_key(both, claims.columns, claim_sources, also_filled=list(MASTER_TABLES)),
+        *(keys.check_key(table, table.columns, {name: F.lit(True)}) for name, table in masters.items()),
     )
 
 

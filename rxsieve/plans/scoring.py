@@ -9,8 +9,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.operators.evaluation.detectors import BOOSTED_THRESHOLD
+from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.ensemble import EnsembleSettings, with_ensemble
-from rxsieve.plans.inputs import MODELS, SCORED_CLAIMS, read_features, read_inputs, read_scorer
+from rxsieve.operators.models.forest import Forest
+from rxsieve.operators.models.scorer import Scorer
+from rxsieve.plans.inputs import MODEL_FOLDERS, SCORED_CLAIMS, read_features, read_inputs, read_model
+from rxsieve.session import run_together
 from rxsieve.sources.folders import materialize, store
 from rxsieve.sources.tables import read_table
 from rxsieve.sources.versions import job_output
@@ -27,16 +31,21 @@ def score_with_saved_models(
 
     ``ensemble`` replaces the settings that were saved with the models.
     """
-    scorer = read_scorer(spark, data_dir, models_dir)
-    scorer = replace(scorer, settings=ensemble or scorer.settings)
     with job_output(spark, output_dir, "scoring") as output:
-        scorer.save(spark, output.path(MODELS))
-        return store(scorer.score(read_features(spark, data_dir)), output.path(SCORED_CLAIMS))
+
+        def take_over_models() -> Scorer:
+            saved = read_model(Scorer, spark, data_dir, models_dir)
+            scorer = replace(saved, settings=ensemble or saved.settings)
+            scorer.save(spark, output.path(MODEL_FOLDERS[Scorer]))
+            return scorer
+
+        ready = run_together(spark, {"scorer": take_over_models, "features": lambda: read_features(spark, data_dir)})
+        return store(ready["scorer"].score(ready["features"]), output.path(SCORED_CLAIMS))
 
 
 def saved_forest_scores(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """How unusual the saved isolation forest finds each claim."""
-    forest = read_scorer(spark, data_dir, models_dir).forest
+    forest = read_model(Forest, spark, data_dir, models_dir)
     raw = read_inputs(spark, data_dir).select("claim_id", forest.raw_score().alias("raw_score"))
     return forest.with_verdict(materialize(raw))
 
@@ -45,7 +54,8 @@ def saved_boosted_scores(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, threshold: float = BOOSTED_THRESHOLD
 ) -> DataFrame:
     """Each claim's fraud probability from the saved classifier."""
-    scores = read_scorer(spark, data_dir, models_dir).boosted.with_scores(read_inputs(spark, data_dir), threshold)
+    model = read_model(BoostedModel, spark, data_dir, models_dir)
+    scores = model.with_scores(read_inputs(spark, data_dir), threshold)
     return scores.select("claim_id", "margin", "xgb_probability", "xgb_prediction")
 
 

@@ -154,6 +154,11 @@ def fills_within_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return refills.fills_within_supply(read_table(spark, data_dir, "claims"))
 
 
+def claim_pattern_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the pattern detectors hit each claim."""
+    return scorecards.claim_pattern_flags(*read_tables(spark, data_dir, "claims", "drug_reference", "class_diagnosis"))
+
+
 def pharmacy_audit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per pharmacy: its phantom-billing, upcoding and quantity signals, and the money at stake."""
     tables = read_tables(spark, data_dir, "claims", "drug_reference", "class_diagnosis")

@@ -1,47 +1,79 @@
 """Parsing delivered claim lines. Every line gets an outcome, so a bad one never stops a job.
 
 Spark's CSV reader forgives stray quotes and loose numbers, which the feed must not, so lines are matched
-against the grammar below. Its quantifiers are possessive: any length of line takes linear time.
+against patterns built from the claims schema. Their quantifiers are possessive, so that a line of any
+length takes linear time and no stack.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructField
 
-from rxsieve.functions.arrays import computed_once
-from rxsieve.functions.numeric import any_of
-from rxsieve.sources.schemas import BOOLEAN, CLAIMS, DATE, DOUBLE, INT, OPTIONAL_CLAIM_COLUMNS
+from rxsieve.sources.schemas import BOOLEAN, CLAIMS, DATE, DOUBLE, INT, OPTIONAL_CLAIM_COLUMNS, TEXT
 from rxsieve.sources.tables import spread
 
 HEADER = ",".join(CLAIMS.names)
 QUARANTINE_COLUMNS = ["line_id", "file_name", "received_at", "raw_line", "outcome"]
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
-# In a well-quoted line with a comma added at the end, group 2 is each field without its enclosing quotes.
-_CONTENT = r'\G("?+)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
-
 # The text that each type accepts. A date must also exist in the calendar.
 _READABLE = {
-    DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    INT: r"\A-?[0-9]{1,9}\z",
-    DOUBLE: r"\A-?[0-9]++(?:\.[0-9]++)?\z",
-    BOOLEAN: r"\A(?:True|False)\z",
+    DATE: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    INT: r"-?[0-9]{1,9}+",
+    DOUBLE: r"-?[0-9]++(?:\.[0-9]++)?+",
+    BOOLEAN: r"(?:True|False)",
 }
 
+_FILLED = r'[^",]++|"(?:[^"]++|"")++"'
+_EMPTY = r'""|'
+
+# In a well-shaped line with a comma added at the end, group 2 is each field without its enclosing quotes.
+_CONTENT = r'\G("?+)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
+
+
+def _line_of(field: Callable[[StructField], str]) -> str:
+    """The pattern of a whole line. Group n is the nth field."""
+    return r"\A" + ",".join(f"((?>{field(column)}))" for column in CLAIMS) + r"\z"
+
+
+def _unless_optional(column: StructField, pattern: str) -> str:
+    return f"{pattern}|{_EMPTY}" if column.name in OPTIONAL_CLAIM_COLUMNS else pattern
+
+
+def _readable(column: StructField) -> str:
+    value = _READABLE.get(column.dataType)
+    return _unless_optional(column, f'{value}|"{value}"' if value else _FILLED)
+
+
+_SHAPED_LINE = _line_of(lambda column: f"{_FILLED}|{_EMPTY}")
+_COMPLETE_LINE = _line_of(lambda column: _unless_optional(column, _FILLED))
+_READABLE_LINE = _line_of(_readable)
+
+
+def _outcome(line: Column) -> Column:
+    """A good line is matched once; only the others are looked at again to find the reason."""
+    date_if_readable = F.regexp_extract(line, _READABLE_LINE, CLAIMS.names.index("service_date") + 1)
+    return (
+        F.when(line.isNull() | (line == ""), "blank")
+        .when(line.startswith("claim_id,"), "header")
+        .when(F.btrim(date_if_readable, F.lit('"')).try_cast(DATE).isNotNull(), "ok")
+        .when(~line.rlike(_SHAPED_LINE), "bad_shape")
+        .when(~line.rlike(_COMPLETE_LINE), "missing_value")
+        .otherwise("bad_value")
+    )
+
 
 def _fields(line: Column) -> Column:
-    """The line's fields, inner quotes still doubled; null if a quote is unclosed or stray."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 2)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
+    """The fields of a well-shaped line, inner quotes still doubled."""
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 2)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def _value(text: Column, data_type: DataType) -> Column:
-    """A field's typed value; null if it is empty or unreadable."""
-    if data_type in _READABLE:
-        return F.when(text.rlike(_READABLE[data_type]), text.try_cast(data_type))
-    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
+def _value(text: Column, column: StructField) -> Column:
+    if column.dataType == TEXT:
+        return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
+    return text.try_cast(column.dataType)
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -50,20 +82,13 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     The other outcomes are, in order of precedence: blank, header, bad_shape, missing_value and bad_value.
     """
     line = F.col("raw_line")
-    texts = {name: F.get("_fields", index) for index, name in enumerate(CLAIMS.names)}
-    values = {column.name: _value(texts[column.name], column.dataType) for column in CLAIMS}
-    outcome = (
-        F.when(line.isNull() | (line == ""), "blank")
-        .when(line.startswith("claim_id,"), "header")
-        .when(~F.array_size("_fields").eqNullSafe(len(texts)), "bad_shape")
-        .when(any_of(text == "" for name, text in texts.items() if name not in OPTIONAL_CLAIM_COLUMNS), "missing_value")
-        .when(any_of(F.isnull(name) & (text != "") for name, text in texts.items()), "bad_value")
-        .otherwise("ok")
+    values = (_value(F.get("_fields", index), column).alias(column.name) for index, column in enumerate(CLAIMS))
+    return (
+        spread(feed, "line_id")
+        .withColumn("outcome", _outcome(line))
+        .withColumn("_fields", F.when(F.col("outcome") == "ok", _fields(line)))
+        .select(*feed.columns, "outcome", *values)
     )
-    typed = spread(feed, "line_id").withColumn("_fields", _fields(line)).withColumns(values)
-    judged = typed.withColumn("outcome", computed_once(outcome))
-    is_ok = F.col("outcome") == "ok"
-    return judged.select(*feed.columns, "outcome", *(F.when(is_ok, F.col(name)).alias(name) for name in CLAIMS.names))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

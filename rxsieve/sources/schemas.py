@@ -56,6 +56,9 @@ CLAIMS = schema_of(
     anomaly_type=TEXT,
 )
 
+# Whether a claim is known to be fraudulent.
+LABEL = "is_anomaly"
+
 # A claim must have a value in every other column.
 OPTIONAL_CLAIM_COLUMNS = (
     "drug_name",

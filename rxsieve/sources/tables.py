@@ -1,12 +1,14 @@
 """The input tables of a data folder."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rxsieve.session import run_together
 from rxsieve.sources.csv_files import read_csv
 from rxsieve.sources.folders import exists
 from rxsieve.sources.schemas import TABLES, require_schema
@@ -25,14 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, allow_extra: bo
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return list(run_together(spark, {name: partial(read_table, spark, data_dir, name) for name in names}).values())
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
     """The files of ``<name>.parquet`` as a stream, oldest first."""
     # As a pattern the path may name a single file; a plain path would have to be a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    # By default Spark would skip a file that is copied in with a time more than a week before the newest.
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLES[name]).parquet(pattern)
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:

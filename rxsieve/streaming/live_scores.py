@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.operators.features.table import Profiles, with_features
-from rxsieve.operators.models.scorer import FrozenScale
-from rxsieve.plans.inputs import read_scorer
+from rxsieve.operators.models.scorer import FrozenScale, Scorer
+from rxsieve.plans.inputs import read_model
 from rxsieve.sources.folders import new_folder
 from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.schemas import DOUBLE, INT, TEXT, schema_of
@@ -42,7 +42,7 @@ def stream_score_claims(
     data_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
-    scale: FrozenScale = FrozenScale(),
+    scale: FrozenScale | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Score the claim files not seen yet and return all stored scores. The first run stores the profiles.
@@ -52,12 +52,12 @@ def stream_score_claims(
     folder = output_dir or new_folder(spark, "live-scores")
     stored = current_version(spark, f"{folder}/profiles") or store_profiles(spark, data_dir, folder)
     profiles = Profiles.load(spark, stored.folder)
-    drugs, scorer = read_table(spark, data_dir, "drug_reference"), read_scorer(spark, data_dir, models_dir)
+    drugs, scorer = read_table(spark, data_dir, "drug_reference"), read_model(Scorer, spark, data_dir, models_dir)
     scores = score_table(spark, folder)
 
     def score(claims: DataFrame, batch_id: int) -> None:
         features = with_features(claims, drugs, profiles.covering(claims))
-        add_once(scores, batch_id, scorer.score(features, scale).select(SCORES.names))
+        add_once(scores, batch_id, scorer.score(features, scale or scorer.frozen_scale()).select(SCORES.names))
 
     claims = stream_table(spark, data_dir, "claims", bytes_per_batch)
     drain(claims.drop("drug_name", "generic_name", "diagnosis_code", "diagnosis_desc", "anomaly_type"), folder, score)

@@ -1,5 +1,7 @@
 """Refill-too-soon alerts that are revised when an earlier fill comes in late."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.tables import stream_table
 from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, cached, drain
 
-FILLS = "claim_id string, member_id string, ndc string, service_date date, days_supply int, supply_end long, batch_id long"
+FILLS = """
+    claim_id string, member_id string, ndc string, service_date date, days_supply int, supply_end long, batch_id long
+"""
 
 VERDICTS = """
     claim_id string, member_id string, ndc string, previous_claim_id string, gap_days int,
@@ -42,8 +46,8 @@ def relevant_fills(fills: DataFrame, batch_id: int) -> DataFrame:
     Both bounds reach the Parquet scan, so older history is skipped unread.
     """
     arrived = fills.where(F.col("batch_id") == batch_id)
-    first_day = arrived.agg(F.min(service_day())).scalar()
-    horizon = fills.where(F.col("supply_end") >= first_day).agg(F.min("service_date")).first()[0]
+    (first_day,) = arrived.agg(F.min(service_day())).first()
+    (horizon,) = fills.where(F.col("supply_end") >= first_day).agg(F.min("service_date")).first()
     recent = fills.where(F.col("service_date") >= horizon)
     return lookup(recent, arrived.select(MEMBER_DRUG).distinct(), MEMBER_DRUG, "semi")
 
@@ -52,7 +56,8 @@ def new_verdicts(fills: DataFrame, batch_id: int) -> DataFrame:
     """Alerts for the batch's own fills, and a new verdict on each older fill that now follows one of them."""
     is_new, follows_new = F.col("batch_id") == batch_id, F.col("previous_batch_id") == batch_id
     changed = with_previous_fill(fills, "batch_id").where(F.when(is_new, is_early()).otherwise(follows_new))
-    return changed.select(*EARLY_REFILL_COLUMNS, is_early().alias("stands"), F.lit(batch_id).cast("long").alias("revision"))
+    revision = F.lit(batch_id).cast("long")
+    return changed.select(*EARLY_REFILL_COLUMNS, is_early().alias("stands"), revision.alias("revision"))
 
 
 def stream_early_refills(
@@ -64,10 +69,13 @@ def stream_early_refills(
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         add_once(fills, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        with cached(relevant_fills(fills.read(), batch_id)) as relevant:
+        # The first batch, usually the largest, has no history to pick from.
+        history = cached(relevant_fills(fills.read(), batch_id)) if batch_id else nullcontext(fills.read())
+        with history as relevant:
             add_once(verdicts, batch_id, new_verdicts(relevant, batch_id))
 
     supply_end = service_day() + F.greatest("days_supply", F.lit(0))
     claims = stream_table(spark, data_dir, "claims", bytes_per_batch)
-    drain(claims.select("claim_id", *MEMBER_DRUG, "service_date", "days_supply", supply_end.alias("supply_end")), folder, judge)
+    needed = claims.select("claim_id", *MEMBER_DRUG, "service_date", "days_supply", supply_end.alias("supply_end"))
+    drain(needed, folder, judge)
     return standing_alerts(spark, folder)

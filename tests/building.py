@@ -80,7 +80,8 @@ def csv_line(row):
 
 def feed_line(line_id, raw_line):
     """A row of the feed."""
-    return {"line_id": line_id, "file_name": "a.csv", "received_at": datetime(2026, 1, 2, tzinfo=UTC), "raw_line": raw_line}
+    received_at = datetime(2026, 1, 2, tzinfo=UTC)
+    return {"line_id": line_id, "file_name": "a.csv", "received_at": received_at, "raw_line": raw_line}
 
 
 def random_trees(rng, features, tree_count, depth, first_id=0, stop_chance=0.15):
@@ -92,8 +93,7 @@ def random_trees(rng, features, tree_count, depth, first_id=0, stop_chance=0.15)
         if level < depth and cover > 1 and rng.random() >= stop_chance:
             left = rng.randint(max(1, cover // 4), max(1, 3 * cover // 4))
             left_id, right_id = grow(tree_id, level + 1, left), grow(tree_id, level + 1, cover - left)
-            split = {"feature": rng.choice(features), "threshold": rng.uniform(0, 1.5), "leaf_value": 0.0}
-            node = node._replace(is_leaf=False, left_id=left_id, right_id=right_id, **split)
+            node = node.split(rng.choice(features), rng.uniform(0, 1.5), left_id, right_id)
         nodes.append(node)
         return node.node_id
 
@@ -113,7 +113,8 @@ def odd_claims(rng, count):
         return f"{prefix}0" if rng.random() < 0.4 else f"{prefix}{rng.randrange(values)}"
 
     def draw(claim_id):
-        cost, fee = rng.choice([0.0, -4.5, 12.5, 12.5, 1234.56, rng.randrange(90_000) / 100]), rng.choice([0.0, 2.0, 15.0, 20.25])
+        cost = rng.choice([0.0, -4.5, 12.5, 12.5, 1234.56, rng.randrange(90_000) / 100])
+        fee = rng.choice([0.0, 2.0, 15.0, 20.25])
         prescriber, anomalous = pick("dr00", 14), rng.random() < 0.15
         return claim(
             claim_id,
@@ -140,7 +141,7 @@ def odd_claims(rng, count):
             is_brand=rng.random() < 0.3,
             mme_factor=rng.choice([0.0, 0.0, 0.15, 7.5, 90.0]),
             is_anomaly=anomalous,
-            anomaly_type=rng.choice(["upcoding", "doctor_shopping", "none", None] if anomalous else ["none", "None", None]),
+            anomaly_type=rng.choice(["none", None, *(["upcoding", "doctor_shopping"] if anomalous else ["None"])]),
         )
 
     ids = [f"{rng.choice('CcÉ')}{number}" for number in rng.sample(range(10 * count), count)]

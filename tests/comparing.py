@@ -27,7 +27,7 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by floating-point noise."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     doubles = [field.name for field in found.schema if field.type == pa.float64()]
     order = [(name, "ascending") for name in sorted(found.column_names, key=doubles.__contains__)]
@@ -36,7 +36,9 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
         assert found[name].is_null().equals(expected[name].is_null()), f"nulls of {name}"
         one, other = found[name].drop_null().to_numpy(), expected[name].drop_null().to_numpy()
         if name in doubles:
-            np.testing.assert_allclose(one, other, RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, equal_nan=False, err_msg=name)
+            np.testing.assert_allclose(
+                one, other, RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, equal_nan=False, err_msg=name
+            )
         else:
             np.testing.assert_array_equal(one, other, err_msg=name)
 

@@ -59,6 +59,7 @@ def test_curve_areas_with_crowded_scores_and_far_outliers(spark):
     crowded = 0.5 + 1e-9 * (F.pmod(F.xxhash64("id"), F.lit(100_000)) + 30_000 * anomalous.cast("int"))
     score = F.when(F.col("id") % 997 == 1, 1e12).otherwise(crowded)
     scored = spark.range(60_000).select(anomalous.alias("is_anomaly"), score.alias("xgb_probability"))
-    exact, estimate = (areas(scored, [BOOSTED]).first() for areas in (curves.curve_areas, curves.approximate_curve_areas))
+    exact = curves.curve_areas(scored, [BOOSTED]).first()
+    estimate = curves.approximate_curve_areas(scored, [BOOSTED]).first()
     assert estimate.approx_roc_auc == pytest.approx(exact.roc_auc, abs=0.001)
     assert estimate.approx_pr_auc == pytest.approx(exact.pr_auc, abs=0.015)

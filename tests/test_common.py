@@ -83,7 +83,8 @@ def test_exact_quantile_interpolates_like_numpy(spark, fraction):
     rows = [(key, value + number % 7 / 8) for key, _, number, value in skewed_rows(600)] + [("alone", 3.0)]
     table = literal_table(spark, rows, "key string, value double")
     expected = {key: np.quantile([value for other, value in rows if other == key], fraction) for key, _ in rows}
-    assert dict(ranks.exact_quantile(table, ["key"], "value", fraction, "quantile").collect()) == pytest.approx(expected)
+    found = ranks.exact_quantile(table, ["key"], "value", fraction, "quantile")
+    assert dict(found.collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("cuts", [[], [2.0], [1.0, 2.0, 2.0, 4.0], [float(cut) for cut in range(7)]])

@@ -53,7 +53,8 @@ def long_path(features):
     """A tree that tests each feature in turn, so that its deepest leaves have them all on their path."""
     nodes = [Node.leaf(2 * len(features), 0, len(features), 1, 2.0)]
     for depth, feature in enumerate(features):
-        inner = Node(2 * depth, 0, depth, False, feature, 0.2, 2 * depth + 1, 2 * depth + 2, 0.0, len(features) + 1 - depth)
+        inner = Node.leaf(2 * depth, 0, depth, cover=len(features) + 1 - depth)
+        inner = inner.split(feature, 0.2, 2 * depth + 1, 2 * depth + 2)
         nodes += [inner, Node.leaf(2 * depth + 1, 0, depth + 1, 1, depth / 10)]
     return nodes
 
@@ -61,7 +62,8 @@ def long_path(features):
 def explained_rows(spark, nodes, features):
     rng, trees = random.Random(5), Trees.of(nodes)
     on_thresholds = [node.threshold for node in nodes if not node.is_leaf]
-    rows = {f"C{n}": {name: rng.choice([rng.uniform(-0.2, 2), rng.choice(on_thresholds)]) for name in features} for n in range(12)}
+    values = on_thresholds + [rng.uniform(-0.2, 2) for _ in on_thresholds]
+    rows = {f"C{n}": {name: rng.choice(values) for name in features} for n in range(12)}
     schema = "claim_id string, " + ", ".join(f"{name} double" for name in features)
     inputs = literal_table(spark, [(name, *row.values()) for name, row in rows.items()], schema)
     return trees, rows, shapley.explain(inputs, BoostedModel(trees, Scaling.identity(features)))
@@ -130,7 +132,8 @@ def test_scenarios_are_scored_with_all_other_features_at_zero(spark, sample_dir)
     for row in scenarios.sample(300, random_state=0).to_dict("records"):
         margin = worth(trees, dict.fromkeys(MODEL_FEATURES, 0) | row)
         assert row["xgb_probability"] == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-12)
-    tiers = pd.cut(scenarios.xgb_probability, [0, 0.3, 0.6, 0.8, 2], right=False, labels=["Low", "Medium", "High", "Critical"])
+    names = ["Low", "Medium", "High", "Critical"]
+    tiers = pd.cut(scenarios.xgb_probability, [0, 0.3, 0.6, 0.8, 2], right=False, labels=names)
     assert list(scenarios.risk_tier) == list(tiers)
 
 
@@ -157,7 +160,8 @@ def test_wording_of_an_explanation(spark):
 @pytest.mark.parametrize("pattern, style", [("0", ".0f"), ("0.0", ".1f"), ("#,##0.00", ",.2f"), ("0.000", ".3f")])
 def test_numbers_are_shown_as_python_shows_them(spark, pattern, style):
     values = [n / 2000 for n in range(-6000, 6000)] + [-0.0, 1234567.125, 1e15]
-    shown = literal_table(spark, [(value,) for value in values], "value double").select(number_text(F.col("value"), pattern))
+    table = literal_table(spark, [(value,) for value in values], "value double")
+    shown = table.select(number_text(F.col("value"), pattern))
     assert [row[0] for row in shown.collect()] == [format(value, style) for value in values]
 
 

@@ -32,7 +32,8 @@ def test_claims_without_a_usable_norm_or_divisor_get_neutral_features(spark):
     assert [rows["inflated"][name] for name in ratios] == [3.0, 4.0, 3.0, 6.0]
     assert [rows["unknown drug"][name] for name in ratios] == [1.0, 1.0, 0.0, 0.0]
     zeros = rows["zeros"]
-    assert (zeros.opioid_mme_daily, zeros.plan_paid_ratio, zeros.is_controlled, zeros.cost_percentile) == (0, 0, 1, None)
+    assert (zeros.opioid_mme_daily, zeros.plan_paid_ratio) == (0, 0)
+    assert (zeros.is_controlled, zeros.cost_percentile) == (1, None)
 
 
 def test_peer_zscore_is_null_when_alone_and_zero_among_equals(spark):
@@ -40,7 +41,8 @@ def test_peer_zscore_is_null_when_alone_and_zero_among_equals(spark):
     specialties = {"alone": "A", "equal1": "B", "equal2": "B", "low": "C", "high": "C"}
     claims = [claim("C", prescriber_id=name, total_cost=cost) for name in costs for cost in costs[name]]
     details = [{"prescriber_id": name, "specialty": specialty} for name, specialty in specialties.items()]
-    profile = entities.prescriber_behaviour(as_totals(frame(spark, "claims", claims)), frame(spark, "prescribers", details))
+    links = as_totals(frame(spark, "claims", claims))
+    profile = entities.prescriber_behaviour(links, frame(spark, "prescribers", details))
     assert dict(profile.select("prescriber_id", "presc_cost_peer_zscore").collect()) == pytest.approx(
         {"alone": None, "equal1": 0, "equal2": 0, "low": -math.sqrt(0.5), "high": math.sqrt(0.5), "unknown": None}
     )
@@ -57,7 +59,10 @@ def profiles(spark, known_claims):
 
 
 def test_new_claims_get_every_profile_that_is_known(spark, profiles):
-    new = [claim("new pair", pharmacy_id="P2", therapeutic_class="OTHER"), claim("stranger", prescriber_id="D9", member_id="M9")]
+    new = [
+        claim("new pair", pharmacy_id="P2", therapeutic_class="OTHER"),
+        claim("stranger", prescriber_id="D9", member_id="M9"),
+    ]
     claims = frame(spark, "claims", new)
     rows = by_id(with_features(claims, frame(spark, "drug_reference", [DRUG]), profiles.covering(claims)))
     shown = ("pair_claim_count", "presc_total_claims", "pharm_controlled_ratio", "member_total_claims")
@@ -94,7 +99,8 @@ def test_rules_applied_twice_change_nothing(few_inputs):
 
 def test_thresholds_are_overridden_one_by_one(few_inputs):
     rules = with_rules(few_inputs, {"rule_high_refill": 5}, enable=["rule_pharmacy_controlled"])
-    assert fired(rules) == ({"rule_doctor_shopping", "rule_after_hours", "rule_high_refill", "rule_pharmacy_controlled"}, 4)
+    expected = {"rule_doctor_shopping", "rule_after_hours", "rule_high_refill", "rule_pharmacy_controlled"}
+    assert fired(rules) == (expected, 4)
 
 
 def test_a_misspelt_rule_is_refused(few_inputs):

@@ -30,7 +30,8 @@ OUTCOMES = {
     ],
     "missing_value": ["," * 26, line(ndc=None), line(quantity="many", is_brand=None), GOOD.replace("C1", '""', 1)],
     "bad_value": [
-        *(line(service_date=text) for text in ["2025-02-29", "2025-1-06", "2025-01-06 ", "2025-01-06T00", "0000-01-01"]),
+        *(line(service_date=text) for text in ["2025-02-29", "0000-01-01"]),
+        *(line(service_date=text) for text in ["2025-1-06", "2025-01-06 ", "2025-01-06T00"]),
         *(line(quantity=text) for text in ["1.0", "+1", " 1", "1\n", "1234567890", "-", "١"]),
         *(line(copay=text) for text in ["1e3", ".5", "5.", "NaN", "1,5", "1d"]),
         *(line(prior_auth_flag=text) for text in ["true", "1", "TRUE"]),
@@ -54,7 +55,9 @@ def test_readable_lines_give_back_their_claims(spark):
     texts = [" padded ", '"', '""', 'a,"b",', "back\\", "two\r\nlines", "é𝄞", '"x",' * 30_000]
     claims = [claim(text, diagnosis_desc=text, anomaly_type=text) for text in texts]
     claims += [claim("C2", -312, quantity=-999_999_999, copay=None, prior_auth_flag=None, anomaly_type=None)]
-    assert [row.asDict() for row in parse(spark, map(csv_line, claims))] == [{"outcome": "ok"} | row for row in claims]
+    all_quoted = ",".join(f'"{field}"' for field in csv_line(claims[-1]).split(","))
+    parsed = parse(spark, [*map(csv_line, claims), all_quoted])
+    assert [row.asDict() for row in parsed] == [{"outcome": "ok"} | row for row in [*claims, claims[-1]]]
 
 
 def test_ingest_stores_claims_quarantine_and_odd_headers_once(spark, tmp_path):

@@ -12,8 +12,9 @@ from rxsieve.operators.evaluation.metrics import model_report
 from rxsieve.operators.investigate import explorer
 from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings
 from rxsieve.operators.models.ensemble import EnsembleSettings
+from rxsieve.operators.models.scorer import Scorer
 from rxsieve.plans import dashboard, explanations, quality, scoring, training
-from rxsieve.plans.inputs import read_scored, read_scorer
+from rxsieve.plans.inputs import read_model, read_scored
 from rxsieve.sources.versions import read_output, require_version
 from tests.comparing import assert_matches_definition, assert_same_rows
 
@@ -46,7 +47,7 @@ def test_training_stores_features_scores_and_reports(spark, sample_dir, trained)
 def test_saved_models_and_settings_give_the_scores_of_the_training_run(spark, sample_dir, trained, tmp_path):
     rescored = scoring.score_with_saved_models(spark, sample_dir, str(tmp_path), models_dir=trained)
     assert_same_rows(rescored.toArrow(), read_output(spark, trained, "scored_claims").toArrow())
-    assert read_scorer(spark, sample_dir, str(tmp_path)).settings == STRICTER
+    assert read_model(Scorer, spark, sample_dir, str(tmp_path)).settings == STRICTER
 
 
 def test_trained_scores_and_their_explanations_reach_the_queue(spark, sample_dir, trained, tmp_path):
@@ -62,7 +63,7 @@ def test_single_model_jobs_train_the_classifier_of_the_whole_job(spark, sample_d
     expected = read_scored(spark, sample_dir, trained).select("claim_id", "xgb_probability", "xgb_prediction")
     assert_same_rows(scores.select(expected.columns).toArrow(), expected.toArrow())
 
-    model = BoostedModel.load(spark, require_version(spark, str(tmp_path)).path("boosted"))
+    model = read_model(BoostedModel, spark, sample_dir, str(tmp_path))
     importances = training.boosted_feature_importance(spark, sample_dir, FEW_TREES)
     assert_same_rows(importances.toArrow(), model.importance_table(spark).toArrow())
 
@@ -102,7 +103,8 @@ def test_command_line_settings_follow_the_job_signature():
 
 def test_command_line_fails_on_errors_but_not_on_warnings(spark, odd_dir, empty_dir, tmp_path):
     assert cli.main(["validate_dataset", empty_dir, "--strict"]) == 0
-    assert cli.main(["validate_dataset", odd_dir, "plan_year=2024", "--strict", "--write", str(tmp_path / "report")]) == 1
+    options = ["plan_year=2024", "--strict", "--write", str(tmp_path / "report")]
+    assert cli.main(["validate_dataset", odd_dir, *options]) == 1
     assert spark.read.parquet(str(tmp_path / "report")).count() == 10
 
 
@@ -111,7 +113,7 @@ def test_full_size_models_pass_the_release_gate(spark, larger_dir, tmp_path):
     scored = training.train_and_score(spark, larger_dir, str(tmp_path))
     assert quality.score_release_gate(spark, larger_dir, str(tmp_path)).where("not passed").collect() == []
     assert model_report(scored, [FOREST]).first().roc_auc >= 0.75
-    held_out = read_scorer(spark, larger_dir, str(tmp_path)).boosted.metrics
+    held_out = read_model(BoostedModel, spark, larger_dir, str(tmp_path)).metrics
     assert held_out["f1_score"] >= 0.60 and held_out["recall_score"] >= 0.70
 
 

@@ -165,9 +165,12 @@ def test_search_prefers_the_simplest_of_the_best(inputs, scaling):
 
 
 def test_a_tier_bound_belongs_to_the_lower_tier(spark):
-    tiers = {-0.01: None, 0.0: "Low", 0.3: "Low", 0.5: "Medium", 0.6: "Medium", 0.8: "High", 1.01: "Critical", 1.2: None}
+    tiers = {-0.01: None, 0.0: "Low", 0.3: "Low", 0.5: "Medium", 0.6: "Medium", 0.8: "High"}
+    tiers |= {1.01: "Critical", 1.2: None}
     scores = literal_table(
-        spark, [(score, score, 0) for score in tiers], "if_anomaly_score double, xgb_probability double, rule_flags_count int"
+        spark,
+        [(score, score, 0) for score in tiers],
+        "if_anomaly_score double, xgb_probability double, rule_flags_count int",
     )
     blended = with_ensemble(scores, EnsembleSettings(0.1, 0.9, 0.0))
     assert blended.select("rule_score", "ensemble_score", "ensemble_prediction", "risk_tier").collect() == [

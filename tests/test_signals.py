@@ -19,16 +19,19 @@ def test_after_a_30_day_fill_day_22_is_early_and_day_23_is_not(spark):
 
 def test_day_89_sees_day_0_and_day_90_does_not(spark):
     def visits(member, last_day):
-        return [claim(f"{member}{day}", day, member_id=member, prescriber_id=f"D{day}") for day in (0, 20, 40, 60, last_day)]
+        days = (0, 20, 40, 60, last_day)
+        return [claim(f"{member}{day}", day, member_id=member, prescriber_id=f"D{day}") for day in days]
 
     shoppers = shopping.doctor_shopping(frame(spark, "claims", visits("inside", 89) + visits("outside", 90)))
     assert [(row.member_id, row.unique_prescribers) for row in shoppers.collect()] == [("inside", 5)]
 
 
 def test_a_long_supply_overlaps_past_a_short_one_but_not_past_its_last_day(spark):
-    claims = [claim("long", days_supply=90), claim("short", 1, days_supply=2), claim("late", 85, days_supply=5), claim("after", 90)]
+    fills = {"long": (0, 90), "short": (1, 2), "late": (85, 5), "after": (90, 30)}
+    claims = [claim(name, day, days_supply=supply) for name, (day, supply) in fills.items()]
     overlaps = refills.overlapping_fills(frame(spark, "claims", claims))
-    assert sorted(overlaps.select("claim_id", "active_fills", "overlap_days").collect()) == [("late", 1, 5), ("short", 1, 2)]
+    found = overlaps.select("claim_id", "active_fills", "overlap_days").collect()
+    assert sorted(found) == [("late", 1, 5), ("short", 1, 2)]
 
 
 def test_the_longest_possible_supply_is_not_spread_out_into_days(spark):

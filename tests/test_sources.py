@@ -50,10 +50,13 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     rows += [claim("old", -400_000, copay=None, prior_auth_flag=None, total_cost=-1e300), claim("empty", drug_name="")]
     write_csv(frame(spark, "claims", rows), str(tmp_path / "claims"))
     rows[-1]["drug_name"] = None
-    assert_same_rows(read_csv(spark, str(tmp_path / "claims"), CLAIMS).toArrow(), frame(spark, "claims", rows).toArrow())
+    loaded = read_csv(spark, str(tmp_path / "claims"), CLAIMS)
+    assert_same_rows(loaded.toArrow(), frame(spark, "claims", rows).toArrow())
 
 
-@pytest.mark.parametrize("header, problem", [("code", "missing column amount"), ("code,amount,x", "unexpected column x")])
+@pytest.mark.parametrize(
+    "header, problem", [("code", "missing column amount"), ("code,amount,x", "unexpected column x")]
+)
 def test_csv_with_other_columns_is_refused(spark, tmp_path, header, problem):
     (tmp_path / "a.csv").write_text(header + "\n")
     with pytest.raises(SchemaError, match=problem):

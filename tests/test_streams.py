@@ -40,7 +40,7 @@ def stopped_after(monkeypatch, writes):
         ("stream_score_claims", "claims", 2),
     ],
 )
-def test_stream_resumes_after_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path, monkeypatch, name, streamed, writes):
+def test_stream_resumes_after_a_stop_within_a_batch(spark, odd_dir, tmp_path, monkeypatch, name, streamed, writes):
     data_dir = shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{streamed}.parquet"))
     rows = odd_tables(seed=1)[streamed]
     for part in range(3):
@@ -67,9 +67,10 @@ def test_late_fills_change_and_withdraw_alerts(spark, tmp_path):
 
 
 def test_an_older_version_that_arrives_late_does_not_replace_a_newer_one(spark, tmp_path):
-    data_dir, output_dir = write_tables(tmp_path, {"claims": [claim("known"), claim("untouched")]}), str(tmp_path / "output")
+    data_dir = write_tables(tmp_path, {"claims": [claim("known"), claim("untouched")]})
+    output_dir, header = str(tmp_path / "output"), ",".join(CLAIMS.names)
     deliveries = [
-        [feed_line(1, ",".join(CLAIMS.names)), feed_line(9, csv_line(claim("known", copay=None))), feed_line(10, "cut,off")],
+        [feed_line(1, header), feed_line(9, csv_line(claim("known", copay=None))), feed_line(10, "cut,off")],
         [feed_line(5, csv_line(claim("known", copay=1.0))), feed_line(6, csv_line(claim("new")))],
     ]
     for number, lines in enumerate(deliveries):
@@ -97,7 +98,8 @@ def test_a_claim_without_stored_profiles_is_still_scored(spark, tmp_path):
 
 def test_monthly_refresh_counts_each_month_once_in_any_order(spark, tmp_path, monkeypatch):
     claims = [row for row in odd_tables(seed=1)["claims"] if row["service_date"].month <= 4]
-    later_months = write_tables(tmp_path / "later", {"claims": [row for row in claims if row["service_date"].month == 4]})
+    april = [row for row in claims if row["service_date"].month == 4]
+    later_months = write_tables(tmp_path / "later", {"claims": april})
     all_months, output_dir = write_tables(tmp_path / "all", {"claims": claims}), str(tmp_path / "output")
 
     refresh.refresh_profiles_incrementally(spark, later_months, output_dir)
