@@ -41,7 +41,7 @@ def total_mme() -> Column:
 
 def service_day() -> Column:
     """The service date as a day number, wide enough to have any supply added to it."""
-    return F.unix_date("service_date").cast("long")
+    return F.unix_date(F.col("service_date").cast("date")).cast("long")
 
 
 def date_of(day: Column) -> Column:

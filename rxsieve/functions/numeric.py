@@ -23,7 +23,7 @@ def flag(condition: Column) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """At least one of the conditions holds."""
-    return reduce(operator.or_, conditions)
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def ratio(numerator: Column | str, denominator: Column | str, default: float = 0.0) -> Column:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from rxsieve.functions.numeric import as_column
 from rxsieve.operators.common.search import with_cuts_below
 
+# Slices are hashed to shuffle partitions, and several per partition even out the load.
 SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 16
 MIN_ROWS_PER_SLICE = 10_000
 MIN_SLICES = 16
 
 # Bounds the sample, the list of cuts and the table of slice summaries, whatever the size of the input.
-MAX_SLICES = 32_768
+MAX_SLICES = 8192
 
 
 @dataclass(frozen=True)
@@ -153,4 +154,5 @@ def scan_groups(
     )
     combined = (measure.combine(F.col(name), F.col(f"_in_{name}")).alias(name) for name, measure in measures.items())
     within_slices = scan_small_groups(sliced, [*keys, "_slice"], order, measures)
+    # At most two summary rows per cut, so this broadcast is bounded by MAX_SLICES.
     return within_slices.join(F.broadcast(carried), "_slice", "left").select(*rows.columns, *combined)

@@ -63,13 +63,12 @@ def pair_exclusivity(links: DataFrame) -> DataFrame:
 
 def member_totals(links: DataFrame) -> DataFrame:
     """Each member's claims, controlled share and distinct pharmacies and prescribers."""
-    by_pharmacy = links.groupBy("member_id").agg(
+    return links.groupBy("member_id").agg(
         F.count_distinct("pharmacy_id").alias("member_unique_pharmacies"),
+        F.count_distinct("prescriber_id").alias("member_unique_prescribers"),
         F.sum("claims").alias("member_total_claims"),
         per_claim(F.sum("controlled")).alias("member_controlled_ratio"),
     )
-    by_prescriber = links.groupBy("member_id").agg(F.count_distinct("prescriber_id").alias("member_unique_prescribers"))
-    return by_pharmacy.join(by_prescriber, "member_id", "left")
 
 
 def member_class_totals(links: DataFrame) -> DataFrame:

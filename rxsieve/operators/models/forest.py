@@ -147,7 +147,7 @@ def train_forest(
         return pa.Table.from_pylist([{**node._asdict(), "model_name": MODEL_NAME} for node in nodes], node_schema)
 
     nodes = _tree_samples(inputs, settings).groupBy("tree_id").applyInArrow(grow, MODEL_NODES)
-    forest = Forest(Trees.from_table(nodes, MODEL_NAME), scaling)
+    forest = Forest(Trees.from_table(nodes, MODEL_NAME, allow_empty=True), scaling)
     scores = materialize(inputs.select("claim_id", forest.raw_score().alias("raw_score")))
     cutoff = exact_quantile(scores, [], "raw_score", 1 - settings.contamination, "cutoff").fillna(NEUTRAL_SCORE)
     return replace(forest, cutoff=cutoff.first()["cutoff"], score_range=_observed_range(scores)), scores

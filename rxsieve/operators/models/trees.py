@@ -57,9 +57,11 @@ class Trees:
         return cls(by_id, sorted(roots, key=lambda root: root.tree_id))
 
     @classmethod
-    def from_table(cls, table: DataFrame, model_name: str) -> "Trees":
-        """Load one model of a node table, refusing one that is too large to send to the tasks."""
+    def from_table(cls, table: DataFrame, model_name: str, *, allow_empty: bool = False) -> "Trees":
+        """Load one model of a node table, refusing one that is missing or too large to send to the tasks."""
         rows = table.where(F.col("model_name") == model_name).select(*Node._fields).limit(MAX_NODES + 1).toArrow()
+        if rows.num_rows == 0 and not allow_empty:
+            raise ValueError(f"the node table has no model {model_name}")
         if rows.num_rows > MAX_NODES:
             raise ValueError(f"model {model_name} has more than {MAX_NODES} nodes")
         return cls.of(Node(**row) for row in rows.to_pylist())

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve import __version__
 from rxsieve.functions.draws import DEFAULT_SEED
 from rxsieve.functions.hashing import row_hash
 from rxsieve.operators.common.joins import stack
@@ -32,10 +33,10 @@ from rxsieve.sources.versions import current_version, job_output, new_version
 
 
 def _fingerprint(tables: Sequence[DataFrame], model: BoostedModel) -> str:
-    """A digest of the tables' rows, in any order, and of the model."""
+    """A digest of the tables' rows, in any order, of the model, and of the release that computes the features."""
     hashes = (table.select(row_hash(table.columns).alias("hash")) for table in tables)
     digests = stack(*(rows.agg(F.count("*"), F.bit_xor("hash")) for rows in hashes))
-    parts = (sorted(map(str, digests.collect())), model.scaling, list(model.trees.nodes.values()))
+    parts = (__version__, sorted(map(str, digests.collect())), model.scaling, list(model.trees.nodes.values()))
     return hashlib.sha256(repr(parts).encode()).hexdigest()
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve.functions.numeric import any_of
 from rxsieve.operators.features.incremental import summarise_entities
 from rxsieve.operators.features.totals import PAIR_MEMBER, as_totals, roll_up, totals_by
 from rxsieve.sources.folders import list_names, new_folder, scratch_folder, store
@@ -29,11 +30,15 @@ def merge_batch(links: MergedTable, name: str, totals: DataFrame) -> None:
 
 
 def _new_months(claims: DataFrame, merged: Collection[str]) -> Iterator[tuple[str, DataFrame]]:
-    """The claims of each month that is not merged yet, set apart in one pass so that no month reads another's."""
+    """The claims of each month that is not merged yet, as totals, under the name of the month's first day.
+
+    They are set apart in one pass. The merged months reach the scan as date ranges, which Parquet can skip.
+    """
     spark, staged = claims.sparkSession, f"{scratch_folder(claims.sparkSession)}/months"
-    totals = as_totals(claims)
-    batches = totals.withColumn("month", F.trunc("last_service_date", "month"))
-    batches.where(~F.col("month").isin(*merged)).write.partitionBy("month").parquet(staged)
+    first_days = (F.lit(month).cast("date") for month in merged)
+    is_merged = any_of(F.col("service_date").between(first, F.last_day(first)) for first in first_days)
+    totals = as_totals(claims.where(~is_merged))
+    totals.withColumn("month", F.trunc("last_service_date", "month")).write.partitionBy("month").parquet(staged)
     for folder in sorted(list_names(spark, staged)):
         if folder.startswith("month="):
             yield folder.removeprefix("month="), spark.read.schema(totals.schema).parquet(f"{staged}/{folder}")

@@ -27,7 +27,7 @@ def claims_table(spark: SparkSession, output_dir: str) -> MergedTable:
 
 
 def quarantine_table(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The lines that could not be read, with the reason."""
+    """The lines that could not be read and the headers that name other columns, each with its outcome."""
     return MergedTable(spark, f"{output_dir}/quarantine", StructType([*CLAIM_FEED, StructField("outcome", TEXT)]))
 
 
@@ -43,7 +43,7 @@ def stream_upsert_claims(
 
     def apply_lines(lines: DataFrame, batch_id: int) -> None:
         with cached(feed.parse_feed(lines)) as parsed:
-            add_once(quarantine, batch_id, feed.quarantined(parsed))
+            add_once(quarantine, batch_id, feed.quarantined(parsed).unionByName(feed.unexpected_headers(parsed)))
             add_once(claims, batch_id, feed.accepted(parsed))
 
     drain(stream_table(spark, data_dir, "claim_feed", bytes_per_batch), folder, apply_lines)

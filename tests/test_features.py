@@ -36,6 +36,13 @@ def test_claims_without_a_usable_norm_or_divisor_get_neutral_features(spark):
     assert (zeros.is_controlled, zeros.cost_percentile) == (1, None)
 
 
+def test_dates_may_be_given_as_text(spark):
+    claims = frame(spark, "claims", [claim("Saturday", 5)])
+    as_text = claims.withColumn("service_date", claims.service_date.cast("string"))
+    row = with_claim_features(as_text, frame(spark, "drug_reference", [DRUG])).first()
+    assert (row.service_month, row.service_dow, row.is_weekend) == (1, 5, 1)
+
+
 def test_peer_zscore_is_null_when_alone_and_zero_among_equals(spark):
     costs = {"alone": [9.0], "equal1": [0.1] * 3, "equal2": [0.1], "low": [1.0], "high": [2.0, 4.0], "unknown": [5.0]}
     specialties = {"alone": "A", "equal1": "B", "equal2": "B", "low": "C", "high": "C"}

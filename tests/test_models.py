@@ -142,6 +142,17 @@ def test_classifier_that_has_seen_no_fraud_flags_nothing(inputs, scaling):
     assert model.with_scores(inputs).select("xgb_prediction").distinct().collect() == [(0,)]
 
 
+def test_trees_with_an_empty_sample_are_left_out(inputs, scaling):
+    two_claims = inputs.where("claim_id in ('C0', 'C1')")
+    model = boosted.fit_boosted(two_claims, scaling, replace(FEW_TREES, tree_count=8, row_share=0.3))
+    assert 0 < len(model.trees.roots) < 8 and all(node.cover for node in model.trees.nodes.values())
+
+
+def test_a_node_table_without_the_model_is_refused(spark):
+    with pytest.raises(ValueError, match="no model boosted"):
+        boosted.BoostedModel.from_nodes(Trees.of([]).to_table(spark, "boosted"))
+
+
 def test_a_model_too_large_to_send_to_tasks_is_refused():
     with pytest.raises(ValueError, match="nodes"):
         replace(FEW_TREES, max_depth=25)
