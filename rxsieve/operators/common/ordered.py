@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.numeric import as_column
 from rxsieve.operators.common.search import with_cuts_below
+from rxsieve.session import shuffle_partitions
 
 # Slices are hashed to shuffle partitions, and several per partition even out the load.
 SLICES_PER_PARTITION = 4
@@ -97,7 +98,7 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 def _find_cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
     """A literal array of the ascending positions at which large groups are cut, and its length."""
-    partitions, row_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count()
+    partitions, row_count = shuffle_partitions(rows.sparkSession), rows.count()
     slices = max(MIN_SLICES, min(partitions * SLICES_PER_PARTITION, row_count // MIN_ROWS_PER_SLICE, MAX_SLICES))
     step = SAMPLED_ROWS_PER_SLICE
     sample = rows.select(position.alias("position")).sample(min(1.0, slices * step / max(row_count, 1)), seed=0)

@@ -1,7 +1,7 @@
 """Exact measures over the days that lead up to each service date.
 
-Claims are aggregated by day before any window is applied, so a window partition holds at most one row
-per calendar day however many claims its key has.
+Claims are aggregated by day before any window is applied, so a window partition holds a row or two
+per calendar day, however many claims its key has.
 """
 
 from collections.abc import Mapping, Sequence

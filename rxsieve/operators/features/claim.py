@@ -25,6 +25,7 @@ CLAIM_FEATURES = (
     "plan_paid_ratio",
 )
 
+CLASS_COST = ["therapeutic_class", "total_cost"]
 HIGH_REFILL_NUMBER = 6
 
 
@@ -69,5 +70,5 @@ def with_fill_features(claims: DataFrame, drugs: DataFrame) -> DataFrame:
 def with_claim_features(claims: DataFrame, drugs: DataFrame, cost_ranks: DataFrame | None = None) -> DataFrame:
     """Add all ``CLAIM_FEATURES``. Costs are ranked among ``claims`` unless stored ranks are given."""
     ranks = class_cost_ranks(claims) if cost_ranks is None else cost_ranks
-    ranked = lookup(claims, ranks, ["therapeutic_class", "total_cost"])
+    ranked = lookup(claims, ranks, CLASS_COST)
     return with_fill_features(ranked, drugs).select(*claims.columns, *CLAIM_FEATURES)

@@ -1,7 +1,7 @@
 """The feature table: every claim with its own features, both profiles, relationship measures and rules."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.operators.common.joins import lookup
 from rxsieve.operators.features import entities, network
-from rxsieve.operators.features.claim import CLAIM_FEATURES, class_cost_ranks, with_fill_features
+from rxsieve.operators.features.claim import CLAIM_FEATURES, CLASS_COST, class_cost_ranks, with_fill_features
 from rxsieve.operators.features.entities import PHARMACY_FEATURES, PRESCRIBER_FEATURES
 from rxsieve.operators.features.network import NETWORK_FEATURES
 from rxsieve.operators.features.rules import RULE_COLUMNS, with_rules
@@ -19,6 +19,15 @@ from rxsieve.sources.folders import materialize, store_all
 
 DERIVED_COLUMNS = (*CLAIM_FEATURES, *PRESCRIBER_FEATURES, *PHARMACY_FEATURES, *NETWORK_FEATURES, *RULE_COLUMNS)
 
+_PROFILE_KEYS = {
+    "pairs": PAIR,
+    "prescribers": ["prescriber_id"],
+    "pharmacies": ["pharmacy_id"],
+    "members": ["member_id"],
+    "member_classes": MEMBER_CLASS,
+    "cost_ranks": CLASS_COST,
+}
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -53,11 +62,11 @@ class Profiles:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Profiles":
         """The tables that ``save`` wrote to ``folder``."""
-        return cls(**{table.name: spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)})
+        return cls(**{name: spark.read.parquet(f"{folder}/{name}") for name in _PROFILE_KEYS})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write each table to ``folder``."""
-        store_all(spark, folder, **{table.name: partial(getattr, self, table.name) for table in fields(self)})
+        store_all(spark, folder, **{name: partial(getattr, self, name) for name in _PROFILE_KEYS})
 
     def with_medians(self, claims: DataFrame) -> "Profiles":
         """Add both providers' exact median cost: the costliest columns, and ones that no model reads."""
@@ -67,6 +76,14 @@ class Profiles:
         }
         return replace(self, **run_together(claims.sparkSession, builders))
 
+    def narrowed_to(self, claims: DataFrame) -> "Profiles":
+        """Only the rows that ``claims`` need. For few claims, large profiles are then scanned but not shuffled."""
+        narrowed = {
+            name: lookup(getattr(self, name), claims.select(keys).distinct(), keys, "semi")
+            for name, keys in _PROFILE_KEYS.items()
+        }
+        return Profiles(**narrowed)
+
     def covering(self, claims: DataFrame) -> "Profiles":
         """These profiles, for claims they were not built from.
 
@@ -90,7 +107,7 @@ def with_features(
     """
     shopping = network.with_shopping_signals(profiles.member_classes, profiles.members)
     providers = network.with_exclusivity(profiles.pairs, profiles.prescribers, profiles.pharmacies)
-    joined = lookup(claims, profiles.cost_ranks, ["therapeutic_class", "total_cost"])
+    joined = lookup(claims, profiles.cost_ranks, CLASS_COST)
     joined = lookup(lookup(joined, shopping, MEMBER_CLASS), providers, PAIR)
     features = with_rules(with_fill_features(joined, drugs), thresholds)
     present = set(features.columns)

@@ -59,6 +59,11 @@ def is_training() -> Column:
     return F.col("split_name") == "train"
 
 
+def training_claims(claims: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The training side of ``with_split``."""
+    return with_split(claims, seed=seed).where(is_training())
+
+
 def label_counts(claims: DataFrame) -> tuple[int, int]:
     """The numbers of normal and of anomalous claims."""
     return tuple(claims.agg(F.count_if(~F.col(LABEL)), F.count_if(LABEL)).first())

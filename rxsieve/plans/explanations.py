@@ -16,6 +16,7 @@ from rxsieve.functions.draws import DEFAULT_SEED
 from rxsieve.functions.hashing import row_hash
 from rxsieve.operators.common.joins import stack
 from rxsieve.operators.explain import reports, shapley, text, what_if
+from rxsieve.operators.explain.labels import FEATURE_LABELS
 from rxsieve.operators.models import sampling
 from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings, fit_boosted
 from rxsieve.plans.inputs import (
@@ -79,12 +80,18 @@ def sampled_feature_importance(
 
 
 def explain_flagged_claims(
-    spark: SparkSession, data_dir: str, reasons: int = 5, boosting: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    reasons: int = 5,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """Train the classifier and give the strongest ``reasons`` for every claim that it flags."""
-    inputs, scaling = read_training_inputs(spark, data_dir)
-    train = sampling.with_split(inputs, seed=boosting.seed).where(sampling.is_training())
-    model = fit_boosted(train, scaling, boosting)
+    """The strongest ``reasons`` for every claim that the classifier flags. Without ``models_dir`` one is trained."""
+    if models_dir is None:
+        inputs, scaling = read_training_inputs(spark, data_dir)
+        model = fit_boosted(sampling.training_claims(inputs, boosting.seed), scaling, boosting)
+    else:
+        inputs, model = read_inputs(spark, data_dir), read_model(BoostedModel, spark, data_dir, models_dir)
     return reports.main_reasons(shapley.explain(_flagged_by(model, inputs), model), reasons)
 
 
@@ -129,6 +136,13 @@ def explanation_text(
     return text.explanation_text(contributions, read_scored(spark, data_dir, scores_dir), labels=labels)
 
 
+def labelled_explanation_text(
+    spark: SparkSession, data_dir: str, explanations_dir: str | None = None, scores_dir: str | None = None
+) -> DataFrame:
+    """The explanations with each feature in the words that investigators use."""
+    return explanation_text(spark, data_dir, explanations_dir, scores_dir, FEATURE_LABELS)
+
+
 def feature_dependence(
     spark: SparkSession,
     data_dir: str,

@@ -23,10 +23,10 @@ def link_table(spark: SparkSession, output_dir: str) -> MergedTable:
 
 
 def merge_batch(links: MergedTable, name: str, totals: DataFrame) -> None:
-    """Merge a batch's totals into the stored ones, unless a batch of that name already is."""
+    """Merge a batch's totals per ``PAIR_MEMBER`` into the stored ones, unless a batch of that name already is."""
     merged = links.progress() or []
     if name not in merged:
-        links.add(totals, progress=[*merged, name])
+        links.add(totals, progress=[*merged, name], is_merged=True)
 
 
 def _new_months(claims: DataFrame, merged: Collection[str]) -> Iterator[tuple[str, DataFrame]]:
@@ -37,11 +37,13 @@ def _new_months(claims: DataFrame, merged: Collection[str]) -> Iterator[tuple[st
     spark, staged = claims.sparkSession, f"{scratch_folder(claims.sparkSession)}/months"
     first_days = (F.lit(month).cast("date") for month in merged)
     is_merged = any_of(F.col("service_date").between(first, F.last_day(first)) for first in first_days)
-    totals = as_totals(claims.where(~is_merged))
-    totals.withColumn("month", F.trunc("last_service_date", "month")).write.partitionBy("month").parquet(staged)
+    dated = as_totals(claims.where(~is_merged)).withColumn("month", F.trunc("last_service_date", "month"))
+    totals = roll_up(dated, ["month", *PAIR_MEMBER])
+    totals.write.partitionBy("month").parquet(staged)
+    reader = spark.read.schema(totals.drop("month").schema)
     for folder in sorted(list_names(spark, staged)):
         if folder.startswith("month="):
-            yield folder.removeprefix("month="), spark.read.schema(totals.schema).parquet(f"{staged}/{folder}")
+            yield folder.removeprefix("month="), reader.parquet(f"{staged}/{folder}")
 
 
 def refresh_profiles_incrementally(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -56,7 +56,9 @@ def stream_score_claims(
     scores = score_table(spark, folder)
 
     def score(claims: DataFrame, batch_id: int) -> None:
-        features = with_features(claims, drugs, profiles.covering(claims))
+        # The first batch is the backlog, which needs most of the profiles anyway.
+        needed = profiles.narrowed_to(claims) if batch_id else profiles
+        features = with_features(claims, drugs, needed.covering(claims))
         add_once(scores, batch_id, scorer.score(features, scale or scorer.frozen_scale()).select(SCORES.names))
 
     claims = stream_table(spark, data_dir, "claims", bytes_per_batch)

@@ -73,6 +73,12 @@ def test_lookup_lets_spark_split_a_hot_key_when_nothing_can_be_broadcast(spark,
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_top_lists_are_cut_before_the_shuffle(spark):
+    rows = spark.range(10 * ranks.MAX_TOP_COUNT).withColumn("key", F.col("id") % 2)
+    best = ranks.top_per_group(rows, ["key"], ["id"], ranks.MAX_TOP_COUNT, "rank")
+    assert f"{ranks.MAX_TOP_COUNT}, Partial" in best._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ties_share_their_mean_rank(spark):
     fees = literal_table(spark, [(1.0,), (2.0,), (2.0,), (3.0,)], "fee double")
     assert dict(ranks.percentile_ranks(fees, [], "fee", "share").collect()) == {1.0: 0.25, 2.0: 0.625, 3.0: 1.0}

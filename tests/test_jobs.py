@@ -15,6 +15,7 @@ from rxsieve.operators.models.ensemble import EnsembleSettings
 from rxsieve.operators.models.scorer import Scorer
 from rxsieve.plans import dashboard, explanations, quality, scoring, training
 from rxsieve.plans.inputs import read_model, read_scored
+from rxsieve.session import run_together
 from rxsieve.sources.versions import read_output, require_version
 from tests.comparing import assert_matches_definition, assert_same_rows
 
@@ -25,7 +26,7 @@ STRICTER = EnsembleSettings(0.2, 0.7, 0.1, threshold=0.6)
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("training"))
-    training.train_and_score(spark, sample_dir, folder, boosting=FEW_TREES, ensemble=STRICTER)
+    training.train_and_score(spark, sample_dir, folder, boosting=FEW_TREES, ensemble=STRICTER, folds=2)
     return folder
 
 
@@ -37,6 +38,7 @@ def test_training_stores_features_scores_and_reports(spark, sample_dir, trained)
         "reports/model_comparison": (4, 8),
         "reports/detection_rate_by_type": (21, 5),
         "reports/risk_tier_distribution": (4, 4),
+        "reports/cross_validation": (2, 9),
         "reports/feature_importance": (36, 3),
     }
     tables = {name: read_output(spark, trained, name) for name in shapes}
@@ -58,18 +60,24 @@ def test_trained_scores_and_their_explanations_reach_the_queue(spark, sample_dir
     assert len(queue) == 20 and all(row.top_feature for row in queue)
 
 
-def test_single_model_jobs_train_the_classifier_of_the_whole_job(spark, sample_dir, trained, tmp_path):
-    scores = training.boosted_classifier(spark, sample_dir, str(tmp_path), FEW_TREES)
-    expected = read_scored(spark, sample_dir, trained).select("claim_id", "xgb_probability", "xgb_prediction")
-    assert_same_rows(scores.select(expected.columns).toArrow(), expected.toArrow())
+def test_single_model_jobs_train_the_models_of_the_whole_job(spark, sample_dir, trained, tmp_path):
+    jobs = {
+        "scores": lambda: training.boosted_classifier(spark, sample_dir, str(tmp_path), FEW_TREES),
+        "importances": lambda: training.boosted_feature_importance(spark, sample_dir, boosting=FEW_TREES),
+        "reasons": lambda: explanations.explain_flagged_claims(spark, sample_dir, boosting=FEW_TREES),
+        "forest": lambda: training.isolation_forest_scores(spark, sample_dir),
+    }
+    results, scored = run_together(spark, jobs), read_scored(spark, sample_dir, trained)
 
-    model = read_model(BoostedModel, spark, sample_dir, str(tmp_path))
-    importances = training.boosted_feature_importance(spark, sample_dir, FEW_TREES)
-    assert_same_rows(importances.toArrow(), model.importance_table(spark).toArrow())
+    def assert_agrees(found, expected):
+        shared = [name for name in found.columns if name in expected.columns]
+        assert_same_rows(found.select(shared).toArrow(), expected.select(shared).toArrow())
 
-    reasons = explanations.explain_flagged_claims(spark, sample_dir, boosting=FEW_TREES)
-    flagged = expected.where("xgb_prediction = 1").drop("xgb_prediction")
-    assert_same_rows(reasons.where("reason_rank = 5").select(flagged.columns).toArrow(), flagged.toArrow())
+    assert_agrees(results["scores"], scored)
+    assert_agrees(results["forest"], scored)
+    assert_agrees(results["importances"], training.boosted_feature_importance(spark, sample_dir, str(tmp_path)))
+    assert_agrees(results["reasons"].where("reason_rank = 5"), scored.where("xgb_prediction = 1"))
+    assert_agrees(results["reasons"], explanations.explain_flagged_claims(spark, sample_dir, trained))
 
 
 def test_every_dashboard_table_is_its_query(spark, odd_dir, tmp_path):
