@@ -10,9 +10,6 @@ from rxsieve.functions.numeric import as_column
 from rxsieve.operators.common.ordered import group_sum, rows_before, scan_groups, sum_before
 from rxsieve.sources.folders import materialize
 
-# The longest top list that Spark cuts before the shuffle as well as after it.
-MAX_TOP_COUNT = 1000
-
 
 def _value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct value: the rows that ``tie`` on it, lie ``below`` it, and the group's ``size``."""
@@ -61,7 +58,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Up to ``MAX_TOP_COUNT``, even a hot group sends only ``count`` rows per task.
+    Spark cuts lists of up to 1,000 before the shuffle too, so a hot group sends only ``count`` rows per task.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)

@@ -74,9 +74,9 @@ def test_lookup_lets_spark_split_a_hot_key_when_nothing_can_be_broadcast(spark,
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
-    rows = spark.range(10 * ranks.MAX_TOP_COUNT).withColumn("key", F.col("id") % 2)
-    best = ranks.top_per_group(rows, ["key"], ["id"], ranks.MAX_TOP_COUNT, "rank")
-    assert f"{ranks.MAX_TOP_COUNT}, Partial" in best._jdf.queryExecution().executedPlan().toString()
+    rows = spark.range(10_000).withColumn("key", F.col("id") % 2)
+    best = ranks.top_per_group(rows, ["key"], ["id"], 1000, "rank")
+    assert "1000, Partial" in best._jdf.queryExecution().executedPlan().toString()
 
 
 def test_ties_share_their_mean_rank(spark):
