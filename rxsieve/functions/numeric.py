@@ -48,7 +48,7 @@ def share(condition: Column) -> Column:
 
 
 def rounded(value: Column | str, decimals: int) -> Column:
-    """The nearest multiple of ``10 ** -decimals``, without the per-row BigDecimal of Spark's own function."""
+    """The value at ``decimals`` places, halves to even, without the per-row BigDecimal of Spark's own functions."""
     scale = 10.0**decimals
     return F.rint(as_column(value) * scale) / scale
 

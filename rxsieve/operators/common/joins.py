@@ -6,15 +6,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxsieve.session import shuffle_partitions
 
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+# A table with fewer rows than the first may well be broadcast. The second bounds one task's hash table.
+MIN_HASHED_ROWS = 100_000
+MAX_HASHED_ROWS_PER_TASK = 250_000
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, at_most: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
 
     There is no broadcast hint, because most such tables grow with the claims. Spark broadcasts those it
     measures as small, and otherwise adaptive execution splits a hot key's partition over many tasks.
     It only does so when each side has a shuffle of its own, which a table just grouped by the same keys
     would lack under plain equality. Null-safe equality hashes differently, so the split always applies.
+
+    ``at_most`` is a known bound on the table's rows. If that proves that each task's share fits in memory,
+    it is hashed, which spares sorting ``rows``.
     """
+    if at_most and MIN_HASHED_ROWS <= at_most <= MAX_HASHED_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession):
+        table = table.hint("shuffle_hash")
     names = [keys] if isinstance(keys, str) else keys
     renamed = {name: f"_key_{name}" for name in names}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import one_row_each
-from rxsieve.functions.numeric import logistic, rounded
+from rxsieve.functions.numeric import logistic
 from rxsieve.functions.risk import SCORE_DECIMALS
 from rxsieve.operators.common.ranks import rank_rows, top_per_group, top_rows
 from rxsieve.operators.explain.shapley import explained_features
@@ -28,7 +28,7 @@ def global_importance(contributions: DataFrame, top: int = 15) -> DataFrame:
         .groupBy("feature")
         .agg(F.count("*").alias("claim_count"), F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
     )
-    ranked = rank_rows(means, [-rounded("mean_abs_contribution", SCORE_DECIMALS), "feature"], "importance_rank")
+    ranked = rank_rows(means, [-F.round("mean_abs_contribution", SCORE_DECIMALS), "feature"], "importance_rank")
     rank = F.col("importance_rank")
     return ranked.withColumns({"importance_rank": rank.cast("int"), "in_top_list": rank <= top})
 

@@ -90,5 +90,7 @@ def with_shopping_signals(member_classes: DataFrame, members: DataFrame) -> Data
 def with_network_features(claims: DataFrame, links: DataFrame) -> DataFrame:
     """Add all ``NETWORK_FEATURES``. The totals meet each other first, so the claims are joined only twice."""
     shopping = with_shopping_signals(member_class_totals(links), member_totals(links))
-    joined = lookup(lookup(claims, pair_exclusivity(links), PAIR), shopping, MEMBER_CLASS)
+    link_count = links.count()
+    joined = lookup(claims, pair_exclusivity(links), PAIR, at_most=link_count)
+    joined = lookup(joined, shopping, MEMBER_CLASS, at_most=link_count)
     return joined.select(*claims.columns, *NETWORK_FEATURES)

@@ -31,7 +31,10 @@ _PROFILE_KEYS = {
 
 @dataclass(frozen=True)
 class Profiles:
-    """Everything that a claim's features need to know about other claims."""
+    """Everything that a claim's features need to know about other claims.
+
+    ``link_count``, where it is known, bounds the rows of every table but the cost ranks.
+    """
 
     pairs: DataFrame
     prescribers: DataFrame
@@ -39,17 +42,19 @@ class Profiles:
     members: DataFrame
     member_classes: DataFrame
     cost_ranks: DataFrame
+    link_count: int | None = None
 
     @classmethod
     def build(cls, claims: DataFrame, prescribers: DataFrame, pharmacies: DataFrame) -> "Profiles":
         """Profile ``claims``, without the two medians."""
         spark = claims.sparkSession
 
-        def from_links() -> dict[str, DataFrame]:
+        def from_links() -> dict[str, DataFrame | int]:
             links = materialize(totals_by(claims, LINK))
             builders = {
                 "prescribers": lambda: entities.prescriber_behaviour(links, prescribers),
                 "pharmacies": lambda: entities.pharmacy_behaviour(links, pharmacies),
+                "link_count": links.count,
                 "pairs": lambda: network.pair_counts(links),
                 "members": lambda: network.member_totals(links),
                 "member_classes": lambda: network.member_class_totals(links),
@@ -94,6 +99,7 @@ class Profiles:
             self,
             pairs=lookup(claims.select(PAIR).distinct(), self.pairs, PAIR),
             member_classes=lookup(claims.select(MEMBER_CLASS).distinct(), self.member_classes, MEMBER_CLASS),
+            link_count=None,
         )
 
 
@@ -108,7 +114,8 @@ def with_features(
     shopping = network.with_shopping_signals(profiles.member_classes, profiles.members)
     providers = network.with_exclusivity(profiles.pairs, profiles.prescribers, profiles.pharmacies)
     joined = lookup(claims, profiles.cost_ranks, CLASS_COST)
-    joined = lookup(lookup(joined, shopping, MEMBER_CLASS), providers, PAIR)
+    joined = lookup(joined, shopping, MEMBER_CLASS, at_most=profiles.link_count)
+    joined = lookup(joined, providers, PAIR, at_most=profiles.link_count)
     features = with_rules(with_fill_features(joined, drugs), thresholds)
     present = set(features.columns)
     return features.select(*claims.columns, *(name for name in DERIVED_COLUMNS if name in present))

@@ -11,7 +11,7 @@ from rxsieve.functions.numeric import any_of, flag, money_sum, ratio, share
 from rxsieve.operators.common.joins import lookup
 from rxsieve.operators.common.trailing import WINDOW_DAYS, trailing_totals
 from rxsieve.operators.features.claim import with_drug_norms
-from rxsieve.operators.features.totals import MEMBER_CLASS, PAIR
+from rxsieve.operators.features.totals import LINK, MEMBER_CLASS, PAIR
 from rxsieve.operators.signals.collusion import concentrated_prescribers
 from rxsieve.operators.signals.duplication import duplicate_claims
 from rxsieve.operators.signals.formulary import generic_alternatives
@@ -19,7 +19,8 @@ from rxsieve.operators.signals.phantom import billing_spikes, is_mismatched, wit
 from rxsieve.operators.signals.pricing import is_overpriced
 from rxsieve.operators.signals.quantity import is_inflated
 from rxsieve.operators.signals.refills import is_early, with_previous_fill
-from rxsieve.operators.signals.shopping import MIN_PHARMACIES, MIN_PRESCRIBERS, doctor_shopping
+from rxsieve.operators.signals.shopping import MIN_PHARMACIES, MIN_PRESCRIBERS, doctor_shopping, from_many_prescribers
+from rxsieve.sources.folders import materialize
 
 
 def _side_by_side(key: str, everyone: DataFrame, *findings: DataFrame) -> DataFrame:
@@ -80,26 +81,28 @@ def member_abuse_scorecard(claims: DataFrame) -> DataFrame:
         windows = trailing_totals(rows, keys, WINDOW_DAYS, distinct={"sources": source})
         return windows.groupBy("member_id").agg(F.max("sources").alias(name))
 
-    classified = claims.where(F.col("therapeutic_class").isNotNull())
+    # Most members get a class from one prescriber, which needs no window and cannot be a duplication.
+    shared_care = materialize(from_many_prescribers(claims, 2).select(*LINK, "ndc", "service_date"))
+    duplicated_classes = F.count_distinct("therapeutic_class").alias("duplicate_class_count")
     card = _side_by_side(
         "member_id",
         claims.groupBy("member_id").agg(
-            F.count("*").alias("total_claims"), share(is_controlled()).alias("controlled_ratio")
+            F.count("*").alias("total_claims"),
+            share(is_controlled()).alias("controlled_ratio"),
+            flag(F.count("therapeutic_class") > 0).alias("has_class"),
         ),
-        most_in_a_window(classified, MEMBER_CLASS, "prescriber_id", "max_class_prescribers_90d"),
+        most_in_a_window(shared_care, MEMBER_CLASS, "prescriber_id", "max_class_prescribers_90d"),
         most_in_a_window(claims, ["member_id"], "pharmacy_id", "max_pharmacies_90d"),
-        duplicate_claims(claims)
-        .groupBy("member_id")
-        .agg(F.count_distinct("therapeutic_class").alias("duplicate_class_count")),
+        duplicate_claims(shared_care).groupBy("member_id").agg(duplicated_classes),
         with_previous_fill(claims).where(is_early()).groupBy("member_id").agg(F.count("*").alias("early_refill_count")),
-    )
+    ).withColumn("max_class_prescribers_90d", F.greatest("max_class_prescribers_90d", "has_class"))
     signals = (
         F.col("max_class_prescribers_90d") >= MIN_PRESCRIBERS,
         F.col("max_pharmacies_90d") >= MIN_PHARMACIES,
         F.col("duplicate_class_count") > 0,
         F.col("early_refill_count") > 0,
     )
-    return card.withColumn("signal_count", sum(flag(signal) for signal in signals))
+    return card.withColumn("signal_count", sum(flag(signal) for signal in signals)).drop("has_class")
 
 
 def signal_yield_by_type(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:

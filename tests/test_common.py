@@ -57,20 +57,24 @@ def test_scan_groups_spreads_a_hot_group_over_tasks(spark, configure):
     assert max(task.rows for task in loads) < 30_000 / 5
 
 
-def test_lookup_lets_spark_split_a_hot_key_when_nothing_can_be_broadcast(spark, configure):
+@pytest.mark.parametrize(
+    "at_most, join", [(None, "SortMergeJoin"), (200_000, "ShuffledHashJoin"), (10**9, "SortMergeJoin")]
+)
+def test_lookup_lets_spark_split_a_hot_key_when_nothing_can_be_broadcast(spark, configure, at_most, join):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
         }
     )
     rows = spark.range(20_000, numPartitions=8).select(
         F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 100).alias("key"), F.xxhash64("id").alias("payload")
     )
-    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    joined = lookup(rows, rows.groupBy("key").count(), "key", at_most=at_most)
     assert len(joined.collect()) == 20_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert f"{join}(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from rxsieve import cli
 from rxsieve.operators.evaluation.detectors import FOREST
 from rxsieve.operators.evaluation.metrics import model_report
-from rxsieve.operators.investigate import explorer
+from rxsieve.operators.investigate import explorer, overview
 from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings
 from rxsieve.operators.models.ensemble import EnsembleSettings
 from rxsieve.operators.models.scorer import Scorer
 from rxsieve.plans import dashboard, explanations, quality, scoring, training
 from rxsieve.plans.inputs import read_model, read_scored
-from rxsieve.session import run_together
+from rxsieve.session import build_session, run_together
+from rxsieve.sources.tables import literal_table
 from rxsieve.sources.versions import read_output, require_version
 from tests.comparing import assert_matches_definition, assert_same_rows
 
@@ -103,6 +104,20 @@ def test_export_runs_from_the_highest_score_down_across_files(spark, odd_dir, tm
     assert explorer.claim_detail(scored, rows[0]["claim_id"]).first().ensemble_score == scores[0]
 
 
+def test_a_mean_score_halfway_between_two_ninth_decimals_counts_as_the_higher(spark):
+    scores = [("A", 0.124845714), ("B", 0.124845714), ("B", 0.124845715)]
+    scored = literal_table(spark, scores, "prescriber_id string, ensemble_score double")
+    top = overview.top_risky_entities(scored.withColumn("pharmacy_id", F.lit("P1")), count=1)
+    assert top.where("entity_kind = 'prescriber'").first().entity_id == "B"
+
+
+def test_tuning_defaults_yield_to_settings_that_are_already_made(spark, configure):
+    configure({"spark.sql.codegen.hugeMethodLimit": "9000"})
+    settings = build_session().conf
+    assert settings.get("spark.sql.codegen.hugeMethodLimit") == "9000"
+    assert settings.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "2"
+
+
 def test_command_line_settings_follow_the_job_signature():
     settings = ["output_dir=2026", 'ensemble={"threshold": 0.7}']
     arguments = cli.job_arguments(scoring.score_with_saved_models, settings)
