@@ -1,4 +1,4 @@
-"""Review load and quality of the ensemble under other weights and thresholds."""
+"""Flagged claims and quality of the ensemble under other weights and thresholds."""
 
 from collections.abc import Sequence
 from itertools import product

@@ -96,8 +96,8 @@ class Scorer:
             self.boosted.margin().alias("margin"),
         )
         if frozen is None:
-            judged, max_flags = self.forest.with_verdict(materialize(raw)), None
+            scaled, max_flags = self.forest.with_verdict(materialize(raw)), None
         else:
             score_range = (frozen.lowest_forest_score, frozen.highest_forest_score)
-            judged, max_flags = self.forest.with_verdict(raw, score_range), frozen.max_flags
-        return with_ensemble(with_probability(judged), self.settings, max_flags).select(*details, *SCORES)
+            scaled, max_flags = self.forest.with_verdict(raw, score_range), frozen.max_flags
+        return with_ensemble(with_probability(scaled), self.settings, max_flags).select(*details, *SCORES)

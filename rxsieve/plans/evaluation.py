@@ -48,5 +48,5 @@ def ensemble_weight_sweep(
     weights: Sequence[Sequence[int]] = tuning.WEIGHTS,
     thresholds: Sequence[int] = tuning.THRESHOLDS,
 ) -> DataFrame:
-    """Review load and F1 of the ensemble under each mix of ``weights`` and each threshold, in whole percent."""
+    """Flagged claims and F1 of the ensemble under each mix of ``weights`` and each threshold, in whole percent."""
     return tuning.sweep_weights(read_scored(spark, data_dir, scores_dir), weights, thresholds)

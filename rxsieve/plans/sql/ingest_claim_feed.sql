@@ -3,7 +3,7 @@ WITH split AS (
            [nullif(if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
     FROM claim_feed
-), judged AS (
+), checked AS (
     SELECT line_id, f,
            CASE WHEN coalesce(raw_line, '') = '' THEN 'blank'
                 WHEN starts_with(raw_line, 'claim_id,') THEN 'header'
@@ -28,4 +28,4 @@ SELECT line_id, outcome, f[1] AS claim_id, f[2]::DATE AS service_date, f[3]::INT
        f[17]::DOUBLE AS copay, f[18]::DOUBLE AS plan_paid, f[19]::DOUBLE AS total_cost, f[20] AS diagnosis_code,
        f[21] AS diagnosis_desc, f[22]::BOOLEAN AS prior_auth_flag, f[23] AS claim_status, f[24]::BOOLEAN AS is_brand,
        f[25]::DOUBLE AS mme_factor, f[26]::BOOLEAN AS is_anomaly, f[27] AS anomaly_type
-FROM (SELECT line_id, outcome, CASE WHEN outcome = 'ok' THEN f END AS f FROM judged)
+FROM (SELECT line_id, outcome, CASE WHEN outcome = 'ok' THEN f END AS f FROM checked)

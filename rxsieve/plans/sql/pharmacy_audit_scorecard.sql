@@ -1,5 +1,5 @@
 -- uses: diagnosis_mismatches, brand_when_generic_available, cost_over_awp, inflated_quantities
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            claim_id IN (SELECT claim_id FROM diagnosis_mismatches WHERE reason = 'mismatch') AS mismatched,
            claim_id IN (SELECT claim_id FROM brand_when_generic_available) AS branded,
@@ -15,5 +15,5 @@ SELECT pharmacy_id,
        avg(inflated::INT) AS inflated_quantity_rate,
        count(*) FILTER (suspect) AS suspect_claims,
        coalesce(sum(plan_paid) FILTER (suspect AND claim_status = 'paid'), 0) AS suspect_plan_paid
-FROM (SELECT *, mismatched OR branded OR overpriced OR inflated AS suspect FROM judged)
+FROM (SELECT *, mismatched OR branded OR overpriced OR inflated AS suspect FROM checked)
 GROUP BY pharmacy_id

@@ -67,7 +67,7 @@ def stream_early_refills(
     folder = output_dir or new_folder(spark, "refill-alerts")
     fills, verdicts = MergedTable(spark, f"{folder}/fills", FILLS), verdict_table(spark, folder)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def update_alerts(batch: DataFrame, batch_id: int) -> None:
         add_once(fills, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
         # The first batch, usually the largest, has no history to pick from.
         history = cached(relevant_fills(fills.read(), batch_id)) if batch_id else nullcontext(fills.read())
@@ -77,5 +77,5 @@ def stream_early_refills(
     supply_end = service_day() + F.greatest("days_supply", F.lit(0))
     claims = stream_table(spark, data_dir, "claims", bytes_per_batch)
     needed = claims.select("claim_id", *MEMBER_DRUG, "service_date", "days_supply", supply_end.alias("supply_end"))
-    drain(needed, folder, judge)
+    drain(needed, folder, update_alerts)
     return standing_alerts(spark, folder)

@@ -45,7 +45,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """30,000 sample claims: enough to judge the quality of a model."""
+    """30,000 sample claims: enough to measure the quality of a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
