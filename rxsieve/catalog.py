@@ -111,7 +111,6 @@ _JOBS = (
     explanations.global_feature_importance,
     explanations.claim_waterfalls,
     explanations.explanation_text,
-    explanations.labelled_explanation_text,
     explanations.feature_dependence,
     explanations.explain_flagged_claims,
     training.stratified_split,

@@ -16,7 +16,6 @@ from rxsieve.functions.draws import DEFAULT_SEED
 from rxsieve.functions.hashing import row_hash
 from rxsieve.operators.common.joins import stack
 from rxsieve.operators.explain import reports, shapley, text, what_if
-from rxsieve.operators.explain.labels import FEATURE_LABELS
 from rxsieve.operators.models import sampling
 from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings, fit_boosted
 from rxsieve.plans.inputs import (
@@ -136,13 +135,6 @@ def explanation_text(
     return text.explanation_text(contributions, read_scored(spark, data_dir, scores_dir), labels=labels)
 
 
-def labelled_explanation_text(
-    spark: SparkSession, data_dir: str, explanations_dir: str | None = None, scores_dir: str | None = None
-) -> DataFrame:
-    """The explanations with each feature in the words that investigators use."""
-    return explanation_text(spark, data_dir, explanations_dir, scores_dir, FEATURE_LABELS)
-
-
 def feature_dependence(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.text import contains_any_case, number_text
 from rxsieve.operators.explain import reports, shapley, text
-from rxsieve.operators.explain.labels import FEATURE_LABELS
 from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.inputs import MODEL_FEATURES, Scaling
 from rxsieve.operators.models.trees import Node, Trees
@@ -159,12 +158,12 @@ def test_wording_of_an_explanation(spark):
 
 
 def test_labels_change_nothing_but_the_feature_names(spark, odd_dir):
-    assert tuple(FEATURE_LABELS) == MODEL_FEATURES
+    labels = {name: f"input {number}" for number, name in enumerate(MODEL_FEATURES)}
     expected = dict(explanations.explanation_text(spark, odd_dir).collect())
-    for name, label in FEATURE_LABELS.items():
+    for name, label in labels.items():
         plain = name.replace("_", " ")
         expected = {key: value.replace(f"**{plain}**", f"**{label}**") for key, value in expected.items()}
-    assert dict(explanations.labelled_explanation_text(spark, odd_dir).collect()) == expected
+    assert dict(explanations.explanation_text(spark, odd_dir, labels=labels).collect()) == expected
 
 
 @pytest.mark.parametrize("pattern, style", [("0", ".0f"), ("0.0", ".1f"), ("#,##0.00", ",.2f"), ("0.000", ".3f")])
