@@ -24,6 +24,13 @@ from rxsieve.sources.folders import materialize
 
 PIECES_PER_SHARD = 4096
 
+# A piece counts mostly by the direction of its demand, so that small ones are mixed in before only they are left.
+# Among pieces of one direction the largest still wins.
+SIZE_DISCOUNT = 0.9
+
+# How strongly the resource that the remaining pieces need most outweighs the others.
+SCARCITY_POWER = 8
+
 
 @dataclass(frozen=True)
 class SequenceLimits:
@@ -75,18 +82,18 @@ def cut_examples(examples: DataFrame, limits: SequenceLimits, loss_mask: str | N
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For items with one row of ``demands`` per resource: each one's bin, and the first resource used before it.
 
-    A resource weighs by how many bins it would fill alone, so the scarcest one leads. Ties go to the earlier item.
+    Each resource is weighted by how many bins the remaining items would fill with it. Ties go to the earlier item.
     """
     if (demands > capacity[:, None]).any():
         raise ValueError("a piece exceeds the limits of a sequence; cut the examples under the same limits")
     shares = demands / capacity[:, None]
-    weighted = shares * (shares.sum(axis=1) / capacity)[:, None]
+    directions = shares / np.linalg.norm(shares, axis=0) ** SIZE_DISCOUNT
     bins, offsets = np.full(demands.shape[1], -1), np.zeros(demands.shape[1], np.int64)
     number = 0
     while len(fitting := np.flatnonzero(bins < 0)):
-        room = capacity.copy()
+        room, weights = capacity.copy(), shares.take(fitting, axis=1).sum(axis=1) ** SCARCITY_POWER / capacity
         while len(fitting):
-            best = fitting[(room @ weighted.take(fitting, axis=1)).argmax()]
+            best = fitting[((room * weights) @ directions.take(fitting, axis=1)).argmax()]
             bins[best], offsets[best] = number, capacity[0] - room[0]
             room -= demands[:, best]
             fitting = fitting[(demands.take(fitting, axis=1) <= room[:, None]).all(axis=0) & (fitting != best)]
