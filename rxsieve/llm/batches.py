@@ -26,7 +26,9 @@ def map_stream(rows: DataFrame, work: Callable[[Batches], Iterable], schema: Str
     return rows.mapInArrow(lambda batches: iter(work(batch for batch in batches if batch.num_rows)), schema)
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
     """``map_stream`` for work that needs one batch at a time."""
     return map_stream(rows, lambda batches: map(work, batches), schema)
 

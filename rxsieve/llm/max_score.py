@@ -195,4 +195,5 @@ def top_k(
     tasks = shuffle_partitions(vectors.sparkSession)
     by_block, by_shard = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in sides)
     hits = by_block.cogroup(by_shard).applyInArrow(search, from_arrow_schema(_HITS))
-    return top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank").select("query_id", "rank", "id", "score")
+    merged = top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank")
+    return merged.select("query_id", "rank", "id", "score")

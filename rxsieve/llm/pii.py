@@ -160,8 +160,11 @@ def _date(value: Column, key: Column) -> Column:
         moved = F.date_add(first_day, let(image, lambda new: new[0] * columns + new[1]))
         return F.when(day.between(0, rows * columns - 1), moved)
 
+    def rewrite(notation: Column) -> Column:
+        return write(let(F.datediff(read(notation), first_day), other_day), notation)
+
     fitting = F.filter(F.lit(list(DATE_FORMATS)), lambda notation: write(read(notation), notation) == value)
-    return let(F.get(fitting, 0), lambda notation: write(let(F.datediff(read(notation), first_day), other_day), notation))
+    return let(F.get(fitting, 0), rewrite)
 
 
 class Kind(NamedTuple):

@@ -79,8 +79,8 @@ def write_token_files(
     ranged = ids_and_texts(documents).withColumns(keys).repartitionByRange("doc_id", *keys)
     ordered = ranged.sortWithinPartitions("doc_id", "text_hash")
     encode = partial(_encode_part, encoder=encoder, percentile=percentile)
-    writer = map_stream(ordered, encode, from_arrow_schema(SEGMENTS)).write.option("parquet.block.size", ROW_GROUP_BYTES)
-    writer.parquet(f"{folder}/segments", compression="none")
+    segments = map_stream(ordered, encode, from_arrow_schema(SEGMENTS))
+    segments.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/segments", compression="none")
 
     sizes = sorted(_segments(spark, folder).groupBy("part").agg(F.sum("n_tokens")).collect())
     *starts, total = accumulate((tokens for _, tokens in sizes), initial=0)
@@ -125,7 +125,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 }
             )
 
-    return map_stream(_placed_segments(spark, folder), decode, "doc_id long, start long, n_tokens long, id_bytes binary")
+    schema = "doc_id long, start long, n_tokens long, id_bytes binary"
+    return map_stream(_placed_segments(spark, folder), decode, schema)
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:

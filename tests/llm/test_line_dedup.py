@@ -23,7 +23,8 @@ def plain_dedup(rows, rule):
 
     def stays(doc_id, line):
         ids, first = holders[key(line)], max if rule.keep_largest_id else min
-        return doc_id is None or len(key(line)) < rule.min_length or len(ids) < rule.min_documents or doc_id == first(ids)
+        is_shared = len(key(line)) >= rule.min_length and len(ids) >= rule.min_documents
+        return not is_shared or doc_id in (None, first(ids))
 
     return in_order(
         (doc_id, text and "\n".join(line for line in text.split("\n") if stays(doc_id, line))) for doc_id, text in rows

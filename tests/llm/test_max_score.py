@@ -71,7 +71,8 @@ def test_odd_embeddings(spark):
     vectors = max_score.quantise(embeddings, "vec_id", "embedding", 256)
     extended = vectors.withColumns(dict.fromkeys(["shard", "block", "score", "rank"], vectors["id"]))
     found = max_score.top_k(extended.where("id = 1"), extended, 9)
-    assert sorted(found.collect()) == [(1, 1, 1, 128 * 128 + 1), (1, 2, 2, 128 * 64), (1, 3, 3, 0), (1, 4, 4, -128 * 256)]
+    expected = [(1, 1, 1, 128 * 128 + 1), (1, 2, 2, 128 * 64), (1, 3, 3, 0), (1, 4, 4, -128 * 256)]
+    assert sorted(found.collect()) == expected
 
 
 def test_an_empty_side_gives_no_rows(spark):

@@ -51,7 +51,8 @@ def test_fifty_words_are_a_passage_and_forty_nine_are_not(spark):
 
 
 @pytest.mark.parametrize(
-    "rule, vocabulary", [(PassageRule(12, 3), 2), (PassageRule(6, 1), 4), (PassageRule(5, 5), 5), (PassageRule(20, 4), 99)]
+    "rule, vocabulary",
+    [(PassageRule(12, 3), 2), (PassageRule(6, 1), 4), (PassageRule(5, 5), 5), (PassageRule(20, 4), 99)],
 )
 def test_matches_are_exact_however_suffixes_interleave_or_straddle_batches(spark, scattered, rule, vocabulary):
     rng, common = random.Random(vocabulary), prose(-1, 60, vocabulary).split()

@@ -42,7 +42,8 @@ def test_any_values_come_back_from_any_of_their_blocks(count, usual_bits, rare_b
     values = draw.integers(2 ** np.where(draw.random(count) < 0.08, rare_bits, usual_bits))
     data, starts = encode_blocks(values, percentile)
     assert decode_blocks(data, starts)[:count].tolist() == values.tolist()
-    assert decode_blocks(data, starts[2:])[: max(count - 2 * BLOCK_SIZE, 0)].tolist() == values[2 * BLOCK_SIZE :].tolist()
+    rest = values[2 * BLOCK_SIZE :]
+    assert decode_blocks(data, starts[2:])[: len(rest)].tolist() == rest.tolist()
 
 
 def test_odd_rows_come_back_in_id_order_and_any_range_can_be_read(spark, scattered, encoder, word_ids, tmp_path):
