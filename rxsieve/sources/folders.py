@@ -3,16 +3,23 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rxsieve.session import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The least that a lookup in a clustered table has to read.
+ROWS_PER_PAGE = 1000
+
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+
 
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, so that any scheme Spark can read works here too."""
@@ -26,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether something that exists is a folder."""
+    files, location = _resolve(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     files, location = _resolve(spark, folder)
@@ -67,14 +80,25 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _make_temporary(spark: SparkSession, folder: str) -> str:
+    """Make a folder under a new, unique name, which is removed when this application ends."""
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """This library's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """This library's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. What it then writes there does not outlast the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rxsieve-"))
+        context.setCheckpointDir(_make_temporary(spark, f"{tempfile.gettempdir()}/rxsieve-{uuid.uuid4().hex}"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/rxsieve"
 
@@ -85,20 +109,39 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new shared folder that is removed when this application ends."""
-    folder = new_folder(spark, "scratch")
-    files, location = _resolve(spark, folder)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
+    """Make a new shared folder that is removed with its ``scratch_scope``, or else when this application ends."""
+    folder = _make_temporary(spark, new_folder(spark, "scratch"))
+    _scratch_in_scope.get([]).append(folder)
     return folder
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends. What is needed later must be stored."""
+    made: list[str] = []
+    outer = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for folder in made:
+            files, location = _resolve(spark, folder)
+            files.delete(location, True)
+            files.cancelDeleteOnExit(location)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table and return that table."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_clustered(rows: DataFrame, path: str, *order: Column | str) -> None:
+    """Write a new Parquet table in ``order`` and in small pages, so that a scan for a few keys skips the rest."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
+
+
 def store_all(spark: SparkSession, folder: str, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """Build and store several tables side by side, each in ``folder`` under its name."""
 

@@ -13,9 +13,10 @@ from dataclasses import dataclass, field
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rxsieve.sources.folders import exists, list_names, new_folder, read_json, reserve, write_json
+from rxsieve.sources.folders import exists, list_names, new_folder, read_json, reserve, scratch_scope, write_json
 
 MANIFEST = "_manifest.json"
 
@@ -39,6 +40,19 @@ class Version:
         """Where this version keeps the table or file ``name``."""
         return f"{self.folder}/{name}"
 
+    def store_partitioned(self, rows: DataFrame, name: str, **partitions: Column) -> DataFrame:
+        """Write a table with a folder level for each of ``partitions``. It reads back with the columns of ``rows``."""
+        rows.withColumns(partitions).write.partitionBy(*partitions).parquet(self.path(name))
+        self.notes.setdefault("schemas", {})[name] = rows.schema.toDDL()
+        return self.read(rows.sparkSession, name)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The table ``name`` of this version."""
+        if name not in self.notes.get("schemas", {}):
+            return spark.read.parquet(self.path(name))
+        schema = StructType.fromDDL(self.notes["schemas"][name])
+        return spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(name[1:]) for name in list_names(spark, root) if re.fullmatch(r"v\d{6,}", name))
@@ -63,10 +77,14 @@ def require_version(spark: SparkSession, root: str) -> Version:
 
 @contextmanager
 def new_version(spark: SparkSession, root: str) -> Iterator[Version]:
-    """Yield an empty version, which becomes the current one if the block ends without an error."""
+    """Yield an empty version, which becomes the current one if the block ends without an error.
+
+    Scratch tables made inside the block are removed at its end.
+    """
     later = (Version(root, number) for number in count(max(_numbers(spark, root), default=0) + 1))
     version = next(candidate for candidate in later if reserve(spark, candidate.path("_started")))
-    yield version
+    with scratch_scope(spark):
+        yield version
     write_json(spark, version.path(MANIFEST), version.notes)
     log.info("published %s", version.folder)
 
@@ -78,4 +96,4 @@ def job_output(spark: SparkSession, output_dir: str | None, job: str) -> Abstrac
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` as the last finished run under ``root`` wrote it."""
-    return spark.read.parquet(require_version(spark, root).path(name))
+    return require_version(spark, root).read(spark, name)

@@ -1,11 +1,12 @@
-"""Comparing a Spark result with the SQL definition of the same query."""
+"""Comparing a Spark result with the SQL definition of the same query, and measuring its work."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.definitions import sql_definition
 from rxsieve.sources.schemas import TABLES
@@ -46,3 +47,25 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """``result`` is what the SQL definition of ``name`` returns."""
     assert_same_rows(result.toArrow(), defined_result(name, data_dir))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark computes ``rows``, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark stages that ``action`` starts read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
+        return {(stage := newest.apply(index)).stageId(): stage.inputRecords() for index in range(newest.size())}
+
+    last_before = max(stages(), default=-1)
+    action()
+    after = stages()
+    assert min(after) <= last_before + 1
+    return sum(rows for stage, rows in after.items() if stage > last_before)

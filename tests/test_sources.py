@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxsieve.plans.ingest import raw_csv_export_and_load
+from rxsieve.session import run_together
 from rxsieve.sources import folders
 from rxsieve.sources.csv_files import read_csv, write_csv
 from rxsieve.sources.merged_table import MAX_PARTS, MergedTable
@@ -132,3 +133,12 @@ def test_merged_table_keeps_its_totals_through_compaction(spark, tmp_path, first
     assert len(parts) <= 3 and table.progress() == MAX_PARTS + 1
     first_batch_was_rewritten = parts[0]["version"] != 1
     assert first_batch_was_rewritten == (first_batch_size == 3)
+
+
+def test_scratch_tables_of_a_job_go_when_its_output_is_stored(spark, tmp_path):
+    earlier = folders.materialize(spark.range(2))
+    with new_version(spark, str(tmp_path)) as version:
+        made = run_together(spark, {"in a thread": lambda: folders.materialize(spark.range(3))})["in a thread"]
+        stored = folders.store(made, version.path("numbers"))
+    assert not any(folders.exists(spark, name) for name in made.inputFiles())
+    assert (earlier.count(), stored.count()) == (2, 3)
