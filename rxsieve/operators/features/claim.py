@@ -45,6 +45,15 @@ def class_cost_ranks(claims: DataFrame) -> DataFrame:
     return percentile_ranks(classified, ["therapeutic_class"], "total_cost", "cost_percentile")
 
 
+def calendar_features() -> dict[str, Column]:
+    """The features that follow from the service date alone."""
+    return {
+        "service_month": F.month("service_date"),
+        "service_dow": F.weekday("service_date"),
+        "is_weekend": flag(is_weekend()),
+    }
+
+
 def with_fill_features(claims: DataFrame, drugs: DataFrame) -> DataFrame:
     """Add the claim features that need no other claim. Without a usable norm a claim counts as typical."""
     quantity_ratio = ratio("quantity", "typical_quantity", 1.0)
@@ -55,12 +64,10 @@ def with_fill_features(claims: DataFrame, drugs: DataFrame) -> DataFrame:
         "days_supply_qty_mismatch": F.abs(quantity_ratio - supply_ratio),
         "is_controlled": flag(is_controlled()),
         "is_specialty": flag(F.col("therapeutic_class").isin(*SPECIALTY_CLASSES)),
-        "is_weekend": flag(is_weekend()),
         "is_after_hours": flag(is_after_hours()),
         "dispensing_fee_ratio": ratio_if_positive("dispensing_fee", "total_cost", 0.0),
         "opioid_mme_daily": ratio_if_positive(total_mme(), "days_supply", 0.0),
-        "service_month": F.month("service_date"),
-        "service_dow": F.weekday("service_date"),
+        **calendar_features(),
         "high_refill": flag(F.col("refill_number") >= HIGH_REFILL_NUMBER),
         "plan_paid_ratio": ratio_if_positive("plan_paid", "total_cost", 0.0),
     }

@@ -16,7 +16,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, allow_extra: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, *, allow_extra: bool = False) -> DataFrame:
     """Read CSV by column name with declared types.
 
     A missing or unexpected column fails here. A value of the wrong type, or a file whose header differs

@@ -5,38 +5,67 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxsieve.session import run_together
 from rxsieve.sources.csv_files import read_csv
-from rxsieve.sources.folders import exists
+from rxsieve.sources.dates import open_parquet, with_declared_dates
+from rxsieve.sources.folders import exists, is_folder
 from rxsieve.sources.schemas import TABLES, require_schema
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, allow_extra: bool = True) -> DataFrame:
-    """The declared columns of ``<name>.parquet``, or else ``<name>.csv``; each may be a file or a folder."""
-    schema = TABLES[name]
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if not exists(spark, parquet) and exists(spark, csv):
-        return read_csv(spark, csv, schema, allow_extra=allow_extra)
-    table = spark.read.parquet(parquet)
-    require_schema(table.schema, schema, parquet, allow_extra=allow_extra)
+    return csv if not exists(spark, parquet) and exists(spark, csv) else parquet
+
+
+def _as_declared(stored: DataFrame, schema: StructType, path: str, allow_extra: bool = True) -> DataFrame:
+    table = with_declared_dates(stored, schema)
+    require_schema(table.schema, schema, path, allow_extra=allow_extra)
     return table if table.columns == schema.names else table.select(schema.names)
 
 
+def _file_listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The paths of a table's files, each with a stamp of its size and time of change."""
+    listing = _file_listing(spark, _table_path(spark, data_dir, name))
+    return dict(listing.select("path", F.concat_ws("@", "length", F.unix_millis("modificationTime"))).collect())
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, allow_extra: bool = True, files: Sequence[str] = ()
+) -> DataFrame:
+    """The declared columns of ``<name>.parquet``, or else ``<name>.csv``; each may be a file or a folder.
+
+    Dates may be stored as text or timestamps. ``files`` narrows the table to some of its ``table_files``.
+    """
+    schema, path = TABLES[name], _table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, list(files) or path, schema, allow_extra=allow_extra)
+    reader = spark.read.option("basePath", path) if files and is_folder(spark, path) else spark.read
+    return _as_declared(open_parquet(spark, reader, *(files or [path])), schema, path, allow_extra)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
     return list(run_together(spark, {name: partial(read_table, spark, data_dir, name) for name in names}).values())
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
-    """The files of ``<name>.parquet`` as a stream, oldest first."""
+    """The files of ``<name>.parquet`` as a stream, oldest first. Dates may be stored as for ``read_table``."""
+    schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
+    has_files = exists(spark, path) and _file_listing(spark, path).inputFiles()
+    stored = open_parquet(spark, spark.read, path).schema if has_files else schema
     # As a pattern the path may name a single file; a plain path would have to be a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     # By default Spark would skip a file that is copied in with a time more than a week before the newest.
     reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-    return reader.schema(TABLES[name]).parquet(pattern)
+    return _as_declared(reader.schema(stored).parquet(pattern), schema, path)
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
