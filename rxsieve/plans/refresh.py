@@ -1,7 +1,13 @@
-"""Keeping prescriber and pharmacy summaries current, one month of claims at a time."""
+"""Keeping prescriber and pharmacy summaries current, one month of claims at a time.
 
-from collections.abc import Collection, Iterator
+A delivery is the claim files that a run finds new, and a batch is one month of a delivery. A late claim thus
+makes a further batch of its month.
+"""
+
+import logging
+from collections.abc import Collection
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,27 +15,35 @@ from pyspark.sql import functions as F
 from rxsieve.functions.numeric import any_of
 from rxsieve.operators.features.incremental import summarise_entities
 from rxsieve.operators.features.totals import PAIR_MEMBER, as_totals, roll_up, totals_by
-from rxsieve.sources.folders import list_names, new_folder, scratch_folder, store
+from rxsieve.sources.folders import list_names, new_folder, scratch_folder, scratch_scope, store
 from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.schemas import CLAIMS
-from rxsieve.sources.tables import literal_table, read_table
+from rxsieve.sources.tables import literal_table, read_table, table_files
 from rxsieve.sources.versions import new_version
 
+log = logging.getLogger(__name__)
+
+
+class Delivery(NamedTuple):
+    """Files with their stamps, and by their first days the months of them that are merged and that are not yet."""
+
+    files: dict[str, str]
+    merged: list[str]
+    pending: list[str]
+
 
 def link_table(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The stored totals per prescriber, pharmacy and member. Its ``progress`` lists the merged batches."""
+    """The stored totals per prescriber, pharmacy and member."""
     schema = totals_by(literal_table(spark, [], CLAIMS), PAIR_MEMBER).schema
     return MergedTable(spark, f"{output_dir}/links", schema, PAIR_MEMBER, partial(roll_up, keys=PAIR_MEMBER))
 
 
-def merge_batch(links: MergedTable, name: str, totals: DataFrame) -> None:
-    """Merge a batch's totals per ``PAIR_MEMBER`` into the stored ones, unless a batch of that name already is."""
-    merged = links.progress() or []
-    if name not in merged:
-        links.add(totals, progress=[*merged, name], is_merged=True)
+def deliveries(links: MergedTable) -> list[Delivery]:
+    """What the stored totals hold, oldest first. Only the last delivery can have months pending."""
+    return [Delivery(**noted) for noted in links.progress() or []]
 
 
-def _new_months(claims: DataFrame, merged: Collection[str]) -> Iterator[tuple[str, DataFrame]]:
+def _monthly_totals(claims: DataFrame, merged: Collection[str]) -> dict[str, DataFrame]:
     """The claims of each month that is not merged yet, as totals, under the name of the month's first day.
 
     They are set apart in one pass. The merged months reach the scan as date ranges, which Parquet can skip.
@@ -41,20 +55,40 @@ def _new_months(claims: DataFrame, merged: Collection[str]) -> Iterator[tuple[st
     totals = roll_up(dated, ["month", *PAIR_MEMBER])
     totals.write.partitionBy("month").parquet(staged)
     reader = spark.read.schema(totals.drop("month").schema)
-    for folder in sorted(list_names(spark, staged)):
-        if folder.startswith("month="):
-            yield folder.removeprefix("month="), reader.parquet(f"{staged}/{folder}")
+    folders = sorted(name for name in list_names(spark, staged) if name.startswith("month="))
+    return {folder.removeprefix("month="): reader.parquet(f"{staged}/{folder}") for folder in folders}
+
+
+def _merge(links: MergedTable, data_dir: str, earlier: list[Delivery], delivery: Delivery) -> None:
+    """Merge each month of ``delivery`` that is not merged yet, and note it in the same atomic step."""
+    with scratch_scope(links.spark):
+        claims = read_table(links.spark, data_dir, "claims", files=list(delivery.files))
+        totals = _monthly_totals(claims, delivery.merged)
+        months = list(totals)
+        for done, month in enumerate(months, 1):
+            now = Delivery(delivery.files, [*delivery.merged, *months[:done]], months[done:])
+            links.add(totals[month], progress=[one._asdict() for one in (*earlier, now)], is_merged=True)
 
 
 def refresh_profiles_incrementally(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the months that ``output_dir`` has not seen, and store and return the ``summaries`` of all months.
+    """Merge the claim files that ``output_dir`` has not seen, and store and return the ``summaries`` of all.
 
-    A month counts once however often it is offered, so offer it only when its claims are complete.
+    The result is always that of one pass over the whole table. Totals cannot give a claim back, so if a merged
+    file has changed or gone they are built anew.
     """
     folder = output_dir or new_folder(spark, "profile-summaries")
-    links = link_table(spark, folder)
-    for month, totals in _new_months(read_table(spark, data_dir, "claims"), links.progress() or []):
-        merge_batch(links, month, totals)
+    links, files = link_table(spark, folder), table_files(spark, data_dir, "claims")
+    known = deliveries(links)
+    seen = {path: stamp for delivery in known for path, stamp in delivery.files.items()}
+    if changed := seen.items() - files.items():
+        log.warning("starting over: %d merged files have changed or gone, such as %s", len(changed), min(changed)[0])
+        links.start_over()
+        seen = {}
+    elif known and known[-1].pending:
+        _merge(links, data_dir, known[:-1], known[-1])
+    if unseen := {path: stamp for path, stamp in files.items() if path not in seen}:
+        _merge(links, data_dir, deliveries(links), Delivery(unseen, [], []))
+
     with new_version(spark, folder) as output:
-        output.notes["batches"] = links.progress() or []
+        output.notes["batches"] = [delivery.merged for delivery in deliveries(links)]
         return store(summarise_entities(links.read()), output.path("summaries"))
