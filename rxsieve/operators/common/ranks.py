@@ -10,6 +10,9 @@ from rxsieve.functions.numeric import as_column
 from rxsieve.operators.common.ordered import group_sum, rows_before, scan_groups, sum_before
 from rxsieve.sources.folders import materialize
 
+# The longest top list that is put together in one task.
+MAX_GATHERED_ROWS = 100_000
+
 
 def _value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct value: the rows that ``tie`` on it, lie ``below`` it, and the group's ``size``."""
@@ -39,6 +42,18 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, fraction: f
     )
 
 
+def exact_cuts(rows: DataFrame, keys: Sequence[str], value: str, parts: int) -> DataFrame:
+    """Each group's ``cuts``: for k from 1 to ``parts`` - 1, the smallest value with k parts of it at or below."""
+    reached = F.col("part") * F.col("size")
+    return (
+        _value_ranks(rows, keys, value)
+        .withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
+        .where((parts * F.col("below") < reached) & (reached <= parts * (F.col("below") + F.col("tie"))))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(value)).alias("cuts"))
+    )
+
+
 def approximate_cuts(value: str, count: int) -> Column:
     """Aggregate: ``count`` ascending values that divide the rows evenly, to within an eighth of a part."""
     parts = count + 1
@@ -65,7 +80,9 @@ def top_per_group(
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows in ascending ``order``, numbered from 1. Only these meet in one task."""
+    """The first ``count`` rows in ascending ``order``, numbered from 1."""
+    if count > MAX_GATHERED_ROWS:
+        return rank_rows(rows, order, rank).where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("int"))
     entry = F.struct(F.struct(*order).alias("place"), F.struct(*rows.columns).alias("row"))
     kept = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return kept.select(F.posexplode("entries.row")).select("col.*", (F.col("pos") + 1).alias(rank))

@@ -122,13 +122,13 @@ def test_components_of_chains_hubs_and_cycles(spark):
 
 
 def neighbour_accuracy(spark, points, **options):
-    """The share of found neighbours that are no farther than the true fifth nearest."""
+    """Of the first 2,400 points' neighbours, the share that are no farther than the true fifth nearest."""
     table = materialize(literal_table(spark, enumerate(points.tolist()), "id long, vector array<double>"))
     found = dict(nearest_neighbours(table, 5, seed=1, **options).collect())
     assert sorted(found) == list(range(len(points)))
     close_enough = []
-    for point, neighbours in found.items():
-        assert len(set(neighbours) - {point}) == 5
+    assert all(len(set(neighbours) - {point}) == 5 for point, neighbours in found.items())
+    for point, neighbours in sorted(found.items())[:2400]:
         distances = np.linalg.norm(points - points[point], axis=1)
         close_enough += list(distances[neighbours] <= np.sort(distances)[5] + 1e-6)
     return np.mean(close_enough)
@@ -143,3 +143,15 @@ def test_neighbours_across_split_cells_with_a_third_of_the_points_alike(spark):
     points = rng.normal(size=(2400, 4)) + 4 * rng.integers(3, size=(2400, 4))
     points[::3] = points[0]
     assert neighbour_accuracy(spark, points, max_residents=200) > 0.97
+
+
+def test_the_search_widens_for_points_without_any_structure(spark):
+    assert neighbour_accuracy(spark, np.random.default_rng(0).normal(size=(40_000, 36))) >= 0.93
+
+
+def test_a_top_list_too_long_for_one_task_is_the_same_list(spark, monkeypatch):
+    rows = spark.range(50).withColumn("score", F.col("id") % 7)
+    gathered = ranks.top_rows(rows, [-F.col("score"), "id"], 20, "rank")
+    monkeypatch.setattr(ranks, "MAX_GATHERED_ROWS", 10)
+    spread_out = ranks.top_rows(rows, [-F.col("score"), "id"], 20, "rank")
+    assert (spread_out.dtypes, sorted(spread_out.collect())) == (gathered.dtypes, sorted(gathered.collect()))
