@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -17,24 +18,27 @@ from rxsieve.operators.evaluation.detectors import BOOSTED, BOOSTED_THRESHOLD
 from rxsieve.operators.evaluation.metrics import model_report
 from rxsieve.operators.models.inputs import Scaling
 from rxsieve.operators.models.oversampling import TARGET_RATIO, synthetic_anomalies, synthetic_count
-from rxsieve.operators.models.sampling import anomaly_weight, is_training, label_counts
+from rxsieve.operators.models.sampling import anomaly_weight, is_training, label_counts, stratified_sample
 from rxsieve.operators.models.trees import MAX_NODES, Node, Trees
-from rxsieve.sources.folders import checkpoint, read_json, scratch_folder, write_json
+from rxsieve.sources.folders import checkpoint, materialize, read_json, scratch_folder, write_json
 from rxsieve.sources.schemas import LABEL
 from rxsieve.sources.tables import literal_table
 
 MODEL_NAME = "boosted"
 
-# Training starts one Spark job per tree level, so small tasks are mostly overhead. Large ones outgrow the cache.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
-
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``oversample_to`` is the ratio of anomalous to normal rows to top up to; 0 switches that off."""
+    """Everything that shapes the classifier. The same claims and settings give the same trees on any cluster.
+
+    ``oversample_to`` is the ratio of anomalous to normal rows to top up to; 0 switches that off.
+
+    A fit passes over its rows once per tree level, so it learns from at most ``max_training_rows`` claims, drawn
+    by the seed and with the label shares of all, before oversampling. They are dealt into ``partitions`` tasks. MLlib
+    draws each tree's rows per task, so that number is part of the model; raise it together with the rows.
+    """
 
     tree_count: int = 300
     max_depth: int = 6
@@ -43,6 +47,8 @@ class BoostingSettings:
     row_share: float = 0.8
     feature_share: float = 0.8
     oversample_to: float = TARGET_RATIO
+    max_training_rows: int = 100_000
+    partitions: int = 4
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -52,12 +58,13 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trees whose leaves add up to log-odds, with each feature's share of the gain and the test metrics."""
+    """Trees whose leaves add up to log-odds, with each feature's share of the gain, test metrics and settings."""
 
     trees: Trees
     scaling: Scaling
     importances: Mapping[str, float] = field(default_factory=dict)
-    metrics: Mapping[str, float] = field(default_factory=dict)
+    metrics: Mapping[str, Any] = field(default_factory=dict)
+    settings: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> "BoostedModel":
@@ -69,13 +76,13 @@ class BoostedModel:
         """The classifier that ``save`` wrote to ``folder``."""
         notes = read_json(spark, f"{folder}/model.json")
         trees = Trees.from_table(spark.read.parquet(f"{folder}/nodes"), MODEL_NAME)
-        return cls(trees, Scaling(**notes["scaling"]), notes["importances"], notes["metrics"])
+        return cls(trees, Scaling(**notes.pop("scaling")), **notes)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the node table, and the features, scaling, importances and metrics as JSON."""
+        """Write the node table, and the features, scaling, importances, metrics and settings as JSON."""
         self.trees.to_table(spark, MODEL_NAME).write.parquet(f"{folder}/nodes")
         notes = {"scaling": asdict(self.scaling), "importances": self.importances, "metrics": self.metrics}
-        write_json(spark, f"{folder}/model.json", notes)
+        write_json(spark, f"{folder}/model.json", notes | {"settings": self.settings})
 
     def margin(self) -> Column:
         """The log-odds of fraud for ``model_inputs``."""
@@ -98,15 +105,14 @@ def with_probability(margins: DataFrame, threshold: float = BOOSTED_THRESHOLD) -
     return probabilities.withColumn("xgb_prediction", flag(F.col("xgb_probability") >= threshold))
 
 
-def _training_rows(train: DataFrame, scaling: Scaling, settings: BoostingSettings, row_count: int) -> DataFrame:
+def _training_rows(train: DataFrame, scaling: Scaling, settings: BoostingSettings) -> DataFrame:
     """Real and synthetic rows in a fixed order, which MLlib's seeded row sampling needs to be repeatable."""
     real = train.select(F.xxhash64("claim_id").alias("place"), F.array(scaling.columns()).alias("features"), LABEL)
     synthetic = synthetic_anomalies(train, scaling, settings.oversample_to, seed=settings.seed).select(
         F.xxhash64("sample_no").alias("place"), "features", F.lit(True).alias(LABEL)
     )
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return real.unionByName(synthetic).repartition(tasks, "place").sortWithinPartitions("place").drop("place")
+    dealt = real.unionByName(synthetic).repartition(settings.partitions, "place")
+    return dealt.sortWithinPartitions("place").drop("place")
 
 
 def from_mllib(spark: SparkSession, fitted: GBTClassificationModel, scaling: Scaling) -> BoostedModel:
@@ -135,15 +141,16 @@ def from_mllib(spark: SparkSession, fitted: GBTClassificationModel, scaling: Sca
     return BoostedModel(Trees.of(nodes), scaling, {name: gain / total_gain for name, gain in gains.items()})
 
 
-def fit_boosted(train: DataFrame, scaling: Scaling, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
+def fit_boosted(claims: DataFrame, scaling: Scaling, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
     """Learn the label from stored ``model_inputs``, with the rare class weighted and, if set, oversampled."""
+    train = materialize(stratified_sample(claims, settings.max_training_rows, settings.seed))
     normal, anomalous = label_counts(train)
     if not normal or not anomalous:
         return _constant_model(normal, anomalous, scaling)
 
     weight = anomaly_weight(normal, anomalous)
     anomalous += synthetic_count(normal, anomalous, settings.oversample_to)
-    rows = _training_rows(train, scaling, settings, normal + anomalous).select(
+    rows = _training_rows(train, scaling, settings).select(
         array_to_vector(F.col("features")).alias("features"),
         F.col(LABEL).cast("double").alias("label"),
         F.when(F.col(LABEL), weight).otherwise(1.0).alias("weight"),
@@ -158,7 +165,8 @@ def fit_boosted(train: DataFrame, scaling: Scaling, settings: BoostingSettings =
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
     )
-    return from_mllib(train.sparkSession, classifier.fit(checkpoint(rows)), scaling)
+    model = from_mllib(train.sparkSession, classifier.fit(checkpoint(rows)), scaling)
+    return replace(model, settings=asdict(settings))
 
 
 def _constant_model(normal: int, anomalous: int, scaling: Scaling) -> BoostedModel:
@@ -174,6 +182,11 @@ def train_classifier(
     """Fit on the training claims of ``with_split`` and keep the metrics of the test claims with the model."""
     model = fit_boosted(split_inputs.where(is_training()), scaling, settings)
     report = model_report(model.with_scores(split_inputs.where(~is_training())), [BOOSTED])
-    metrics = report.drop("model_name").first().asDict()
+    sizes = split_inputs.agg(
+        F.count_if(is_training()).alias("train_claims"),
+        F.count_if(~is_training()).alias("test_claims"),
+        F.count_if(~is_training() & F.col(LABEL)).alias("test_anomalies"),
+    )
+    metrics = sizes.first().asDict() | report.drop("model_name").first().asDict()
     log.info("classifier on the test claims: %s", metrics)
     return replace(model, metrics=metrics)

@@ -81,6 +81,11 @@ class Forest:
         length = paths.leaf_sum_column(self.scaling)
         return F.pow(2.0, -length / expected) if expected else F.lit(NEUTRAL_SCORE)
 
+    def calibrated(self, scores: DataFrame, contamination: float) -> "Forest":
+        """This forest with the cut-off and range of its training claims, whose ``raw_score`` is stored."""
+        cutoff = exact_quantile(scores, [], "raw_score", 1 - contamination, "cutoff").fillna(NEUTRAL_SCORE)
+        return replace(self, cutoff=cutoff.first()["cutoff"], score_range=_observed_range(scores))
+
     def with_verdict(self, scores: DataFrame, score_range: tuple[float, float] | None = None) -> DataFrame:
         """Turn ``raw_score`` into ``if_anomaly_score`` from 0 to 1, and ``if_prediction``.
 
@@ -135,10 +140,8 @@ def _tree_samples(inputs: DataFrame, settings: ForestSettings) -> DataFrame:
     return pool.join(dealt, "sample_no")
 
 
-def train_forest(
-    inputs: DataFrame, scaling: Scaling, settings: ForestSettings = ForestSettings()
-) -> tuple[Forest, DataFrame]:
-    """Train on stored ``model_inputs``. Returns the forest and every claim's ``raw_score``, which set its cut-off."""
+def grow_forest(inputs: DataFrame, scaling: Scaling, settings: ForestSettings = ForestSettings()) -> Forest:
+    """Grow the trees from stored ``model_inputs``. The forest has yet to be ``calibrated``."""
     features, node_schema = list(scaling.features), to_arrow_schema(MODEL_NODES)
 
     def grow(sample: pa.Table) -> pa.Table:
@@ -147,7 +150,13 @@ def train_forest(
         return pa.Table.from_pylist([{**node._asdict(), "model_name": MODEL_NAME} for node in nodes], node_schema)
 
     nodes = _tree_samples(inputs, settings).groupBy("tree_id").applyInArrow(grow, MODEL_NODES)
-    forest = Forest(Trees.from_table(nodes, MODEL_NAME, allow_empty=True), scaling)
+    return Forest(Trees.from_table(nodes, MODEL_NAME, allow_empty=True), scaling)
+
+
+def train_forest(
+    inputs: DataFrame, scaling: Scaling, settings: ForestSettings = ForestSettings()
+) -> tuple[Forest, DataFrame]:
+    """Train on stored ``model_inputs``. Returns the forest and every claim's ``raw_score``, which set its cut-off."""
+    forest = grow_forest(inputs, scaling, settings)
     scores = materialize(inputs.select("claim_id", forest.raw_score().alias("raw_score")))
-    cutoff = exact_quantile(scores, [], "raw_score", 1 - settings.contamination, "cutoff").fillna(NEUTRAL_SCORE)
-    return replace(forest, cutoff=cutoff.first()["cutoff"], score_range=_observed_range(scores)), scores
+    return forest.calibrated(scores, settings.contamination), scores

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxsieve.functions.numeric import is_constant
+from rxsieve.functions.numeric import RELATIVE_NOISE
 
 # The columns of the feature table that both models read, in vector order. Labels are never among them.
 MODEL_FEATURES = (
@@ -81,15 +81,9 @@ class Scaling:
     def fit(cls, inputs: DataFrame) -> "Scaling":
         """Measure ``model_inputs`` in one pass. A constant feature gets the deviation 0."""
         features = available_features(inputs)
-        mean, deviation = F.avg("col"), F.stddev_pop("col")
-        moments = (
-            inputs.select(F.posexplode(F.array(*features)))
-            .groupBy("pos")
-            .agg(mean, F.when(is_constant(mean, deviation), 0.0).otherwise(deviation))
-        )
-        means, deviations = [0.0] * len(features), [0.0] * len(features)
-        for position, feature_mean, feature_deviation in moments.collect():
-            means[position], deviations[position] = feature_mean, feature_deviation
+        moments = inputs.agg(*(F.expr(f"array(avg({name}), stddev_pop({name}))") for name in features)).first()
+        means = [mean or 0.0 for mean, _ in moments]
+        deviations = [spread if spread and spread > abs(mean) * RELATIVE_NOISE else 0.0 for mean, spread in moments]
         return cls(features, means, deviations)
 
     @classmethod

@@ -54,6 +54,12 @@ def with_folds(claims: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataF
     return claims.withColumn("fold", _stratified_part(claims, boundaries, seed, "fold") + 1)
 
 
+def stratified_sample(claims: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``size`` of the claims, give or take one, with the label shares of all; all of them, if they are no more."""
+    total = claims.count()
+    return claims if total <= size else claims.where(_stratified_part(claims, [size / total], seed, "subset") == 0)
+
+
 def is_training() -> Column:
     """The claim is learned from. Needs ``with_split``."""
     return F.col("split_name") == "train"

@@ -83,21 +83,27 @@ class Scorer:
         """The scale of the forest's training claims if it is known, else the default one."""
         return FrozenScale(*self.forest.score_range) if self.forest.score_range else FrozenScale()
 
-    def score(self, features: DataFrame, frozen: FrozenScale | None = None) -> DataFrame:
-        """The scored table: the ``CLAIM_DETAILS`` that ``features`` has, and the ``SCORES``.
-
-        Forest and rule scores are scaled by the extremes of these claims, unless the scale is ``frozen``.
-        """
+    def raw_scores(self, features: DataFrame) -> DataFrame:
+        """The ``CLAIM_DETAILS`` that ``features`` has, and what the rules and both models say before any scaling."""
         details = [name for name in CLAIM_DETAILS if name in features.columns]
-        raw = model_inputs(features, *details).select(
+        return model_inputs(features, *details).select(
             *details,
             F.col("rule_flags_count").cast("int"),
             self.forest.raw_score().alias("raw_score"),
             self.boosted.margin().alias("margin"),
         )
-        if frozen is None:
-            scaled, max_flags = self.forest.with_verdict(materialize(raw)), None
-        else:
-            score_range = (frozen.lowest_forest_score, frozen.highest_forest_score)
-            scaled, max_flags = self.forest.with_verdict(raw, score_range), frozen.max_flags
-        return with_ensemble(with_probability(scaled), self.settings, max_flags).select(*details, *SCORES)
+
+    def blend(self, raw: DataFrame, frozen: FrozenScale | None = None) -> DataFrame:
+        """The scored table from ``raw_scores``, which should be stored unless the scale is ``frozen``."""
+        score_range = frozen and (frozen.lowest_forest_score, frozen.highest_forest_score)
+        scaled = with_probability(self.forest.with_verdict(raw, score_range))
+        details = [name for name in CLAIM_DETAILS if name in raw.columns]
+        return with_ensemble(scaled, self.settings, frozen and frozen.max_flags).select(*details, *SCORES)
+
+    def score(self, features: DataFrame, frozen: FrozenScale | None = None) -> DataFrame:
+        """The scored table: the ``CLAIM_DETAILS`` that ``features`` has, and the ``SCORES``.
+
+        Forest and rule scores are scaled by the extremes of these claims, unless the scale is ``frozen``.
+        """
+        raw = self.raw_scores(features)
+        return self.blend(raw if frozen else materialize(raw), frozen)

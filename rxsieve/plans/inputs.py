@@ -27,13 +27,20 @@ Model = TypeVar("Model", Scorer, Forest, BoostedModel)
 
 
 def read_features(
-    spark: SparkSession, data_dir: str, *, medians: bool = False, only: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    medians: bool = False,
+    only: DataFrame | None = None,
+    claims: DataFrame | None = None,
 ) -> DataFrame:
     """The feature table of the folder's claims, by default without the two medians that no model reads.
 
     ``only`` names the claim ids to return. Their features still rest on all claims.
+    ``claims`` take the place of the folder's altogether.
     """
-    claims, drugs, prescribers, pharmacies = read_tables(spark, data_dir, *FEATURE_SOURCES)
+    stored, drugs, prescribers, pharmacies = read_tables(spark, data_dir, *FEATURE_SOURCES)
+    claims = stored if claims is None else claims
     profiles = Profiles.build(claims, prescribers, pharmacies)
     if medians:
         profiles = profiles.with_medians(claims)

@@ -10,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from rxsieve.functions.draws import uniform
 from rxsieve.operators.models import boosted, forest, oversampling, sampling, selection
 from rxsieve.operators.models.ensemble import EnsembleSettings, with_ensemble
 from rxsieve.operators.models.inputs import Scaling
@@ -137,6 +138,32 @@ def test_classifier_learns_from_training_claims_only_and_loads_back(spark, input
     assert boosted.train_classifier(flipped, scaling, FEW_TREES).trees == model.trees
 
 
+def test_the_number_of_cores_does_not_change_the_trees(spark):
+    draws = {name: uniform(0, name, "id") for name in FEATURES}
+    claims = spark.range(45_000).withColumns({**draws, "claim_id": F.col("id").cast("string")})
+    stored = materialize(claims.withColumn("is_anomaly", uniform(0, "label", "id") < F.col(FEATURES[0]) / 10))
+    live_settings, trees = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (1, 4):
+            live_settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            trees.append(boosted.fit_boosted(stored, Scaling.identity(FEATURES), FEW_TREES).trees)
+    finally:
+        live_settings.remove("spark.default.parallelism")
+    assert trees[0] == trees[1]
+
+
+def test_a_fit_is_bounded_to_a_sample_with_the_label_shares_of_all(inputs, scaling):
+    sample = sorted(sampling.stratified_sample(inputs, 200).collect())
+    assert Counter(row.is_anomaly for row in sample) == {False: 190, True: 10}
+    assert sorted(sampling.stratified_sample(inputs.repartition(3), 200).collect()) == sample
+
+    settings = replace(FEW_TREES, max_training_rows=200, row_share=1.0)
+    model = boosted.fit_boosted(inputs, scaling, settings)
+    assert {root.cover for root in model.trees.roots} == {190 + 57}
+    assert boosted.BoostingSettings(**model.settings) == settings
+
+
 def test_classifier_that_has_seen_no_fraud_flags_nothing(inputs, scaling):
     model = boosted.fit_boosted(inputs.where("not is_anomaly"), scaling, FEW_TREES)
     assert model.with_scores(inputs).select("xgb_prediction").distinct().collect() == [(0,)]
