@@ -12,6 +12,9 @@ from rxsieve.session import shuffle_partitions
 MIN_HASHED_ROWS = 100_000
 MAX_HASHED_ROWS_PER_TASK = 250_000
 
+# Up to this many keys are named in a scan's filter. Beyond it few pages could be skipped anyway.
+MAX_NAMED_KEYS = 500
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, at_most: int | None = None
@@ -34,6 +37,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def rows_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a ``table`` clustered by ``keys`` that ``wanted`` has. For few keys, only their pages are read."""
+    leading = [value for (value,) in wanted.select(keys[0]).distinct().limit(MAX_NAMED_KEYS + 1).collect()]
+    if len(leading) <= MAX_NAMED_KEYS:
+        table = table.where(F.col(keys[0]).isin(set(leading) - {None}) | F.col(keys[0]).isNull())
+    return lookup(table, wanted.select(*keys).distinct(), keys, "semi")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """Several tables with the same columns as one."""
     return reduce(DataFrame.unionByName, tables)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsieve.operators.common.joins import lookup
+from rxsieve.operators.common.joins import lookup, rows_for
 from rxsieve.operators.features import entities, network
 from rxsieve.operators.features.claim import CLAIM_FEATURES, CLASS_COST, class_cost_ranks, with_fill_features
 from rxsieve.operators.features.entities import PHARMACY_FEATURES, PRESCRIBER_FEATURES
@@ -15,10 +15,13 @@ from rxsieve.operators.features.network import NETWORK_FEATURES
 from rxsieve.operators.features.rules import RULE_COLUMNS, with_rules
 from rxsieve.operators.features.totals import LINK, MEMBER_CLASS, PAIR, per_claim, totals_by
 from rxsieve.session import run_together
-from rxsieve.sources.folders import materialize, store_all
+from rxsieve.sources.folders import materialize, write_clustered
 
 DERIVED_COLUMNS = (*CLAIM_FEATURES, *PRESCRIBER_FEATURES, *PHARMACY_FEATURES, *NETWORK_FEATURES, *RULE_COLUMNS)
 
+# Texts of the source tables that no feature reads.
+UNREAD_TEXTS = ("drug_name", "generic_name", "diagnosis_code", "diagnosis_desc", "anomaly_type", "address")
+
 _PROFILE_KEYS = {
     "pairs": PAIR,
     "prescribers": ["prescriber_id"],
@@ -70,8 +73,12 @@ class Profiles:
         return cls(**{name: spark.read.parquet(f"{folder}/{name}") for name in _PROFILE_KEYS})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write each table to ``folder``."""
-        store_all(spark, folder, **{name: partial(getattr, self, name) for name in _PROFILE_KEYS})
+        """Write each table to ``folder``, clustered by its keys."""
+        writes = {
+            name: partial(write_clustered, getattr(self, name), f"{folder}/{name}", *keys)
+            for name, keys in _PROFILE_KEYS.items()
+        }
+        run_together(spark, writes)
 
     def with_medians(self, claims: DataFrame) -> "Profiles":
         """Add both providers' exact median cost: the costliest columns, and ones that no model reads."""
@@ -82,12 +89,9 @@ class Profiles:
         return replace(self, **run_together(claims.sparkSession, builders))
 
     def narrowed_to(self, claims: DataFrame) -> "Profiles":
-        """Only the rows that ``claims`` need. For few claims, large profiles are then scanned but not shuffled."""
-        narrowed = {
-            name: lookup(getattr(self, name), claims.select(keys).distinct(), keys, "semi")
-            for name, keys in _PROFILE_KEYS.items()
-        }
-        return Profiles(**narrowed)
+        """Of saved profiles, only the rows that ``claims`` need. Few claims read few pages and shuffle no profile."""
+        lookups = {name: partial(rows_for, getattr(self, name), claims, keys) for name, keys in _PROFILE_KEYS.items()}
+        return Profiles(**run_together(claims.sparkSession, lookups))
 
     def covering(self, claims: DataFrame) -> "Profiles":
         """These profiles, for claims they were not built from.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxsieve.operators.features.table import Profiles, with_features
+from rxsieve.operators.features.table import UNREAD_TEXTS, Profiles, with_features
 from rxsieve.operators.models.scorer import FrozenScale, Scorer
 from rxsieve.plans.inputs import read_model
 from rxsieve.sources.folders import new_folder
@@ -10,7 +10,7 @@ from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from rxsieve.sources.tables import read_table, read_tables, stream_table
 from rxsieve.sources.versions import Version, current_version, new_version
-from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, drain
+from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, cached, drain
 
 SCORES = schema_of(
     claim_id=TEXT,
@@ -31,8 +31,8 @@ def score_table(spark: SparkSession, output_dir: str) -> MergedTable:
 
 def store_profiles(spark: SparkSession, data_dir: str, output_dir: str) -> Version:
     """Profile all claims in ``data_dir``. From its next start, the stream in ``output_dir`` scores against them."""
-    profiles = Profiles.build(*read_tables(spark, data_dir, "claims", "prescribers", "pharmacies"))
     with new_version(spark, f"{output_dir}/profiles") as version:
+        profiles = Profiles.build(*read_tables(spark, data_dir, "claims", "prescribers", "pharmacies"))
         profiles.save(spark, version.folder)
     return version
 
@@ -55,12 +55,17 @@ def stream_score_claims(
     drugs, scorer = read_table(spark, data_dir, "drug_reference"), read_model(Scorer, spark, data_dir, models_dir)
     scores = score_table(spark, folder)
 
-    def score(claims: DataFrame, batch_id: int) -> None:
-        # The first batch is the backlog, which needs most of the profiles anyway.
-        needed = profiles.narrowed_to(claims) if batch_id else profiles
+    def score(claims: DataFrame, needed: Profiles, batch_id: int) -> None:
         features = with_features(claims, drugs, needed.covering(claims))
         add_once(scores, batch_id, scorer.score(features, scale or scorer.frozen_scale()).select(SCORES.names))
 
-    claims = stream_table(spark, data_dir, "claims", bytes_per_batch)
-    drain(claims.drop("drug_name", "generic_name", "diagnosis_code", "diagnosis_desc", "anomaly_type"), folder, score)
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        # The first batch is the backlog, which is too large to cache and needs most of the profiles anyway.
+        if batch_id == 0:
+            score(batch, profiles, batch_id)
+            return
+        with cached(batch) as claims:
+            score(claims, profiles.narrowed_to(claims), batch_id)
+
+    drain(stream_table(spark, data_dir, "claims", bytes_per_batch).drop(*UNREAD_TEXTS), folder, score_batch)
     return scores.read()

@@ -1,18 +1,21 @@
 """Refill-too-soon alerts that are revised when an earlier fill comes in late."""
 
-from contextlib import nullcontext
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.functions.claims import service_day
-from rxsieve.operators.common.joins import lookup
+from rxsieve.functions.numeric import any_of
+from rxsieve.operators.common.joins import MAX_NAMED_KEYS, lookup
 from rxsieve.operators.common.ranks import top_per_group
 from rxsieve.operators.signals.refills import EARLY_REFILL_COLUMNS, MEMBER_DRUG, is_early, with_previous_fill
-from rxsieve.sources.folders import new_folder
+from rxsieve.sources.folders import materialize, new_folder, scratch_scope
 from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.tables import stream_table
-from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, cached, drain
+from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, drain
+
+PERIOD_DAYS = 32
 
 FILLS = """
     claim_id string, member_id string, ndc string, service_date date, days_supply int, supply_end long, batch_id long
@@ -24,6 +27,12 @@ VERDICTS = """
 """
 
 
+def fill_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    """All fills that have arrived, laid out by the period in which their supply ends and then by member."""
+    layout = [F.floor(F.col("supply_end") / PERIOD_DAYS), "member_id", "claim_id"]
+    return MergedTable(spark, f"{output_dir}/fills", FILLS, cluster_by=layout)
+
+
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     """Per claim, the verdict of the latest batch that had one."""
     return top_per_group(verdicts, ["claim_id"], [F.desc("revision")], 1, "rank").drop("rank")
@@ -39,17 +48,33 @@ def standing_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return verdict_table(spark, output_dir).read().where("stands").select(EARLY_REFILL_COLUMNS)
 
 
-def relevant_fills(fills: DataFrame, batch_id: int) -> DataFrame:
-    """The stored fills that can bear on a batch: same member and drug, and not too long ago.
+def _of_members_since(first_days: list[Row]) -> Column:
+    members, since = {row.member_id for row in first_days}, min(row.first_day for row in first_days)
+    return F.col("member_id").isin(members) & (F.col("supply_end") >= since)
+
+
+def _fills_reaching(fills: DataFrame, others: DataFrame) -> DataFrame:
+    """The stored fills whose supply lasts until ``first_day``, that of their member and drug among ``others``.
+
+    The scan reads recent periods whole, but older ones only for the few members who need them, by name. So one
+    very long supply or very late claim does not bring in everybody's history.
+    """
+    first_days = others.groupBy(MEMBER_DRUG).agg(F.min(service_day()).alias("first_day"))
+    earliest = first_days.orderBy("first_day").limit(MAX_NAMED_KEYS).collect()
+    by_age = groupby(earliest, lambda row: (earliest[-1].first_day - row.first_day).bit_length())
+    needed = any_of(_of_members_since(list(rows)) for _, rows in by_age)
+    if len(earliest) == MAX_NAMED_KEYS:
+        needed |= F.col("supply_end") >= earliest[-1].first_day
+    return lookup(fills.where(needed), first_days, MEMBER_DRUG, "inner").where("supply_end >= first_day")
+
+
+def relevant_fills(fills: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored fills that can bear on a batch: all of a member and drug since the first whose supply reaches it.
 
-    A fill older than every supply that reaches the batch's first day raises no alert and hides none.
-    Both bounds reach the Parquet scan, so older history is skipped unread.
+    An older fill raises no alert and hides none.
     """
-    arrived = fills.where(F.col("batch_id") == batch_id)
-    (first_day,) = arrived.agg(F.min(service_day())).first()
-    (horizon,) = fills.where(F.col("supply_end") >= first_day).agg(F.min("service_date")).first()
-    recent = fills.where(F.col("service_date") >= horizon)
-    return lookup(recent, arrived.select(MEMBER_DRUG).distinct(), MEMBER_DRUG, "semi")
+    reaching = materialize(_fills_reaching(fills, batch))
+    return _fills_reaching(fills, reaching).where(service_day() >= F.col("first_day")).drop("first_day")
 
 
 def new_verdicts(fills: DataFrame, batch_id: int) -> DataFrame:
@@ -65,13 +90,13 @@ def stream_early_refills(
 ) -> DataFrame:
     """Take in the claim files not seen yet, raise, change or withdraw alerts, and return those that stand."""
     folder = output_dir or new_folder(spark, "refill-alerts")
-    fills, verdicts = MergedTable(spark, f"{folder}/fills", FILLS), verdict_table(spark, folder)
+    fills, verdicts = fill_table(spark, folder), verdict_table(spark, folder)
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         add_once(fills, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        # The first batch, usually the largest, has no history to pick from.
-        history = cached(relevant_fills(fills.read(), batch_id)) if batch_id else nullcontext(fills.read())
-        with history as relevant:
+        with scratch_scope(spark):
+            # The first batch, usually the largest, has no history to pick from.
+            relevant = materialize(relevant_fills(fills.read(), batch)) if batch_id else fills.read()
             add_once(verdicts, batch_id, new_verdicts(relevant, batch_id))
 
     supply_end = service_day() + F.greatest("days_supply", F.lit(0))

@@ -4,14 +4,16 @@ import shutil
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxsieve.catalog import JOBS
+from rxsieve.operators.features.table import Profiles
 from rxsieve.plans import refresh
 from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.schemas import CLAIMS
 from rxsieve.streaming import live_scores, refills, upserts
-from tests.building import claim, csv_line, feed_line, odd_tables, write_file, write_tables
-from tests.comparing import assert_matches_definition
+from tests.building import claim, csv_line, feed_line, frame, odd_tables, write_file, write_tables
+from tests.comparing import assert_matches_definition, rows_read
 
 ONE_FILE_PER_BATCH = 1
 
@@ -96,15 +98,63 @@ def test_a_claim_without_stored_profiles_is_still_scored(spark, tmp_path):
     assert (added.claim_id, added.rule_flags_count, added.rule_score) == ("stranger", 1, 0.1) and None not in added
 
 
-def test_monthly_refresh_counts_each_month_once_in_any_order(spark, tmp_path, monkeypatch):
-    claims = [row for row in odd_tables(seed=1)["claims"] if row["service_date"].month <= 4]
-    april = [row for row in claims if row["service_date"].month == 4]
-    later_months = write_tables(tmp_path / "later", {"claims": april})
-    all_months, output_dir = write_tables(tmp_path / "all", {"claims": claims}), str(tmp_path / "output")
+def test_a_small_batch_reads_a_small_part_of_the_fills_despite_a_999_day_supply(spark, tmp_path):
+    history = [claim(f"C{n}", n // 10_000 * 91, member_id=f"M{n % 10_000:04}") for n in range(120_000)]
+    history += [claim("long", -5, member_id="M5000", ndc="rare", days_supply=999)]
+    small_batch = [claim("late", 700, member_id="M5000", ndc="rare"), claim("soon", 1005, member_id="M7000")]
 
-    refresh.refresh_profiles_incrementally(spark, later_months, output_dir)
+    def run():
+        return refills.stream_early_refills(spark, str(tmp_path), str(tmp_path / "output"))
+
+    write_file(tmp_path / "claims.parquet" / "0.parquet", "claims", history)
+    run()
+    write_file(tmp_path / "claims.parquet" / "1.parquet", "claims", small_batch)
+    assert rows_read(spark, run) < len(history) / 4
+    assert {row.claim_id: row.previous_claim_id for row in run().collect()} == {"late": "long", "soon": "C117000"}
+    assert_matches_definition(run(), "early_refills", str(tmp_path))
+
+
+def test_a_few_claims_read_a_small_part_of_the_profiles(spark, tmp_path):
+    number = F.col("id").cast("string")
+    keys = dict.fromkeys(("member_id", "prescriber_id", "pharmacy_id", "therapeutic_class"), number)
+    many = spark.range(100_000).withColumns({**keys, "total_cost": F.lit(32.0)})
+    Profiles(*[many] * 6).save(spark, str(tmp_path))
+    claims, found = frame(spark, "claims", [claim("C", **dict.fromkeys(keys, "77777"))]), []
+
+    def look_up():
+        narrowed = Profiles.load(spark, str(tmp_path)).narrowed_to(claims)
+        found.extend(row.id for table in vars(narrowed).values() if table for row in table.collect())
+
+    assert rows_read(spark, look_up) < 6 * 100_000 / 20
+    assert found == [77_777] * 6
+
+
+def test_monthly_refresh_takes_in_late_claims_and_counts_each_batch_once(spark, tmp_path, monkeypatch):
+    claims = [row for row in odd_tables(seed=1)["claims"] if row["service_date"].month <= 3]
+    march = [row for row in claims if row["service_date"].month == 3][::2]
+    data_dir, output_dir = str(tmp_path), str(tmp_path / "output")
+
+    write_file(tmp_path / "claims.parquet" / "first part.parquet", "claims", march)
+    refresh.refresh_profiles_incrementally(spark, data_dir, output_dir)
+    write_file(tmp_path / "claims.parquet" / "second.parquet", "claims", [row for row in claims if row not in march])
     with stopped_after(monkeypatch, 2):
-        refresh.refresh_profiles_incrementally(spark, all_months, output_dir)
-    summaries = refresh.refresh_profiles_incrementally(spark, all_months, output_dir)
-    assert_matches_definition(summaries, "refresh_profiles_incrementally", all_months)
-    assert refresh.link_table(spark, output_dir).progress() == ["2025-04-01", "2025-01-01", "2025-02-01", "2025-03-01"]
+        refresh.refresh_profiles_incrementally(spark, data_dir, output_dir)
+    write_file(tmp_path / "claims.parquet" / "third.parquet", "claims", [claim("very late")])
+    for _ in range(2):
+        summaries = refresh.refresh_profiles_incrementally(spark, data_dir, output_dir)
+        assert_matches_definition(summaries, "refresh_profiles_incrementally", data_dir)
+    assert [delivery.merged for delivery in refresh.deliveries(refresh.link_table(spark, output_dir))] == [
+        ["2025-03-01"],
+        ["2025-01-01", "2025-02-01", "2025-03-01"],
+        ["2025-01-01"],
+    ]
+
+
+@pytest.mark.parametrize("second_folder", ["data", "moved"])
+def test_monthly_refresh_of_half_a_file_and_then_all_of_it_equals_one_pass(spark, tmp_path, caplog, second_folder):
+    claims = [row for row in odd_tables(seed=1)["claims"] if row["service_date"].month <= 2]
+    for folder, rows in (("data", claims[: len(claims) // 2]), (second_folder, claims)):
+        data_dir = write_tables(tmp_path / folder, {"claims": rows})
+        summaries = refresh.refresh_profiles_incrementally(spark, data_dir, str(tmp_path / "output"))
+        assert_matches_definition(summaries, "refresh_profiles_incrementally", data_dir)
+    assert "starting over" in caplog.text
