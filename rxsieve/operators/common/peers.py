@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.numeric import zscore
 from rxsieve.operators.common.joins import lookup
+from rxsieve.sources.folders import materialize
 
 
 def with_peer_zscore(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, *, mean_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, *, mean_as: str | None = None, is_large: bool = False
 ) -> DataFrame:
     """Add the sample z-score of ``value`` among rows with equal ``keys``, and their mean if it is named.
 
     The score is null for a null key or a lone row. A window would put a whole peer group in one task.
+    If ``rows`` ``is_large``, the groups are stored first, so that Spark knows if they are few enough to broadcast.
     """
     moments = F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_deviation")
     groups = rows.dropna(subset=list(keys)).groupBy(*keys).agg(*moments)
-    scored = lookup(rows, groups, keys).withColumn(name, zscore(value, F.col("_mean"), F.col("_deviation")))
+    joined = lookup(rows, materialize(groups) if is_large else groups, keys)
+    scored = joined.withColumn(name, zscore(value, F.col("_mean"), F.col("_deviation")))
     return (scored.withColumnRenamed("_mean", mean_as) if mean_as else scored).drop("_mean", "_deviation")

@@ -1,12 +1,12 @@
 """Reports on a table of contributions, which has a row per claim and feature. Copies of a row count once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import one_row_each
 from rxsieve.functions.numeric import logistic
 from rxsieve.functions.risk import SCORE_DECIMALS
-from rxsieve.operators.common.ranks import rank_rows, top_per_group, top_rows
+from rxsieve.operators.common.ranks import rank_rows, top_rows
 from rxsieve.operators.explain.shapley import explained_features
 
 # How a contribution's sign is shown.
@@ -14,10 +14,16 @@ RAISES_RISK = "↑ increases risk"
 LOWERS_RISK = "↓ decreases risk"
 
 
+def strongest_of_claim(count: int) -> Column:
+    """Aggregate over a claim's rows: its ``count`` largest contributions by size. It holds one row per feature."""
+    entry = F.struct((-F.abs("contribution")).alias("order"), "feature", "raw_value", "contribution", "base_value")
+    return F.slice(F.sort_array(F.collect_set(entry)), 1, count)
+
+
 def strongest(contributions: DataFrame, count: int) -> DataFrame:
     """Each claim's ``count`` largest contributions by size, with ``contribution_rank`` from 1."""
-    order = [F.abs("contribution").desc(), "feature"]
-    return top_per_group(contributions.distinct(), ["claim_id"], order, count, "contribution_rank")
+    listed = contributions.groupBy("claim_id").agg(F.posexplode(strongest_of_claim(count)))
+    return listed.select("claim_id", "col.*", (F.col("pos") + 1).alias("contribution_rank")).drop("order")
 
 
 def global_importance(contributions: DataFrame, top: int = 15) -> DataFrame:

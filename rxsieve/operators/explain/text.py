@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.functions.text import number_text
-from rxsieve.operators.explain.reports import strongest
+from rxsieve.operators.explain.reports import strongest_of_claim
+
+REASONS = 5
 
 # A contribution acts strongly or moderately above these sizes, and otherwise slightly.
 STRONG = 1.0
@@ -16,9 +18,8 @@ MODERATE = 0.3
 MAX_PERCENTAGE_RATIO = 1.5
 
 
-def _shown_value() -> Column:
+def _shown_value(feature: Column, value: Column) -> Column:
     """The raw value in the unit that the feature's name suggests."""
-    feature, value = F.col("feature"), F.col("raw_value")
     as_ratio = F.when(value <= MAX_PERCENTAGE_RATIO, number_text(value * 100, "0.0'%'")).otherwise(
         number_text(value, "0.00x")
     )
@@ -32,38 +33,44 @@ def _shown_value() -> Column:
     )
 
 
-def _sentence(labels: Mapping[str, str]) -> Column:
-    feature, contribution = F.col("feature"), F.col("contribution")
+def _sentence(reason: Column, labels: Mapping[str, str]) -> Column:
+    feature, contribution = reason["feature"], reason["contribution"]
+    value = _shown_value(feature, reason["raw_value"])
     own_wording = (F.when(feature == name, text) for name, text in labels.items())
     label = F.coalesce(*own_wording, F.translate(feature, "_", " "))
     size = F.abs(contribution)
     strength = F.when(size > STRONG, "strongly").when(size > MODERATE, "moderately").otherwise("slightly")
     direction = F.when(contribution > 0, "increases").otherwise("decreases")
-    return F.format_string("  • The **%s** (%s) %s %s the risk score", label, _shown_value(), strength, direction)
+    return F.format_string("  • The **%s** (%s) %s %s the risk score", label, value, strength, direction)
 
 
-def explanation_text(
-    contributions: DataFrame, claims: DataFrame, reasons: int = 5, labels: Mapping[str, str] | None = None
-) -> DataFrame:
-    """One ``explanation`` per explained claim: its drug and cost, its main ``reasons`` and the base score.
+def main_reasons(contributions: DataFrame, count: int = REASONS) -> DataFrame:
+    """Per explained claim, its ``count`` strongest ``reasons`` and its ``base_value``, in one shuffle."""
+    return contributions.groupBy("claim_id").agg(
+        strongest_of_claim(count).alias("reasons"), F.min("base_value").alias("base_value")
+    )
+
+
+def explanation(labels: Mapping[str, str] | None = None) -> Column:
+    """A claim's drug and cost, its ``main_reasons`` and the base score; null for a claim without reasons.
 
     ``labels`` gives features a wording of their own; the others appear by name, with spaces for underscores.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("contribution_rank", _sentence(labels or {}).alias("text"))))
-    sentences = (
-        strongest(contributions, reasons).groupBy("claim_id").agg(F.array_join(in_order["text"], "\n").alias("reasons"))
-    )
-    bases = contributions.groupBy("claim_id").agg(F.min("base_value").alias("base_value"))
     text = F.format_string(
         "**Claim %s** — %s ($%s)\n\nThis claim was flagged because:\n%s\n\n_Base risk score: %s_",
         "claim_id",
         F.coalesce("drug_name", F.lit("Unknown")),
         number_text(F.coalesce("total_cost", F.lit(0.0)), "#,##0.00"),
-        "reasons",
+        F.array_join(F.transform("reasons", lambda reason: _sentence(reason, labels or {})), "\n"),
         number_text(F.col("base_value"), "0.000"),
     )
-    return (
-        sentences.join(bases, "claim_id")
-        .join(claims.select("claim_id", "drug_name", "total_cost"), "claim_id", "left")
-        .select("claim_id", text.alias("explanation"))
-    )
+    return F.when(F.col("reasons").isNotNull(), text)
+
+
+def explanation_text(
+    contributions: DataFrame, claims: DataFrame, reasons: int = REASONS, labels: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One ``explanation`` per explained claim, also for one that ``claims`` lacks."""
+    details = claims.select("claim_id", "drug_name", "total_cost")
+    explained = main_reasons(contributions, reasons).join(details, "claim_id", "left")
+    return explained.select("claim_id", explanation(labels).alias("explanation"))

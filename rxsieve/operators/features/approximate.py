@@ -7,6 +7,7 @@ from rxsieve.operators.common.joins import lookup
 from rxsieve.operators.common.ranks import approximate_cuts
 from rxsieve.operators.common.search import with_place_among
 from rxsieve.operators.features.totals import each_side
+from rxsieve.sources.folders import materialize
 
 # 2 ** 13 registers give a standard error of about 1.2%. Small sets stay small and all but exact.
 SKETCH_BITS = 13
@@ -35,7 +36,8 @@ def approximate_profiles(claims: DataFrame) -> DataFrame:
 
 def approximate_cost_percentiles(claims: DataFrame) -> DataFrame:
     """Each claim's cost percentile in its class, read off a quantile sketch instead of sorting the class."""
-    class_cuts = (
+    # Stored, so that Spark knows how small this table is before it would shuffle the claims to meet it.
+    class_cuts = materialize(
         claims.where(F.col("therapeutic_class").isNotNull())
         .groupBy("therapeutic_class")
         .agg(approximate_cuts("total_cost", PERCENTILE_CUTS).alias("cuts"))
