@@ -3,11 +3,13 @@
 A tree is a sum of its leaves, and a leaf's worth is a product with one factor per feature on its path: 1 or
 0 if the feature is known, by whether the claim follows the path there, and else the share of training rows
 that do. The Shapley values of such a product depend only on where the claim strays from the path. So they
-are tabulated once per leaf, and explaining a batch of claims comes down to table lookups.
+are tabulated once per leaf, and explaining a batch of claims comes down to table lookups. The same holds for
+the interactions of two features.
 """
 
 import math
 from collections.abc import Iterator, Mapping
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,8 @@ def base_value(trees: Trees) -> float:
     return math.fsum(node.leaf_value * node.cover / rows[node.tree_id] for node in trees.nodes.values() if node.is_leaf)
 
 
-def _leaf_values(value: float, shares: np.ndarray, strays: np.ndarray) -> np.ndarray:
-    """A leaf's Shapley values, per path feature and per bit mask of the features at which a claim strays.
+def _leaf_values(value: float, shares: np.ndarray, strays: np.ndarray, group_size: int) -> np.ndarray:
+    """A leaf's Shapley values, per group of path features and per bit mask of the features at which a claim strays.
 
     For a product they are an integral over the chance that the other features are known (Owen, 1972).
     The integrand is a polynomial of low degree, so Gauss-Legendre quadrature is exact.
@@ -43,24 +45,34 @@ def _leaf_values(value: float, shares: np.ndarray, strays: np.ndarray) -> np.nda
     points, weights = _QUADRATURES[(len(shares) + 1) // 2]
     gain = follows - shares[:, None]
     factors = shares[:, None, None] + gain[:, :, None] * (points + 1) / 2
-    return value * gain * (factors.prod(axis=0) / factors @ (weights / 2))
+    groups = np.array(list(combinations(range(len(shares)), group_size)), np.intp).reshape(-1, group_size)
+    others = factors.prod(axis=0) / factors[groups].prod(axis=1)
+    return value / group_size * gain[groups].prod(axis=1) * (others @ (weights / 2))
 
 
 def add_contributions(
-    trees: Trees, inputs: Mapping[str, np.ndarray], totals: Mapping[str, np.ndarray], tables: dict[int, np.ndarray]
+    trees: Trees,
+    inputs: Mapping[str, np.ndarray],
+    totals: Mapping[frozenset[str], np.ndarray],
+    tables: dict[int, np.ndarray],
+    group_size: int = 1,
 ) -> None:
-    """Add a batch's Shapley values to ``totals``, by feature. ``tables`` keeps the leaf tables between batches."""
+    """Add a batch's Shapley values to ``totals``: those of single features, or the interactions of groups of 2.
+
+    ``tables`` keeps the leaf tables between batches.
+    """
 
     def credit(leaf: Node, path: dict[str, float], strays: np.ndarray) -> None:
         shares, masks = np.fromiter(path.values(), float), strays.astype(np.intp)
         if len(path) > MAX_TABULATED_FEATURES:
-            values = _leaf_values(leaf.leaf_value, shares, masks)
+            values = _leaf_values(leaf.leaf_value, shares, masks, group_size)
         else:
             if leaf.node_id not in tables:
-                tables[leaf.node_id] = _leaf_values(leaf.leaf_value, shares, np.arange(1 << len(path)))
+                tables[leaf.node_id] = _leaf_values(leaf.leaf_value, shares, np.arange(1 << len(path)), group_size)
             values = (row.take(masks, mode="clip") for row in tables[leaf.node_id])
-        for feature, value in zip(path, values, strict=True):
-            np.add(totals[feature], value, out=totals[feature])
+        for group, value in zip(combinations(path, group_size), values, strict=True):
+            total = totals[frozenset(group)]
+            np.add(total, value, out=total)
 
     def descend(node: Node, path: dict[str, float], strays: np.ndarray) -> None:
         share = path.get(node.feature, 1.0)
@@ -84,7 +96,7 @@ def explain(inputs: DataFrame, model: BoostedModel) -> DataFrame:
     def contributions(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         tables: dict[int, np.ndarray] = {}
         for batch in batches:
-            totals = {name: np.zeros(len(batch[0])) for name in features}
+            totals = {frozenset([name]): np.zeros(len(batch[0])) for name in features}
             add_contributions(trees, scaling.standardise(batch), totals, tables)
             yield pa.StructArray.from_arrays(list(totals.values()), features)
 

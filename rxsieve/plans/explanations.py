@@ -15,7 +15,8 @@ from rxsieve import __version__
 from rxsieve.functions.draws import DEFAULT_SEED
 from rxsieve.functions.hashing import row_hash
 from rxsieve.operators.common.joins import stack
-from rxsieve.operators.explain import reports, shapley, text, what_if
+from rxsieve.operators.explain import interactions, reports, shapley, text, what_if
+from rxsieve.operators.features.table import UNREAD_TEXTS
 from rxsieve.operators.models import sampling
 from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings, fit_boosted
 from rxsieve.plans.inputs import (
@@ -34,7 +35,7 @@ from rxsieve.sources.versions import current_version, job_output, new_version
 
 def _fingerprint(tables: Sequence[DataFrame], model: BoostedModel) -> str:
     """A digest of the tables' rows, in any order, of the model, and of the release that computes the features."""
-    hashes = (table.select(row_hash(table.columns).alias("hash")) for table in tables)
+    hashes = (table.select(row_hash(table.drop(*UNREAD_TEXTS).columns).alias("hash")) for table in tables)
     digests = stack(*(rows.agg(F.count("*"), F.bit_xor("hash")) for rows in hashes))
     parts = (__version__, sorted(map(str, digests.collect())), model.scaling, list(model.trees.nodes.values()))
     return hashlib.sha256(repr(parts).encode()).hexdigest()
@@ -94,6 +95,12 @@ def explain_flagged_claims(
     return reports.main_reasons(shapley.explain(_flagged_by(model, inputs), model), reasons)
 
 
+def feature_interactions(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """All pairs of model inputs, ranked by their Shapley interaction in the saved classifier over all claims."""
+    model = read_model(BoostedModel, spark, data_dir, models_dir)
+    return interactions.feature_interactions(read_inputs(spark, data_dir), model)
+
+
 def what_if_scenarios(
     spark: SparkSession,
     data_dir: str,

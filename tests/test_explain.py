@@ -4,13 +4,14 @@ import itertools
 import math
 import random
 from pathlib import Path
+from statistics import fmean
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rxsieve.functions.text import contains_any_case, number_text
-from rxsieve.operators.explain import reports, shapley, text
+from rxsieve.operators.explain import interactions, reports, shapley, text
 from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.inputs import MODEL_FEATURES, Scaling
 from rxsieve.operators.models.trees import Node, Trees
@@ -49,6 +50,21 @@ def brute_force_shapley(trees, row):
     }
 
 
+def brute_force_interaction(trees, row, one, other):
+    """Half of what knowing both features adds beyond knowing each, over all orders of the other features."""
+    rest = [name for name in row if name not in (one, other)]
+
+    def worth_with(*names):
+        return worth(trees, {name: row[name] for name in names})
+
+    return sum(
+        (worth_with(*known, one, other) - worth_with(*known, one) - worth_with(*known, other) + worth_with(*known))
+        / (2 * (len(rest) + 1) * math.comb(len(rest), size))
+        for size in range(len(rest) + 1)
+        for known in itertools.combinations(rest, size)
+    )
+
+
 def long_path(features):
     """A tree that tests each feature in turn, so that its deepest leaves have them all on their path."""
     nodes = [Node.leaf(2 * len(features), 0, len(features), 1, 2.0)]
@@ -178,3 +194,32 @@ def test_numbers_are_shown_as_python_shows_them(spark, pattern, style):
 def test_search_is_literal_and_ignores_case_but_not_accents(spark, search, found):
     names = literal_table(spark, [("émile",), ("a.b",), ("x\\q (y",), (None,)], "name string")
     assert [row.name for row in names.where(contains_any_case("name", search)).collect()] == found
+
+
+@pytest.mark.parametrize("tabulated", [0, shapley.MAX_TABULATED_FEATURES])
+def test_interactions_follow_their_definition(spark, monkeypatch, tabulated):
+    monkeypatch.setattr(shapley, "MAX_TABULATED_FEATURES", tabulated)
+    rng, features = random.Random(2), MODEL_FEATURES[:6]
+    trees = Trees.of(random_trees(rng, features[:5], 6, 5))
+    rows = [{name: rng.uniform(-0.2, 2) for name in features} for _ in range(12)]
+    flagged = [row for row in rows if worth(trees, row) >= 0]
+    inputs = literal_table(spark, [row.values() for row in rows], ", ".join(f"{name} double" for name in features))
+    found = interactions.feature_interactions(inputs, BoostedModel(trees, Scaling.identity(features))).collect()
+
+    def means(pair):
+        of_all, of_flagged = ([brute_force_interaction(trees, row, *pair) for row in some] for some in (rows, flagged))
+        return fmean(map(abs, of_all)), fmean(of_all), fmean(of_flagged)
+
+    expected = {pair: means(pair) for pair in itertools.combinations(sorted(features), 2)}
+    ranked = sorted(expected, key=lambda pair: (-round(expected[pair][0], 9), pair))
+    assert 0 < len(flagged) < len(rows)
+    assert list(map(tuple, found)) == [
+        pytest.approx((*pair, *expected[pair], rank), abs=1e-12) for rank, pair in enumerate(ranked, 1)
+    ]
+
+
+@pytest.mark.parametrize("tables, has_means", [("odd_dir", True), ("empty_dir", False)])
+def test_all_630_pairs_are_ranked(spark, request, tables, has_means):
+    found = explanations.feature_interactions(spark, request.getfixturevalue(tables)).collect()
+    assert [row.interaction_rank for row in found] == list(range(1, 631))
+    assert {row.mean_abs_interaction is not None for row in found} == {has_means}
