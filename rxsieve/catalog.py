@@ -10,8 +10,10 @@ from rxsieve.plans import (
     explanations,
     features,
     ingest,
+    monitoring,
     quality,
     refresh,
+    retraining,
     scoring,
     signals,
     training,
@@ -29,6 +31,8 @@ _JOBS = (
     quality.feature_checks,
     quality.score_checks,
     quality.score_release_gate,
+    monitoring.feature_distributions,
+    monitoring.feature_drift,
     features.claim_features,
     features.prescriber_profile,
     features.pharmacy_profile,
@@ -75,6 +79,7 @@ _JOBS = (
     signals.member_abuse_scorecard,
     signals.signal_yield_by_type,
     scoring.score_with_saved_models,
+    scoring.rescore_after_feed,
     scoring.saved_forest_scores,
     scoring.saved_boosted_scores,
     scoring.ensemble_scores,
@@ -93,6 +98,8 @@ _JOBS = (
     dashboard.explorer_filter_stats,
     dashboard.explorer_top_claims,
     dashboard.claims_explorer_export,
+    dashboard.claim_detail,
+    dashboard.claim_selection_stats,
     dashboard.flagged_claim_queue,
     dashboard.prescriber_risk_ranking,
     dashboard.prescriber_search,
@@ -106,6 +113,7 @@ _JOBS = (
     refills.stream_early_refills,
     explanations.explain_all_claims,
     explanations.sampled_feature_importance,
+    explanations.feature_interactions,
     explanations.what_if_scenarios,
     explanations.what_if_per_claim,
     explanations.global_feature_importance,
@@ -118,7 +126,9 @@ _JOBS = (
     training.isolation_forest_scores,
     training.train_and_score,
     training.boosted_classifier,
+    training.boosted_model_card,
     training.boosted_feature_importance,
+    retraining.retrain_and_promote,
     training.boosted_parameter_search,
     training.cross_validated_f1,
 )

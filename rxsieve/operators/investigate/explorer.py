@@ -1,5 +1,6 @@
 """Filtering and listing scored claims."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from rxsieve.functions.numeric import money_sum
 from rxsieve.functions.risk import TIERS
 from rxsieve.functions.text import contains_any_case
 from rxsieve.operators.common.ranks import top_rows
+from rxsieve.operators.explain import text
 from rxsieve.operators.explain.reports import strongest
 from rxsieve.operators.investigate.overview import mean_score
 from rxsieve.operators.models.ensemble import is_flagged
@@ -51,13 +53,17 @@ DETAIL_COLUMNS = [
 
 @dataclass(frozen=True)
 class ClaimFilter:
-    """An investigator's filters, each optional. Type and tier match exactly; ids contain the text in any case."""
+    """An investigator's filters, each optional.
+
+    Type, tier and claim ids match exactly; pharmacy and prescriber ids contain the text in any case.
+    """
 
     min_score: float | None = MIN_SCORE
     anomaly_type: str | None = None
     risk_tier: str | None = None
     pharmacy_text: str | None = None
     prescriber_text: str | None = None
+    claim_ids: Sequence[str] | None = None
 
     def apply(self, scored: DataFrame) -> DataFrame:
         """The claims that pass every filter that is set."""
@@ -66,9 +72,11 @@ class ClaimFilter:
         for column, value in (("anomaly_type", self.anomaly_type), ("risk_tier", self.risk_tier)):
             if value is not None:
                 scored = scored.where(F.col(column) == value)
-        for column, text in (("pharmacy_id", self.pharmacy_text), ("prescriber_id", self.prescriber_text)):
-            if text:
-                scored = scored.where(contains_any_case(column, text))
+        for column, part in (("pharmacy_id", self.pharmacy_text), ("prescriber_id", self.prescriber_text)):
+            if part:
+                scored = scored.where(contains_any_case(column, part))
+        if self.claim_ids is not None:
+            scored = scored.where(F.col("claim_id").isin(list(self.claim_ids)))
         return scored
 
 
@@ -126,9 +134,12 @@ def top_claims(scored: DataFrame, filters: ClaimFilter, count: int = 500) -> Dat
     return top_rows(filters.apply(scored).select(LIST_COLUMNS), _highest_score_first(), count, "list_rank")
 
 
-def claim_detail(scored: DataFrame, claim_id: str) -> DataFrame:
-    """What the detail view shows of one claim."""
-    return scored.where(F.col("claim_id") == claim_id).select("claim_id", *DETAIL_COLUMNS)
+def claim_details(scored: DataFrame, contributions: DataFrame, filters: ClaimFilter) -> DataFrame:
+    """What the detail view shows of each claim that passes, with its ``explanation`` if it has been explained."""
+    selected = filters.apply(scored).select("claim_id", *DETAIL_COLUMNS)
+    by_id = ClaimFilter(min_score=None, claim_ids=filters.claim_ids)
+    explained = selected.join(text.main_reasons(by_id.apply(contributions)), "claim_id", "left")
+    return explained.select(*selected.columns, text.explanation().alias("explanation"))
 
 
 def flagged_queue(scored: DataFrame, contributions: DataFrame, count: int = 200) -> DataFrame:

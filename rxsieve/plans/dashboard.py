@@ -4,7 +4,9 @@
 ``explain_all_claims``. Without them the pages show the archived claims and contributions.
 """
 
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ from rxsieve.sources.versions import job_output
 OPENING_VIEW = ClaimFilter(anomaly_type="none", risk_tier="Medium", pharmacy_text="ph", prescriber_text="1")
 EXAMPLE_SEARCHES = ("VEK", "É", "dr00", "42")
 
+EVERY_CLAIM = ClaimFilter(min_score=None)
+
+log = logging.getLogger(__name__)
+
 
 def overview_kpis(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """The headline figures: claims, flagged share, cost, savings to expect and critical alerts."""
@@ -84,6 +90,28 @@ def claims_explorer_export(
     return read_csv(spark, output.path("claims.csv"), listed.schema)
 
 
+def claim_detail(
+    spark: SparkSession,
+    data_dir: str,
+    scores_dir: str | None = None,
+    explanations_dir: str | None = None,
+    claim_id: str | None = None,
+    filters: ClaimFilter = EVERY_CLAIM,
+) -> DataFrame:
+    """The details, scores and explanation of one claim, or of all that pass the filters. Logs their summary."""
+    selection = filters if claim_id is None else replace(filters, claim_ids=[claim_id])
+    scored = read_scored(spark, data_dir, scores_dir)
+    log.info("selected: %s", explorer.filter_stats(scored, selection).first().asDict())
+    return explorer.claim_details(scored, read_contributions(spark, data_dir, explanations_dir), selection)
+
+
+def claim_selection_stats(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, filters: ClaimFilter = OPENING_VIEW
+) -> DataFrame:
+    """The count, labelled anomalies, mean score and cost of the claims that pass an investigator's filters."""
+    return explorer.filter_stats(read_scored(spark, data_dir, scores_dir), filters)
+
+
 def flagged_claim_queue(
     spark: SparkSession,
     data_dir: str,

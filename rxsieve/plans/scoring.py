@@ -9,12 +9,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.operators.evaluation.detectors import BOOSTED_THRESHOLD
+from rxsieve.operators.investigate import changes
 from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.ensemble import EnsembleSettings, with_ensemble
 from rxsieve.operators.models.forest import Forest
 from rxsieve.operators.models.scorer import Scorer
-from rxsieve.plans.inputs import MODEL_FOLDERS, SCORED_CLAIMS, read_features, read_inputs, read_model
+from rxsieve.plans.inputs import MODEL_FOLDERS, SCORED_CLAIMS, read_features, read_inputs, read_model, read_scored
 from rxsieve.session import run_together
+from rxsieve.sources import feed
 from rxsieve.sources.folders import materialize, store
 from rxsieve.sources.tables import read_table
 from rxsieve.sources.versions import job_output
@@ -43,6 +45,38 @@ def score_with_saved_models(
         return store(ready["scorer"].score(ready["features"]), output.path(SCORED_CLAIMS))
 
 
+def rescore_after_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    scores_dir: str | None = None,
+) -> DataFrame:
+    """Apply the delivered lines to the claims, score all again, and report which alerts are raised or withdrawn.
+
+    Profiles rest on all claims, so an untouched claim's score can move too. One run stores ``quarantine``,
+    ``scored_claims``, the returned ``changes``, and of those the raised and withdrawn ones as ``alerts``.
+    ``scores_dir`` is the run that scored the claims before the delivery; without it that is done here too.
+    """
+    scorer, claims = read_model(Scorer, spark, data_dir, models_dir), read_table(spark, data_dir, "claims")
+
+    def scores_before() -> DataFrame:
+        return read_scored(spark, data_dir, scores_dir) if scores_dir else scorer.score(read_features(spark, data_dir))
+
+    def scores_after() -> DataFrame:
+        features = read_features(spark, data_dir, claims=changes.with_delivery(claims, delivered))
+        return store(scorer.score(features), output.path(SCORED_CLAIMS))
+
+    with job_output(spark, output_dir, "rescoring") as output:
+        parsed = materialize(feed.parse_feed(read_table(spark, data_dir, "claim_feed")))
+        store(feed.quarantined(parsed).unionByName(feed.unexpected_headers(parsed)), output.path("quarantine"))
+        delivered = materialize(changes.latest_versions(feed.accepted(parsed)))
+        scores = run_together(spark, {"before": scores_before, "after": scores_after})
+        changed = store(changes.alert_changes(**scores, delivered=delivered), output.path("changes"))
+        store(changed.where("alert_change IN ('raised', 'withdrawn')"), output.path("alerts"))
+    return changed
+
+
 def saved_forest_scores(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """How unusual the saved isolation forest finds each claim."""
     forest = read_model(Forest, spark, data_dir, models_dir)

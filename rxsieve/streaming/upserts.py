@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rxsieve.operators.common.ranks import top_per_group
+from rxsieve.operators.investigate.changes import latest_versions
 from rxsieve.sources import feed
 from rxsieve.sources.folders import new_folder
 from rxsieve.sources.merged_table import MergedTable
@@ -15,11 +15,6 @@ from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, cached, drain
 INITIAL_LOAD = -1
 
 
-def latest_versions(claims: DataFrame) -> DataFrame:
-    """Per claim, the version from the line that the sender wrote last, whenever it arrived."""
-    return top_per_group(claims, ["claim_id"], [F.desc_nulls_last("source_line_id")], 1, "rank").drop("rank")
-
-
 def claims_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The current claims, each with the ``source_line_id`` that last changed it."""
     schema = StructType([*CLAIMS, StructField("source_line_id", LONG)])

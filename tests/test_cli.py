@@ -4,6 +4,7 @@ from rxsieve import cli
 from rxsieve.operators.models.ensemble import EnsembleSettings
 from rxsieve.plans import scoring
 from rxsieve.session import build_session
+from rxsieve.sources.tables import read_table
 
 
 def test_tuning_defaults_yield_to_settings_that_are_already_made(spark, configure):
@@ -24,3 +25,13 @@ def test_command_line_fails_on_errors_but_not_on_warnings(spark, odd_dir, empty_
     options = ["plan_year=2024", "--strict", "--write", str(tmp_path / "report")]
     assert cli.main(["validate_dataset", odd_dir, *options]) == 1
     assert spark.read.parquet(str(tmp_path / "report")).count() == 10
+
+
+def test_command_line_opens_one_claim_and_shows_a_model_card(spark, odd_dir, tmp_path):
+    claim_id = read_table(spark, odd_dir, "claim_history").first().claim_id
+    assert cli.main(["claim_detail", odd_dir, f"claim_id={claim_id}", "--write", str(tmp_path / "detail")]) == 0
+    assert [row.claim_id for row in spark.read.parquet(str(tmp_path / "detail")).collect()] == [claim_id]
+
+    small = ["folds=2", 'boosting={"tree_count": 1, "oversample_to": 0}']
+    assert cli.main(["boosted_model_card", odd_dir, *small, "--write", str(tmp_path / "card")]) == 0
+    assert len(spark.read.parquet(str(tmp_path / "card")).first().fold_f1) == 2

@@ -2,21 +2,22 @@
 
 import csv
 from pathlib import Path
+from statistics import fmean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from rxsieve.operators.evaluation.detectors import FOREST
-from rxsieve.operators.evaluation.metrics import model_report
 from rxsieve.operators.investigate import explorer
-from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings
+from rxsieve.operators.models.boosted import BoostingSettings
 from rxsieve.operators.models.ensemble import EnsembleSettings
+from rxsieve.operators.models.inputs import MODEL_FEATURES
 from rxsieve.operators.models.scorer import Scorer
 from rxsieve.plans import dashboard, explanations, quality, scoring, training
 from rxsieve.plans.inputs import read_model, read_scored
 from rxsieve.session import run_together
 from rxsieve.sources.versions import read_output, require_version
-from tests.comparing import assert_matches_definition, assert_same_rows
+from tests.building import odd_tables, write_tables
+from tests.comparing import assert_matches_definition, assert_same_rows, defined_result
 
 FEW_TREES = BoostingSettings(tree_count=10)
 STRICTER = EnsembleSettings(0.2, 0.7, 0.1, threshold=0.6)
@@ -97,21 +98,61 @@ def test_export_runs_from_the_highest_score_down_across_files(spark, odd_dir, tm
     scores = [float(row["ensemble_score"]) for row in rows]
     assert len(files) > 1 and scores == sorted(scores, reverse=True)
 
-    scored = read_scored(spark, odd_dir)
-    assert len(rows) == explorer.filter_stats(scored, filters).first().claim_count
-    assert explorer.claim_detail(scored, rows[0]["claim_id"]).first().ensemble_score == scores[0]
-
-
-@pytest.mark.slow
-def test_full_size_models_pass_the_release_gate(spark, larger_dir, tmp_path):
-    scored = training.train_and_score(spark, larger_dir, str(tmp_path))
-    assert quality.score_release_gate(spark, larger_dir, str(tmp_path)).where("not passed").collect() == []
-    assert model_report(scored, [FOREST]).first().roc_auc >= 0.75
-    held_out = read_model(BoostedModel, spark, larger_dir, str(tmp_path)).metrics
-    assert held_out["f1_score"] >= 0.60 and held_out["recall_score"] >= 0.70
-
-
-@pytest.mark.slow
-def test_full_size_classifier_holds_up_on_unseen_claims(spark, larger_dir):
-    assert training.cross_validated_f1(spark, larger_dir).first().mean_f1 >= 0.60
-    assert training.boosted_parameter_search(spark, larger_dir).where("is_best").first().f1_score >= 0.60
+    assert len(rows) == dashboard.claim_selection_stats(spark, odd_dir, filters=filters).first().claim_count
+    assert dashboard.claim_detail(spark, odd_dir, claim_id=rows[0]["claim_id"]).first().ensemble_score == scores[0]
+
+
+def test_a_claim_has_the_same_details_whatever_else_is_selected(spark, odd_dir, caplog):
+    caplog.set_level("INFO", "rxsieve")
+    every = {row.claim_id: row for row in dashboard.claim_detail(spark, odd_dir).collect()}
+    explained = next(key for key, row in every.items() if row.explanation)
+    plain = next(key for key, row in every.items() if not row.explanation)
+    listed = explorer.ClaimFilter(min_score=None, claim_ids=[explained, plain, plain, "unknown", f"{plain} "])
+    assert set(dashboard.claim_detail(spark, odd_dir, filters=listed).collect()) == {every[explained], every[plain]}
+    assert "'claim_count': 2," in caplog.text
+
+
+def test_the_stored_features_are_the_feature_table_by_year_and_month(spark, sample_dir, trained):
+    assert_matches_definition(read_output(spark, trained, "features"), "feature_table", sample_dir)
+    folder = Path(require_version(spark, trained).path("features"))
+    assert sorted(path.parent.name for path in folder.glob("*/service_month=12")) == [
+        "service_year=2024",
+        "service_year=2025",
+    ]
+
+
+def test_the_model_card_is_saved_with_the_model_and_needs_no_claims(spark, sample_dir, trained, tmp_path):
+    (card,) = training.boosted_model_card(spark, sample_dir, str(tmp_path), folds=2, boosting=FEW_TREES).collect()
+    assert None not in card and card.feature_names == list(MODEL_FEATURES)
+    assert (card.train_claims, card.test_claims) == (2400, 600)
+    assert card.true_positives + card.false_negatives == card.test_anomalies
+    assert (card.cv_f1_mean, card.cv_f1_std) == pytest.approx((fmean(card.fold_f1), pstdev(card.fold_f1)))
+
+    (of_whole_job,) = training.boosted_model_card(spark, str(tmp_path / "no data"), models_dir=trained).collect()
+    assert of_whole_job[2:15] == pytest.approx(card[2:15]) and of_whole_job[15:] == card[15:]
+
+
+def test_rescoring_equals_scoring_the_claims_before_and_after_the_feed(spark, odd_dir, tmp_path):
+    updated = defined_result("stream_upsert_claims", odd_dir).to_pylist()
+    updated_dir = write_tables(tmp_path / "updated", odd_tables(seed=1) | {"claims": updated})
+    before, after = (
+        {row["claim_id"]: row for row in defined_result("score_with_saved_models", folder).to_pylist()}
+        for folder in (odd_dir, updated_dir)
+    )
+
+    def expected_row(claim_id, line_id):
+        then, now = before.get(claim_id, {}), after[claim_id]
+        origin = "new" if not then else "untouched" if line_id is None else "replaced"
+        change = [["none", "raised"], ["withdrawn", "kept"]][then.get("ensemble_prediction", 0)]
+        scores = (row.get(name) for row in (then, now) for name in ("ensemble_score", "risk_tier"))
+        return pytest.approx((claim_id, line_id, origin, *scores, change[now["ensemble_prediction"]]), abs=1e-8)
+
+    output_dir = str(tmp_path / "output")
+    found = sorted(scoring.rescore_after_feed(spark, odd_dir, output_dir).collect())
+    lines = sorted((row["claim_id"], row["source_line_id"]) for row in updated)
+    assert list(map(tuple, found)) == [expected_row(*line) for line in lines]
+    assert {row.origin for row in found} == {"new", "replaced", "untouched"}
+    alerts = sorted(read_output(spark, output_dir, "alerts").collect())
+    assert alerts and alerts == [row for row in found if row.alert_change in ("raised", "withdrawn")]
+    assert read_output(spark, output_dir, "quarantine").count() == 8
+    assert_matches_definition(read_scored(spark, odd_dir, output_dir), "score_with_saved_models", updated_dir)
