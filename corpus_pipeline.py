@@ -8,7 +8,7 @@ Texts are read whole at any length, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.llm import line_dedup, packing, pii, queries, simhash, toxicity
-from rxsieve.sources.folders import store
+from rxsieve.sources.folders import scratch_scope, store
 from rxsieve.sources.versions import job_output
 
 
@@ -52,5 +52,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = queries.read_documents(spark, sf_dir)
     with job_output(spark, output_dir, "corpus") as output:
         for name, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir), output.path(name))
+            with scratch_scope(spark):
+                docs = store(stage(spark, docs, sf_dir), output.path(name))
     return docs
