@@ -216,7 +216,8 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     anchored, finding = attach(documents, _shared_anchors(documents, rule), "inner")
     texts = anchored.select(F.col("text").cast("binary"), F.col(finding).alias("finding"))
     suffixes = map_stream(texts, partial(_cut_suffixes, rule=rule), from_arrow_schema(_SUFFIXES))
-    suffix_array = suffixes.repartitionByRange("suffix", *_PLACE).sortWithinPartitions("suffix")
+    # The order has no ties, so a task that is run again cuts the same batches and leaves the same windows open.
+    suffix_array = suffixes.repartitionByRange("suffix", *_PLACE).sortWithinPartitions("suffix", *_PLACE)
     found = map_stream(suffix_array, partial(_compare_suffixes, rule=rule), from_arrow_schema(_MATCHES))
 
     words = span(F.col("position"), F.col("end"))

@@ -144,8 +144,9 @@ def _search(fingerprints: DataFrame, reach: int, shard_size: int | None, *, span
     route = partial(_route, tree=_top_tree(fingerprints, shard_size), reach=reach)
     routed = map_batches(fingerprints, route, "shard int, is_visitor boolean, fingerprint long")
     shards = routed.repartition(shuffle_partitions(routed.sparkSession), "shard")
-    search = partial(_search_shards, reach=reach, spanning=spanning)
-    return map_stream(shards.sortWithinPartitions("shard", "is_visitor"), search, "low long, high long")
+    # The order has no ties, so a task that is run again chooses the same links.
+    ordered = shards.sortWithinPartitions("shard", "is_visitor", "fingerprint")
+    return map_stream(ordered, partial(_search_shards, reach=reach, spanning=spanning), "low long, high long")
 
 
 def near_pairs(fingerprints: DataFrame, max_distance: int, shard_size: int | None = None) -> DataFrame:
