@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 
 from pyspark.sql import DataFrame
@@ -15,16 +15,18 @@ from rxsieve.catalog import JOBS
 from rxsieve.session import build_session
 from rxsieve.sources.folders import store
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    summaries = (f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="rxsieve",
         description=__doc__,
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("settings", nargs="*", metavar="name=value", help="parameters of the job; JSON unless text")
     parser.add_argument("--write", metavar="PATH", help="also store the result as a new Parquet table")
@@ -55,13 +57,13 @@ def has_errors(result: DataFrame) -> bool:
     return not binding.where(~F.col("passed")).isEmpty()
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run the command line and return its exit code."""
-    options = _parser().parse_intermixed_args(argv)
+    options = _parser(jobs).parse_intermixed_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rxsieve").setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     arguments = job_arguments(job, options.settings)
     result = job(build_session(), options.data_dir, **arguments)
     if options.write:
