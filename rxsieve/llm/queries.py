@@ -123,6 +123,12 @@ def token_file_round_trip(
     return token_files.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("id_bytes")).drop("id_bytes")
 
 
+def document_sketches(spark: SparkSession, data_dir: str, sketches: BottomK = SKETCHES) -> DataFrame:
+    """Each document's bottom-k sketch, to store and compare later, and its estimated number of distinct shingles."""
+    sketched = sketches.with_sketch(read_documents(spark, data_dir))
+    return sketched.select("doc_id", "sketch", sketches.distinct_shingles(F.col("sketch")).alias("distinct_shingles"))
+
+
 def deduplicated_passages(
     spark: SparkSession, data_dir: str, rule: suffix_dedup.PassageRule = suffix_dedup.PassageRule()
 ) -> DataFrame:
