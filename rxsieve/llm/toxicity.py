@@ -4,7 +4,7 @@ See Wang and Manning, "Baselines and Bigrams" (2012). An n-gram counts once per
 a long text as in a short one, and inflected or glued-on forms of a word share most of their features.
 
 Training makes two passes over all labelled texts. The first counts hashed n-grams per class, and keeps those whose
-counts differ by more than chance. The second turns each text into a short sparse vector of them for MLlib.
+counts clearly differ. The second turns each text into a short sparse vector of them for MLlib.
 """
 
 import math
@@ -39,8 +39,10 @@ CERTAIN = 30.0
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """An n-gram is a feature if its G statistic reaches ``min_evidence``, by default the 1% level of significance.
+    """An n-gram is a feature if its G statistic reaches ``min_evidence`` and its ratio ``min_ratio`` in size.
 
+    By default that is the 1% level of significance and twice the rate in one class. The second demand keeps the
+    vectors sparse in a large corpus, where even a slight lean of a common n-gram is significant.
     ``max_features`` bounds the size of the model, and ``penalty`` is the L2 weight against the summed loss.
     """
 
@@ -48,6 +50,7 @@ class ToxicitySettings:
     longest: int = 5
     hash_bits: int = 21
     min_evidence: float = 6.63
+    min_ratio: float = math.log(2)
     max_features: int = 65_536
     smoothing: float = 2.0
     penalty: float = 2.0
@@ -135,7 +138,7 @@ def _log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> Toxici
     log_rate = {name: F.log(F.col(name) / share + settings.smoothing) for name, share in shares.items()}
     chosen = (
         counts.withColumns({"evidence": 2 * sum(surprise), "ratio": log_rate["toxic"] - log_rate["clean"]})
-        .where(F.col("evidence") >= settings.min_evidence)
+        .where((F.col("evidence") >= settings.min_evidence) & (F.abs("ratio") >= settings.min_ratio))
         .orderBy(F.desc("evidence"), "bucket")
         .limit(settings.max_features)
         .toArrow()
