@@ -28,7 +28,7 @@ LEAF_SIZE = 256
 MIN_SHARD_SIZE = 8_192
 MAX_SHARD_SIZE = 500_000
 
-# Their product bounds the sample that the driver holds, whatever the number of fingerprints.
+# Their product bounds the sample that is collected, whatever the number of fingerprints.
 MAX_SHARDS = 65_536
 SAMPLED_PER_SHARD = 64
 
