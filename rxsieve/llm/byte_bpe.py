@@ -14,7 +14,7 @@ import heapq
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache, partial
 from itertools import count, groupby
 from operator import itemgetter
@@ -29,13 +29,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
 
-from rxsieve.llm.batches import Batches, chunks, id_bytes_of, lists_of, map_stream, offsets_of
+from rxsieve.llm.batches import Batches, chunks, id_bytes_of, limit_batches, lists_of, map_stream, offsets_of
 from rxsieve.llm.corpus import ids_and_texts
 from rxsieve.session import shuffle_partitions
 from rxsieve.sources.folders import materialize
-from rxsieve.sources.tables import literal_table
 
 # Contractions; letters, digits or other signs with the space before them; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -226,46 +224,28 @@ def encode(
     return map_stream(ordered, _reassemble, "doc_id long, ids array<int>, id_bytes binary")
 
 
-def _whole_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The tokens in batches that end where a row's tokens end."""
-    pending, size = [], 0
-    for batch in batches:
-        if size >= WORDS_PER_BATCH and (start := pc.index(batch["position"], 0).as_py()) >= 0:
-            yield pa.concat_batches([*pending, batch[:start]])
-            pending, size, batch = [], 0, batch[start:]
-        pending.append(batch)
-        size += batch.num_rows
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _concatenate(batches: Batches) -> Batches:
-    for tokens in _whole_rows(batches):
-        positions = tokens["position"].to_numpy()
-        if np.any(positions[np.diff(positions, prepend=-1) != 1]):
-            raise RuntimeError("the tokens of a row did not arrive in order of position")
-        starts = np.flatnonzero(positions == 0)
-        decoded = pc.binary_join(lists_of(np.append(starts, len(positions)), tokens["token"]), b"")
-        yield pa.record_batch({"row": tokens["row"].take(starts), "decoded": decoded})
+def _join_token_bytes(id_lists: pa.ListArray, token_bytes: pa.RecordBatch) -> pa.BinaryArray:
+    ids = id_lists.flatten()
+    partners = pc.index_in(ids, value_set=token_bytes["id"])
+    if partners.null_count:
+        raise ValueError(f"the vocabulary has no id {ids.filter(partners.is_null())[0]}")
+    offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(lists_of(offsets, token_bytes["token"].take(partners)), b"")
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Every row with the bytes that its ``ids`` stand for, as ``decoded`` in their place.
 
-    The ids are joined to the broadcast table of token bytes, which keeps them in order, so nothing is shuffled.
-    Null or empty ids give no bytes. An id that the vocabulary lacks is an error.
+    Each task hash-joins its ids to the broadcast table of token bytes. That keeps them in order, so nothing is
+    shuffled. Null or empty ids give no bytes. An id that the vocabulary lacks is an error.
     """
     _check_vocabulary(ranks)
-    token_bytes = literal_table(encoded.sparkSession, ranks.items(), "token binary, id int")
-    others = F.struct("*").withField("ids", F.lit(0))
-    tokens = encoded.select(others.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
-
-    position = F.coalesce("position", F.lit(0))
-    unknown = F.raise_error(F.format_string("the vocabulary has no id %d", "id"))
-    joined = tokens.join(F.broadcast(token_bytes), "id", "left").select(
-        F.when(position == 0, F.col("row")).alias("row"),
-        position.alias("position"),
-        F.coalesce("token", F.when(F.col("id").isNull(), F.lit(b"")), unknown).alias("token"),
-    )
-    rows = map_stream(joined, _concatenate, StructType([joined.schema["row"]]).add("decoded", BinaryType()))
-    return rows.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*").drop("ids")
+    limit_batches(encoded.sparkSession)
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("binary")
+    def bytes_of(id_lists: pa.Array) -> pa.Array:
+        return _join_token_bytes(id_lists, token_bytes.value)
+
+    return encoded.withColumn("decoded", bytes_of(F.col("ids").cast("array<int>"))).drop("ids")
