@@ -52,6 +52,9 @@ WORDS_PER_BATCH = 250_000
 _SEPARATOR = b"\xff"
 _BYTE_SHIFTS = (24, 16, 8, 0)
 
+# A prime above every task number: block ids are unique, and their remainders deal the blocks out in turn.
+_BLOCK_ID_STEP = 2**31 - 1
+
 # A block is one row without a bucket for its layout, and one row per bucket for its words.
 _LAYOUT = {
     "doc_ids": pa.list_(pa.int64()),
@@ -152,7 +155,7 @@ class _Block:
 
 def _split_into_blocks(batches: Batches, pattern: str, buckets: int, block_words: int) -> Batches:
     split = partial(regex.compile(pattern).findall, concurrent=False)
-    block_ids, block = count(TaskContext.get().partitionId() << 32), _Block()
+    block_ids, block = count(TaskContext.get().partitionId(), _BLOCK_ID_STEP), _Block()
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
             block.add(doc_id, split(text.as_py()))
@@ -219,7 +222,8 @@ def encode(
     answers = map_stream(by_bucket, lambda lists: _merge_bucket(lists, shared_ranks.value), from_arrow_schema(_ANSWERS))
 
     layouts = blocks.where(F.col("bucket").isNull()).select("block", *_LAYOUT)
-    joined = layouts.unionByName(answers, allowMissingColumns=True).repartition(tasks, "block")
+    task_of_block = (F.col("block") % tasks).cast("int")
+    joined = layouts.unionByName(answers, allowMissingColumns=True).repartitionById(tasks, task_of_block)
     ordered = joined.sortWithinPartitions("block", F.asc_nulls_first("bucket"))
     return map_stream(ordered, _reassemble, "doc_id long, ids array<int>, id_bytes binary")
 
