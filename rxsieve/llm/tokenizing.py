@@ -4,8 +4,10 @@ Ids travel between operators as ``id_bytes``: little-endian unsigned 32-bit inte
 cut, join and checksum that without touching each id, and a data loader reads it with ``numpy.frombuffer``.
 """
 
-import os
+import re
 from array import array
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,51 +21,85 @@ from rxsieve.llm.corpus import ids_and_texts
 
 ID_SIZE = 4
 MAX_MEMO_BYTES = 64 << 20
-STRINGS_PER_CALL = 2048
+
+# Latin, Greek and Cyrillic letters, none of which combines with a neighbour, and the marks that often follow a word.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+CLOSING_MARKS = ".,;:!?"
 
 _PROBE = " It's  one\ttext,\r\nwith 12 345 words.\n\nAnd\x0bmore\x0cof them! "
 
+IdsOf = Callable[[str], list[int]]
 
-def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    ids, offsets = array("I"), [0]
-    for start in range(0, len(strings), STRINGS_PER_CALL):
-        some = strings.slice(start, STRINGS_PER_CALL).to_pylist()
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            ids.fromlist(encoding.ids)
-            offsets.append(len(ids))
-    return lists_of(np.array(offsets), np.frombuffer(ids, np.uint32))
+
+def _library_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
     """Whether the ids of a text are just those of its words, one after the other."""
+    by_words = [token for word in _PROBE.split() for token in _library_ids(tokenizer, word)]
+    return _library_ids(tokenizer, _PROBE) == by_words
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """The plain letters that reach the tokenizer's model in one piece, and as what."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    pieces = {letter: split(normalise(letter)) for letter in PLAIN_LETTERS}
+    return {letter: own[0][0] for letter, own in pieces.items() if len(own) == 1}
+
 
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _word_encoder(tokenizer: Tokenizer) -> IdsOf:
+    """The ids of one word. A word of plain letters is respelt and goes straight to the model, which is much faster.
 
-    return ids(_PROBE) == [token for word in _PROBE.split() for token in ids(word)]
+    That way is taken only if it agrees with the whole tokenizer on every letter, mark and added token.
+    """
+    in_full, spellings, model = partial(_library_ids, tokenizer), _spellings(tokenizer), tokenizer.model
+    if not spellings:
+        return in_full
+    letters, respelling = "".join(spellings), str.maketrans(spellings)
+    as_plain = re.compile(f"([{letters}]+)([{CLOSING_MARKS}]?)").fullmatch
+    endings = {mark: in_full(mark) for mark in ("", *CLOSING_MARKS)}
+
+    def ids_of(word: str) -> list[int]:
+        if plain := as_plain(word):
+            return [token.id for token in model.tokenize(plain[1].translate(respelling))] + endings[plain[2]]
+        return in_full(word)
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probes = (letters, *(f"a{ending}" for ending in (*letters, *CLOSING_MARKS, *added)))
+    return ids_of if all(ids_of(probe) == in_full(probe) for probe in probes) else in_full
+
+
+def _encode_each(strings: pa.Array, ids_of: IdsOf) -> pa.ListArray:
+    ids, offsets = array("I"), [0]
+    for string in strings.to_numpy(zero_copy_only=False):
+        ids.fromlist(ids_of(string))
+        offsets.append(len(ids))
+    return lists_of(np.array(offsets), np.frombuffer(ids, np.uint32))
 
 
 class _Memo(NamedTuple):
-    """Words that a worker has encoded, and their ids."""
+    """How a worker encodes a word, the words that it has encoded, and their ids."""
 
-    words: pa.StringArray
-    ids: pa.ListArray
+    ids_of: IdsOf
+    words: pa.StringArray = pa.array([], pa.string())
+    ids: pa.ListArray = pa.array([], pa.list_(pa.uint32()))
 
-    def covering(self, words: pa.StringArray, tokenizer: Tokenizer) -> tuple["_Memo", np.ndarray]:
+    def covering(self, words: pa.StringArray) -> tuple["_Memo", np.ndarray]:
         """A memo that also has these distinct words, and their places in it."""
         found = pc.index_in(self.words, value_set=words)
         places = np.full(len(words), -1, np.int32)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new_words = words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new_words))
-        new_ids = _encode_each(tokenizer, new_words)
-        return _Memo(pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, new_ids])), places
+        ids = pa.concat_arrays([self.ids, _encode_each(new_words, self.ids_of)])
+        return _Memo(self.ids_of, pa.concat_arrays([self.words, new_words]), ids), places
 
 
 class TextEncoder:
-    """Encodes whole texts without special tokens, and ends each with ``end_id``.
+    """Encodes whole texts without adding special tokens, and ends each with ``end_id``.
 
     The file at ``path`` is read where the encoder is made, and sent to the tasks. If the tokenizer drops white
     space, each worker encodes a word only the first time it meets it, within ``MAX_MEMO_BYTES``.
@@ -83,7 +119,7 @@ class TextEncoder:
         if self._by_words:
             offsets, ids = self._encode_by_words(texts)
         else:
-            encoded = _encode_each(self._state.value["tokenizer"], texts)
+            encoded = _encode_each(texts, partial(_library_ids, self._state.value["tokenizer"]))
             offsets, ids = encoded.offsets.to_numpy(), encoded.values.to_numpy()
         return offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], self.end_id)
 
@@ -91,8 +127,7 @@ class TextEncoder:
         state = self._state.value
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        known = state.get("memo") or _Memo(pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32())))
-        memo, places = known.covering(coded.dictionary, state["tokenizer"])
+        memo, places = (state.get("memo") or _Memo(_word_encoder(state["tokenizer"]))).covering(coded.dictionary)
         if memo.words.nbytes + memo.ids.nbytes <= MAX_MEMO_BYTES:
             state["memo"] = memo
         encoded = memo.ids.take(places).take(coded.indices)
