@@ -9,7 +9,7 @@ import logging
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import count
 from typing import Any
 
@@ -54,16 +54,17 @@ class Version:
         return spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
 
-def _numbers(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(name[1:]) for name in list_names(spark, root) if re.fullmatch(r"v\d{6,}", name))
+def all_versions(spark: SparkSession, root: str) -> list[Version]:
+    """Every version under ``root``, sealed or not, oldest first and without its notes."""
+    numbers = sorted(int(name[1:]) for name in list_names(spark, root) if re.fullmatch(r"v\d{6,}", name))
+    return [Version(root, number) for number in numbers]
 
 
 def current_version(spark: SparkSession, root: str) -> Version | None:
     """The newest sealed version, if there is one."""
-    for number in reversed(_numbers(spark, root)):
-        manifest = Version(root, number).path(MANIFEST)
-        if exists(spark, manifest):
-            return Version(root, number, read_json(spark, manifest))
+    for version in reversed(all_versions(spark, root)):
+        if exists(spark, version.path(MANIFEST)):
+            return replace(version, notes=read_json(spark, version.path(MANIFEST)))
     return None
 
 
@@ -76,12 +77,14 @@ def require_version(spark: SparkSession, root: str) -> Version:
 
 
 @contextmanager
-def new_version(spark: SparkSession, root: str) -> Iterator[Version]:
+def new_version(spark: SparkSession, root: str, after: Version | None = None) -> Iterator[Version]:
     """Yield an empty version, which becomes the current one if the block ends without an error.
 
-    Scratch tables made inside the block are removed at its end.
+    Scratch tables made inside the block are removed at its end. Naming the current version as ``after`` spares
+    listing the folder.
     """
-    later = (Version(root, number) for number in count(max(_numbers(spark, root), default=0) + 1))
+    last = after.number if after else max((version.number for version in all_versions(spark, root)), default=0)
+    later = (Version(root, number) for number in count(last + 1))
     version = next(candidate for candidate in later if reserve(spark, candidate.path("_started")))
     with scratch_scope(spark):
         yield version

@@ -133,6 +133,8 @@ def test_merged_table_keeps_its_totals_through_compaction(spark, tmp_path, first
     assert len(parts) <= 3 and table.progress() == MAX_PARTS + 1
     first_batch_was_rewritten = parts[0]["version"] != 1
     assert first_batch_was_rewritten == (first_batch_size == 3)
+    needed = {path.name for path in tmp_path.iterdir()} - {Path(folder).name for folder in table.superseded_folders()}
+    assert needed == {Path(file).parents[1].name for file in table.read().inputFiles()}
 
 
 def test_scratch_tables_of_a_job_go_when_its_output_is_stored(spark, tmp_path):
