@@ -46,7 +46,10 @@ BLOCK_DISTINCT_WORDS = 600_000
 MAX_REMEMBERED_WORDS = 1_000_000
 
 MAX_VOCABULARY = 1_000_000
-WORDS_PER_BATCH = 250_000
+WORDS_PER_BATCH = 100_000
+
+# Positions are compressed in runs of at most this many, as that takes several times their size.
+POSITIONS_PER_RUN = 2_000_000
 
 # No UTF-8 text holds this byte.
 _SEPARATOR = b"\xff"
@@ -59,7 +62,7 @@ _BLOCK_ID_STEP = 2**31 - 1
 _LAYOUT = {
     "doc_ids": pa.list_(pa.int64()),
     "word_counts": pa.list_(pa.int64()),
-    "positions": pa.binary(),
+    "positions": pa.list_(pa.binary()),
     "word_buckets": pa.binary(),
 }
 _BLOCKS = pa.schema({"block": pa.int64(), "bucket": pa.int32(), "words": pa.binary(), **_LAYOUT})
@@ -139,11 +142,12 @@ class _Block:
         for word in map(str.encode, self.numbers):
             word_buckets.append(bucket := zlib.crc32(word) % buckets)
             by_bucket[bucket].append(word)
+        runs = np.array_split(np.frombuffer(self.positions, np.uint32), len(self.positions) // POSITIONS_PER_RUN + 1)
         layout = {
             "block": block,
             "doc_ids": self.doc_ids,
             "word_counts": self.word_counts,
-            "positions": _compress(np.frombuffer(self.positions, np.uint32)),
+            "positions": list(map(_compress, runs)),
             "word_buckets": _compress(np.array(word_buckets)),
         }
         lists = (
@@ -189,7 +193,8 @@ def _reassemble(batches: Batches) -> Batches:
         )
         answered_order = np.argsort(_decompress(layout["word_buckets"]), kind="stable")
         ids_of_word = lists_of(offsets_of(id_counts), ids.view(np.int32)).take(np.argsort(answered_order))
-        positions, word_offsets = _decompress(layout["positions"]), offsets_of(layout["word_counts"])
+        positions = np.concatenate(list(map(_decompress, layout["positions"])))
+        word_offsets = offsets_of(layout["word_counts"])
         for first, end in chunks(word_offsets, WORDS_PER_BATCH):
             placed = ids_of_word.take(positions[word_offsets[first] : word_offsets[end]])
             offsets = placed.offsets.to_numpy()[word_offsets[first : end + 1] - word_offsets[first]].astype(np.int64)
