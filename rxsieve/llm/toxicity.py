@@ -30,8 +30,8 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Up to this many labels go to every task, which spares shuffling the texts.
 MAX_BROADCAST_LABELS = 2_000_000
 
-MIN_FIT_TASKS = 4
-ROWS_PER_FIT_TASK = 100_000
+# Every step of the fit is a Spark job, so tasks with fewer rows than this would be mostly overhead.
+ROWS_PER_FIT_TASK = 10_000
 
 # The log-odds of a model that has seen only one class.
 CERTAIN = 30.0
@@ -186,7 +186,7 @@ def train_toxicity(
     if not model.buckets:
         return replace(model, intercept=math.log(toxic / (count - toxic)))
 
-    vectors = _scaled_vectors(examples, model).repartition(max(MIN_FIT_TASKS, count // ROWS_PER_FIT_TASK))
+    vectors = _scaled_vectors(examples, model).coalesce(math.ceil(count / ROWS_PER_FIT_TASK))
     # Standardising would undo the scaling by the ratios.
     fitted = LogisticRegression(regParam=settings.penalty / count, standardization=False, tol=1e-4).fit(vectors)
     return replace(model, weights=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
