@@ -23,6 +23,8 @@ from rxsieve.sources.folders import materialize
 
 SHINGLES_PER_STEP = 32_768
 
+_STORED_KEY = "struct<doc_id: long, text_hash: long>"
+
 
 @dataclass(frozen=True)
 class SimHashSettings:
@@ -61,19 +63,20 @@ def as_hex(fingerprints: Column | str) -> Column:
     return F.lpad(F.lower(F.hex(fingerprints)), 16, "0")
 
 
-def _with_leaders(documents: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``row_key`` and ``fingerprint``; and per fingerprint the key of the ``leader`` of its group."""
+def _fingerprints(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     texts = documents.select(row_key().alias("row_key"), text_or_empty().cast("binary").alias("text"))
-    schema = "row_key struct<doc_id: long, text_hash: long>, fingerprint long"
-    rows = materialize(map_batches(texts, partial(_fingerprint_batch, settings=settings), schema))
+    schema = f"row_key {_STORED_KEY}, fingerprint long"
+    return map_batches(texts, partial(_fingerprint_batch, settings=settings), schema)
+
 
+def _components(rows: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each distinct fingerprint, and per root the ``row_key`` of its group's ``leader``."""
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("has_no_id"), "row_key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    links = connecting_links(distinct.select("fingerprint"), settings.max_distance)
+    links = connecting_links(distinct.select("fingerprint"), max_distance)
     roots = component_roots(links, "low", "high").withColumnRenamed("node", "fingerprint")
     rooted = materialize(lookup(distinct, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint")))
-    leaders = rooted.groupBy("root").agg(F.min("first")["row_key"].alias("leader"))
-    return rows, lookup(rooted, leaders, "root", "inner").select("fingerprint", "leader")
+    return rooted, rooted.groupBy("root").agg(F.min("first")["row_key"].alias("leader"))
 
 
 def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -83,8 +86,9 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
     Repeated rows are all returned. A row without ``doc_id`` takes part, but cannot name its group: a group of only
     such rows has a null id. Other columns are ignored, and no documents give no rows.
     """
-    rows, leaders = _with_leaders(documents, settings)
-    grouped = lookup(rows, leaders, "fingerprint", "inner")
+    rows = materialize(_fingerprints(documents, settings))
+    rooted, leaders = _components(rows, settings.max_distance)
+    grouped = lookup(rows, lookup(rooted, leaders, "root", "inner"), "fingerprint", "inner")
     return grouped.select("row_key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -94,7 +98,8 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
     Among rows with equal ids the choice depends only on their content.
     """
     key, copy = unused_name(documents, "row_key"), unused_name(documents, "copy")
-    kept = _with_leaders(documents, settings)[1].select(F.col("leader").alias(key))
+    _, leaders = _components(_fingerprints(documents, settings), settings.max_distance)
     by_content = Window.partitionBy(key).orderBy(F.struct("*").dropFields("text").cast("string"))
-    numbered = documents.withColumn(key, row_key()).withColumn(copy, F.row_number().over(by_content))
-    return numbered.where(F.col(copy) == 1).join(kept.distinct(), key, "semi").drop(key, copy)
+    # With the very type of the leaders' keys, the window and the join share one shuffle of the texts.
+    numbered = documents.withColumn(key, row_key().cast(_STORED_KEY)).withColumn(copy, F.row_number().over(by_content))
+    return numbered.where(F.col(copy) == 1).join(leaders.select(F.col("leader").alias(key)), key).drop(key, copy)

@@ -12,7 +12,7 @@ from rxsieve.llm import queries, simhash, vantage_trees
 from rxsieve.operators.common.components import component_roots
 from rxsieve.sources.folders import materialize
 from rxsieve.sources.tables import literal_table
-from tests.llm.building import documents, in_order, odd_rows, prose, sample_rows, texts_after
+from tests.llm.building import documents, in_order, odd_rows, plan_steps, prose, sample_rows, texts_after
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -106,3 +106,9 @@ def test_no_documents_give_no_rows(spark):
 
 def test_job_groups_the_sample_documents(spark, sample_dir):
     assert in_order(queries.simhash_groups(spark, sample_dir).collect()) == plain_groups(sample_rows(sample_dir))
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, scattered):
+    kept = simhash.drop_near_duplicates(materialize(documents(spark, [(1, "a"), (2, "a")])))
+    steps = [step for step in plan_steps(kept, "Join|Exchange|Window|Scan") if step != "WindowGroupLimit"]
+    assert steps[: steps.index("FileScan")] == ["SortMergeJoin", "Window", "Exchange"]
