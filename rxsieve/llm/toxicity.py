@@ -27,8 +27,8 @@ from rxsieve.sources.folders import materialize, read_json, scratch_folder, writ
 # An odd number near 2^64 divided by the golden ratio, for multiplicative hashing.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Up to this many labels go to every task, which spares shuffling the texts.
-MAX_BROADCAST_LABELS = 2_000_000
+# Labels travel as bitmaps of 64 consecutive ids. Up to this many go to every task, which spares shuffling the texts.
+MAX_BROADCAST_BITMAPS = 2_000_000
 
 # Every step of the fit is a Spark job, so tasks with fewer rows than this would be mostly overhead.
 ROWS_PER_FIT_TASK = 10_000
@@ -105,11 +105,23 @@ class ToxicityModel:
 
 
 def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("label")).dropna()
-    verdicts = materialize(known.groupBy("doc_id").agg(F.max("label").alias("label")))
-    if verdicts.count() <= MAX_BROADCAST_LABELS:
-        verdicts = F.broadcast(verdicts)
-    return ids_and_texts(documents).join(verdicts, "doc_id").select("text", "label")
+    block, place = F.shiftright("doc_id", 6), F.col("doc_id").bitwiseAND(63).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
+    bitmaps = materialize(
+        known.groupBy(block.alias("block")).agg(
+            F.bit_or(own_bit).alias("labelled"),
+            F.bit_or(F.when(F.col("toxic") != 0, own_bit).otherwise(0)).alias("toxic"),
+        )
+    )
+    if bitmaps.count() <= MAX_BROADCAST_BITMAPS:
+        bitmaps = F.broadcast(bitmaps)
+    return (
+        ids_and_texts(documents)
+        .join(bitmaps, block == F.col("block"))
+        .where(F.getbit("labelled", place) == 1)
+        .select("text", F.getbit("toxic", place).cast("int").alias("label"))
+    )
 
 
 def _count_ngrams(batches: Batches, settings: ToxicitySettings) -> Batches:

@@ -74,12 +74,20 @@ def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
 
 
 def test_many_labels_are_joined_by_a_shuffle_with_the_same_outcome(spark, model, scattered, monkeypatch):
-    monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", 0)
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_BITMAPS", 0)
     shuffled = train(spark, EXAMPLES[::-1], LABELS)
     assert (shuffled.buckets, shuffled.ratios) == (model.buckets, model.ratios)
     np.testing.assert_allclose(shuffled.weights, model.weights, atol=1e-3)
 
 
+def test_labels_reach_only_their_own_documents_whatever_the_ids(spark, model):
+    ids = [-(2**63), 2**63 - 1, *range(-298, 298, 2)]
+    unlabelled = [(n, "snorgle") for n in range(-299, 299, 2)]
+    rows = [(ids[n], text) for n, text in EXAMPLES]
+    moved = train(spark, rows + unlabelled, [(ids[n], label) for n, label in LABELS])
+    assert (moved.buckets, moved.ratios) == (model.buckets, model.ratios)
+
+
 @pytest.mark.parametrize(
     "labels, expected", [([], 0), ([(1, 0)], 0), ([(1, 1)], 1), ([(1, 1), (2, 0), (3, 0), (4, 0)], 0.25)]
 )
