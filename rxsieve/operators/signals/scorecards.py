@@ -28,15 +28,14 @@ def _side_by_side(key: str, everyone: DataFrame, *findings: DataFrame) -> DataFr
     return reduce(lambda joined, found: joined.join(found, key, "left"), findings, everyone).fillna(0)
 
 
-def claim_pattern_flags(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:
-    """Per claim, a 0/1 flag from each of nine detectors, and ``pattern_count``, their sum. No label is read."""
-    spikes = billing_spikes(claims).where(F.col("grain") == "date")
+def _flags_per_claim(
+    claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame, kept: str, **more_findings: DataFrame
+) -> DataFrame:
+    """Each claim's column ``kept`` and a 0/1 flag per detector. A finding is the distinct keys that a detector hits."""
     findings = {
         "concentrated_prescriber": concentrated_prescribers(claims).select(PAIR),
         "doctor_shopping": doctor_shopping(claims).select(*MEMBER_CLASS, "service_date"),
-        "therapeutic_duplication": duplicate_claims(claims, "claim_id").select("claim_id"),
-        "billing_spike": spikes.select("pharmacy_id", F.col("period_key").try_cast("date").alias("service_date")),
-        "brand_with_generic": generic_alternatives(drugs).select("ndc"),
+        **more_findings,
     }
     checked = with_diagnosis_problem(with_drug_norms(with_previous_fill(claims), drugs), class_diagnosis)
     for name, found in findings.items():
@@ -48,8 +47,19 @@ def claim_pattern_flags(claims: DataFrame, drugs: DataFrame, class_diagnosis: Da
         "early_refill": is_early(),
         **{name: F.col(name) for name in findings},
     }
-    flags = checked.select("claim_id", *(flag(fires).alias(name) for name, fires in patterns.items()))
-    return flags.withColumn("pattern_count", sum(F.col(name) for name in patterns))
+    return checked.select(kept, *(flag(fires).alias(name) for name, fires in patterns.items()))
+
+
+def claim_pattern_flags(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:
+    """Per claim, a 0/1 flag from each of nine detectors, and ``pattern_count``, their sum. No label is read."""
+    spikes = billing_spikes(claims).where(F.col("grain") == "date")
+    findings = {
+        "therapeutic_duplication": duplicate_claims(claims, "claim_id").select("claim_id"),
+        "billing_spike": spikes.select("pharmacy_id", F.col("period_key").try_cast("date").alias("service_date")),
+        "brand_with_generic": generic_alternatives(drugs).select("ndc"),
+    }
+    flags = _flags_per_claim(claims, drugs, class_diagnosis, "claim_id", **findings)
+    return flags.withColumn("pattern_count", sum(map(F.col, flags.drop("claim_id").columns)))
 
 
 def pharmacy_audit_scorecard(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:
@@ -108,25 +118,23 @@ def member_abuse_scorecard(claims: DataFrame) -> DataFrame:
 def signal_yield_by_type(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:
     """For seven detectors and every label, the share of the label's claims it hits and of its hits they are."""
     labelled = claims.fillna({"anomaly_type": "none"})
-    per_claim = {
-        "inflated_quantities": is_inflated(),
-        "cost_over_awp": is_overpriced(),
-        "diagnosis_mismatches": is_mismatched(),
-    }
-    hits = {
-        "therapeutic_duplication": duplicate_claims(labelled, "anomaly_type"),
-        "early_refills": with_previous_fill(labelled).where(is_early()),
-        "concentrated_prescribers": lookup(labelled, concentrated_prescribers(claims), PAIR, "semi"),
-        "doctor_shopping_90d": lookup(labelled, doctor_shopping(claims), [*MEMBER_CLASS, "service_date"], "semi"),
+    flag_of = {
+        "inflated_quantities": "inflated_quantity",
+        "cost_over_awp": "over_awp",
+        "diagnosis_mismatches": "diagnosis_mismatch",
+        "early_refills": "early_refill",
+        "concentrated_prescribers": "concentrated_prescriber",
+        "doctor_shopping_90d": "doctor_shopping",
     }
+    flagged = _flags_per_claim(labelled, drugs, class_diagnosis, "anomaly_type").groupBy("anomaly_type")
+    duplicated = duplicate_claims(labelled, "anomaly_type").groupBy("anomaly_type")
     by_type = _side_by_side(
         "anomaly_type",
-        with_diagnosis_problem(with_drug_norms(labelled, drugs), class_diagnosis)
-        .groupBy("anomaly_type")
-        .agg(F.count("*").alias("claim_count"), *(F.count_if(fires).alias(name) for name, fires in per_claim.items())),
-        *(rows.groupBy("anomaly_type").agg(F.count("*").alias(name)) for name, rows in hits.items()),
+        flagged.agg(F.count("*").alias("claim_count"), *(F.sum(fired).alias(name) for name, fired in flag_of.items())),
+        duplicated.agg(F.count("*").alias("therapeutic_duplication")),
     )
-    each_signal = one_row_each("signal_name", {name: {"hit_count": F.col(name)} for name in [*per_claim, *hits]})
+    signals = [*flag_of, "therapeutic_duplication"]
+    each_signal = one_row_each("signal_name", {name: {"hit_count": F.col(name)} for name in signals})
     return by_type.select(each_signal, "anomaly_type", "claim_count").select(
         "signal_name",
         "anomaly_type",
