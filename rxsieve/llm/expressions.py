@@ -5,12 +5,30 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Appending copies an array, so a long one is built in blocks of this many elements.
+STATES_PER_BLOCK = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often and in whatever loop the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``start`` and then, for each of ``values``, the state that ``step(state before, value)`` gives."""
+
+    def advance(states: Column, value: Column) -> Column:
+        return F.concat(states, F.array(let(F.element_at(states, -1), lambda state: step(state, value))))
+
+    def add_block(blocks: Column, first: Column) -> Column:
+        before = F.slice(F.element_at(blocks, -1), -1, 1)
+        states = F.aggregate(F.slice(values, first, STATES_PER_BLOCK), before, advance)
+        return F.concat(blocks, F.array(F.slice(states, 2, STATES_PER_BLOCK)))
+
+    firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(STATES_PER_BLOCK))
+    return F.flatten(F.aggregate(firsts, F.array(F.array(start)), add_block))
+
+
 def span(start: Column, end: Column) -> Column:
     """The positions from ``start`` up to, but not including, ``end``."""
     return F.struct(start.alias("start"), end.alias("end"))

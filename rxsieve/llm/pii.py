@@ -3,6 +3,9 @@
 A pattern finds candidates, and a checksum, range or calendar validates them. A valid value is then permuted under
 a key among the valid values of its format. So a card number stays a card number, and equal values get equal
 pseudonyms in every document and run, however they are punctuated.
+
+Candidates may overlap. They are tried from left to right, and only a valid one uses up its characters, so a
+look-alike never hides a real value that starts inside it.
 """
 
 from collections.abc import Callable, Collection
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.llm.corpus import rewrite_texts, unused_name
-from rxsieve.llm.expressions import let, matches, replace_matches
+from rxsieve.llm.expressions import let, matches, replace_matches, running
 from rxsieve.llm.feistel import between, permute
 
 # Notations of a date, in the order in which they are tried.
@@ -36,10 +39,28 @@ DAY_FACTORS = (17, 4297)
 
 UNUSED_SSN_AREA = 666
 
+# The first and last character of each run of digits or letters within which a character is permuted.
+ALPHABETS = {
+    "ascii": ("09", "AZ", "az"),
+    "accented_latin": ("ÀÖ", "ØÞ", "àö", "øþ"),
+    "greek": ("ΑΡ", "ΣΩ", "αρ", "σω"),
+    "cyrillic": ("ЀЏ", "АЯ", "ая", "ѐџ"),
+    "hebrew": ("\u05d0\u05ea",),
+    "arabic": ("\u0621\u063a", "\u0641\u064a"),
+    "devanagari": ("अह",),
+    "thai": ("กฮ",),
+    "kana": ("ぁゖ", "ァヺ"),
+    "han": ("一龥",),
+    "hangul": ("가힣",),
+}
+_RUNS = [run for runs in ALPHABETS.values() for run in runs]
+
 # A value neither starts nor ends inside a word or a longer number, such as a decimal or a version.
 _START = r"(?<![\p{L}\d])(?<!\d\.)"
 _END = r"(?![\p{L}\d]|\.\d)"
 
+_IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
+
 
 def _numbers(value: Column, pattern: str) -> Column:
     return matches(value, pattern).cast("array<int>")
@@ -50,19 +71,20 @@ def _any_digit(_value: Column, _index: Column) -> Column:
 
 
 def _permute_characters(characters: Column, key: Column) -> Column:
-    """ASCII digits stay digits and letters stay letters of their case. The case does not change the outcome."""
+    """Digits stay digits, and letters stay in their alphabet and case. The case does not change the outcome."""
 
     def own_class(code: Column, _index: Column) -> Column:
-        digits, capitals, small = (between(ord(first), ord(last)) for first, last in ("09", "AZ", "az"))
-        return F.when(code <= ord("9"), digits).when(code <= ord("Z"), capitals).otherwise(small)
+        firsts, lasts = (F.lit([ord(run[end]) for run in _RUNS]) for end in (0, 1))
+        number = F.size(F.filter(lasts, lambda last: last < code))
+        return let(number, lambda run: between(firsts[run], lasts[run]))
 
     codes = permute(F.transform(characters, lambda character: F.ascii(character)), own_class, key)
-    return F.transform(codes, lambda code: F.char(code))
+    return F.transform(codes, lambda code: F.format_string("%c", code))
 
 
 def _email(value: Column, key: Column) -> Column:
-    """All but the top-level domain changes."""
-    before_last_dot = r"[A-Za-z0-9](?=.*\.)"
+    """All characters of the ``ALPHABETS`` change, but for the top-level domain."""
+    before_last_dot = "[" + "".join(f"{first}-{last}" for first, last in _RUNS) + r"](?=.*\.)"
     return replace_matches(value, before_last_dot, _permute_characters(matches(value, before_last_dot), key))
 
 
@@ -93,6 +115,18 @@ def _modulo_97(characters: Column) -> Column:
     return F.aggregate(characters, F.lit(0), append)
 
 
+def _leading_iban(candidate: Column) -> Column:
+    """The longest valid IBAN that the candidate's words start with. A word such as BIC or EUR looks like a group."""
+
+    def is_valid(value: Column) -> Column:
+        rotated = F.concat(F.substring(value, 5, F.length(value)), F.substring(value, 1, 4))
+        return value.rlike(f"^{_IBAN}$") & (_modulo_97(matches(rotated, r"\w")) == 1)
+
+    word_counts = F.sequence(F.size(F.split(candidate, " ")), F.lit(1))
+    starts = F.transform(word_counts, lambda count: F.call_function("substring_index", candidate, F.lit(" "), count))
+    return F.get(F.filter(starts, is_valid), 0)
+
+
 def _iban(value: Column, key: Column) -> Column:
     """The country stays. The check digits are made anew."""
     characters = matches(value, r"\w")
@@ -102,8 +136,7 @@ def _iban(value: Column, key: Column) -> Column:
         check = 98 - _modulo_97(F.concat(new_account, country, F.lit(["0", "0"])))
         return F.concat(country, matches(F.format_string("%02d", check), r"\d"), new_account)
 
-    renumbered = replace_matches(value, r"\w", let(_permute_characters(account, key), with_check_digits))
-    return F.when(_modulo_97(F.concat(account, F.slice(characters, 1, 4))) == 1, renumbered)
+    return replace_matches(value, r"\w", let(_permute_characters(account, key), with_check_digits))
 
 
 def _social_security_number(value: Column, key: Column) -> Column:
@@ -168,10 +201,14 @@ def _date(value: Column, key: Column) -> Column:
 
 
 class Kind(NamedTuple):
-    """How a kind of value looks, and its pseudonym under a key, which is null if the value is not valid."""
+    """How a candidate of a kind looks, the value that it starts with, and that value's pseudonym under a key.
+
+    The value or the pseudonym is null if the candidate is not valid.
+    """
 
     pattern: str
     pseudonym: Callable[[Column, Column], Column]
+    value_in: Callable[[Column], Column] = lambda candidate: candidate
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -179,7 +216,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # Where two kinds match at the same place, the earlier one counts.
 KINDS = {
     "email": Kind(r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
-    "iban": Kind(r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?" + _END, _iban),
+    "iban": Kind(_IBAN + _END, _iban, _leading_iban),
     "card": Kind(r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + _END, _card),
     "ssn": Kind(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}" + _END, _social_security_number),
     "phone": Kind(
@@ -194,29 +231,61 @@ KINDS = {
 }
 
 
+def _piece(text: Column, candidate: Column) -> Column:
+    return F.struct(text.alias("text"), candidate.alias("candidate"))
+
+
+def _rewritten(text: Column, kind: Column, overhang: Column) -> Column:
+    return F.struct(text.alias("text"), kind.alias("kind"), overhang.alias("overhang"))
+
+
 def pseudonyms(text: Column, key: Column, kinds: Collection[str] = tuple(KINDS)) -> Column:
     """A struct: the pseudonymised ``text``, null if nothing is replaced, and the ``kinds`` replaced, in order."""
     if not kinds or not KINDS.keys() >= set(kinds):
         raise ValueError(f"choose one or more kinds of {list(KINDS)}")
     chosen = {name: kind for name, kind in KINDS.items() if name in kinds}
-    any_kind = _START + "(?:" + "|".join(kind.pattern for kind in chosen.values()) + ")"
+    before_candidate = _START + "(?=(" + "|".join(kind.pattern for kind in chosen.values()) + "))"
+
+    def judge(candidate: Column) -> Column:
+        """The valid value that a candidate starts with, if any: its ``kind``, ``length`` and ``pseudonym``."""
 
-    def judge(value: Column) -> Column:
         def reading(name: str, kind: Kind) -> Column:
-            pseudonym = kind.pseudonym(value, F.concat_ws("|", key, F.lit(name)))
-            found = F.struct(F.lit(name).alias("kind"), value.alias("value"), pseudonym.alias("pseudonym"))
-            return F.when(value.rlike(f"^(?:{kind.pattern})$"), found)
+            def found(value: Column) -> Column:
+                facts = F.lit(name).alias("kind"), F.length(value).alias("length")
+                pseudonym = F.when(value.isNotNull(), kind.pseudonym(value, F.concat_ws("|", key, F.lit(name))))
+                return let(pseudonym, lambda new: F.when(new.isNotNull(), F.struct(*facts, new.alias("pseudonym"))))
+
+            return F.when(candidate.rlike(f"^(?:{kind.pattern})$"), let(kind.value_in(candidate), found))
 
         return F.coalesce(*(reading(name, kind) for name, kind in chosen.items()))
 
-    def outcome(judged: Column) -> Column:
-        valid = F.filter(judged, lambda one: one["pseudonym"].isNotNull())
-        values = F.transform(judged, lambda one: F.coalesce(one["pseudonym"], one["value"]))
-        new_text = F.when(F.size(valid) > 0, replace_matches(text, any_kind, values))
-        return F.struct(new_text.alias("text"), valid["kind"].alias("kinds"))
+    def rewrite(before: Column, piece: Column) -> Column:
+        """A piece runs from one candidate's start to the next, so a value may have an ``overhang`` into later ones."""
+
+        def without_value(found: Column) -> Column:
+            used, length = F.coalesce(found["length"], before["overhang"]), F.length(piece["text"])
+            new_text = F.concat_ws("", found["pseudonym"], F.substring(piece["text"], used + 1, length))
+            return _rewritten(new_text, found["kind"], F.greatest(used - length, F.lit(0)))
+
+        return let(F.when(before["overhang"] == 0, judge(piece["candidate"])), without_value)
+
+    def rewrite_all(candidates: Column) -> Column:
+        def from_parts(parts: Column) -> Column:
+            head = _rewritten(F.substr(parts[0], F.lit(2)), F.lit(None).cast("string"), F.lit(0))
+            pieces = F.zip_with(F.slice(parts, 2, F.size(candidates)), candidates, _piece)
+            return let(pieces, lambda bound: running(bound, head, rewrite))
+
+        # The added line feed keeps a part before a candidate at the very start.
+        parts = F.split(F.concat(F.lit("\n"), text), before_candidate)
+        return F.when(F.size(candidates) > 0, let(parts, from_parts)).otherwise(F.array())
+
+    def outcome(pieces: Column) -> Column:
+        replaced = F.array_compact(pieces["kind"])
+        new_text = F.when(F.size(replaced) > 0, F.array_join(pieces["text"], ""))
+        return F.struct(new_text.alias("text"), replaced.alias("kinds"))
 
-    candidates = F.when(text.rlike(r"[\d@]"), matches(text, any_kind)).otherwise(F.array())
-    return let(F.transform(candidates, judge), outcome)
+    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(before_candidate), 1))
+    return let(let(candidates, rewrite_all), outcome)
 
 
 def pseudonymise(

@@ -95,6 +95,41 @@ def test_values_side_by_side_are_each_replaced_as_when_alone(spark):
     assert kinds == [kind for kind, _ in VALID.values()]
 
 
+def test_a_look_alike_does_not_hide_a_valid_value_that_it_overlaps(spark):
+    surroundings = [
+        ("in 2024 {} was", "4111 1111 1111 1111"),
+        ("AB12 TEST {}", "4111 1111 1111 1111"),
+        ("😀 ref 2345 6789 2345 {}", "2024-03-01"),
+        ("{} BIC MADEUPXX", "ES91 2100 0418 4502 0005 1332"),
+        ("pay {} EUR 20", "BE68539007547034"),
+    ]
+    found = replaced(spark, [text for frame, value in surroundings for text in (value, frame.format(value))])
+    for (frame, value), (alone, kinds), framed in zip(surroundings, found[::2], found[1::2], strict=True):
+        assert alone != value and len(kinds) == 1
+        assert framed == (frame.format(alone), kinds)
+
+
+def test_a_candidate_that_starts_inside_a_replaced_value_is_passed_over(spark):
+    # Any four neighbouring groups of two such cards pass the checksum too.
+    values = ["BE68 5390 0754 7034", "4242 4242 4242 4242", "4242 4242 4242 4242", "2024-03-01"]
+    *alone, (together, kinds) = replaced(spark, [*values, " ".join(values * 100)])
+    assert together == " ".join([text for text, _ in alone] * 100)
+    assert kinds == ["iban", "card", "card", "date"] * 100
+
+
+def test_addresses_in_other_alphabets_change_within_their_alphabet(spark):
+    looks = {
+        "выдумка@пример.рф": r"[а-я]{7}@[а-я]{6}\.рф",
+        "ВЫДУМКА@ПРИМЕР.РФ": r"[А-Я]{7}@[А-Я]{6}\.РФ",
+        "虚构@例子.中国": r"[一-龥]{2}@[一-龥]{2}\.中国",
+        "inventé.7@example.org": r"[a-z]{6}[à-ö]\.\d@[a-z]{7}\.org",
+    }
+    texts = [text for text, _ in replaced(spark, looks)]
+    assert all(map(re.fullmatch, looks.values(), texts))
+    assert not set("@".join(looks).split("@")) & set("@".join(texts).split("@"))
+    assert texts[0] == texts[1].lower()
+
+
 def test_the_network_is_a_bijection_on_mixed_ranges(spark):
     number = F.col("id")
     values = F.array(number % 7 + 3, F.floor(number / 7) % 10, F.floor(number / 70) + 100)
