@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-See Wang and Manning, "Baselines and Bigrams" (2012). An n-gram counts once per text, so an insult weighs as much in
-a long text as in a short one, and inflected or glued-on forms of a word share most of their features.
+See Wang and Manning, "Baselines and Bigrams" (2012). Counts are not divided by a text's length, so an insult weighs
+as much in a long text as in a short one, and inflected or glued-on forms of a word share most of their features.
+Repeats add less and less, as in BM25: a text that dwells on a word stands out, but mere length cannot pile up a score.
 
 Training makes two passes over all labelled texts. The first counts hashed n-grams per class, and keeps those whose
 counts clearly differ. The second turns each text into a short sparse vector of them for MLlib.
@@ -44,6 +45,7 @@ class ToxicitySettings:
     By default that is the 1% level of significance and twice the rate in one class. The second demand keeps the
     vectors sparse in a large corpus, where even a slight lean of a common n-gram is significant.
     ``max_features`` bounds the size of the model, and ``penalty`` is the L2 weight against the summed loss.
+    All repeats of an n-gram together add at most ``saturation`` times as much as its first occurrence.
     """
 
     shortest: int = 3
@@ -54,6 +56,7 @@ class ToxicitySettings:
     max_features: int = 65_536
     smoothing: float = 2.0
     penalty: float = 2.0
+    saturation: float = 5.0
 
     def hashed_ngrams(self, text: str) -> np.ndarray:
         """The bucket of every n-gram of the lower-cased text, with single spaces around its words."""
@@ -63,10 +66,14 @@ class ToxicitySettings:
             hashes.append((hashes[-1][:-1] ^ codes[offset:]) * HASH_MULTIPLIER)
         return (np.concatenate(hashes[self.shortest - 1 :]) >> np.uint64(64 - self.hash_bits)).view(np.int64)
 
+    def saturated(self, counts: np.ndarray) -> np.ndarray:
+        """What n-grams count for that occur ``counts`` times in a text."""
+        return counts * (1 + self.saturation) / (counts + self.saturation)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are the intercept plus ratio times weight for each of ``buckets`` that it holds."""
+    """The log-odds of a text are the intercept plus, for each of ``buckets``, saturated count x ratio x weight."""
 
     settings: ToxicitySettings
     buckets: Sequence[int] = ()
@@ -84,12 +91,13 @@ class ToxicityModel:
         """Write the model as a new JSON file."""
         write_json(spark, path, asdict(self))
 
-    def features_of(self, texts: pa.Array) -> list[np.ndarray]:
-        """Inside a task: for each text, the ascending numbers of the features that it holds."""
+    def features_of(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Inside a task: for each text, the ascending numbers of its features, and their saturated counts."""
         feature_at = np.full(1 << self.settings.hash_bits, -1, np.int32)
         feature_at[list(self.buckets)] = np.arange(len(self.buckets))
         found = (feature_at[self.settings.hashed_ngrams(text.as_py())] for text in texts)
-        return [np.unique(features[features >= 0]) for features in found]
+        counted = (np.unique(features[features >= 0], return_counts=True) for features in found)
+        return [(held, self.settings.saturated(counts)) for held, counts in counted]
 
     def score(self) -> Column:
         """The probability that the row's ``text`` is toxic."""
@@ -98,8 +106,8 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                log_odds = self.intercept + np.array([effects[held].sum() for held in self.features_of(texts)])
-                yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+                evidence = np.array([(effects[held] * counts).sum() for held, counts in self.features_of(texts)])
+                yield pa.array(np.exp(-np.logaddexp(0, -self.intercept - evidence)))
 
         return probability(F.make_valid_utf8(text_or_empty()))
 
@@ -164,13 +172,13 @@ def _scaled_vectors(examples: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def vectorise(batches: Batches) -> Batches:
         for batch in batches:
-            held = model.features_of(batch["text"])
+            held, counts = zip(*model.features_of(batch["text"]), strict=True)
             offsets, indices = offsets_of([len(features) for features in held]), np.concatenate(held)
             fields = {
                 "type": np.zeros(len(held), np.int8),
                 "size": np.full(len(held), len(ratios), np.int32),
                 "indices": lists_of(offsets, indices),
-                "values": lists_of(offsets, ratios[indices]),
+                "values": lists_of(offsets, ratios[indices] * np.concatenate(counts)),
             }
             yield pa.record_batch({"label": batch["label"], "features": pa.record_batch(fields).to_struct_array()})
 

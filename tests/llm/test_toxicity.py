@@ -4,6 +4,7 @@ The insults here are invented words, made up for the test.
 """
 
 import math
+import os
 import shutil
 import zlib
 
@@ -61,6 +62,13 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark, mod
     assert found[-1] == found[-2] == pytest.approx(1 / (1 + math.exp(-model.intercept)))
 
 
+def test_repeats_raise_the_score_less_and_less(spark):
+    settings = ToxicitySettings(saturation=2.0)
+    one_ngram = ToxicityModel(settings, settings.hashed_ngrams("x").tolist(), [2.0], [0.5], intercept=-1.0)
+    found = np.array(scores(spark, one_ngram, ["x " * count for count in (0, 1, 2, 4, 100_000)]))
+    np.testing.assert_allclose(np.log(found / (1 - found)), [-1, 0, 0.5, 1, 2], atol=1e-4)
+
+
 def test_dropping_keeps_odd_rows_and_all_columns(spark, model):
     clean = [row for row in odd_rows() if row[0] != 8]
     rows = [*clean, (50, "snorgle"), (50, "snorgle"), (None, "zumpish")]
@@ -110,3 +118,12 @@ def test_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark
     tested = [(truth[row.doc_id], row.predicted) for row in scored if row.doc_id in truth]
     hits = tested.count((1, 1))
     assert 2 * hits / (2 * hits + tested.count((0, 1)) + tested.count((1, 0))) >= 0.6
+
+
+def test_a_few_thousand_labels_are_enough_for_an_f1_of_93_percent(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    labelled = held_out.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    tested = [tuple(row) for row in labelled.select("toxic", "predicted").collect()]
+    hits = tested.count((1, 1))
+    assert 2 * hits / (2 * hits + tested.count((0, 1)) + tested.count((1, 0))) >= 0.93
