@@ -28,13 +28,23 @@ def _side_by_side(key: str, everyone: DataFrame, *findings: DataFrame) -> DataFr
     return reduce(lambda joined, found: joined.join(found, key, "left"), findings, everyone).fillna(0)
 
 
+def _shared_care(claims: DataFrame, *columns: str) -> DataFrame:
+    """The stored claims of members who got their class from several prescribers: all that can be shopped or doubled."""
+    return materialize(from_many_prescribers(claims, 2).select(*LINK, "ndc", "service_date", *columns))
+
+
 def _flags_per_claim(
-    claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame, kept: str, **more_findings: DataFrame
+    claims: DataFrame,
+    shared_care: DataFrame,
+    drugs: DataFrame,
+    class_diagnosis: DataFrame,
+    kept: str,
+    **more_findings: DataFrame,
 ) -> DataFrame:
     """Each claim's column ``kept`` and a 0/1 flag per detector. A finding is the distinct keys that a detector hits."""
     findings = {
         "concentrated_prescriber": concentrated_prescribers(claims).select(PAIR),
-        "doctor_shopping": doctor_shopping(claims).select(*MEMBER_CLASS, "service_date"),
+        "doctor_shopping": doctor_shopping(shared_care).select(*MEMBER_CLASS, "service_date"),
         **more_findings,
     }
     checked = with_diagnosis_problem(with_drug_norms(with_previous_fill(claims), drugs), class_diagnosis)
@@ -53,12 +63,13 @@ def _flags_per_claim(
 def claim_pattern_flags(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:
     """Per claim, a 0/1 flag from each of nine detectors, and ``pattern_count``, their sum. No label is read."""
     spikes = billing_spikes(claims).where(F.col("grain") == "date")
+    shared_care = _shared_care(claims, "claim_id")
     findings = {
-        "therapeutic_duplication": duplicate_claims(claims, "claim_id").select("claim_id"),
+        "therapeutic_duplication": duplicate_claims(shared_care, "claim_id").select("claim_id"),
         "billing_spike": spikes.select("pharmacy_id", F.col("period_key").try_cast("date").alias("service_date")),
         "brand_with_generic": generic_alternatives(drugs).select("ndc"),
     }
-    flags = _flags_per_claim(claims, drugs, class_diagnosis, "claim_id", **findings)
+    flags = _flags_per_claim(claims, shared_care, drugs, class_diagnosis, "claim_id", **findings)
     return flags.withColumn("pattern_count", sum(map(F.col, flags.drop("claim_id").columns)))
 
 
@@ -92,7 +103,7 @@ def member_abuse_scorecard(claims: DataFrame) -> DataFrame:
         return windows.groupBy("member_id").agg(F.max("sources").alias(name))
 
     # Most members get a class from one prescriber, which needs no window and cannot be a duplication.
-    shared_care = materialize(from_many_prescribers(claims, 2).select(*LINK, "ndc", "service_date"))
+    shared_care = _shared_care(claims)
     duplicated_classes = F.count_distinct("therapeutic_class").alias("duplicate_class_count")
     card = _side_by_side(
         "member_id",
@@ -126,8 +137,9 @@ def signal_yield_by_type(claims: DataFrame, drugs: DataFrame, class_diagnosis: D
         "concentrated_prescribers": "concentrated_prescriber",
         "doctor_shopping_90d": "doctor_shopping",
     }
-    flagged = _flags_per_claim(labelled, drugs, class_diagnosis, "anomaly_type").groupBy("anomaly_type")
-    duplicated = duplicate_claims(labelled, "anomaly_type").groupBy("anomaly_type")
+    shared_care = _shared_care(labelled, "anomaly_type")
+    flagged = _flags_per_claim(labelled, shared_care, drugs, class_diagnosis, "anomaly_type").groupBy("anomaly_type")
+    duplicated = duplicate_claims(shared_care, "anomaly_type").groupBy("anomaly_type")
     by_type = _side_by_side(
         "anomaly_type",
         flagged.agg(F.count("*").alias("claim_count"), *(F.sum(fired).alias(name) for name, fired in flag_of.items())),

@@ -1,5 +1,8 @@
 """Reports on several detectors share their passes over the claims."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from rxsieve.plans import signals
 from tests.comparing import physical_plan
 
@@ -8,3 +11,17 @@ def test_the_yield_of_seven_detectors_takes_at_most_four_scans(spark, sample_dir
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(signals.signal_yield_by_type(spark, sample_dir))
     assert 1 <= plan.count("claims.parquet") <= 4
+
+
+@pytest.mark.parametrize("report", [signals.claim_pattern_flags, signals.signal_yield_by_type])
+def test_shopping_and_duplication_share_one_search_for_candidates(spark, sample_dir, configure, monkeypatch, report):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    written, start_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        written.append(physical_plan(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    report(spark, sample_dir)
+    assert sum("claims.parquet" in plan for plan in written) == 1
