@@ -9,6 +9,7 @@ _JOBS = (
     queries.toxicity_scores,
     queries.deduplicated_lines,
     queries.simhash_groups,
+    queries.jaccard_groups,
     queries.deduplicated_passages,
     queries.document_sketches,
     queries.pseudonymised_documents,
@@ -16,6 +17,8 @@ _JOBS = (
     queries.packed_pieces,
     queries.token_file_round_trip,
     queries.nearest_embeddings,
+    queries.resampled_documents,
+    queries.filter_interactions,
 )
 JOBS = {job.__name__: job for job in _JOBS}
 

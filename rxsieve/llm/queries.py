@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a data folder, with the settings used in production.
 
-The folder holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Jobs whose output would be as large as
-the corpus return a digest of it per document, by which a run can be audited or compared with another.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. Jobs whose output would be
+as large as the corpus return a digest of it per document, by which a run can be audited or compared with another.
 """
 
 import logging
@@ -11,10 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.functions.numeric import flag
-from rxsieve.llm import byte_bpe, line_dedup, max_score, packing, pii, simhash, suffix_dedup, token_files, toxicity
+from rxsieve.llm import (
+    byte_bpe,
+    filter_audit,
+    jaccard_join,
+    line_dedup,
+    max_score,
+    packing,
+    pii,
+    resampling,
+    simhash,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
 from rxsieve.llm.bottom_k import BottomK
-from rxsieve.llm.corpus import text_or_empty
-from rxsieve.llm.expressions import covered
+from rxsieve.llm.corpus import WORD, text_or_empty
+from rxsieve.llm.expressions import covered, matches
 from rxsieve.llm.tokenizing import TextEncoder, tokenize
 from rxsieve.sources.folders import new_folder
 
@@ -153,3 +166,42 @@ def nearest_embeddings(
     vectors = max_score.quantise(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding", scale)
     found = max_score.top_k(vectors.where(F.col("id") % query_every == 0), vectors, k, exclude_own_id=True)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def jaccard_groups(
+    spark: SparkSession, data_dir: str, settings: jaccard_join.JaccardSettings = jaccard_join.JaccardSettings()
+) -> DataFrame:
+    """Each document's number of five-word shingles, and its group under links of 80% Jaccard similarity or more."""
+    return jaccard_join.similarity_groups(read_documents(spark, data_dir), settings)
+
+
+def resampled_documents(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "benchmark",
+    settings: resampling.ResamplingSettings = resampling.ResamplingSettings(),
+) -> DataFrame:
+    """Each document's importance for the folder's table ``target``, and its rank if it is among the tenth drawn."""
+    texts = spark.read.parquet(f"{data_dir}/{target}.parquet")
+    return resampling.resample(read_documents(spark, data_dir), texts, settings).drop("n_words")
+
+
+def text_filters() -> dict[str, Column]:
+    """When a text fails: A if it is short, B if repetitive, C if it shouts, D if it has markup. Null is empty."""
+    text = text_or_empty()
+    words = matches(text, WORD)
+    word_count, distinct_words = (F.size(counted).cast("long") for counted in (words, F.array_distinct(words)))
+    return {
+        "A": word_count < 200,
+        "B": 100 * distinct_words < 50 * word_count,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 3 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, part_by: str = "lang") -> DataFrame:
+    """What the ``text_filters`` and E, the filter of exact copies, remove from each part in each of their orders."""
+    filters, marks = text_filters(), {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    verdicts = filter_audit.judge_documents(read_documents(spark, data_dir), F.col(part_by), filters, copy_filter="E")
+    labelled = filter_audit.with_labels(verdicts, spark.read.parquet(f"{data_dir}/labels.parquet"), marks)
+    return filter_audit.audit_filters(labelled, [*filters, "E"], list(marks))

@@ -7,11 +7,19 @@ from rxsieve.llm import queries
 from rxsieve.llm.definitions import sql_definition
 from tests.comparing import assert_same_rows
 
+DEFINED_JOBS = [
+    queries.deduplicated_lines,
+    queries.nearest_embeddings,
+    queries.jaccard_groups,
+    queries.resampled_documents,
+    queries.filter_interactions,
+]
 
-@pytest.mark.parametrize("job", [queries.deduplicated_lines, queries.nearest_embeddings])
+
+@pytest.mark.parametrize("job", DEFINED_JOBS)
 def test_job_matches_its_definition(spark, larger_dir, job):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "labels", "benchmark"):
             database.read_parquet(f"{larger_dir}/{table}.parquet").create_view(table)
         expected = database.sql(sql_definition(job.__name__)).to_arrow_table()
     assert_same_rows(job(spark, larger_dir).toArrow(), expected)
