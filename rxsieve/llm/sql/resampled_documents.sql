@@ -11,7 +11,7 @@ WITH texts AS (
     -- CRC-32 bit by bit, from the lowest of each byte; 3988292384 is its reflected polynomial.
     SELECT word, xor(4294967295, list_reduce(
         list_prepend(4294967295, [bits[place - place % 8 + 8 - place % 8]::BIGINT FOR place IN range(len(bits))]),
-        (crc, next_bit) -> xor(crc >> 1, xor(crc & 1, next_bit) * 3988292384)
+        lambda crc, next_bit: xor(crc >> 1, xor(crc & 1, next_bit) * 3988292384)
     )) % 10000 AS bucket
     FROM spelled
 ), features AS MATERIALIZED (
