@@ -34,7 +34,9 @@ def levels(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return events.withColumns({"level": F.sum("change").over(by_day), "until": F.lead("day").over(by_day)})
 
 
-def _visibility_changes(claims: DataFrame, keys: Sequence[str], values: Sequence[Column | str], days: int) -> DataFrame:
+def _visibility_changes(
+    claims: DataFrame, keys: Sequence[str], values: Sequence[Column | str], days: int, lag: int
+) -> DataFrame:
     """+1 when a value comes into the window and -1 when it leaves; ``kind`` is its index in ``values``.
 
     Two sightings within one block of ``days`` days leave no gap, so only a block's first and last matter.
@@ -47,7 +49,7 @@ def _visibility_changes(claims: DataFrame, keys: Sequence[str], values: Sequence
     )
     seen_again = F.lead("first_day").over(Window.partitionBy(*keys, "kind", "value").orderBy("first_day"))
     spans = sightings.withColumn("stop", F.least(F.col("last_day") + days, seen_again))
-    return spans.select(*keys, "kind", changes(F.col("first_day"), F.col("stop"), F.lit(1)))
+    return spans.select(*keys, "kind", changes(F.col("first_day") + lag, F.col("stop") + lag, F.lit(1)))
 
 
 def trailing_totals(
@@ -58,8 +60,9 @@ def trailing_totals(
     distinct: Mapping[str, Column | str],
     counts: Mapping[str, Column] | None = None,
     amounts: Sequence[str] = (),
+    lag: int = 0,
 ) -> DataFrame:
-    """One row per ``keys`` and ``service_date`` with a claim, about the ``days`` days that end on it.
+    """One row per ``keys`` and ``service_date`` with a claim, about the ``days`` days that end ``lag`` before it.
 
     It has ``claim_count``, the number of non-null values of each ``distinct`` expression, the claims that
     meet each condition in ``counts``, and the sum of each money column in ``amounts``. Distinct values are
@@ -72,8 +75,9 @@ def trailing_totals(
         *amounts,
         *(condition.alias(f"_{name}") for name, condition in conditions.items()),
     )
+    comings_and_goings = _visibility_changes(claims, keys, list(distinct.values()), days, lag)
     daily = (
-        facts.unionByName(_visibility_changes(claims, keys, list(distinct.values()), days), allowMissingColumns=True)
+        facts.unionByName(comings_and_goings, allowMissingColumns=True)
         .groupBy(*keys, "day")
         .agg(
             *(money_sum(name).alias(f"_{name}") for name in amounts),
@@ -85,13 +89,13 @@ def trailing_totals(
         )
     )
     so_far = Window.partitionBy(*keys).orderBy("day")
-    trailing = so_far.rangeBetween(1 - days, 0)
+    trailing = so_far.rangeBetween(1 - days - lag, -lag)
     windows = daily.select(
         *keys,
         date_of(F.col("day")).alias("service_date"),
         "_claim_count",
         *(money_sum(f"_{name}", trailing).alias(name) for name in amounts),
-        *(F.sum(f"_{name}").over(trailing).alias(name) for name in conditions),
+        *(F.zeroifnull(F.sum(f"_{name}").over(trailing)).alias(name) for name in conditions),
         *(F.sum(f"_{name}").over(so_far).alias(name) for name in distinct),
     )
     return windows.where(F.col("_claim_count") > 0).drop("_claim_count")
