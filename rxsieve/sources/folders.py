@@ -18,6 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The least that a lookup in a clustered table has to read.
 ROWS_PER_PAGE = 1000
 
+# A row group's Bloom filter is sized to its keys, up to a limit.
+BLOOM_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.bloom.filter.max.bytes": 8 << 20}
+
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
 
@@ -136,10 +139,23 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_clustered(rows: DataFrame, path: str, *order: Column | str) -> None:
-    """Write a new Parquet table in ``order`` and in small pages, so that a scan for a few keys skips the rest."""
+def publish(rows: DataFrame, path: str, drafts: str) -> None:
+    """Write a new Parquet table that appears whole or not at all. It is drafted in the folder ``drafts``."""
+    files, target = _resolve(rows.sparkSession, path)
+    _, draft = _resolve(rows.sparkSession, f"{drafts}/{uuid.uuid4().hex}")
+    rows.write.parquet(draft.toString())
+    if files.exists(target) or not (files.mkdirs(target.getParent()) and files.rename(draft, target)):
+        raise FileExistsError(path)
+
+
+def write_clustered(rows: DataFrame, path: str, *order: Column | str, bloom: str | None = None) -> None:
+    """Write a new Parquet table in ``order`` and in small pages, so that a scan for a few keys skips the rest.
+
+    With a Bloom filter on the column ``bloom``, a scan for values that it lacks reads next to no page at all.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
+    filtering = {f"parquet.bloom.filter.enabled#{bloom}": True, **BLOOM_OPTIONS} if bloom else {}
+    ordered.write.options(**filtering).option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
 
 
 def store_all(spark: SparkSession, folder: str, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
