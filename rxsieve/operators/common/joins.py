@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.session import shuffle_partitions
@@ -37,12 +37,40 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def rows_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a ``table`` clustered by ``keys`` that ``wanted`` has. For few keys, only their pages are read."""
-    leading = [value for (value,) in wanted.select(keys[0]).distinct().limit(MAX_NAMED_KEYS + 1).collect()]
-    if len(leading) <= MAX_NAMED_KEYS:
-        table = table.where(F.col(keys[0]).isin(set(leading) - {None}) | F.col(keys[0]).isNull())
-    return lookup(table, wanted.select(*keys).distinct(), keys, "semi")
+def named_in(wanted: DataFrame, key: str) -> Column | None:
+    """A filter for the values of ``key`` in ``wanted``, by which a scan can skip pages; None if they are too many."""
+    values = [value for (value,) in wanted.select(key).distinct().limit(MAX_NAMED_KEYS + 1).collect()]
+    return F.col(key).isin(set(values) - {None}) | F.col(key).isNull() if len(values) <= MAX_NAMED_KEYS else None
+
+
+class KeyedTable:
+    """A stored table, clustered by its ``keys``, in which batch after batch looks up some rows.
+
+    For few keys only their pages are read. The first lookup of many reads the table into the executors' cache,
+    partitioned by key, so later ones neither read nor shuffle it again. A lost executor's share is read anew.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self._table, self._keys = table, list(keys)
+        self._resident: DataFrame | None = None
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys ``wanted`` has. A null key matches a null key."""
+        asked = wanted.select(self._keys).distinct()
+        if (is_named := named_in(wanted, self._keys[0])) is not None:
+            return lookup(self._table.where(is_named), asked, self._keys, "semi")
+        key = F.struct(*self._keys).cast(self._table.select(self._keys).schema.toNullable()).alias("_key")
+        if self._resident is None:
+            partitions = shuffle_partitions(wanted.sparkSession)
+            self._resident = self._table.select("*", key).repartition(partitions, "_key").persist()
+            # Spark plans with the partitioning of a cached table only once that is filled.
+            self._resident.count()
+        return self._resident.join(asked.select(key).hint("shuffle_hash"), "_key", "semi").drop("_key")
+
+    def close(self) -> None:
+        """Release the cache."""
+        if self._resident is not None:
+            self._resident.unpersist()
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """The feature table: every claim with its own features, both profiles, relationship measures and rules."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsieve.operators.common.joins import lookup, rows_for
+from rxsieve.operators.common.joins import KeyedTable, lookup
 from rxsieve.operators.features import entities, network
 from rxsieve.operators.features.claim import CLAIM_FEATURES, CLASS_COST, class_cost_ranks, with_fill_features
 from rxsieve.operators.features.entities import PHARMACY_FEATURES, PRESCRIBER_FEATURES
@@ -88,10 +89,23 @@ class Profiles:
         }
         return replace(self, **run_together(claims.sparkSession, builders))
 
-    def narrowed_to(self, claims: DataFrame) -> "Profiles":
-        """Of saved profiles, only the rows that ``claims`` need. Few claims read few pages and shuffle no profile."""
-        lookups = {name: partial(rows_for, getattr(self, name), claims, keys) for name, keys in _PROFILE_KEYS.items()}
-        return Profiles(**run_together(claims.sparkSession, lookups))
+    @contextmanager
+    def serving(self) -> Iterator[Callable[[DataFrame], "Profiles"]]:
+        """For saved profiles: a function that narrows them to the rows that a batch of claims needs.
+
+        Inside the block each table is read whole once at most, however many batches come.
+        """
+        tables = {name: KeyedTable(getattr(self, name), keys) for name, keys in _PROFILE_KEYS.items()}
+
+        def narrowed_to(claims: DataFrame) -> Profiles:
+            lookups = {name: partial(table.rows_for, claims) for name, table in tables.items()}
+            return Profiles(**run_together(claims.sparkSession, lookups))
+
+        try:
+            yield narrowed_to
+        finally:
+            for table in tables.values():
+                table.close()
 
     def covering(self, claims: DataFrame) -> "Profiles":
         """These profiles, for claims they were not built from.

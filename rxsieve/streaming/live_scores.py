@@ -44,10 +44,12 @@ def stream_score_claims(
     models_dir: str | None = None,
     scale: FrozenScale | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    watch_seconds: float = 0,
 ) -> DataFrame:
     """Score the claim files not seen yet and return all stored scores. The first run stores the profiles.
 
     A claim of an unknown prescriber, pharmacy or member is still scored, with 0 for the inputs that it lacks.
+    With ``watch_seconds`` it goes on scoring new files for so long, and keeps the profiles cached between them.
     """
     folder = output_dir or new_folder(spark, "live-scores")
     stored = current_version(spark, f"{folder}/profiles") or store_profiles(spark, data_dir, folder)
@@ -65,7 +67,9 @@ def stream_score_claims(
             score(batch, profiles, batch_id)
             return
         with cached(batch) as claims:
-            score(claims, profiles.narrowed_to(claims), batch_id)
+            score(claims, narrowed_to(claims), batch_id)
 
-    drain(stream_table(spark, data_dir, "claims", bytes_per_batch).drop(*UNREAD_TEXTS), folder, score_batch)
+    arriving = stream_table(spark, data_dir, "claims", bytes_per_batch).drop(*UNREAD_TEXTS)
+    with profiles.serving() as narrowed_to:
+        drain(arriving, folder, score_batch, watch_seconds)
     return scores.read()

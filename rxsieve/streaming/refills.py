@@ -1,4 +1,8 @@
-"""Refill-too-soon alerts that are revised when an earlier fill comes in late."""
+"""Refill-too-soon alerts that are revised when an earlier fill comes in late.
+
+Every claim counts however late it is, so there is no watermark. A new fill's neighbours come from keyed state. Only
+the few members and drugs with too many fills for that are looked up in a stored table.
+"""
 
 from itertools import groupby
 
@@ -14,6 +18,7 @@ from rxsieve.sources.folders import materialize, new_folder, scratch_scope
 from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.tables import stream_table
 from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, drain
+from rxsieve.streaming.fill_memory import CROWDED, NEW, with_recalled_fills
 
 PERIOD_DAYS = 32
 
@@ -28,7 +33,7 @@ VERDICTS = """
 
 
 def fill_table(spark: SparkSession, output_dir: str) -> MergedTable:
-    """All fills that have arrived, laid out by the period in which their supply ends and then by member."""
+    """The fills of crowded members and drugs, by the period in which their supply ends and then by member."""
     layout = [F.floor(F.col("supply_end") / PERIOD_DAYS), "member_id", "claim_id"]
     return MergedTable(spark, f"{output_dir}/fills", FILLS, cluster_by=layout)
 
@@ -93,14 +98,20 @@ def stream_early_refills(
     fills, verdicts = fill_table(spark, folder), verdict_table(spark, folder)
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
-        add_once(fills, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        is_new, is_mark = F.col("role") == NEW, F.col("role") == CROWDED
+        derived = {
+            "supply_end": service_day() + F.greatest("days_supply", F.lit(0)),
+            "batch_id": F.when(is_new, batch_id).otherwise(batch_id - 1).cast("long"),
+        }
         with scratch_scope(spark):
-            # The first batch, usually the largest, has no history to pick from.
-            relevant = materialize(relevant_fills(fills.read(), batch)) if batch_id else fills.read()
+            rows = materialize(batch.withColumns(derived))
+            relevant, crowded = rows.where(~is_mark), rows.where(is_mark).select(MEMBER_DRUG)
+            if not crowded.isEmpty():
+                of_crowded, others = (lookup(relevant, crowded, MEMBER_DRUG, how) for how in ("semi", "anti"))
+                add_once(fills, batch_id, of_crowded.drop("role"))
+                stored = relevant_fills(fills.read(), of_crowded.where(is_new))
+                relevant = materialize(others.drop("role").unionByName(stored))
             add_once(verdicts, batch_id, new_verdicts(relevant, batch_id))
 
-    supply_end = service_day() + F.greatest("days_supply", F.lit(0))
-    claims = stream_table(spark, data_dir, "claims", bytes_per_batch)
-    needed = claims.select("claim_id", *MEMBER_DRUG, "service_date", "days_supply", supply_end.alias("supply_end"))
-    drain(needed, folder, update_alerts)
+    drain(with_recalled_fills(stream_table(spark, data_dir, "claims", bytes_per_batch)), folder, update_alerts)
     return standing_alerts(spark, folder)

@@ -1,7 +1,7 @@
 """Streams and incremental jobs end where one pass over all data does, however it arrives and wherever they stop."""
 
+import random
 import shutil
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,36 +9,23 @@ from pyspark.sql import functions as F
 from rxsieve.catalog import JOBS
 from rxsieve.operators.features.table import Profiles
 from rxsieve.plans import refresh
-from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.schemas import CLAIMS
-from rxsieve.streaming import live_scores, refills, upserts
+from rxsieve.sources.tables import stream_table
+from rxsieve.streaming import fill_memory, live_scores, refills, upserts
+from rxsieve.streaming.batches import drain
 from tests.building import claim, csv_line, feed_line, frame, odd_tables, write_file, write_tables
 from tests.comparing import assert_matches_definition, rows_read
+from tests.stopping import stopped_after
 
 ONE_FILE_PER_BATCH = 1
 
 
-@contextmanager
-def stopped_after(monkeypatch, writes):
-    """Stop the job inside right after it has stored ``writes`` batches, before anything else learns of the last."""
-    add, calls = MergedTable.add, iter(range(1, writes + 1))
-
-    def add_then_stop(*arguments, **options):
-        add(*arguments, **options)
-        if next(calls) == writes:
-            raise InterruptedError("stopped by the test")
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(MergedTable, "add", add_then_stop)
-        yield
-
-
 @pytest.mark.parametrize(
     "name, streamed, writes",
     [
         ("stream_upsert_claims", "claim_feed", 4),
         ("stream_pharmacy_volume", "claims", 2),
-        ("stream_early_refills", "claims", 3),
+        ("stream_early_refills", "claims", 2),
         ("stream_score_claims", "claims", 2),
     ],
 )
@@ -122,13 +109,81 @@ def test_a_few_claims_read_a_small_part_of_the_profiles(spark, tmp_path):
     claims, found = frame(spark, "claims", [claim("C", **dict.fromkeys(keys, "77777"))]), []
 
     def look_up():
-        narrowed = Profiles.load(spark, str(tmp_path)).narrowed_to(claims)
-        found.extend(row.id for table in vars(narrowed).values() if table for row in table.collect())
+        with Profiles.load(spark, str(tmp_path)).serving() as narrowed_to:
+            found.extend(row.id for table in vars(narrowed_to(claims)).values() if table for row in table.collect())
 
     assert rows_read(spark, look_up) < 6 * 100_000 / 20
     assert found == [77_777] * 6
 
 
+def test_a_batch_of_3000_claims_reads_only_their_neighbouring_fills(spark, tmp_path):
+    history = [claim(f"C{n}", n // 3000 * 30, member_id=f"M{n % 3000}") for n in range(150_000)]
+    batch = [claim(f"N{n}", n % 1500, member_id=f"M{n}") for n in range(3000)]
+
+    def run():
+        return refills.stream_early_refills(spark, str(tmp_path), str(tmp_path / "output"))
+
+    write_file(tmp_path / "claims.parquet" / "0.parquet", "claims", history)
+    run()
+    write_file(tmp_path / "claims.parquet" / "1.parquet", "claims", batch)
+    # The batch is read twice, and then, with two neighbours a fill, three times from a scratch table.
+    assert rows_read(spark, run) <= (2 + 3 * 3) * len(batch)
+    assert refills.fill_table(spark, str(tmp_path / "output")).progress() is None
+    assert_matches_definition(run(), "early_refills", str(tmp_path))
+
+
+def test_a_member_who_outgrows_the_state_moves_to_the_table_despite_a_stop(spark, tmp_path, monkeypatch):
+    rng, limit = random.Random(1), fill_memory.MAX_REMEMBERED_FILLS
+    deliveries = [{"slow": limit, "fast": 2 * limit, "few": 3}, {"slow": 1, "few": 3}, {"slow": 9, "fast": 9, "few": 3}]
+    for number, counts in enumerate(deliveries):
+        rows = [
+            claim(f"{member}{number}-{n}", rng.randrange(900), member_id=member, days_supply=rng.choice([0, 3, 30]))
+            for member, count in counts.items()
+            for n in range(count)
+        ]
+        write_file(tmp_path / "claims.parquet" / f"{number}.parquet", "claims", rows)
+
+    def run():
+        return refills.stream_early_refills(spark, str(tmp_path), str(tmp_path / "output"), ONE_FILE_PER_BATCH)
+
+    with stopped_after(monkeypatch, 3):
+        run()
+    assert_matches_definition(run(), "early_refills", str(tmp_path))
+    stored = refills.fill_table(spark, str(tmp_path / "output")).read().groupBy("member_id").count()
+    assert dict(stored.collect()) == {"slow": limit + 10, "fast": 2 * limit + 9}
+
+
+def test_large_batches_read_the_profiles_only_once(spark, tmp_path):
+    number = F.nullif(F.col("id").cast("string"), F.lit("7"))
+    keys = dict.fromkeys(("member_id", "prescriber_id", "pharmacy_id", "therapeutic_class"), number)
+    many = spark.range(30_000).withColumns({**keys, "total_cost": F.lit(32.0)})
+    Profiles(*[many] * 6).save(spark, str(tmp_path))
+    found = {}
+
+    def look_up(remainder):
+        narrowed = narrowed_to(many.where(F.col("id") % 30 == remainder))
+        found[remainder] = [sorted(row.id for row in table.collect()) for table in vars(narrowed).values() if table]
+
+    with Profiles.load(spark, str(tmp_path)).serving() as narrowed_to:
+        look_up(0)
+        # Spark counts each batch of a cached table as one row read.
+        assert rows_read(spark, lambda: look_up(7)) < 100
+    assert found == {remainder: [list(range(remainder, 30_000, 30))] * 6 for remainder in (0, 7)}
+
+
+def test_a_watched_stream_takes_in_files_that_arrive_meanwhile(spark, tmp_path):
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.extend(row.claim_id for row in batch.collect())
+        if batch_id == 0:
+            write_file(tmp_path / "claims.parquet" / "1.parquet", "claims", [claim("meanwhile")])
+
+    write_file(tmp_path / "claims.parquet" / "0.parquet", "claims", [claim("first")])
+    drain(stream_table(spark, str(tmp_path), "claims", ONE_FILE_PER_BATCH), str(tmp_path), handle, watch_seconds=1)
+    assert seen == ["first", "meanwhile"]
+
+
 def test_monthly_refresh_takes_in_late_claims_and_counts_each_batch_once(spark, tmp_path, monkeypatch):
     claims = [row for row in odd_tables(seed=1)["claims"] if row["service_date"].month <= 3]
     march = [row for row in claims if row["service_date"].month == 3][::2]
