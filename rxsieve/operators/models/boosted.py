@@ -26,6 +26,8 @@ from rxsieve.sources.tables import literal_table
 
 MODEL_NAME = "boosted"
 
+MAX_CLAIMS_PER_TASK = 50_000
+
 log = logging.getLogger(__name__)
 
 
@@ -36,8 +38,9 @@ class BoostingSettings:
     ``oversample_to`` is the ratio of anomalous to normal rows to top up to; 0 switches that off.
 
     A fit passes over its rows once per tree level, so it learns from at most ``max_training_rows`` claims, drawn
-    by the seed and with the label shares of all, before oversampling. They are dealt into ``partitions`` tasks. MLlib
-    draws each tree's rows per task, so that number is part of the model; raise it together with the rows.
+    by the seed and with the label shares of all, before oversampling; None learns from all. They are dealt into
+    ``partitions`` tasks, or into more if there are very many. MLlib draws each tree's rows per task, so that number is
+    part of the model.
     """
 
     tree_count: int = 300
@@ -47,7 +50,7 @@ class BoostingSettings:
     row_share: float = 0.8
     feature_share: float = 0.8
     oversample_to: float = TARGET_RATIO
-    max_training_rows: int = 100_000
+    max_training_rows: int | None = 100_000
     partitions: int = 4
     seed: int = DEFAULT_SEED
 
@@ -143,14 +146,16 @@ def from_mllib(spark: SparkSession, fitted: GBTClassificationModel, scaling: Sca
 
 def fit_boosted(claims: DataFrame, scaling: Scaling, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
     """Learn the label from stored ``model_inputs``, with the rare class weighted and, if set, oversampled."""
-    train = materialize(stratified_sample(claims, settings.max_training_rows, settings.seed))
+    bound = settings.max_training_rows
+    train = materialize(claims if bound is None else stratified_sample(claims, bound, settings.seed))
     normal, anomalous = label_counts(train)
     if not normal or not anomalous:
         return _constant_model(normal, anomalous, scaling)
 
     weight = anomaly_weight(normal, anomalous)
+    tasks = max(settings.partitions, math.ceil((normal + anomalous) / MAX_CLAIMS_PER_TASK))
     anomalous += synthetic_count(normal, anomalous, settings.oversample_to)
-    rows = _training_rows(train, scaling, settings).select(
+    rows = _training_rows(train, scaling, replace(settings, partitions=tasks)).select(
         array_to_vector(F.col("features")).alias("features"),
         F.col(LABEL).cast("double").alias("label"),
         F.when(F.col(LABEL), weight).otherwise(1.0).alias("weight"),
