@@ -57,8 +57,8 @@ def available_features(rows: DataFrame) -> list[str]:
     return [name for name in MODEL_FEATURES if name in present]
 
 
-def model_inputs(features: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns and the available features as doubles, with 0 for null, NaN and infinite values."""
+def model_inputs(features: DataFrame, *keep: str, names: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and ``names`` or else the available features as doubles, with 0 for all that is not finite."""
     types = dict(features.dtypes)
 
     def cleaned(name: str) -> str:
@@ -66,7 +66,7 @@ def model_inputs(features: DataFrame, *keep: str) -> DataFrame:
             return f"if(abs({name}) < double('inf'), double({name}), 0d) AS {name}"
         return f"double(coalesce({name}, 0)) AS {name}"
 
-    return features.selectExpr(*keep, *map(cleaned, available_features(features)))
+    return features.selectExpr(*keep, *map(cleaned, names or available_features(features)))
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,9 @@ class Scaling:
     deviations: Sequence[float]
 
     @classmethod
-    def fit(cls, inputs: DataFrame) -> "Scaling":
-        """Measure ``model_inputs`` in one pass. A constant feature gets the deviation 0."""
-        features = available_features(inputs)
+    def fit(cls, inputs: DataFrame, names: Sequence[str] = ()) -> "Scaling":
+        """Measure ``names``, or else the available ``model_inputs``, in one pass. A constant one gets the deviation 0."""
+        features = list(names) or available_features(inputs)
         moments = inputs.agg(*(F.expr(f"array(avg({name}), stddev_pop({name}))") for name in features)).first()
         means = [mean or 0.0 for mean, _ in moments]
         deviations = [spread if spread and spread > abs(mean) * RELATIVE_NOISE else 0.0 for mean, spread in moments]
@@ -104,3 +104,7 @@ class Scaling:
         """``columns`` for a batch of ``model_inputs`` that is already inside a Python task."""
         steps = zip(self._steps(), batch, strict=True)
         return {name: (values.to_numpy() - mean) * factor for (name, mean, factor), values in steps}
+
+    def standardise_one(self, feature: str, values: np.ndarray) -> np.ndarray:
+        """``standardise`` for values of a single feature."""
+        return next((values - mean) * factor for name, mean, factor in self._steps() if name == feature)

@@ -85,26 +85,30 @@ class Trees:
         """The left and right child of an inner node."""
         return self.nodes[node.left_id], self.nodes[node.right_id]
 
-    def leaf_sums(self, inputs: Mapping[str, np.ndarray], row_count: int) -> np.ndarray:
-        """For a batch of rows, the sum of the leaves that each reaches.
+    def leaf_values(self, top: Node, inputs: Mapping[str, np.ndarray]) -> np.ndarray:
+        """For a batch of rows, the value of the leaf that each reaches from ``top``; a scalar if that is a leaf.
 
         Each split is tested on a whole column at once. Leaves are numbered from left to right, so choosing
         a side is arithmetic on small unsigned integers, which NumPy does without branching.
         """
+        values: list[float] = []
 
-        def reached(node: Node, values: list[float]) -> np.ndarray:
+        def reached(node: Node) -> np.ndarray:
             if node.is_leaf:
                 number = len(values)
                 values.append(node.leaf_value)
                 return np.min_scalar_type(number).type(number)
-            left, right = (reached(child, values) for child in self.children(node))
+            left, right = map(reached, self.children(node))
             return left + (inputs[node.feature] > node.threshold).view(np.uint8) * (right - left)
 
+        numbers = reached(top)
+        return np.take(values, numbers)
+
+    def leaf_sums(self, inputs: Mapping[str, np.ndarray], row_count: int) -> np.ndarray:
+        """For a batch of rows, the sum of the leaves that each reaches, added up in the order of the trees."""
         sums = np.zeros(row_count)
         for root in self.roots:
-            leaf_values: list[float] = []
-            numbers = reached(root, leaf_values)
-            sums += np.take(leaf_values, numbers)
+            sums += self.leaf_values(root, inputs)
         return sums
 
     def leaf_sum_column(self, scaling: Scaling) -> Column:

@@ -15,7 +15,7 @@ from rxsieve import __version__
 from rxsieve.functions.draws import DEFAULT_SEED
 from rxsieve.functions.hashing import row_hash
 from rxsieve.operators.common.joins import stack
-from rxsieve.operators.explain import interactions, reports, shapley, text, what_if
+from rxsieve.operators.explain import interactions, partial_dependence, reports, shapley, text, what_if
 from rxsieve.operators.features.table import UNREAD_TEXTS
 from rxsieve.operators.models import sampling
 from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings, fit_boosted
@@ -118,6 +118,17 @@ def what_if_per_claim(spark: SparkSession, data_dir: str, models_dir: str | None
     return what_if.normalise_each(_flagged_by(model, read_inputs(spark, data_dir)), model)
 
 
+def what_if_curves(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    axes: Mapping[str, Sequence[float]] = partial_dependence.CURVE_AXES,
+) -> DataFrame:
+    """How the saved classifier's mean risk over all claims moves as each key feature runs through its range."""
+    model = read_model(BoostedModel, spark, data_dir, models_dir)
+    return partial_dependence.dependence_curves(read_inputs(spark, data_dir), model, axes)
+
+
 def global_feature_importance(spark: SparkSession, data_dir: str, explanations_dir: str | None = None) -> DataFrame:
     """Features ranked by their mean absolute contribution."""
     return reports.global_importance(read_contributions(spark, data_dir, explanations_dir))
