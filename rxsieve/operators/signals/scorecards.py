@@ -15,11 +15,22 @@ from rxsieve.operators.features.totals import LINK, MEMBER_CLASS, PAIR
 from rxsieve.operators.signals.collusion import concentrated_prescribers
 from rxsieve.operators.signals.duplication import duplicate_claims
 from rxsieve.operators.signals.formulary import generic_alternatives
-from rxsieve.operators.signals.phantom import billing_spikes, is_mismatched, with_diagnosis_problem
+from rxsieve.operators.signals.phantom import (
+    billing_spikes,
+    is_mismatched,
+    no_condition_history,
+    with_diagnosis_problem,
+)
 from rxsieve.operators.signals.pricing import is_overpriced
 from rxsieve.operators.signals.quantity import is_inflated
-from rxsieve.operators.signals.refills import is_early, with_previous_fill
-from rxsieve.operators.signals.shopping import MIN_PHARMACIES, MIN_PRESCRIBERS, doctor_shopping, from_many_prescribers
+from rxsieve.operators.signals.refills import is_early, overlapping_fills, with_previous_fill
+from rxsieve.operators.signals.shopping import (
+    MIN_PHARMACIES,
+    MIN_PRESCRIBERS,
+    doctor_shopping,
+    from_many_prescribers,
+    pharmacy_shopping,
+)
 from rxsieve.sources.folders import materialize
 
 
@@ -60,14 +71,19 @@ def _flags_per_claim(
     return checked.select(kept, *(flag(fires).alias(name) for name, fires in patterns.items()))
 
 
-def claim_pattern_flags(claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame) -> DataFrame:
-    """Per claim, a 0/1 flag from each of nine detectors, and ``pattern_count``, their sum. No label is read."""
+def claim_pattern_flags(
+    claims: DataFrame, drugs: DataFrame, class_diagnosis: DataFrame, members: DataFrame, condition_class: DataFrame
+) -> DataFrame:
+    """Per claim, a 0/1 flag from each of twelve detectors, and ``pattern_count``, their sum. No label is read."""
     spikes = billing_spikes(claims).where(F.col("grain") == "date")
     shared_care = _shared_care(claims, "claim_id")
     findings = {
         "therapeutic_duplication": duplicate_claims(shared_care, "claim_id").select("claim_id"),
         "billing_spike": spikes.select("pharmacy_id", F.col("period_key").try_cast("date").alias("service_date")),
         "brand_with_generic": generic_alternatives(drugs).select("ndc"),
+        "pharmacy_shopping": pharmacy_shopping(claims).select("member_id", "service_date"),
+        "overlapping_fill": overlapping_fills(claims).select("claim_id"),
+        "no_condition_history": no_condition_history(claims, members, condition_class).select("claim_id"),
     }
     flags = _flags_per_claim(claims, shared_care, drugs, class_diagnosis, "claim_id", **findings)
     return flags.withColumn("pattern_count", sum(map(F.col, flags.drop("claim_id").columns)))

@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.operators.signals import (
+    associates,
     collusion,
     duplication,
     formulary,
@@ -16,6 +17,7 @@ from rxsieve.operators.signals import (
     scorecards,
     shopping,
 )
+from rxsieve.plans.inputs import read_scored
 from rxsieve.sources.tables import read_table, read_tables
 
 
@@ -156,7 +158,8 @@ def fills_within_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_pattern_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the pattern detectors hit each claim."""
-    return scorecards.claim_pattern_flags(*read_tables(spark, data_dir, "claims", "drug_reference", "class_diagnosis"))
+    tables = read_tables(spark, data_dir, "claims", "drug_reference", "class_diagnosis", "members", "condition_class")
+    return scorecards.claim_pattern_flags(*tables)
 
 
 def pharmacy_audit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +176,8 @@ def member_abuse_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_yield_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each detector catches each labelled pattern, and how often it fires on normal claims."""
     return scorecards.signal_yield_by_type(*read_tables(spark, data_dir, "claims", "drug_reference", "class_diagnosis"))
+
+
+def network_risk_scores(spark: SparkSession, data_dir: str, scores_dir: str | None = None, **limits: float) -> DataFrame:
+    """Each member's, prescriber's and pharmacy's own mean risk, and their risk once that of their associates counts."""
+    return associates.network_risk(read_scored(spark, data_dir, scores_dir), **limits)
