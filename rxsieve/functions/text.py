@@ -3,6 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Letters such as the final sigma, which are not the lower case of their own upper case, and the dotted capital I.
+_VARIANTS = {
+    letter: letter.upper().lower()[0]
+    for letter in map(chr, range(0x2000))
+    if len(letter.upper()) == 1 and letter.upper().lower()[0] != letter.lower()
+}
+
+
+def fold_case(column: str) -> Column:
+    """The text in a form that is the same in any case. Letters change one for one, so its parts stay its parts."""
+    return F.lower(F.translate(column, "".join(_VARIANTS) + "Σ", "".join(_VARIANTS.values()) + "σ"))
+
 
 def contains_any_case(column: str, text: str) -> Column:
     """Whether the column contains ``text`` literally, in upper or lower case of any script; null if it is null."""

@@ -1,7 +1,8 @@
 """The data behind the investigator pages, one query at a time or all stored in one run.
 
 ``scores_dir`` is the output folder of a training or scoring run, and ``explanations_dir`` that of
-``explain_all_claims``. Without them the pages show the archived claims and contributions.
+``explain_all_claims``. Without them the pages show the archived claims and contributions. ``index_dir`` is where
+``archive_search`` has indexed the claims; with it a job looks them up there instead of scanning them.
 """
 
 import logging
@@ -19,6 +20,7 @@ from rxsieve.operators.features.totals import PAIR_MEMBER, totals_by
 from rxsieve.operators.investigate import explorer, overview, prescribers
 from rxsieve.operators.investigate.explorer import ClaimFilter
 from rxsieve.plans.inputs import read_contributions, read_scored
+from rxsieve.plans.search import read_archive
 from rxsieve.sources.csv_files import read_csv, write_csv
 from rxsieve.sources.folders import materialize, store_all
 from rxsieve.sources.tables import read_table, read_tables
@@ -65,15 +67,24 @@ def explorer_filter_stats(
     return explorer.filter_stats_grid(read_scored(spark, data_dir, scores_dir), min_score)
 
 
+def _passing(
+    spark: SparkSession, data_dir: str, scores_dir: str | None, index_dir: str | None, filters: ClaimFilter
+) -> DataFrame:
+    if index_dir is None:
+        return filters.apply(read_scored(spark, data_dir, scores_dir))
+    return read_archive(spark, index_dir).passing(filters)
+
+
 def explorer_top_claims(
     spark: SparkSession,
     data_dir: str,
     scores_dir: str | None = None,
     filters: ClaimFilter = OPENING_VIEW,
     count: int = 500,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """The riskiest claims that pass an investigator's filters."""
-    return explorer.top_claims(read_scored(spark, data_dir, scores_dir), filters, count)
+    return explorer.top_claims(_passing(spark, data_dir, scores_dir, index_dir, filters), EVERY_CLAIM, count)
 
 
 def claims_explorer_export(
@@ -97,19 +108,26 @@ def claim_detail(
     explanations_dir: str | None = None,
     claim_id: str | None = None,
     filters: ClaimFilter = EVERY_CLAIM,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """The details, scores and explanation of one claim, or of all that pass the filters. Logs their summary."""
     selection = filters if claim_id is None else replace(filters, claim_ids=[claim_id])
-    scored = read_scored(spark, data_dir, scores_dir)
-    log.info("selected: %s", explorer.filter_stats(scored, selection).first().asDict())
-    return explorer.claim_details(scored, read_contributions(spark, data_dir, explanations_dir), selection)
+    selected = _passing(spark, data_dir, scores_dir, index_dir, selection)
+    if selection != EVERY_CLAIM:
+        selected = materialize(selected)
+    log.info("selected: %s", explorer.filter_stats(selected, EVERY_CLAIM).first().asDict())
+    return explorer.claim_details(selected, read_contributions(spark, data_dir, explanations_dir), selection)
 
 
 def claim_selection_stats(
-    spark: SparkSession, data_dir: str, scores_dir: str | None = None, filters: ClaimFilter = OPENING_VIEW
+    spark: SparkSession,
+    data_dir: str,
+    scores_dir: str | None = None,
+    filters: ClaimFilter = OPENING_VIEW,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """The count, labelled anomalies, mean score and cost of the claims that pass an investigator's filters."""
-    return explorer.filter_stats(read_scored(spark, data_dir, scores_dir), filters)
+    return explorer.filter_stats(_passing(spark, data_dir, scores_dir, index_dir, filters), EVERY_CLAIM)
 
 
 def flagged_claim_queue(
@@ -135,10 +153,18 @@ def prescriber_risk_ranking(spark: SparkSession, data_dir: str, scores_dir: str
 
 
 def prescriber_search(
-    spark: SparkSession, data_dir: str, scores_dir: str | None = None, texts: Sequence[str] = EXAMPLE_SEARCHES
+    spark: SparkSession,
+    data_dir: str,
+    scores_dir: str | None = None,
+    texts: Sequence[str] = EXAMPLE_SEARCHES,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """For each text, the twenty riskiest prescribers whose id, name or provider number contains it."""
-    return prescribers.search(_cards(spark, data_dir, read_scored(spark, data_dir, scores_dir)), texts)
+    if index_dir is None:
+        scored = read_scored(spark, data_dir, scores_dir)
+    else:
+        scored = read_archive(spark, index_dir).of_providers("prescriber_id", texts)
+    return prescribers.search(_cards(spark, data_dir, scored), texts)
 
 
 def prescriber_claim_breakdown(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:

@@ -26,8 +26,18 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
         return database.sql(sql_definition(name)).to_arrow_table()
 
 
+def _with_lists_as_text(table: pa.Table) -> pa.Table:
+    """Arrow cannot sort by lists."""
+    columns = (
+        pa.array(map(repr, column.to_pylist()), pa.large_string()) if pa.types.is_list(column.type) else column
+        for column in table.columns
+    )
+    return pa.table(list(columns), table.column_names)
+
+
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by floating-point noise."""
+    found, expected = _with_lists_as_text(found), _with_lists_as_text(expected)
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     doubles = [field.name for field in found.schema if field.type == pa.float64()]
