@@ -11,14 +11,18 @@ from rxsieve.plans import (
     features,
     ingest,
     monitoring,
+    periods,
+    pipelines,
     quality,
     refresh,
     retraining,
     scoring,
+    search,
     signals,
     training,
+    trials,
 )
-from rxsieve.streaming import live_scores, refills, upserts, volume
+from rxsieve.streaming import live_scores, refills, spikes, upserts, verdicts, volume
 
 _JOBS = (
     ingest.load_summary,
@@ -44,9 +48,11 @@ _JOBS = (
     features.feature_correlations,
     features.prescriber_rolling_90d,
     features.pharmacy_rolling_90d,
+    features.point_in_time_profiles,
     features.approx_entity_profiles,
     features.approx_cost_percentile,
     refresh.refresh_profiles_incrementally,
+    periods.mergeable_period_profiles,
     signals.inflated_quantities,
     signals.daily_quantity_deviation,
     signals.repeat_inflators,
@@ -78,6 +84,7 @@ _JOBS = (
     signals.pharmacy_audit_scorecard,
     signals.member_abuse_scorecard,
     signals.signal_yield_by_type,
+    signals.network_risk_scores,
     scoring.score_with_saved_models,
     scoring.rescore_after_feed,
     scoring.saved_forest_scores,
@@ -107,15 +114,19 @@ _JOBS = (
     dashboard.prescriber_pharmacy_links,
     dashboard.prescriber_peer_comparison,
     dashboard.dashboard_refresh,
+    search.archive_search,
     upserts.stream_upsert_claims,
     live_scores.stream_score_claims,
     volume.stream_pharmacy_volume,
     refills.stream_early_refills,
+    spikes.stream_spike_alerts,
+    verdicts.stream_refill_verdicts,
     explanations.explain_all_claims,
     explanations.sampled_feature_importance,
     explanations.feature_interactions,
     explanations.what_if_scenarios,
     explanations.what_if_per_claim,
+    explanations.what_if_curves,
     explanations.global_feature_importance,
     explanations.claim_waterfalls,
     explanations.explanation_text,
@@ -131,6 +142,10 @@ _JOBS = (
     retraining.retrain_and_promote,
     training.boosted_parameter_search,
     training.cross_validated_f1,
+    trials.boosting_round_curve,
+    trials.extended_input_trial,
+    pipelines.ml_pipeline_scores,
+    pipelines.ml_pipeline_tuning,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
