@@ -4,7 +4,7 @@ One tree over a whole corpus would prune nothing, because the OR of unrelated bi
 are first dealt into neighbourhoods such that any two similar ones meet in one, and each gets its own trees.
 
 1. Shingles are ordered by how often they occur. Two similar sets share a shingle among their rarest (the prefix
-   principle of Chaudhuri, Ganti and Kaushik, 2006), so only those are shuffled, and only once for all copies.
+   principle of Chaudhuri, Ganti and Kaushik, 2006), so only those are shuffled. Copies count as one set.
 2. A set with too many shingles that nobody else has can be similar to nothing, and stays behind.
 3. The first set to hold a shared shingle is its leader, and all holders join that leader's neighbourhood.
 4. A large neighbourhood is cut into blocks. A task gets two blocks at most, and traverses the tree over them.
@@ -12,6 +12,7 @@ are first dealt into neighbourhoods such that any two similar ones meet in one,
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -32,7 +33,7 @@ from rxsieve.llm.words import folding, hash_each, split_words
 from rxsieve.operators.common.components import component_roots
 from rxsieve.operators.common.joins import lookup
 from rxsieve.session import shuffle_partitions
-from rxsieve.sources.folders import materialize
+from rxsieve.sources.folders import materialize, scratch_folder, scratch_scope, store
 
 # Shingles are counted in 2^20 buckets, whatever the corpus, and the counts are added up in this many slices.
 BUCKET_BITS = 20
@@ -100,12 +101,13 @@ def _bucket_counts(texts: DataFrame, length: int) -> np.ndarray:
     def as_slices(counts: np.ndarray) -> pa.RecordBatch:
         table = np.minimum(counts, np.iinfo(np.uint32).max).astype("<u4").reshape(SLICES, -1)
         filled = np.flatnonzero(table.any(axis=1))
-        return pa.record_batch({"slice": filled, "counts": pa.array(map(bytes, table[filled]), pa.binary())})
+        packed = pa.array((zlib.compress(row, 1) for row in table[filled]), pa.binary())
+        return pa.record_batch({"slice": filled, "counts": packed})
 
     def added_up(batches: Batches) -> np.ndarray:
         table = np.zeros((SLICES, (1 << BUCKET_BITS) // SLICES), np.int64)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            table[row["slice"]] += np.frombuffer(row["counts"], "<u4")
+            table[row["slice"]] += np.frombuffer(zlib.decompress(row["counts"]), "<u4")
         return table.ravel()
 
     def count(batches: Batches) -> Batches:
@@ -153,19 +155,25 @@ def _may_link(partner_size: Column, settings: JaccardSettings) -> Column:
     return 100 * reach >= settings.min_percent * (F.col("size") + F.greatest(partner_size, reach) - reach)
 
 
-def _contenders(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _shared_rare_shingles(prefixes: DataFrame) -> DataFrame:
+    """Per ``tag``, a short form of a set's digest: the rare shingles that are in another set's prefix too."""
+    entries = prefixes.select(F.xxhash64("digest").alias("tag"), F.explode("rare").alias("token"))
+    holders = Window.partitionBy("token")
+    compared = entries.withColumn("is_shared", F.min("tag").over(holders) < F.max("tag").over(holders))
+    return compared.where("is_shared").groupBy("tag").agg(F.collect_set("token").alias("shared"))
+
+
+def _contenders(prefixes: DataFrame, classes: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The sets that may have a link, with the ``tokens`` of their prefix that may be shared, and their ``reach``.
 
     Only rare shingles are brought together. Common ones, which could crowd a task, are taken to be shared.
     """
-    entries = sets.select("set_no", F.explode("rare").alias("token"))
-    held_twice = entries.withColumn("holders", F.count("*").over(Window.partitionBy("token"))).where("holders > 1")
-    shared = held_twice.groupBy("set_no").agg(F.collect_list("token").alias("shared"))
-    described = sets.select("set_no", "size", "common", F.size("rare").alias("looked_up"))
+    described = prefixes.withColumn("looked_up", F.size("rare")).drop("rare").withColumnRenamed("row_no", "set_no")
     found = F.coalesce("shared", F.array())
     reach = F.col("size") - F.col("looked_up") + F.size(found)
     return (
-        described.join(shared.hint("merge"), "set_no", "left")
+        described.join(classes.hint("merge"), "set_no", "semi")
+        .join(_shared_rare_shingles(prefixes).hint("merge"), F.xxhash64("digest") == F.col("tag"), "left")
         .select("set_no", "size", reach.alias("reach"), F.concat(found, "common").alias("tokens"))
         .where(_may_link(F.lit(0), settings))
     )
@@ -173,58 +181,50 @@ def _contenders(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 def _neighbourhoods(contenders: DataFrame) -> DataFrame:
     """One row per ``leader`` and set. Near copies share many shingles but have few leaders between them."""
-    entries = contenders.select("set_no", "size", "reach", F.explode("tokens").alias("token"))
+    entries = contenders.select("set_no", F.explode("tokens").alias("token"))
     tokens = entries.groupBy("token").agg(F.min("set_no").alias("leader"), F.count("*").alias("holders"))
     led = lookup(entries, tokens.where("holders > 1").hint("merge"), "token", "inner")
-    return led.select("leader", "set_no", "size", "reach").distinct()
-
-
-def _shingles_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The whole sets of the ``wanted`` rows. Cutting these few again costs less than keeping all sets on disk."""
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = pa.array((own.tobytes() for own in shingle_sets(batch["text"], length)), pa.binary())
-        return pa.record_batch({"set_no": batch["set_no"], "shingles": shingles})
-
-    chosen = texts.join(wanted, "row_key").select("set_no", "text").dropDuplicates(["set_no"])
-    return map_batches(chosen, cut, "set_no long, shingles binary")
+    leaders = led.groupBy("set_no").agg(F.collect_set("leader").alias("leaders"))
+    return leaders.join(contenders, "set_no").select(F.explode("leaders").alias("leader"), "set_no", "size", "reach")
 
 
 class _Index(NamedTuple):
-    """Each row's ``doc_id``, ``size``, ``set_no`` and ``class_id``; the distinct sets; who meets whom; whole sets."""
+    """Each row's ``doc_id``, ``size``, ``set_no`` and ``class_id``; the distinct sets; who meets whom; their texts."""
 
     rows: DataFrame
     classes: DataFrame
     members: DataFrame
-    shingles: DataFrame
+    texts: DataFrame
 
 
 def _index(documents: DataFrame, settings: JaccardSettings) -> _Index:
-    texts = ids_and_texts(documents).select(row_key().alias("row_key"), "text")
-    rows = materialize(_with_prefixes(texts, settings).withColumn("row_no", F.monotonically_increasing_id()))
-    filled = rows.where("size > 0")
-    classes = materialize(
-        filled.groupBy("digest").agg(
-            F.min("row_no").alias("set_no"), F.min("row_key.doc_id").alias("class_id"), F.min("size").alias("size")
-        )
-    )
-    sets = filled.withColumnRenamed("row_no", "set_no").join(classes.hint("merge"), "set_no", "semi")
-    members = materialize(_neighbourhoods(materialize(_contenders(sets, settings))))
+    spark, texts = documents.sparkSession, ids_and_texts(documents).select(row_key().alias("row_key"), "text")
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        prefixes = materialize(_with_prefixes(texts, settings).withColumn("row_no", F.monotonically_increasing_id()))
+        rows = store(prefixes.drop("rare", "common"), f"{folder}/rows")
+        firsts = F.min("row_no").alias("set_no"), F.min("row_key.doc_id").alias("class_id")
+        classes = store(rows.where("size > 0").groupBy("digest", "size").agg(*firsts), f"{folder}/classes")
+        members = store(_neighbourhoods(materialize(_contenders(prefixes, classes, settings))), f"{folder}/members")
     wanted = rows.select("row_key", F.col("row_no").alias("set_no")).join(members.select("set_no").distinct(), "set_no")
-    shingles = materialize(_shingles_of(texts, materialize(wanted), settings.shingle_words))
+    their_texts = materialize(texts.join(materialize(wanted), "row_key").select("set_no", "text"))
     classified = lookup(rows.select("row_key.doc_id", "size", "digest"), classes.drop("size").hint("merge"), "digest")
-    return _Index(classified, classes, members, shingles)
+    return _Index(classified, classes, members, their_texts)
 
 
-def _traverse_cells(batches: Batches, min_percent: int) -> Batches:
+def _traverse_cells(batches: Batches, settings: JaccardSettings) -> Batches:
+    def members() -> Iterator[dict]:
+        for batch in batches:
+            rows, sets = batch.drop_columns("text").to_pylist(), shingle_sets(batch["text"], settings.shingle_words)
+            yield from (row | {"shingles": shingles} for row, shingles in zip(rows, sets, strict=True))
+
     def links() -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, group in groupby(rows, itemgetter("leader", "cell")):
+        for _, group in groupby(members(), itemgetter("leader", "cell")):
             if len(cell := list(group)) < 2:
                 continue
-            tree = build_tree([np.frombuffer(row["shingles"], np.uint64) for row in cell])
+            tree = build_tree([row["shingles"] for row in cell])
             known = Components([row["root"] for row in cell]) if "root" in cell[0] else None
-            for one, other, overlap in similar_sets(tree, min_percent, known):
+            for one, other, overlap in similar_sets(tree, settings.min_percent, known):
                 low, high = sorted((cell[one]["set_no"], cell[other]["set_no"]))
                 yield {"low": low, "high": high, "overlap": overlap}
 
@@ -236,14 +236,15 @@ def _traverse_cells(batches: Batches, min_percent: int) -> Batches:
 def _links(index: _Index, members: DataFrame, cells: Column, settings: JaccardSettings) -> DataFrame:
     """Send each member to the ``cells`` of its neighbourhood and traverse each cell's tree.
 
-    If the members have a ``root``, only links that connect different roots are looked for.
+    A set travels as its text, which takes half the room of its hashes. If the members have a ``root``, only links
+    that connect different roots are looked for.
     """
     kept = [name for name in ("leader", "set_no", "root") if name in members.columns]
-    placed = lookup(members.select(*kept, F.explode(cells).alias("cell")), index.shingles.hint("merge"), "set_no")
+    texts = index.texts.dropDuplicates(["set_no"]).hint("merge")
+    placed = members.select(*kept, cells.alias("cell")).join(texts, "set_no").withColumn("cell", F.explode("cell"))
     dealt = placed.repartition(shuffle_partitions(members.sparkSession), "leader", "cell")
-    traverse = partial(_traverse_cells, min_percent=settings.min_percent)
     ordered = dealt.sortWithinPartitions("leader", "cell", "set_no")
-    return map_stream(ordered, traverse, "low long, high long, overlap long")
+    return map_stream(ordered, partial(_traverse_cells, settings=settings), "low long, high long, overlap long")
 
 
 def _own_block(blocks: str) -> Column:
