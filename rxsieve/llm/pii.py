@@ -8,34 +8,45 @@ Candidates may overlap. They are tried from left to right, and only a valid one
 look-alike never hides a real value that starts inside it.
 """
 
+import hashlib
 from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.llm.corpus import rewrite_texts, unused_name
+from rxsieve.llm.date_pseudonyms import DATE, date_pseudonym
 from rxsieve.llm.expressions import let, matches, replace_matches, running
 from rxsieve.llm.feistel import between, permute
 
-# Notations of a date, in the order in which they are tried.
-DATE_FORMATS = (
-    "yyyy-MM-dd",
-    "yyyy/MM/dd",
-    "dd.MM.yyyy",
-    "d.M.yyyy",
-    "MM/dd/yyyy",
-    "dd/MM/yyyy",
-    "M/d/yyyy",
-    "d/M/yyyy",
-    "MMMM d, yyyy",
-    "d MMMM yyyy",
-)
-MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# Per country code, the fewest and most digits of a national telephone number. Others may have what E.164 allows.
+PHONE_DIGITS = {
+    1: (10, 10),
+    7: (10, 10),
+    31: (9, 9),
+    32: (8, 9),
+    33: (9, 9),
+    34: (9, 9),
+    41: (9, 9),
+    44: (9, 10),
+    45: (8, 8),
+    47: (8, 8),
+    48: (9, 9),
+    52: (10, 11),
+    55: (10, 11),
+    61: (9, 9),
+    65: (8, 8),
+    81: (9, 10),
+    86: (10, 11),
+    90: (10, 10),
+    91: (10, 10),
+}
 
-# The years 1900 to 2099 have 17 x 4297 days, so a day of them is exactly a pair of two smaller numbers.
-FIRST_DAY = "1900-01-01"
-DAY_FACTORS = (17, 4297)
+# The key appears in a plan only behind this mark, by which Spark is told to blank it out.
+KEY_MARK = "pseudonym-key-"
+REDACTION_SETTING = "spark.sql.redaction.string.regex"
 
 UNUSED_SSN_AREA = 666
 
@@ -55,9 +66,23 @@ ALPHABETS = {
 }
 _RUNS = [run for runs in ALPHABETS.values() for run in runs]
 
+# The scripts of South-East and East Asia, in which a value may touch the text around it, and the letters of all others.
+_UNSPACED_SCRIPTS = r"฀-໿က-႟ក-៿⺀-퟿豈-﫿ｦ-ﾟ\x{20000}-\x{3FFFF}"
+_UNSPACED_LETTER = rf"[\p{{L}}&&[{_UNSPACED_SCRIPTS}]]"
+_LETTER = rf"[a-z[\p{{L}}&&[^{_UNSPACED_SCRIPTS}]]]"
+
 # A value neither starts nor ends inside a word or a longer number, such as a decimal or a version.
-_START = r"(?<![\p{L}\d])(?<!\d\.)"
-_END = r"(?![\p{L}\d]|\.\d)"
+_START = rf"(?<![{_LETTER}\d])(?<!\d\.)"
+_END = rf"(?![{_LETTER}\d]|\.\d)"
+
+# A dot after a top-level domain ends a sentence if a capitalised word follows, or after these anything but a country.
+_LAST_LABEL = r"[a-z]{2,24}\.\p{Lu}\p{Ll}|(?i:com|org|net|edu|gov)\.(?!\p{L}{2}(?!\p{L}))"
+_LABEL = r"[\p{L}\d-]{1,63}\."
+_EMAIL = (
+    rf"(?:[{_LETTER}\d._%+-]{{1,64}}+|(?<!{_UNSPACED_LETTER}){_UNSPACED_LETTER}{{1,64}}+)"
+    rf"@{_LABEL}(?:(?!{_LAST_LABEL}|{_LETTER}++{_UNSPACED_LETTER}){_LABEL}){{0,7}}"
+    rf"(?:{_LETTER}{{2,24}}|{_UNSPACED_LETTER}{{2,24}})"
+)
 
 _IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
 
@@ -83,9 +108,15 @@ def _permute_characters(characters: Column, key: Column) -> Column:
 
 
 def _email(value: Column, key: Column) -> Column:
-    """All characters of the ``ALPHABETS`` change, but for the top-level domain."""
-    before_last_dot = "[" + "".join(f"{first}-{last}" for first, last in _RUNS) + r"](?=.*\.)"
-    return replace_matches(value, before_last_dot, _permute_characters(matches(value, before_last_dot), key))
+    """The local part and each label of the domain are permuted on their own. The top-level domain stays."""
+    changing = "[" + "".join(f"{first}-{last}" for first, last in _RUNS) + "]"
+    part_pattern = r"^[^@]++|[^@.]++(?=\.)"
+
+    def other_part(part: Column, index: Column) -> Column:
+        own_key = F.concat_ws("|", key, F.when(index == 0, "local").otherwise("domain"))
+        return replace_matches(part, changing, _permute_characters(matches(part, changing), own_key))
+
+    return replace_matches(value, part_pattern, F.transform(matches(value, part_pattern), other_part))
 
 
 def _luhn_remainder(digits: Column) -> Column:
@@ -95,6 +126,12 @@ def _luhn_remainder(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(digits), weighted), F.lit(0), lambda total, part: total + part) % 10
 
 
+def _leading_card(candidate: Column) -> Column:
+    """Four groups that are a card number on their own are taken for one, whatever short group follows."""
+    four_groups = F.regexp_replace(candidate, r"[ -]\d{1,3}$", "")
+    return F.when(_luhn_remainder(_numbers(four_groups, r"\d")) == 0, four_groups).otherwise(candidate)
+
+
 def _card(value: Column, key: Column) -> Column:
     """The first digit, which names the network, stays. The check digit is made anew."""
 
@@ -162,8 +199,8 @@ def _north_american_phone(value: Column, key: Column) -> Column:
 
 
 def _international_phone(value: Column, key: Column) -> Column:
-    """The first two digits, which tell the country or region, stay."""
-    later_digit = r"(?<!\+)(?<!\+\d)\d"
+    """The country code stays, or its first two digits if it has three, and so does a trunk prefix written as (0)."""
+    later_digit = r"(?<!\+)(?<!\+[2-689])(?!(?<=\()0\))\d"
     return replace_matches(value, later_digit, permute(_numbers(value, later_digit), _any_digit, key))
 
 
@@ -176,28 +213,12 @@ def _ip_address(value: Column, key: Column) -> Column:
     return replace_matches(value, r"\d+", permute(_numbers(value, r"\d+"), same_width, key))
 
 
-def _date(value: Column, key: Column) -> Column:
-    """Another day of the years 1900 to 2099, in the same notation."""
-    rows, columns = DAY_FACTORS
-    first_day = F.lit(FIRST_DAY).cast("date")
-
-    def read(notation: Column) -> Column:
-        return F.call_function("try_to_date", value, notation)
-
-    def write(day: Column, notation: Column) -> Column:
-        return F.call_function("date_format", day, notation)
-
-    def other_day(day: Column) -> Column:
-        pair = F.array(F.floor(day / columns), day % columns)
-        image = permute(pair, lambda _, index: between(0, F.lit(list(DAY_FACTORS))[index] - 1), key)
-        moved = F.date_add(first_day, let(image, lambda new: new[0] * columns + new[1]))
-        return F.when(day.between(0, rows * columns - 1), moved)
-
-    def rewrite(notation: Column) -> Column:
-        return write(let(F.datediff(read(notation), first_day), other_day), notation)
-
-    fitting = F.filter(F.lit(list(DATE_FORMATS)), lambda notation: write(read(notation), notation) == value)
-    return let(F.get(fitting, 0), rewrite)
+def _international_pattern() -> str:
+    """Digits are parted by one mark at most, or by a bracket, so a number ends where a sentence does."""
+    digit = r"(?:(?:[ .-]?\(|\)[ .-]?|[ .-])?\d)"
+    known = [rf"{code}(?: ?\(0(?=\)))?+{digit}{{{fewest},{most}}}" for code, (fewest, most) in PHONE_DIGITS.items()]
+    others = rf"(?!{'|'.join(map(str, PHONE_DIGITS))})[1-9]{digit}{{7,14}}"
+    return rf"\+(?:{'|'.join([*known, others])})(?![/-]\d){_END}"
 
 
 class Kind(NamedTuple):
@@ -215,19 +236,19 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Where two kinds match at the same place, the earlier one counts.
 KINDS = {
-    "email": Kind(r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
+    "email": Kind(_EMAIL, _email),
     "iban": Kind(_IBAN + _END, _iban, _leading_iban),
-    "card": Kind(r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + _END, _card),
+    "card": Kind(
+        r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|[ -]\d{6}[ -]\d{4,5})" + _END, _card, _leading_card
+    ),
     "ssn": Kind(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}" + _END, _social_security_number),
     "phone": Kind(
         r"(?:\+1[2-9]\d\d[2-9]\d{6}|(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4})" + _END,
         _north_american_phone,
     ),
-    "international_phone": Kind(r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![/-]\d)" + _END, _international_phone),
+    "international_phone": Kind(_international_pattern(), _international_phone),
     "ip_address": Kind(rf"{_OCTET}(?:\.{_OCTET}){{3}}" + _END, _ip_address),
-    "date": Kind(
-        rf"(?:\d{{4}}[/-]\d\d[/-]\d\d|(?:\d\d?[./]\d\d?[./]|{MONTH} \d\d?, |\d\d? {MONTH} )\d{{4}})(?!\d)", _date
-    ),
+    "date": Kind(DATE, date_pseudonym),
 }
 
 
@@ -239,11 +260,12 @@ def _rewritten(text: Column, kind: Column, overhang: Column) -> Column:
     return F.struct(text.alias("text"), kind.alias("kind"), overhang.alias("overhang"))
 
 
-def pseudonyms(text: Column, key: Column, kinds: Collection[str] = tuple(KINDS)) -> Column:
+def pseudonyms(text: Column, key: Column, kinds: Collection[str] = tuple(KINDS), day_first: bool = False) -> Column:
     """A struct: the pseudonymised ``text``, null if nothing is replaced, and the ``kinds`` replaced, in order."""
     if not kinds or not KINDS.keys() >= set(kinds):
         raise ValueError(f"choose one or more kinds of {list(KINDS)}")
-    chosen = {name: kind for name, kind in KINDS.items() if name in kinds}
+    dates = KINDS["date"]._replace(pseudonym=partial(date_pseudonym, day_first=day_first))
+    chosen = {name: kind for name, kind in (KINDS | {"date": dates}).items() if name in kinds}
     before_candidate = _START + "(?=(" + "|".join(kind.pattern for kind in chosen.values()) + "))"
 
     def judge(candidate: Column) -> Column:
@@ -288,17 +310,30 @@ def pseudonyms(text: Column, key: Column, kinds: Collection[str] = tuple(KINDS))
     return let(let(candidates, rewrite_all), outcome)
 
 
+def _hidden_key(spark: SparkSession, secret: str) -> Column:
+    """The key for a secret, as a literal that the session blanks out wherever it shows or logs a plan."""
+    pattern, redacted = f"{KEY_MARK}[0-9a-f]+", spark.conf.get(REDACTION_SETTING)
+    if pattern not in (redacted or ""):
+        spark.conf.set(REDACTION_SETTING, f"(?:{redacted})|{pattern}" if redacted else pattern)
+    return F.lit(KEY_MARK + hashlib.sha256(secret.encode()).hexdigest())
+
+
 def pseudonymise(
-    documents: DataFrame, key: str, kinds: Collection[str] = tuple(KINDS), report: str | None = None
+    documents: DataFrame,
+    key: str,
+    kinds: Collection[str] = tuple(KINDS),
+    report: str | None = None,
+    day_first: bool = False,
 ) -> DataFrame:
     """Every row with the valid values of ``kinds`` replaced, and if asked ``pseudonyms`` in the column ``report``.
 
+    A date such as 04/06/2020 stays linked with the 6th of April, or with the 4th of June if ``day_first``.
     Rows are handled one by one, whatever their id and length, so repeated rows stay repeated and no documents
     give no rows. A text without valid values is unchanged, also if null or empty, and so are other columns.
-    Whoever has ``key`` can undo the pseudonyms. It is part of the query plan, so guard plans and event logs too.
+    Whoever has ``key`` can undo the pseudonyms. The session is set to blank it out of the plans that it shows.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    finding = unused_name(documents, "finding")
-    judged = documents.withColumn(finding, pseudonyms(F.col("text"), F.lit(key), kinds))
+    finding, hidden = unused_name(documents, "finding"), _hidden_key(documents.sparkSession, key)
+    judged = documents.withColumn(finding, pseudonyms(F.col("text"), hidden, kinds, day_first))
     return rewrite_texts(judged, finding, lambda found: found["text"], report)

@@ -5,6 +5,7 @@ Every address, number, date and key here is made up for the test.
 
 import ipaddress
 import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.llm import feistel, pii, queries
 from tests.llm.building import documents, in_order, odd_rows, plan_steps, prose, sample_rows, texts_after
+from tests.llm.plain_pseudonyms import ALL_DAYS, PLAIN, key_for, other_days
 
 KEY = "made-up key"
 
@@ -148,6 +150,70 @@ def test_different_dates_never_share_a_pseudonym(spark):
     assert days[0] <= min(images) and max(images) <= days[-1]
 
 
+NOTATIONS = (
+    *("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%-d.%-m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%-m/%-d/%Y", "%-d/%-m/%Y"),
+    *("%m-%d-%Y", "%d-%m-%Y", "%B %-d, %Y", "%B %d, %Y", "%b %-d, %Y", "%-d %B %Y", "%d %B %Y", "%d %b %Y"),
+)
+
+
+@pytest.mark.parametrize("day_first", [False, True])
+def test_every_notation_follows_one_permutation_of_all_days(spark, day_first):
+    def read(text):
+        numeric = ["%d %m %Y", "%m %d %Y"] if day_first or "." in text else ["%m %d %Y", "%d %m %Y"]
+        for notation in ("%Y %m %d", *numeric, "%B %d %Y", "%b %d %Y", "%d %B %Y", "%d %b %Y"):
+            with suppress(ValueError):
+                return datetime.strptime(" ".join(re.findall(r"\w+", text)), notation).date()
+
+    images = other_days(key_for(KEY, "date"))
+    assert sorted(images.values()) == ALL_DAYS
+    assert all((day.day <= 12) == (image.day <= 12) for day, image in images.items())
+
+    days = [*ALL_DAYS[::397], ALL_DAYS[-1], date(2020, 6, 4), date(2023, 12, 27), date(2000, 2, 29)]
+    values = [[day.strftime(notation) for day in days] for notation in NOTATIONS]
+    for notation, own, (text, _) in zip(NOTATIONS, values, replaced(spark, map("|".join, values), day_first=day_first)):
+        assert [read(pseudonym) for pseudonym in text.split("|")] == [images[read(value)] for value in own]
+        assert "%b" in notation or all(map(is_date(notation.replace("%-", "%")), text.split("|")))
+
+
+def test_values_equal_their_plain_python_pseudonyms(spark):
+    values = {value: kind for value, (kind, _) in VALID.items() if kind in PLAIN}
+    expected = [(PLAIN[kind](value, key_for(KEY, kind)), [kind]) for value, kind in values.items()]
+    assert replaced(spark, values) == expected
+
+
+def test_a_value_ends_with_its_sentence_and_may_touch_text_without_spaces(spark):
+    surroundings = {
+        "+44 20 7946 0958": ["{}. 3 more", "{} 3 more", "({}) 3", "电话{}です"],
+        "+49 30 901820": ["{}. 3 more"],
+        "ada@example.com": ["{}.Next", "{}.next one", "邮箱{}请.ok"],
+        "ada@example.co.uk": ["{}.Next"],
+        "4111111111111111": ["卡号{}请"],
+        "4111 1111 1111 1111": ["{} 123"],
+        "203.0.113.45": ["IP是{}。", "アドレスは{}です"],
+        "09-03-2001": ["生于{}年"],
+    }
+    cases = [(value, frame) for value, frames in surroundings.items() for frame in frames]
+    found = replaced(spark, [text for value, frame in cases for text in (value, frame.format(value))])
+    for (value, frame), (alone, kinds), framed in zip(cases, found[::2], found[1::2], strict=True):
+        assert alone != value and framed == (frame.format(alone), kinds)
+
+
+def test_long_cards_trunk_prefixes_and_domains_stay_linked(spark):
+    notations = [
+        "6011 0000 0000 0000 001|+44 (0)20 7946 0958|+7 495 555-01-34",
+        "6011000000000000001|+442079460958|+74955550134",
+    ]
+    (one, kinds), (other, _), (ada, _), (bob, _) = replaced(spark, [*notations, "ada@example.org", "bob@example.org"])
+    assert re.sub(r"\(0\)|[ -]", "", one) == other and kinds == ["card", "international_phone", "international_phone"]
+    assert ada[3:] == bob[3:] != "@example.org"
+
+
+def test_the_key_is_blanked_out_of_the_plan(spark, capsys):
+    pii.pseudonymise(spark.range(1).select(F.col("id").cast("string").alias("text")), KEY).explain("extended")
+    shown = capsys.readouterr().out
+    assert "redacted" in shown and KEY not in shown and key_for(KEY, "")[-20:-1] not in shown
+
+
 def test_only_the_chosen_kinds_are_replaced(spark):
     ((text, kinds),) = replaced(spark, ["2001-03-09 203.0.113.45"], kinds=["ip_address"])
     assert text.startswith("2001-03-09 ") and kinds == ["ip_address"]
@@ -175,4 +241,6 @@ def test_job_leaves_no_personal_value_and_changes_nothing_else(spark, larger_dir
         assert found[doc_id].n_replaced == len(values)
         assert not any(value in found[doc_id].text for value in values)
         assert planted.sub("", found[doc_id].text) == planted.sub("", text)
+        for value, kind in zip(values, found[doc_id].kinds, strict=True):
+            assert PLAIN[kind](value, key_for(queries.TRIAL_KEY, kind)) in found[doc_id].text
     assert sum(row.n_replaced for row in found.values()) > 20
