@@ -12,9 +12,11 @@ _JOBS = (
     queries.jaccard_groups,
     queries.deduplicated_passages,
     queries.document_sketches,
+    queries.source_fingerprints,
     queries.pseudonymised_documents,
     queries.byte_bpe_round_trip,
     queries.packed_pieces,
+    queries.packed_conversations,
     queries.token_file_round_trip,
     queries.nearest_embeddings,
     queries.resampled_documents,

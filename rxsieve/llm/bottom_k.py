@@ -48,6 +48,23 @@ class BottomK:
         """
         return documents.withColumn("sketch", self.sketch(F.col("text")))
 
+    def compare_texts(self, rows: DataFrame, others: Sequence[str]) -> DataFrame:
+        """Every row with the ``fingerprint`` and ``distinct_shingles`` of its text, set against its ``others``.
+
+        Each of those names a further text column, such as another revision, and adds ``<name>_fingerprint``,
+        ``near_<name>`` and ``contained_in_<name>``. Columns of these names are replaced. Odd rows count as for
+        ``sketch`` and ``with_sketch``.
+        """
+        held = {name: unused_name(rows, f"sketch_{number}") for number, name in enumerate(["text", *others])}
+        own = F.col(held["text"])
+        figures = {"fingerprint": as_text(own), "distinct_shingles": self.distinct_shingles(own)}
+        for name in others:
+            figures[f"{name}_fingerprint"] = as_text(F.col(held[name]))
+            figures[f"near_{name}"] = self.resemblance(own, F.col(held[name]))
+            figures[f"contained_in_{name}"] = self.containment(own, F.col(held[name]))
+        sketched = rows.withColumns({sketch: self.sketch(F.col(name)) for name, sketch in held.items()})
+        return sketched.withColumns(figures).drop(*held.values())
+
     def merge(self, one: Column, other: Column) -> Column:
         """The sketch of the shingles of both."""
         return self._smallest(F.concat(one, other))

@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a data folder, with the settings used in production.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. Jobs whose output would be
-as large as the corpus return a digest of it per document, by which a run can be audited or compared with another.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``embeddings`` as Parquet. Some jobs
+return a digest of their output per document, by which a run can be audited or compared with another.
 """
 
 import logging
@@ -14,6 +14,7 @@ from rxsieve.functions.numeric import flag
 from rxsieve.llm import (
     byte_bpe,
     filter_audit,
+    instructions,
     jaccard_join,
     line_dedup,
     max_score,
@@ -25,7 +26,7 @@ from rxsieve.llm import (
     token_files,
     toxicity,
 )
-from rxsieve.llm.bottom_k import BottomK
+from rxsieve.llm.bottom_k import BottomK, as_text
 from rxsieve.llm.corpus import WORD, text_or_empty
 from rxsieve.llm.expressions import covered, matches
 from rxsieve.llm.tokenizing import TextEncoder, tokenize
@@ -39,6 +40,8 @@ STREAM_END_ID = 1
 LINE_RULE = line_dedup.LineRule(min_length=20, min_documents=3, keep_largest_id=True)
 SIMHASH = simhash.SimHashSettings(shingle_words=3, max_distance=2)
 SEQUENCE_LIMITS = packing.SequenceLimits(tokens=4096, segments=256, loss_tokens=4096)
+# Four conversations of average size, four fifths of them answers, fill a sequence in all three respects.
+INSTRUCTION_LIMITS = packing.SequenceLimits(tokens=4096, segments=4, loss_tokens=3328)
 SKETCHES = BottomK(k=128, shingle_words=5)
 TOXIC_FROM = 0.3
 
@@ -119,6 +122,18 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def packed_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    limits: packing.SequenceLimits = INSTRUCTION_LIMITS,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """All conversations packed under limits on tokens, segments and answer tokens, with ids and loss mask per piece."""
+    encoder = TextEncoder(spark, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), PACKING_END_ID)
+    pieces = instructions.conversation_pieces(spark.read.parquet(f"{data_dir}/conversations.parquet"), encoder, limits)
+    return packing.place_pieces(pieces, limits).withColumnRenamed("doc_id", "conv_id")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """Train the toxicity classifier and score every document, marking those that were held out."""
     scored = toxicity.with_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
@@ -142,6 +157,16 @@ def document_sketches(spark: SparkSession, data_dir: str, sketches: BottomK = SK
     return sketched.select("doc_id", "sketch", sketches.distinct_shingles(F.col("sketch")).alias("distinct_shingles"))
 
 
+def source_fingerprints(
+    spark: SparkSession, data_dir: str, part_by: str = "source", sketches: BottomK = SKETCHES
+) -> DataFrame:
+    """Per source, the fingerprint merged from those of all its documents, and its estimated distinct shingles."""
+    merged = sketches.merge_groups(sketches.with_sketch(read_documents(spark, data_dir)), [part_by])
+    sketch = F.col("sketch")
+    figures = {"fingerprint": as_text(sketch), "distinct_shingles": sketches.distinct_shingles(sketch)}
+    return merged.withColumns(figures).drop("sketch")
+
+
 def deduplicated_passages(
     spark: SparkSession, data_dir: str, rule: suffix_dedup.PassageRule = suffix_dedup.PassageRule()
 ) -> DataFrame:

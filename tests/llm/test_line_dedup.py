@@ -1,13 +1,14 @@
 """Line deduplication equals a count of every line in plain Python."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 
-from rxsieve.llm import line_dedup
+from rxsieve.llm import line_dedup, queries
 from rxsieve.llm.line_dedup import LineRule
-from tests.llm.building import documents, in_order, odd_rows, texts_after
+from tests.llm.building import documents, in_order, odd_rows, sample_rows, texts_after
 
 FOOTER = "All rights of this made-up page reserved"
 
@@ -81,3 +82,9 @@ def test_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert deduplicated(spark, []) == []
+
+
+def test_job_equals_the_plain_version(spark, larger_dir):
+    kept = plain_dedup(sample_rows(larger_dir), queries.LINE_RULE)
+    found = queries.deduplicated_lines(spark, larger_dir).select("doc_id", "kept_sha256").collect()
+    assert in_order(found) == [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in kept]
