@@ -26,12 +26,15 @@ def test_matches_equal_brute_force_with_a_hot_key_ties_and_nulls(spark, directio
         return [(rng.choice(keys), rng.choice(times), number) for number in range(count)]
 
     def match(key, time):
-        dated = ((sign * (time - then), -value, then) for own, then, value in history if own == key and then is not None)
+        dated = ((sign * (time - at), -value, at) for own, at, value in history if own == key and at is not None)
         near = [entry for entry in dated if (not allow_equal) <= entry[0] <= (999 if tolerance is None else tolerance)]
         return (min(near)[2], -min(near)[1]) if near else (None, None)
 
     rows, history = [*draw(400), ("unknown", 5, 400)], draw(200)
-    tables = literal_table(spark, rows, "k string, t long, n int"), literal_table(spark, history, "k string, u long, v int")
+    tables = (
+        literal_table(spark, rows, "k string, t long, n int"),
+        literal_table(spark, history, "k string, u long, v int"),
+    )
     joined = asof_join(*tables, "k", "t", "u", direction=direction, allow_equal=allow_equal, tolerance=tolerance)
     expected = [(key, time, n, *((None, None) if time is None else match(key, time))) for key, time, n in rows]
     assert sorted(joined.collect(), key=lambda row: row.n) == expected
