@@ -114,6 +114,7 @@ def test_the_saved_model_cut_short_gives_the_figures_of_its_row(spark, sample_di
     for row, report in ((rows[1], shortened), (rows[5], saved.metrics)):
         for name in ("true_positives", "false_positives", "f1_score", "pr_auc"):
             assert row[name] == pytest.approx(report[name])
+    assert sorted(trials.boosting_round_curve(spark, sample_dir, models_dir=str(tmp_path)).collect()) == rows
 
 
 def test_the_input_trial_judges_both_models_on_the_same_test_claims(spark, sample_dir, tmp_path):

@@ -15,6 +15,7 @@ from rxsieve.operators.models import boosted, forest, oversampling, sampling, se
 from rxsieve.operators.models.ensemble import EnsembleSettings, with_ensemble
 from rxsieve.operators.models.inputs import Scaling
 from rxsieve.operators.models.trees import Trees
+from rxsieve.plans import training
 from rxsieve.sources.folders import materialize
 from rxsieve.sources.tables import literal_table
 
@@ -202,6 +203,16 @@ def test_search_prefers_the_simplest_of_the_best(inputs, scaling):
     assert [(row.tree_count, row.max_depth) for row in rows if row.is_best] == [(1, 3)]
 
 
+@pytest.mark.parametrize("bound", [200, None])
+def test_the_search_job_learns_from_as_many_claims_as_it_is_told(spark, inputs, scaling, monkeypatch, bound):
+    fitted, fit = [], selection.fit_boosted
+    monkeypatch.setattr(training, "read_training_inputs", lambda *_: (inputs, scaling))
+    monkeypatch.setattr(selection, "fit_boosted", lambda *given: fitted.append(fit(*given)) or fitted[-1])
+    settings = replace(FEW_TREES, max_training_rows=bound, row_share=1.0)
+    training.boosted_parameter_search(spark, "nowhere", [(1, 1, 0.1)], settings)
+    assert fitted[0].trees.roots[0].cover == pytest.approx(bound or 0.8 * inputs.count(), abs=1)
+
+
 def test_a_tier_bound_belongs_to_the_lower_tier(spark):
     tiers = {-0.01: None, 0.0: "Low", 0.3: "Low", 0.5: "Medium", 0.6: "Medium", 0.8: "High"}
     tiers |= {1.01: "Critical", 1.2: None}

@@ -158,10 +158,10 @@ def test_large_batches_read_the_profiles_only_once(spark, tmp_path):
     keys = dict.fromkeys(("member_id", "prescriber_id", "pharmacy_id", "therapeutic_class"), number)
     many = spark.range(30_000).withColumns({**keys, "total_cost": F.lit(32.0)})
     Profiles(*[many] * 6).save(spark, str(tmp_path))
-    found = {}
+    batches, found = {remainder: many.where(F.col("id") % 30 == remainder).toArrow() for remainder in (0, 7)}, {}
 
     def look_up(remainder):
-        narrowed = narrowed_to(many.where(F.col("id") % 30 == remainder))
+        narrowed = narrowed_to(spark.createDataFrame(batches[remainder]))
         found[remainder] = [sorted(row.id for row in table.collect()) for table in vars(narrowed).values() if table]
 
     with Profiles.load(spark, str(tmp_path)).serving() as narrowed_to:
