@@ -21,7 +21,7 @@ MAX_PASSES = 1000
 
 
 def _one_pass(nodes: DataFrame, links: DataFrame, damping: float) -> tuple[DataFrame, float]:
-    """The stored nodes with ``stepped``, the right-hand side for their ``value``, and how far the two differ at most."""
+    """The stored nodes with ``stepped``, the right-hand side for their ``value``, and the largest difference."""
     offers = nodes.select("node", "value", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
     received = (
         links.join(offers.hint("shuffle_hash"), ["node", "slot"])
@@ -44,7 +44,8 @@ def smooth_over_links(nodes: DataFrame, links: DataFrame, damping: float, tolera
         raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
     degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
     start = {"slots": F.floor(F.col("degree") / LINKS_PER_SLOT) + 1, "value": F.col("own"), "before": F.col("own")}
-    state = materialize(nodes.select("node", "own").join(degrees, "node", "left").fillna(0, "degree").withColumns(start))
+    counted = nodes.select("node", "own").join(degrees, "node", "left").fillna(0, "degree")
+    state = materialize(counted.withColumns(start))
     if state.isEmpty():
         return state.select("node", "degree", F.col("own").alias("smoothed"))
 

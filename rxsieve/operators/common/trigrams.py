@@ -46,7 +46,7 @@ class TrigramIndex:
         return cls(spark.read.parquet(f"{folder}/postings"), spark.read.parquet(f"{folder}/counts"))
 
     def containing(self, texts: Iterable[str]) -> DataFrame:
-        """One row per distinct ``search_text`` and owner of a value that contains it literally. Null contains nothing."""
+        """One row per distinct ``search_text`` and owner of a value that contains it literally."""
         given = [(text,) for text in set(texts)]
         if len(given) > MAX_TEXTS:
             raise ValueError(f"search for at most {MAX_TEXTS} texts at once")

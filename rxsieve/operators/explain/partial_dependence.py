@@ -82,7 +82,9 @@ class _Curve:
         return changes[:-1].cumsum(axis=0)
 
 
-def _sum_steps(batches: Iterable[pa.RecordBatch], model: BoostedModel, curves: list[_Curve]) -> Iterator[pa.RecordBatch]:
+def _sum_steps(
+    batches: Iterable[pa.RecordBatch], model: BoostedModel, curves: list[_Curve]
+) -> Iterator[pa.RecordBatch]:
     sums, claims = [np.zeros((3, len(curve.steps))) for curve in curves], 0
     rows_at_once = max(1, MARGINS_AT_ONCE // max(len(curve.steps) for curve in curves))
     for part in (batch.slice(start, rows_at_once) for batch in batches for start in range(0, len(batch), rows_at_once)):
@@ -95,7 +97,7 @@ def _sum_steps(batches: Iterable[pa.RecordBatch], model: BoostedModel, curves: l
     for curve, (margin, probability, flagged) in zip(curves, sums, strict=True):
         steps = np.arange(len(margin))
         keys = {"feature": [curve.feature] * len(steps), "step": steps, "claims": np.full(len(steps), claims)}
-        yield pa.record_batch({**keys, "margin": margin, "probability": probability, "flagged": flagged.astype(np.int64)})
+        yield pa.record_batch({**keys, "margin": margin, "probability": probability, "flagged": flagged.astype(int)})
 
 
 def dependence_curves(

@@ -58,9 +58,9 @@ class Archive:
     def write(scored: DataFrame, prescribers: DataFrame, folder: str) -> None:
         """Store the claims and index them in a new folder."""
         claims = materialize(lookup(scored, prescribers.select("prescriber_id", "full_name"), "prescriber_id"))
-        writes = {key: partial(write_clustered, claims, f"{folder}/by_{key}", key, "claim_id") for key in PROVIDER_FIELDS}
-        writes["claim_id"] = partial(write_clustered, claims, f"{folder}/by_claim_id", "claim_id", bloom="claim_id")
-        values = _provider_values(claims, prescribers)
+        write, values = partial(write_clustered, claims), _provider_values(claims, prescribers)
+        writes = {key: partial(write, f"{folder}/by_{key}", key, "claim_id") for key in PROVIDER_FIELDS}
+        writes["claim_id"] = partial(write, f"{folder}/by_claim_id", "claim_id", bloom="claim_id")
         writes["providers"] = lambda: TrigramIndex.build(materialize(values), f"{folder}/providers")
         run_together(scored.sparkSession, writes)
 

@@ -58,7 +58,7 @@ def available_features(rows: DataFrame) -> list[str]:
 
 
 def model_inputs(features: DataFrame, *keep: str, names: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, and ``names`` or else the available features as doubles, with 0 for all that is not finite."""
+    """The ``keep`` columns, and ``names`` or else the available features as doubles; 0 where not finite."""
     types = dict(features.dtypes)
 
     def cleaned(name: str) -> str:
@@ -79,7 +79,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, inputs: DataFrame, names: Sequence[str] = ()) -> "Scaling":
-        """Measure ``names``, or else the available ``model_inputs``, in one pass. A constant one gets the deviation 0."""
+        """Measure ``names``, or else the available ``model_inputs``. A constant feature gets the deviation 0."""
         features = list(names) or available_features(inputs)
         moments = inputs.agg(*(F.expr(f"array(avg({name}), stddev_pop({name}))") for name in features)).first()
         means = [mean or 0.0 for mean, _ in moments]

@@ -26,13 +26,13 @@ def network_risk(scored: DataFrame, damping: float = DAMPING, tolerance: float =
     """
     totals = F.count("*").alias("claims"), F.sum("ensemble_score").alias("risk")
     triples = materialize(scored.groupBy(*(f"{kind}_id" for kind in KINDS)).agg(*totals))
-    parties = one_row_each("entity_kind", {kind: {"entity_id": F.col(f"{kind}_id"), "node": _node(kind)} for kind in KINDS})
+    parties = {kind: {"entity_id": F.col(f"{kind}_id"), "node": _node(kind)} for kind in KINDS}
     entities = materialize(
-        triples.select(parties, "claims", "risk")
+        triples.select(one_row_each("entity_kind", parties), "claims", "risk")
         .groupBy("entity_kind", "entity_id", "node")
         .agg(F.sum("claims").alias("claim_count"), (F.sum("risk") / F.sum("claims")).alias("own"))
     )
-    ends = [F.struct(_node(one).alias("node"), _node(other).alias("neighbour")) for one, other in permutations(KINDS, 2)]
+    ends = [F.struct(one.alias("node"), other.alias("neighbour")) for one, other in permutations(map(_node, KINDS), 2)]
     pairs = triples.select(F.inline(F.array(ends)), "claims").groupBy("node", "neighbour")
     links = materialize(pairs.agg(F.sum("claims").alias("weight")))
     return entities.join(smooth_over_links(entities, links, damping, tolerance), "node").select(

@@ -178,6 +178,8 @@ def signal_yield_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.signal_yield_by_type(*read_tables(spark, data_dir, "claims", "drug_reference", "class_diagnosis"))
 
 
-def network_risk_scores(spark: SparkSession, data_dir: str, scores_dir: str | None = None, **limits: float) -> DataFrame:
+def network_risk_scores(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, **limits: float
+) -> DataFrame:
     """Each member's, prescriber's and pharmacy's own mean risk, and their risk once that of their associates counts."""
     return associates.network_risk(read_scored(spark, data_dir, scores_dir), **limits)

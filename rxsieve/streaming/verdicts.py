@@ -74,7 +74,9 @@ def closed_fills(inbox: DataFrame) -> DataFrame:
     earlier = (
         day_ends.select(*MEMBER_DRUG, service_day().alias("day"), "claim_id", "days_supply", "event_time")
         .groupBy(MEMBER_DRUG)
-        .applyInPandasWithState(remember_last_fills, _HANDED_OVER, _MEMORY, "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(
+            remember_last_fills, _HANDED_OVER, _MEMORY, "append", GroupStateTimeout.EventTimeTimeout
+        )
         .withColumn("service_date", date_of(F.col("day")))
     )
     return held.where("copies > 0").unionByName(earlier, allowMissingColumns=True).drop("window", "copies", "day")

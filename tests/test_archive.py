@@ -78,7 +78,8 @@ def test_the_pages_show_the_same_from_the_index_as_from_a_scan(spark, folders, j
 
 
 def test_opening_a_claim_without_an_index_takes_two_passes_at_most(spark, folders):
-    assert rows_read(spark, lambda: dashboard.claim_detail(spark, folders[0], claim_id="C054321").collect()) < 2.01 * CLAIMS
+    read = rows_read(spark, lambda: dashboard.claim_detail(spark, folders[0], claim_id="C054321").collect())
+    assert read < 2.01 * CLAIMS
 
 
 def test_a_half_written_index_is_never_used(spark, folders):

@@ -33,7 +33,8 @@ def test_large_providers_in_any_order_of_deliveries(spark, tmp_path, order):
 
     claims = spark.range(90_000).select(
         "id",
-        *(drawn(name, values).cast("string").alias(name) for name, values in (("pharmacy_id", 2), ("member_id", 40_000))),
+        drawn("pharmacy", 2).cast("string").alias("pharmacy_id"),
+        drawn("member", 40_000).cast("string").alias("member_id"),
         F.floor(F.log2(drawn("prescriber", 5000) + 1)).cast("string").alias("prescriber_id"),
         F.date_add(F.lit("2024-11-01").cast("date"), drawn("day", 120).cast("int")).alias("service_date"),
         # Costs rise from delivery to delivery, so the median of medians would be far off.
@@ -47,7 +48,7 @@ def test_large_providers_in_any_order_of_deliveries(spark, tmp_path, order):
     assert summaries.read().agg(F.max(size)).first()[0] < 40_000
 
 
-def test_the_job_resumes_after_a_stop_and_answers_other_periods_without_the_claims(spark, odd_dir, tmp_path, monkeypatch):
+def test_the_job_resumes_after_a_stop_and_answers_other_periods_alone(spark, odd_dir, tmp_path, monkeypatch):
     claims = read_table(spark, odd_dir, "claims").toPandas()
     with stopped_after(monkeypatch, 5):
         mergeable_period_profiles(spark, odd_dir, str(tmp_path))
