@@ -1,11 +1,11 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-See Wang and Manning, "Baselines and Bigrams" (2012). Counts are not divided by a text's length, so an insult weighs
-as much in a long text as in a short one, and inflected or glued-on forms of a word share most of their features.
-Repeats add less and less, as in BM25: a text that dwells on a word stands out, but mere length cannot pile up a score.
+See Wang and Manning, "Baselines and Bigrams" (2012). Inflected or glued-on forms of a word share most of their
+features. Repeats add less and less, as in BM25. A text is scored in overlapping windows that cover all of it, and the
+worst one counts. So clean text around an insult can neither cancel it nor pile up a score of its own.
 
-Training makes two passes over all labelled texts. The first counts hashed n-grams per class, and keeps those whose
-counts clearly differ. The second turns each text into a short sparse vector of them for MLlib.
+Training counts hashed n-grams per class over all labelled texts, and keeps those whose counts clearly differ. A
+bounded sample of the texts then becomes sparse vectors of them, on which MLlib fits the weights.
 """
 
 import math
@@ -19,8 +19,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
+from rxsieve.functions.draws import DEFAULT_SEED, uniform
 from rxsieve.llm.batches import Batches, limit_batches, lists_of, map_stream, offsets_of
 from rxsieve.llm.corpus import ids_and_texts, text_or_empty
 from rxsieve.sources.folders import materialize, read_json, scratch_folder, write_json
@@ -44,8 +45,11 @@ class ToxicitySettings:
 
     By default that is the 1% level of significance and twice the rate in one class. The second demand keeps the
     vectors sparse in a large corpus, where even a slight lean of a common n-gram is significant.
-    ``max_features`` bounds the size of the model, and ``penalty`` is the L2 weight against the summed loss.
-    All repeats of an n-gram together add at most ``saturation`` times as much as its first occurrence.
+    With both at 0 every n-gram is a feature. Only ``hash_bits`` bounds the size of the model.
+
+    The weights are fitted on about ``max_fit_rows`` texts at most, with the L2 weight ``penalty`` against their summed
+    loss. All repeats of an n-gram together add at most ``saturation`` times as much as its first occurrence. A window
+    starts every ``window_step`` characters and is twice as long.
     """
 
     shortest: int = 3
@@ -53,18 +57,23 @@ class ToxicitySettings:
     hash_bits: int = 21
     min_evidence: float = 6.63
     min_ratio: float = math.log(2)
-    max_features: int = 65_536
+    max_fit_rows: int = 50_000
     smoothing: float = 2.0
     penalty: float = 2.0
     saturation: float = 5.0
+    window_step: int = 256
 
-    def hashed_ngrams(self, text: str) -> np.ndarray:
-        """The bucket of every n-gram of the lower-cased text, with single spaces around its words."""
+    def ngrams_by_length(self, text: str) -> list[np.ndarray]:
+        """Per length, the bucket of the n-gram at each place of the lower-cased, single-spaced text."""
         codes = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-32-le"), "<u4").astype(np.uint64)
         hashes = [codes * HASH_MULTIPLIER]
         for offset in range(1, self.longest):
             hashes.append((hashes[-1][:-1] ^ codes[offset:]) * HASH_MULTIPLIER)
-        return (np.concatenate(hashes[self.shortest - 1 :]) >> np.uint64(64 - self.hash_bits)).view(np.int64)
+        return [(own >> np.uint64(64 - self.hash_bits)).view(np.int64) for own in hashes[self.shortest - 1 :]]
+
+    def hashed_ngrams(self, text: str) -> np.ndarray:
+        """The bucket of every n-gram of the text."""
+        return np.concatenate(self.ngrams_by_length(text))
 
     def saturated(self, counts: np.ndarray) -> np.ndarray:
         """What n-grams count for that occur ``counts`` times in a text."""
@@ -73,7 +82,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are the intercept plus, for each of ``buckets``, saturated count x ratio x weight."""
+    """The log-odds of a window are the intercept plus, for each of ``buckets``, saturated count x ratio x weight."""
 
     settings: ToxicitySettings
     buckets: Sequence[int] = ()
@@ -91,23 +100,39 @@ class ToxicityModel:
         """Write the model as a new JSON file."""
         write_json(spark, path, asdict(self))
 
+    def _feature_at(self) -> np.ndarray:
+        """Each bucket's number among the features, or -1."""
+        numbers = np.full(1 << self.settings.hash_bits, -1, np.int32)
+        numbers[list(self.buckets)] = np.arange(len(self.buckets))
+        return numbers
+
     def features_of(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """Inside a task: for each text, the ascending numbers of its features, and their saturated counts."""
-        feature_at = np.full(1 << self.settings.hash_bits, -1, np.int32)
-        feature_at[list(self.buckets)] = np.arange(len(self.buckets))
+        feature_at = self._feature_at()
         found = (feature_at[self.settings.hashed_ngrams(text.as_py())] for text in texts)
         counted = (np.unique(features[features >= 0], return_counts=True) for features in found)
         return [(held, self.settings.saturated(counts)) for held, counts in counted]
 
+    def _worst_window(self, text: str, feature_at: np.ndarray, effects: np.ndarray) -> float:
+        """The highest log-odds of a window. Window n holds the n-grams that start in step n or n + 1 of the text."""
+        step, found = self.settings.window_step, [feature_at[own] for own in self.settings.ngrams_by_length(text)]
+        windows = max(1, (len(found[0]) - 1) // step)
+        places = [np.flatnonzero(features >= 0) for features in found]
+        in_steps = np.concatenate([at // step << 32 | features[at] for features, at in zip(found, places, strict=True)])
+        keys, counts = np.unique(np.concatenate([in_steps, in_steps + (1 << 32)]), return_counts=True)
+        evidence = np.bincount(keys >> 32, effects[keys & 0xFFFFFFFF] * self.settings.saturated(counts), windows + 1)
+        return self.intercept + evidence[1 : windows + 1].max()
+
     def score(self) -> Column:
         """The probability that the row's ``text`` is toxic."""
         effects = np.multiply(self.ratios, self.weights)
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            feature_at = self._feature_at()
             for texts in batches:
-                evidence = np.array([(effects[held] * counts).sum() for held, counts in self.features_of(texts)])
-                yield pa.array(np.exp(-np.logaddexp(0, -self.intercept - evidence)))
+                log_odds = np.array([self._worst_window(text.as_py(), feature_at, effects) for text in texts])
+                yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return probability(F.make_valid_utf8(text_or_empty()))
 
@@ -128,7 +153,7 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
         ids_and_texts(documents)
         .join(bitmaps, block == F.col("block"))
         .where(F.getbit("labelled", place) == 1)
-        .select("text", F.getbit("toxic", place).cast("int").alias("label"))
+        .select("doc_id", "text", F.getbit("toxic", place).cast("int").alias("label"))
     )
 
 
@@ -159,15 +184,15 @@ def _log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> Toxici
     chosen = (
         counts.withColumns({"evidence": 2 * sum(surprise), "ratio": log_rate["toxic"] - log_rate["clean"]})
         .where((F.col("evidence") >= settings.min_evidence) & (F.abs("ratio") >= settings.min_ratio))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(settings.max_features)
+        .select("bucket", "ratio")
         .toArrow()
+        .sort_by("bucket")
     )
     return ToxicityModel(settings, chosen["bucket"].to_pylist(), chosen["ratio"].to_pylist())
 
 
 def _scaled_vectors(examples: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each example's ``label`` and sparse ``features``, stored in the layout of MLlib's vectors and read as such."""
+    """The examples with sparse ``features``, stored in the layout of MLlib's vectors and read as such."""
     ratios = np.array(model.ratios)
 
     def vectorise(batches: Batches) -> Batches:
@@ -180,13 +205,25 @@ def _scaled_vectors(examples: DataFrame, model: ToxicityModel) -> DataFrame:
                 "indices": lists_of(offsets, indices),
                 "values": lists_of(offsets, ratios[indices] * np.concatenate(counts)),
             }
-            yield pa.record_batch({"label": batch["label"], "features": pa.record_batch(fields).to_struct_array()})
+            yield batch.select(["label", "weight"]).append_column("features", pa.record_batch(fields).to_struct_array())
 
     spark = examples.sparkSession
     path = f"{scratch_folder(spark)}/vectors"
-    layout = "label int, features struct<type: byte, size: int, indices: array<int>, values: array<double>>"
+    known = "label int, weight double"
+    layout = f"{known}, features struct<type: byte, size: int, indices: array<int>, values: array<double>>"
     map_stream(examples, vectorise, layout).write.parquet(path)
-    return spark.read.schema(StructType().add("label", IntegerType()).add("features", VectorUDT())).parquet(path)
+    return spark.read.schema(StructType.fromDDL(known).add("features", VectorUDT())).parquet(path)
+
+
+def _fit_sample(examples: DataFrame, clean: int, toxic: int, size: int) -> DataFrame:
+    """About ``size`` examples, or all if fewer. The rarer class gets up to half; ``weight`` undoes that."""
+
+    def rate(own: int, other: int) -> float:
+        return min(1.0, max(size / 2, size - other) / own)
+
+    own_rate = F.when(F.col("label") == 1, rate(toxic, clean)).otherwise(rate(clean, toxic))
+    drawn = examples.where(uniform(DEFAULT_SEED, "toxicity", "doc_id") <= own_rate)
+    return drawn.withColumn("weight", min(1.0, size / (clean + toxic)) / own_rate)
 
 
 def train_toxicity(
@@ -206,14 +243,18 @@ def train_toxicity(
     if not model.buckets:
         return replace(model, intercept=math.log(toxic / (count - toxic)))
 
-    vectors = _scaled_vectors(examples, model).coalesce(math.ceil(count / ROWS_PER_FIT_TASK))
+    size = min(count, settings.max_fit_rows)
+    vectors = _scaled_vectors(_fit_sample(examples, count - toxic, toxic, size), model)
     # Standardising would undo the scaling by the ratios.
-    fitted = LogisticRegression(regParam=settings.penalty / count, standardization=False, tol=1e-4).fit(vectors)
+    regression = LogisticRegression(
+        regParam=settings.penalty / size, weightCol="weight", standardization=False, tol=1e-4
+    )
+    fitted = regression.fit(vectors.coalesce(math.ceil(size / ROWS_PER_FIT_TASK)))
     return replace(model, weights=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row with the ``score`` of its whole text from 0 to 1, in place of any column of that name.
+    """Every row with the ``score`` of its text's worst window, from 0 to 1, in place of any column of that name.
 
     Only the text counts, so equal texts tie whatever their ids. A null text scores as an empty one, by the
     intercept. No documents give no rows.

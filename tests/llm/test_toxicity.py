@@ -5,8 +5,10 @@ The insults here are invented words, made up for the test.
 
 import math
 import os
+import random
 import shutil
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +68,38 @@ def test_repeats_raise_the_score_less_and_less(spark):
     settings = ToxicitySettings(saturation=2.0)
     one_ngram = ToxicityModel(settings, settings.hashed_ngrams("x").tolist(), [2.0], [0.5], intercept=-1.0)
     found = np.array(scores(spark, one_ngram, ["x " * count for count in (0, 1, 2, 4, 100_000)]))
-    np.testing.assert_allclose(np.log(found / (1 - found)), [-1, 0, 0.5, 1, 2], atol=1e-4)
+    # A window holds the n-gram 256 times at most.
+    np.testing.assert_allclose(np.log(found / (1 - found)), [-1, 0, 0.5, 1, 3 * 256 / 258 - 1], atol=1e-9)
+
+
+def score_plainly(model, text):
+    def bucket(ngram):
+        value = 0
+        for character in ngram:
+            value = (value ^ ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> 43
+
+    effects = dict(zip(model.buckets, np.multiply(model.ratios, model.weights), strict=True))
+    spaced, scores_of_windows = f" {' '.join((text or '').lower().split())} ", []
+    for start in range(0, max(1, len(spaced) - 2 - 256), 256):
+        places = ((at, at + size) for size in (3, 4, 5) for at in range(start, start + 512) if at + size <= len(spaced))
+        counts = Counter(bucket(spaced[first:end]) for first, end in places)
+        log_odds = model.intercept + sum(effects.get(key, 0) * 6 * count / (count + 5) for key, count in counts.items())
+        scores_of_windows.append(1 / (1 + math.exp(-log_odds)))
+    return max(scores_of_windows)
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    at_the_edges = ["x" * length + " snorgle" for length in (*range(245, 260), *range(500, 515), *range(757, 765))]
+    texts = [None, "", "É😀", f"{prose(1, 400)} ZUMPISH\n{prose(2, 300)} blurfhead snorgle", *at_the_edges]
+    assert scores(spark, model, texts) == pytest.approx([score_plainly(model, text) for text in texts])
+
+
+def test_a_bounded_fit_keeps_every_feature_and_still_finds_the_insults(spark, model):
+    labels = literal_table(spark, LABELS, "doc_id long, toxic int")
+    bounded = toxicity.train_toxicity(documents(spark, EXAMPLES), labels, ToxicitySettings(max_fit_rows=100))
+    assert (bounded.buckets, bounded.ratios) == (model.buckets, model.ratios) and bounded.weights != model.weights
+    assert [score >= 0.3 for score in scores(spark, bounded, [*INSULTS, prose(1000, 60)])] == [True] * 3 + [False]
 
 
 def test_dropping_keeps_odd_rows_and_all_columns(spark, model):
@@ -120,10 +153,28 @@ def test_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark
     assert 2 * hits / (2 * hits + tested.count((0, 1)) + tested.count((1, 0))) >= 0.6
 
 
-def test_a_few_thousand_labels_are_enough_for_an_f1_of_93_percent(spark):
+@pytest.fixture(scope="module")
+def well_trained(spark):
+    """A model of a few thousand labels, and the labelled documents that it has not seen, with their scores."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    held_out = queries.toxicity_scores(spark, folder).where("held_out")
-    labelled = held_out.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    tested = [tuple(row) for row in labelled.select("toxic", "predicted").collect()]
+    learned, labels = queries.toxicity_model(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = queries.read_documents(spark, folder).where(queries.is_held_out()).join(labels, "doc_id")
+    return learned, sorted(toxicity.with_toxicity(held_out, learned).collect())
+
+
+def test_a_few_thousand_labels_are_enough_for_an_f1_of_93_percent(well_trained):
+    tested = [(row.toxic, row.score >= 0.3) for row in well_trained[1]]
     hits = tested.count((1, 1))
     assert 2 * hits / (2 * hits + tested.count((0, 1)) + tested.count((1, 0))) >= 0.93
+
+
+def test_ten_thousand_clean_words_neither_hide_a_toxic_passage_nor_make_one(spark, well_trained):
+    (learned, held_out), rng = well_trained, random.Random(1)
+    clean, mixed = [], []
+    for caught in (row for row in held_out if row.toxic and row.score >= 0.3):
+        alike = [row.text for row in held_out if not row.toxic and row.lang == caught.lang]
+        words, place = " ".join(rng.sample(alike, len(alike))).split()[:10_000], rng.randrange(10_000)
+        clean.append(" ".join(words))
+        mixed.append(" ".join([*words[:place], caught.text, *words[place:]]))
+    assert np.mean(np.array(scores(spark, learned, mixed)) >= 0.3) >= 0.9
+    assert max(scores(spark, learned, clean)) < 0.3
