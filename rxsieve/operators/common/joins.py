@@ -15,6 +15,11 @@ MAX_HASHED_ROWS_PER_TASK = 250_000
 # Up to this many keys are named in a scan's filter. Beyond it few pages could be skipped anyway.
 MAX_NAMED_KEYS = 500
 
+# A Bloom filter lets about one stranger in a hundred through, until it has reached its greatest size.
+KEYS_PER_FILTER_WORD = 4
+BITS_PER_KEY = 4
+MAX_FILTER_WORDS = 2_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, at_most: int | None = None
@@ -43,6 +48,20 @@ def named_in(wanted: DataFrame, key: str) -> Column | None:
     return F.col(key).isin(set(values) - {None}) | F.col(key).isNull() if len(values) <= MAX_NAMED_KEYS else None
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` the stored table ``wanted`` has, and some others. Run before a join of wide rows.
+
+    No row is shuffled: they are tested against a Bloom filter, a broadcast table of at most ``MAX_FILTER_WORDS`` longs.
+    """
+    word_count = min(wanted.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    word, bits = F.pmod(F.xxhash64(key), F.lit(word_count)), F.lit(0)
+    for place in (F.shiftright(F.hash(key), 6 * number).bitwiseAND(63) for number in range(BITS_PER_KEY)):
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 class KeyedTable:
     """A stored table, clustered by its ``keys``, in which batch after batch looks up some rows.
 

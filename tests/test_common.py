@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import double_array
 from rxsieve.functions.numeric import money_sum
-from rxsieve.operators.common import ordered, ranks
+from rxsieve.operators.common import joins, ordered, ranks
 from rxsieve.operators.common.components import component_roots
-from rxsieve.operators.common.joins import lookup
+from rxsieve.operators.common.joins import lookup, probably_in
 from rxsieve.operators.common.neighbours import nearest_neighbours
 from rxsieve.operators.common.search import with_place_among
 from rxsieve.sources.folders import materialize
 from rxsieve.sources.tables import literal_table
+from tests.comparing import physical_plan
 
 
 def skewed_rows(count):
@@ -155,3 +156,14 @@ def test_a_top_list_too_long_for_one_task_is_the_same_list(spark, monkeypatch):
     monkeypatch.setattr(ranks, "MAX_GATHERED_ROWS", 10)
     spread_out = ranks.top_rows(rows, [-F.col("score"), "id"], 20, "rank")
     assert (spread_out.dtypes, sorted(spread_out.collect())) == (gathered.dtypes, sorted(gathered.collect()))
+
+
+@pytest.mark.parametrize("most_words, most_strangers", [(joins.MAX_FILTER_WORDS, 400), (10, 20_000)])
+def test_the_bloom_filter_loses_no_row_even_when_full(spark, monkeypatch, most_words, most_strangers):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", most_words)
+    rows = spark.range(20_000).select("id", F.nullif("id", F.lit(0)).alias("key"))
+    passed = probably_in(rows, rows.where("id % 10 = 0"), "key")
+    wanted, strangers = passed.agg(F.count_if(F.col("id") % 10 == 0), F.count_if(F.col("id") % 10 != 0)).first()
+    assert wanted == 2000 and strangers <= most_strangers
+    assert "hashpartitioning(key" not in physical_plan(passed)
+    assert probably_in(rows, rows.limit(0), "key").isEmpty()
