@@ -31,7 +31,7 @@ from rxsieve.llm.corpus import ids_and_texts, row_key
 from rxsieve.llm.signature_trees import Components, build_tree, similar_sets
 from rxsieve.llm.words import folding, hash_each, split_words
 from rxsieve.operators.common.components import component_roots
-from rxsieve.operators.common.joins import lookup
+from rxsieve.operators.common.joins import lookup, probably_in
 from rxsieve.session import shuffle_partitions
 from rxsieve.sources.folders import materialize, scratch_folder, scratch_scope, store
 
@@ -174,7 +174,7 @@ def _contenders(prefixes: DataFrame, classes: DataFrame, settings: JaccardSettin
     return (
         described.join(classes.hint("merge"), "set_no", "semi")
         .join(_shared_rare_shingles(prefixes).hint("merge"), F.xxhash64("digest") == F.col("tag"), "left")
-        .select("set_no", "size", reach.alias("reach"), F.concat(found, "common").alias("tokens"))
+        .select("set_no", "row_key", "size", reach.alias("reach"), F.concat(found, "common").alias("tokens"))
         .where(_may_link(F.lit(0), settings))
     )
 
@@ -185,7 +185,7 @@ def _neighbourhoods(contenders: DataFrame) -> DataFrame:
     tokens = entries.groupBy("token").agg(F.min("set_no").alias("leader"), F.count("*").alias("holders"))
     led = lookup(entries, tokens.where("holders > 1").hint("merge"), "token", "inner")
     leaders = led.groupBy("set_no").agg(F.collect_set("leader").alias("leaders"))
-    return leaders.join(contenders, "set_no").select(F.explode("leaders").alias("leader"), "set_no", "size", "reach")
+    return leaders.join(contenders, "set_no").withColumn("leader", F.explode("leaders")).drop("leaders", "tokens")
 
 
 class _Index(NamedTuple):
@@ -206,8 +206,7 @@ def _index(documents: DataFrame, settings: JaccardSettings) -> _Index:
         firsts = F.min("row_no").alias("set_no"), F.min("row_key.doc_id").alias("class_id")
         classes = store(rows.where("size > 0").groupBy("digest", "size").agg(*firsts), f"{folder}/classes")
         members = store(_neighbourhoods(materialize(_contenders(prefixes, classes, settings))), f"{folder}/members")
-    wanted = rows.select("row_key", F.col("row_no").alias("set_no")).join(members.select("set_no").distinct(), "set_no")
-    their_texts = materialize(texts.join(materialize(wanted), "row_key").select("set_no", "text"))
+    their_texts = materialize(probably_in(texts, members, "row_key"))
     classified = lookup(rows.select("row_key.doc_id", "size", "digest"), classes.drop("size").hint("merge"), "digest")
     return _Index(classified, classes, members, their_texts)
 
@@ -240,8 +239,8 @@ def _links(index: _Index, members: DataFrame, cells: Column, settings: JaccardSe
     that connect different roots are looked for.
     """
     kept = [name for name in ("leader", "set_no", "root") if name in members.columns]
-    texts = index.texts.dropDuplicates(["set_no"]).hint("merge")
-    placed = members.select(*kept, cells.alias("cell")).join(texts, "set_no").withColumn("cell", F.explode("cell"))
+    texts = index.texts.dropDuplicates(["row_key"]).hint("merge")
+    placed = members.join(texts, "row_key").select(*kept, "text", F.explode(cells).alias("cell"))
     dealt = placed.repartition(shuffle_partitions(members.sparkSession), "leader", "cell")
     ordered = dealt.sortWithinPartitions("leader", "cell", "set_no")
     return map_stream(ordered, partial(_traverse_cells, settings=settings), "low long, high long, overlap long")
@@ -304,7 +303,7 @@ def _roots(index: _Index, settings: JaccardSettings) -> DataFrame:
     that are still outside have to meet all the others.
     """
     members, own = _with_block_counts(index.members, settings), _own_block("blocks")
-    with_next = F.array_distinct(F.array(own, (own + 1) % F.col("blocks")))
+    with_next = F.when(F.col("blocks") > 2, F.array(own, (own + 1) % F.col("blocks"))).otherwise(F.lit([0]))
     links = _links(index, members.withColumn("root", F.col("set_no")), with_next, settings)
     roots = component_roots(links, "low", "high")
     # In a ring of up to three blocks, each has met all the others.
