@@ -26,10 +26,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxsieve.llm.batches import Batches, lists_of, map_batches, map_stream, offsets_of
+from rxsieve.llm.batches import Batches, chunks, lists_of, map_batches, map_stream, offsets_of
 from rxsieve.llm.corpus import ids_and_texts, row_key
 from rxsieve.llm.signature_trees import Components, build_tree, similar_sets
-from rxsieve.llm.words import folding, hash_each, split_words
+from rxsieve.llm.words import hash_words, mix
 from rxsieve.operators.common.components import component_roots
 from rxsieve.operators.common.joins import lookup, probably_in
 from rxsieve.session import shuffle_partitions
@@ -42,8 +42,8 @@ SLICES = 256
 # A prefix is longer than it must be by one shingle in this many, so that chance matches alone keep no set in the race.
 SPARE_ONE_IN = 50
 
-# An odd number near 2^64 divided by the golden ratio, for multiplicative hashing.
-HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# So much text is shingled at once that the arrays stay in the processor's cache.
+BYTES_PER_STEP = 1 << 17
 
 LINKS_PER_BATCH = 10_000
 
@@ -75,22 +75,26 @@ class JaccardSettings:
         return F.ceil(F.sum(F.when(size.isNotNull(), F.least(share, F.lit(1.0))).otherwise(0.0)))
 
 
-def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
-    """Per text the ascending, distinct hashes of its shingles. Fewer words than ``length`` are one shingle."""
-    offsets, words = split_words(texts, folding())
+def _shingle_some(texts: list[bytes], length: int) -> Iterator[np.ndarray]:
+    offsets, words = hash_words(texts)
     # Zeros after each text keep its shingles from reaching into the next.
-    hashes = np.insert(hash_each(words, xxhash.xxh3_64_intdigest), np.repeat(offsets[1:], length - 1), 0)
-    shingles = hashes[: len(hashes) - length + 1].copy()
+    hashes = np.insert(words, np.repeat(offsets[1:], length - 1), 0)
+    shingles = hashes[: len(hashes) - length + 1]
     for place in range(1, length):
-        shingles ^= shingles >> np.uint64(32)
-        shingles *= HASH_MULTIPLIER
-        shingles += hashes[place : place + len(shingles)]
+        shingles = mix(shingles) + hashes[place : place + len(shingles)]
     starts = offsets[:-1] + np.arange(len(texts)) * (length - 1)
     for start, count in zip(starts.tolist(), np.diff(offsets).tolist(), strict=True):
         own = np.sort(shingles[start : start + max(count - length + 1, min(count, 1))])
         yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
 
 
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """Per text the ascending, distinct hashes of its shingles. Fewer words than ``length`` are one shingle."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    for first, end in chunks(offsets_of(list(map(len, encoded))), BYTES_PER_STEP):
+        yield from _shingle_some(encoded[first:end], length)
+
+
 def _buckets(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 

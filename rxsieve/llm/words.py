@@ -1,12 +1,21 @@
 """Splitting a batch of texts into words inside a task, without a Python object per word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from rxsieve.llm.batches import offsets_of
+from rxsieve.llm.corpus import WHITE_SPACE
+
+# An odd number near 2^64 divided by the golden ratio, for multiplicative hashing.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# Words up to this many bytes are hashed together, eight bytes at a time. The few longer ones go one by one.
+SHORT_WORD = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def folding(separators: bytes = b"") -> bytes:
@@ -30,3 +39,26 @@ def hash_each(values: pa.Array, digest: Callable[[bytes], int]) -> np.ndarray:
     encoded = values.dictionary_encode()
     distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(digest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of unsigned 64-bit numbers."""
+    return (values ^ values >> np.uint64(32)) * HASH_MULTIPLIER
+
+
+def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's words start, and a 64-bit hash of each. White space parts them, and A-Z are lower-cased."""
+    data = b" ".join([b"", *texts, b" " * 8]).translate(folding(WHITE_SPACE.encode()))
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    hashes, unfinished = mix(lengths.view(np.uint64)), slice(None)
+    for done in range(0, SHORT_WORD, 8):
+        part = eight_from[starts[unfinished] + done] & _FIRST_BYTES[np.minimum(lengths[unfinished] - done, 8)]
+        hashes[unfinished] = mix(mix(hashes[unfinished] + part))
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])), hashes
