@@ -1,11 +1,12 @@
 """Putting tables beside and below each other."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxsieve.functions.numeric import any_of
 from rxsieve.session import shuffle_partitions
 
 # A table with fewer rows than the first may well be broadcast. The second bounds one task's hash table.
@@ -15,6 +16,9 @@ MAX_HASHED_ROWS_PER_TASK = 250_000
 # Up to this many keys are named in a scan's filter. Beyond it few pages could be skipped anyway.
 MAX_NAMED_KEYS = 500
 
+# Parquet tests a page against each value of a list this short, but only against the range of a longer one.
+KEYS_PER_LIST = 10
+
 # A Bloom filter lets about one stranger in a hundred through, until it has reached its greatest size.
 KEYS_PER_FILTER_WORD = 4
 BITS_PER_KEY = 4
@@ -42,10 +46,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def named_in(wanted: DataFrame, key: str) -> Column | None:
-    """A filter for the values of ``key`` in ``wanted``, by which a scan can skip pages; None if they are too many."""
-    values = [value for (value,) in wanted.select(key).distinct().limit(MAX_NAMED_KEYS + 1).collect()]
-    return F.col(key).isin(set(values) - {None}) | F.col(key).isNull() if len(values) <= MAX_NAMED_KEYS else None
+def is_among(key: str, values: Collection) -> Column:
+    """A filter for these values of ``key``, null included, by which a scan skips the pages between them."""
+    known = sorted(set(values) - {None})
+    lists = [F.col(key).isin(known[start : start + KEYS_PER_LIST]) for start in range(0, len(known), KEYS_PER_LIST)]
+    return any_of([*lists, F.isnull(key)] if None in values else lists)
 
 
 def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -76,8 +81,9 @@ class KeyedTable:
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The rows whose keys ``wanted`` has. A null key matches a null key."""
         asked = wanted.select(self._keys).distinct()
-        if (is_named := named_in(wanted, self._keys[0])) is not None:
-            return lookup(self._table.where(is_named), asked, self._keys, "semi")
+        named = [value for (value,) in wanted.select(self._keys[0]).distinct().limit(MAX_NAMED_KEYS + 1).collect()]
+        if len(named) <= MAX_NAMED_KEYS:
+            return lookup(self._table.where(is_among(self._keys[0], named)), asked, self._keys, "semi")
         key = F.struct(*self._keys).cast(self._table.select(self._keys).schema.toNullable()).alias("_key")
         if self._resident is None:
             partitions = shuffle_partitions(wanted.sparkSession)

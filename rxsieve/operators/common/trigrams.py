@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.numeric import any_of
 from rxsieve.functions.text import fold_case
+from rxsieve.operators.common.joins import MAX_NAMED_KEYS, is_among
 from rxsieve.sources.folders import write_clustered
 from rxsieve.sources.tables import literal_table
 
@@ -53,9 +54,11 @@ class TrigramIndex:
         asked = literal_table(self.postings.sparkSession, given, "text string")
         folded = dict(asked.select("text", fold_case("text")).collect())
         grams = {text: [own[at : at + GRAM] for at in range(len(own) - GRAM + 1)] for text, own in folded.items()}
-        counts = dict(self.counts.where(F.col("gram").isin(set().union(*grams.values()))).collect())
+        gram, needed = F.col("gram"), set().union(*grams.values())
+        is_needed = is_among("gram", needed) if len(needed) <= MAX_NAMED_KEYS else gram.isin(needed)
+        counts = dict(self.counts.where(is_needed).collect())
 
-        gram, is_candidate = F.col("gram"), {}
+        is_candidate = {}
         for text, own in grams.items():
             rarest = min(own, key=lambda trigram: counts.get(trigram, 0), default=None)
             is_candidate[text] = gram == rarest if rarest else gram.startswith(folded[text])

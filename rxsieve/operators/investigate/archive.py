@@ -1,8 +1,8 @@
 """The scored archive, stored so that a lookup reads little more than the claims that it finds.
 
 Texts are searched among the providers, who are far fewer than their claims, through a trigram index. The claims are
-kept in three orders, by their id and by either provider, so those of one key lie on a few pages. Bloom filters on the
-claim ids let a text that is no id skip even those.
+kept three times, by their id and by either provider, so those of one key lie on a few pages of one folder. Bloom
+filters let a text that is no id skip even those.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,11 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsieve.operators.common.joins import lookup, named_in, stack
+from rxsieve.operators.common.buckets import BucketedTable
+from rxsieve.operators.common.joins import lookup, stack
 from rxsieve.operators.common.trigrams import TrigramIndex
+from rxsieve.operators.explain.text import main_reasons
 from rxsieve.operators.investigate.explorer import ClaimFilter
 from rxsieve.session import run_together
-from rxsieve.sources.folders import materialize, write_clustered
+from rxsieve.sources.folders import list_names, materialize
+from rxsieve.sources.tables import literal_table
 
 # The searched fields of either provider, under the claims' column that names that provider.
 PROVIDER_FIELDS = {"pharmacy_id": ["pharmacy_id"], "prescriber_id": ["prescriber_id", "full_name", "npi"]}
@@ -49,38 +52,45 @@ def _provider_values(claims: DataFrame, prescribers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Archive:
-    """The scored claims with their prescriber's name, once ``ordered_by`` each key, and the index of providers."""
+    """The index of ``providers``, and the ``tables``: the claims ``by_<key>``, and perhaps their main ``reasons``."""
 
-    ordered_by: dict[str, DataFrame]
+    tables: dict[str, BucketedTable]
     providers: TrigramIndex
 
     @staticmethod
-    def write(scored: DataFrame, prescribers: DataFrame, folder: str) -> None:
-        """Store the claims and index them in a new folder."""
+    def write(scored: DataFrame, prescribers: DataFrame, contributions: DataFrame | None, folder: str) -> None:
+        """Store the claims with their prescriber's name, and index them in a new folder."""
         claims = materialize(lookup(scored, prescribers.select("prescriber_id", "full_name"), "prescriber_id"))
-        write, values = partial(write_clustered, claims), _provider_values(claims, prescribers)
-        writes = {key: partial(write, f"{folder}/by_{key}", key, "claim_id") for key in PROVIDER_FIELDS}
-        writes["claim_id"] = partial(write, f"{folder}/by_claim_id", "claim_id", bloom="claim_id")
+        values = _provider_values(claims, prescribers)
+
+        def write(rows: DataFrame, name: str, *order: str) -> None:
+            BucketedTable.write(rows, f"{folder}/tables/{name}", *order)
+
+        writes = {key: partial(write, claims, f"by_{key}", key, "claim_id") for key in PROVIDER_FIELDS}
+        writes["claim_id"] = partial(write, claims, "by_claim_id", "claim_id")
         writes["providers"] = lambda: TrigramIndex.build(materialize(values), f"{folder}/providers")
+        if contributions is not None:
+            writes["reasons"] = lambda: write(materialize(main_reasons(contributions)), "reasons", "claim_id")
         run_together(scored.sparkSession, writes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Archive":
         """The archive that ``write`` stored."""
-        copies = {key: spark.read.parquet(f"{folder}/by_{key}") for key in ("claim_id", *PROVIDER_FIELDS)}
-        return cls(copies, TrigramIndex.load(spark, f"{folder}/providers"))
+        names = list_names(spark, f"{folder}/tables")
+        tables = {name: BucketedTable.load(spark, f"{folder}/tables/{name}") for name in names}
+        return cls(tables, TrigramIndex.load(spark, f"{folder}/providers"))
 
     def with_ids(self, claim_ids: Collection[str]) -> DataFrame:
         """The claims with exactly these ids."""
-        return self.ordered_by["claim_id"].where(F.col("claim_id").isin(set(claim_ids)))
+        claims = self.tables["by_claim_id"]
+        return claims.rows_for(literal_table(claims.spark, zip(claim_ids), "claim_id string"))
 
     def of_providers(self, key: str, texts: Collection[str], fields: Sequence[str] | None = None) -> DataFrame:
         """The claims whose provider ``key`` has any of ``texts`` in one of ``fields``, with those ``matches``."""
         hits = self.providers.containing(texts).where(F.col("field").isin(*fields or PROVIDER_FIELDS[key]))
         matches = F.collect_list(F.struct("search_text", "field")).alias("matches")
         found = materialize(hits.groupBy(F.col("provider_id").alias(key)).agg(matches))
-        claims, is_named = self.ordered_by[key], named_in(found, key)
-        return lookup(claims if is_named is None else claims.where(is_named), found, key, "inner")
+        return lookup(self.tables[f"by_{key}"].rows_for(found), found, key, "inner")
 
     def passing(self, filters: ClaimFilter) -> DataFrame:
         """The claims that pass an investigator's filters, looked up by the narrowest of the id filters that is set."""
@@ -89,7 +99,7 @@ class Archive:
         for key, text in (("prescriber_id", filters.prescriber_text), ("pharmacy_id", filters.pharmacy_text)):
             if text:
                 return filters.apply(self.of_providers(key, [text], [key]).drop("matches"))
-        return filters.apply(self.ordered_by["claim_id"])
+        return filters.apply(self.tables["by_claim_id"].all_rows())
 
     def search(self, texts: Collection[str]) -> DataFrame:
         """One row per distinct text and claim that has it as its id, or within one of its providers' fields.

@@ -134,12 +134,10 @@ def top_claims(scored: DataFrame, filters: ClaimFilter, count: int = 500) -> Dat
     return top_rows(filters.apply(scored).select(LIST_COLUMNS), _highest_score_first(), count, "list_rank")
 
 
-def claim_details(scored: DataFrame, contributions: DataFrame, filters: ClaimFilter) -> DataFrame:
-    """What the detail view shows of each claim that passes, with its ``explanation`` if it has been explained."""
-    selected = filters.apply(scored).select("claim_id", *DETAIL_COLUMNS)
-    by_id = ClaimFilter(min_score=None, claim_ids=filters.claim_ids)
-    explained = selected.join(text.main_reasons(by_id.apply(contributions)), "claim_id", "left")
-    return explained.select(*selected.columns, text.explanation().alias("explanation"))
+def claim_details(scored: DataFrame, reasons: DataFrame) -> DataFrame:
+    """What the detail view shows of each claim, with its ``explanation`` if ``text.main_reasons`` has any."""
+    explained = scored.select("claim_id", *DETAIL_COLUMNS).join(reasons, "claim_id", "left")
+    return explained.select("claim_id", *DETAIL_COLUMNS, text.explanation().alias("explanation"))
 
 
 def flagged_queue(scored: DataFrame, contributions: DataFrame, count: int = 200) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``scores_dir`` is the output folder of a training or scoring run, and ``explanations_dir`` that of
 ``explain_all_claims``. Without them the pages show the archived claims and contributions. ``index_dir`` is where
-``archive_search`` has indexed the claims; with it a job looks them up there instead of scanning them.
+``index_archive`` has indexed the claims; with it a job looks them up there instead of scanning them.
 """
 
 import logging
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rxsieve.operators.common.joins import stack
 from rxsieve.operators.evaluation import curves, metrics
 from rxsieve.operators.explain.reports import global_importance
+from rxsieve.operators.explain.text import main_reasons
 from rxsieve.operators.features.entities import prescriber_behaviour
 from rxsieve.operators.features.totals import PAIR_MEMBER, totals_by
 from rxsieve.operators.investigate import explorer, overview, prescribers
@@ -116,7 +117,11 @@ def claim_detail(
     if selection != EVERY_CLAIM:
         selected = materialize(selected)
     log.info("selected: %s", explorer.filter_stats(selected, EVERY_CLAIM).first().asDict())
-    return explorer.claim_details(selected, read_contributions(spark, data_dir, explanations_dir), selection)
+    if index_dir and not explanations_dir and (indexed := read_archive(spark, index_dir).tables.get("reasons")):
+        return explorer.claim_details(selected, indexed.rows_for(selected))
+    by_id = replace(EVERY_CLAIM, claim_ids=selection.claim_ids)
+    contributions = by_id.apply(read_contributions(spark, data_dir, explanations_dir))
+    return explorer.claim_details(selected, main_reasons(contributions))
 
 
 def claim_selection_stats(

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rxsieve.operators.common.joins import stack
 from rxsieve.operators.investigate.archive import Archive
-from rxsieve.plans.inputs import read_scored
+from rxsieve.plans.inputs import read_contributions, read_scored
 from rxsieve.sources.tables import read_table
 from rxsieve.sources.versions import current_version, job_output, require_version
 
@@ -18,22 +20,46 @@ def read_archive(spark: SparkSession, index_dir: str) -> Archive:
     return Archive.load(spark, require_version(spark, index_dir).folder)
 
 
+def _write_archive(scored: DataFrame, contributions: DataFrame | None, data_dir: str, index_dir: str | None) -> str:
+    spark = scored.sparkSession
+    with job_output(spark, index_dir, "archive") as output:
+        Archive.write(scored, read_table(spark, data_dir, "prescribers"), contributions, output.folder)
+    return output.root
+
+
+def index_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scores_dir: str | None = None,
+    explanations_dir: str | None = None,
+) -> DataFrame:
+    """Index the scored claims and their explanations for searches and drill-downs, and list the stored tables.
+
+    Other jobs take ``output_dir`` as their ``index_dir``. They go on using the last index until this one is complete.
+    """
+    contributions = read_contributions(spark, data_dir, explanations_dir)
+    index_dir = _write_archive(read_scored(spark, data_dir, scores_dir), contributions, data_dir, output_dir)
+    return stack(
+        *(
+            table.all_rows().agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+            for name, table in read_archive(spark, index_dir).tables.items()
+        )
+    )
+
+
 def archive_search(
     spark: SparkSession,
     data_dir: str,
     index_dir: str | None = None,
     texts: Sequence[str] = EXAMPLE_TEXTS,
     scores_dir: str | None = None,
-    reindex: bool = False,
 ) -> DataFrame:
     """Find claims by their id, or by part of a pharmacy id or of a prescriber's id, name or provider number.
 
-    The first search stores the scored claims and their index in ``index_dir``. Later ones read nothing else, until one
-    is told to ``reindex``. An index counts only once it is complete.
+    If ``index_dir`` holds no complete index yet, the scored claims are indexed there first, without explanations.
+    Later searches read nothing else.
     """
-    if index_dir is None or reindex or current_version(spark, index_dir) is None:
-        with job_output(spark, index_dir, "archive") as output:
-            prescribers = read_table(spark, data_dir, "prescribers")
-            Archive.write(read_scored(spark, data_dir, scores_dir), prescribers, output.folder)
-        index_dir = output.root
+    if index_dir is None or current_version(spark, index_dir) is None:
+        index_dir = _write_archive(read_scored(spark, data_dir, scores_dir), None, data_dir, index_dir)
     return read_archive(spark, index_dir).search(texts)

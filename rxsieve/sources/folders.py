@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -148,14 +148,18 @@ def publish(rows: DataFrame, path: str, drafts: str) -> None:
         raise FileExistsError(path)
 
 
-def write_clustered(rows: DataFrame, path: str, *order: Column | str, bloom: str | None = None) -> None:
+def write_clustered(
+    rows: DataFrame, path: str, *order: Column | str, bloom: str | None = None, folders: Sequence[str] = ()
+) -> None:
     """Write a new Parquet table in ``order`` and in small pages, so that a scan for a few keys skips the rest.
 
     With a Bloom filter on the column ``bloom``, a scan for values that it lacks reads next to no page at all.
+    ``folders`` names leading columns of the order that get a folder for each value.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     filtering = {f"parquet.bloom.filter.enabled#{bloom}": True, **BLOOM_OPTIONS} if bloom else {}
-    ordered.write.options(**filtering).option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
+    writer = ordered.write.partitionBy(*folders).options(**filtering)
+    writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
 
 
 def store_all(spark: SparkSession, folder: str, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.claims import service_day
 from rxsieve.functions.numeric import any_of
-from rxsieve.operators.common.joins import MAX_NAMED_KEYS, lookup
+from rxsieve.operators.common.joins import MAX_NAMED_KEYS, is_among, lookup
 from rxsieve.operators.common.ranks import top_per_group
 from rxsieve.operators.signals.refills import EARLY_REFILL_COLUMNS, MEMBER_DRUG, is_early, with_previous_fill
 from rxsieve.sources.folders import materialize, new_folder, scratch_scope
@@ -55,7 +55,7 @@ def standing_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _of_members_since(first_days: list[Row]) -> Column:
     members, since = {row.member_id for row in first_days}, min(row.first_day for row in first_days)
-    return F.col("member_id").isin(members) & (F.col("supply_end") >= since)
+    return is_among("member_id", members) & (F.col("supply_end") >= since)
 
 
 def _fills_reaching(fills: DataFrame, others: DataFrame) -> DataFrame:

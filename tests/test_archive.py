@@ -3,11 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from rxsieve.operators.common import buckets
+from rxsieve.operators.common.buckets import BucketedTable
 from rxsieve.operators.common.trigrams import TrigramIndex
 from rxsieve.operators.investigate.explorer import ClaimFilter
 from rxsieve.plans import dashboard
-from rxsieve.plans.search import archive_search, read_archive
+from rxsieve.plans.search import archive_search, index_archive, read_archive
 from rxsieve.sources.tables import literal_table
 from tests.building import claim, write_tables
 from tests.comparing import rows_read
@@ -26,8 +29,13 @@ def folders(spark, tmp_path_factory):
     ]
     names = {7: "Dr. Zoé Quux"}
     prescribers = [{"prescriber_id": f"DR{n:04}", "full_name": names.get(n), "npi": f"9{n:05}"} for n in range(2000)]
-    tables = {"claim_history": [row | SCORES for row in history], "prescribers": prescribers, "contributions": []}
-    archive_search(spark, write_tables(folder, tables), f"{folder}/index", texts=[])
+    reason = {"feature": "is_weekend", "raw_value": 1.0, "base_value": -3.0}
+    tables = {
+        "claim_history": [row | SCORES for row in history],
+        "prescribers": prescribers,
+        "contributions": [{"claim_id": f"C{n:06}", "contribution": n % 3, **reason} for n in range(1, CLAIMS, 2)],
+    }
+    index_archive(spark, write_tables(folder, tables), f"{folder}/index")
     return str(folder), f"{folder}/index"
 
 
@@ -44,6 +52,25 @@ def test_the_trigram_index_finds_every_part_of_every_value(spark, tmp_path):
     assert sorted(index.containing(texts).collect()) == sorted(expected)
 
 
+def test_a_lookup_opens_only_the_folders_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(buckets, "MAX_NAMED_KEYS", 3)
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 40))
+    BucketedTable.write(rows, str(tmp_path), "key", "id")
+    table, everything = BucketedTable.load(spark, str(tmp_path)), rows.collect()
+    assert sorted(table.all_rows().collect()) == everything and table.empty
+    for keys in ([], [7], [None, 99], range(5), range(-50, 50)):
+        found = table.rows_for(literal_table(spark, zip(keys), "key int"))
+        assert sorted(found.collect()) == [row for row in everything if row.key in keys]
+        assert len({Path(file).parent for file in found.inputFiles()}) <= len(keys)
+
+
+def test_scattered_ids_read_a_page_each_and_not_all_between_them(spark, folders):
+    wanted, found = [f"C{n:06}" for n in range(0, CLAIMS, 5000)], []
+    read = rows_read(spark, lambda: found.extend(read_archive(spark, folders[1]).with_ids(wanted).collect()))
+    assert sorted(row.claim_id for row in found) == wanted and read < CLAIMS / 4
+
+
 @pytest.mark.parametrize("text, matches", [("C054321", 1), ("ZOÉ", 50), ("é", 50), ("ph0996", 100), ("C05432", 0)])
 def test_an_id_or_a_rare_text_reads_a_small_part_of_the_archive_and_no_input_table(spark, folders, text, matches):
     found = []
@@ -79,7 +106,8 @@ def test_the_pages_show_the_same_from_the_index_as_from_a_scan(spark, folders, j
 
 def test_opening_a_claim_without_an_index_takes_two_passes_at_most(spark, folders):
     read = rows_read(spark, lambda: dashboard.claim_detail(spark, folders[0], claim_id="C054321").collect())
-    assert read < 2.01 * CLAIMS
+    contributions = CLAIMS / 2
+    assert read - contributions < 2.01 * CLAIMS
 
 
 def test_a_half_written_index_is_never_used(spark, folders):

@@ -101,19 +101,20 @@ def test_a_small_batch_reads_a_small_part_of_the_fills_despite_a_999_day_supply(
     assert_matches_definition(run(), "early_refills", str(tmp_path))
 
 
-def test_a_few_claims_read_a_small_part_of_the_profiles(spark, tmp_path):
+@pytest.mark.parametrize("wanted, share", [([77_777], 1 / 20), (range(10_000, 100_000, 5000), 1 / 4)])
+def test_a_few_claims_read_a_small_part_of_the_profiles(spark, tmp_path, wanted, share):
     number = F.col("id").cast("string")
     keys = dict.fromkeys(("member_id", "prescriber_id", "pharmacy_id", "therapeutic_class"), number)
     many = spark.range(100_000).withColumns({**keys, "total_cost": F.lit(32.0)})
     Profiles(*[many] * 6).save(spark, str(tmp_path))
-    claims, found = frame(spark, "claims", [claim("C", **dict.fromkeys(keys, "77777"))]), []
+    claims, found = frame(spark, "claims", [claim("C", **dict.fromkeys(keys, str(n))) for n in wanted]), []
 
     def look_up():
         with Profiles.load(spark, str(tmp_path)).serving() as narrowed_to:
             found.extend(row.id for table in vars(narrowed_to(claims)).values() if table for row in table.collect())
 
-    assert rows_read(spark, look_up) < 6 * 100_000 / 20
-    assert found == [77_777] * 6
+    assert rows_read(spark, look_up) < 6 * 100_000 * share
+    assert sorted(found) == sorted([*wanted] * 6)
 
 
 def test_a_batch_of_3000_claims_reads_only_their_neighbouring_fills(spark, tmp_path):
