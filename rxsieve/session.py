@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# Results depend on none of the settings below. These can only be made when the session starts.
+# Results depend on none of the settings below. These can only be made when the session starts. Without isolated
+# artifacts, a stream reuses the Python workers and the generated code of its session.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
