@@ -5,6 +5,7 @@ makes a further batch of its month.
 """
 
 import logging
+import uuid
 from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
@@ -25,9 +26,9 @@ log = logging.getLogger(__name__)
 
 
 class Delivery(NamedTuple):
-    """Files with their stamps, and by their first days the months of them that are merged and that are not yet."""
+    """The name of a stored list of files, and by their first days the months of them that are merged or not yet."""
 
-    files: dict[str, str]
+    name: str
     merged: list[str]
     pending: list[str]
 
@@ -43,6 +44,10 @@ def deliveries(links: MergedTable) -> list[Delivery]:
     return [Delivery(**noted) for noted in links.progress() or []]
 
 
+def _files_of(spark: SparkSession, folder: str, *listed: Delivery) -> DataFrame:
+    return spark.read.schema("path string, stamp string").parquet(*(f"{folder}/files/{one.name}" for one in listed))
+
+
 def _monthly_totals(claims: DataFrame, merged: Collection[str]) -> dict[str, DataFrame]:
     """The claims of each month that is not merged yet, as totals, under the name of the month's first day.
 
@@ -59,14 +64,15 @@ def _monthly_totals(claims: DataFrame, merged: Collection[str]) -> dict[str, Dat
     return {folder.removeprefix("month="): reader.parquet(f"{staged}/{folder}") for folder in folders}
 
 
-def _merge(links: MergedTable, data_dir: str, earlier: list[Delivery], delivery: Delivery) -> None:
+def _merge(links: MergedTable, data_dir: str, folder: str, earlier: list[Delivery], delivery: Delivery) -> None:
     """Merge each month of ``delivery`` that is not merged yet, and note it in the same atomic step."""
     with scratch_scope(links.spark):
-        claims = read_table(links.spark, data_dir, "claims", files=list(delivery.files))
+        paths = [path for path, _ in _files_of(links.spark, folder, delivery).toLocalIterator()]
+        claims = read_table(links.spark, data_dir, "claims", files=paths)
         totals = _monthly_totals(claims, delivery.merged)
         months = list(totals)
         for done, month in enumerate(months, 1):
-            now = Delivery(delivery.files, [*delivery.merged, *months[:done]], months[done:])
+            now = Delivery(delivery.name, [*delivery.merged, *months[:done]], months[done:])
             links.add(totals[month], progress=[one._asdict() for one in (*earlier, now)], is_merged=True)
 
 
@@ -79,15 +85,16 @@ def refresh_profiles_incrementally(spark: SparkSession, data_dir: str, output_di
     folder = output_dir or new_folder(spark, "profile-summaries")
     links, files = link_table(spark, folder), table_files(spark, data_dir, "claims")
     known = deliveries(links)
-    seen = {path: stamp for delivery in known for path, stamp in delivery.files.items()}
-    if changed := seen.items() - files.items():
-        log.warning("starting over: %d merged files have changed or gone, such as %s", len(changed), min(changed)[0])
+    if changed := _files_of(spark, folder, *known).subtract(files).first():
+        log.warning("starting over: merged files have changed or gone, such as %s", changed.path)
         links.start_over()
-        seen = {}
     elif known and known[-1].pending:
-        _merge(links, data_dir, known[:-1], known[-1])
-    if unseen := {path: stamp for path, stamp in files.items() if path not in seen}:
-        _merge(links, data_dir, deliveries(links), Delivery(unseen, [], []))
+        _merge(links, data_dir, folder, known[:-1], known[-1])
+    unseen = files.subtract(_files_of(spark, folder, *deliveries(links)))
+    if not unseen.isEmpty():
+        new = Delivery(uuid.uuid4().hex, [], [])
+        unseen.write.parquet(f"{folder}/files/{new.name}")
+        _merge(links, data_dir, folder, deliveries(links), new)
 
     with new_version(spark, folder) as output:
         output.notes["batches"] = [delivery.merged for delivery in deliveries(links)]

@@ -31,10 +31,10 @@ def _file_listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path)
 
 
-def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
-    """The paths of a table's files, each with a stamp of its size and time of change."""
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path`` of each of a table's files, with a ``stamp`` of its size and time of change."""
     listing = _file_listing(spark, _table_path(spark, data_dir, name))
-    return dict(listing.select("path", F.concat_ws("@", "length", F.unix_millis("modificationTime"))).collect())
+    return listing.select("path", F.concat_ws("@", "length", F.unix_millis("modificationTime")).alias("stamp"))
 
 
 def read_table(
