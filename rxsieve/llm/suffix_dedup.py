@@ -2,8 +2,8 @@
 
 Every window of ``min_words`` words is anchored at its minimiser: the short run of words in it with the smallest
 hash. Equal windows have their anchor at the same place, so only the suffixes at anchors are kept, about one in
-twenty, and of those only the ones whose first words occur more than once. They are sorted across the cluster, each
-is compared with its neighbour to extend the match to the right, and matches are then extended to the left.
+twenty, and of those only the ones whose first words occur more than once. They are bucketed by those words and
+sorted, each is compared with its neighbour to extend the match to the right, and matches are then extended to the left.
 
 The result is exact: it covers just the words that lie in a window which also occurs elsewhere.
 """
@@ -25,15 +25,20 @@ from rxsieve.llm.batches import Batches, map_batches, map_stream
 from rxsieve.llm.corpus import WORD, attach, rewrite_texts, row_key
 from rxsieve.llm.expressions import join_kept, keep_runs, let, matches, merged_spans, span
 from rxsieve.operators.common.joins import lookup
+from rxsieve.session import shuffle_partitions
 from rxsieve.sources.folders import materialize
 
 # The 64-bit FNV prime, for rolling word hashes into one.
 HASH_BASE = np.uint64(0x100000001B3)
 WINDOWS_PER_STEP = 16_384
 
+# More suffixes than this with the same first words are split over several buckets.
+SUFFIXES_PER_BUCKET = 512
+
 _PLACE = {"doc_id": pa.int64(), "text_hash": pa.int64(), "position": pa.int32()}
 _ANCHORS = pa.schema({**_PLACE, "seed": pa.int64(), "first_window": pa.int32(), "last_window": pa.int32()})
-_SUFFIXES = pa.schema({**_PLACE, "suffix": pa.binary(), "before": pa.binary()})
+_BUCKET = {"bucket": pa.int32(), "is_split": pa.bool_()}
+_SUFFIXES = pa.schema({**_PLACE, **_BUCKET, "suffix": pa.binary(), "before": pa.binary()})
 _MATCHES = pa.schema({**_PLACE, "end": pa.int32(), "is_later": pa.bool_(), "open_window": pa.binary()})
 
 
@@ -80,15 +85,16 @@ def _find_anchors(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
 
 
 def _shared_anchors(documents: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per ``row_key``, the ``anchors`` whose seed occurs more than once in the corpus."""
+    """Per ``row_key``, the ``anchors`` whose seed occurs more than once in the corpus, each with its bucket."""
     usable = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     texts = usable.select(row_key().alias("row_key"), F.col("text").cast("binary"))
     anchors = materialize(map_batches(texts, partial(_find_anchors, rule=rule), from_arrow_schema(_ANCHORS)))
-    repeated = anchors.groupBy("seed").count().where("count > 1").select("seed")
+    repeated, buckets = anchors.groupBy("seed").count().where("count > 1"), F.ceil(F.col("count") / SUFFIXES_PER_BUCKET)
+    bucket, is_split = F.hash("seed", F.pmod(F.xxhash64(*_PLACE), buckets)), (buckets > 1).cast("int")
     return materialize(
-        lookup(anchors, repeated, "seed", "semi")
+        lookup(anchors, repeated, "seed", "inner")
         .groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
-        .agg(F.collect_set(F.array("position", "first_window", "last_window")).alias("anchors"))
+        .agg(F.collect_set(F.array("position", "first_window", "last_window", bucket, is_split)).alias("anchors"))
     )
 
 
@@ -103,10 +109,10 @@ def _cut_suffixes(batches: Batches, rule: PassageRule) -> Batches:
         rows = []
         for text, finding in zip(batch["text"], batch["finding"].to_pylist(), strict=True):
             words = text.as_py().split()
-            for position, first_window, last_window in finding["anchors"]:
+            for position, first_window, last_window, bucket, is_split in finding["anchors"]:
                 suffix, before = words[position : last_window + rule.min_words], words[first_window:position][::-1]
                 context = {"position": position, "suffix": _spaced(suffix), "before": _spaced(before)}
-                rows.append(finding["row_key"] | context)
+                rows.append({**finding["row_key"], **context, "bucket": bucket, "is_split": bool(is_split)})
                 if len(rows) == WINDOWS_PER_STEP:
                     yield pa.RecordBatch.from_pylist(rows, _SUFFIXES)
                     rows = []
@@ -158,8 +164,8 @@ def _extend_matches(batch: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarra
         same_left = _classes(same_left, left[:, reach])
 
     run = np.cumsum(common < rule.seed_words)
-    touches_edge = (run == run[0]) | (run == run[-1])
-    return is_repeated, is_later, is_window & ~is_later & touches_edge[:, None]
+    may_go_on = (run == run[0]) | (run == run[-1]) | batch["is_split"].to_numpy(zero_copy_only=False)
+    return is_repeated, is_later, is_window & ~is_later & may_go_on[:, None]
 
 
 def _spans(batch: pa.RecordBatch, chosen: np.ndarray, rule: PassageRule, *, is_later: bool) -> pa.RecordBatch:
@@ -216,8 +222,9 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     anchored, finding = attach(documents, _shared_anchors(documents, rule), "inner")
     texts = anchored.select(F.col("text").cast("binary"), F.col(finding).alias("finding"))
     suffixes = map_stream(texts, partial(_cut_suffixes, rule=rule), from_arrow_schema(_SUFFIXES))
+    dealt = suffixes.repartition(shuffle_partitions(documents.sparkSession), "bucket")
     # The order has no ties, so a task that is run again cuts the same batches and leaves the same windows open.
-    suffix_array = suffixes.repartitionByRange("suffix", *_PLACE).sortWithinPartitions("suffix", *_PLACE)
+    suffix_array = dealt.sortWithinPartitions("suffix", *_PLACE)
     found = map_stream(suffix_array, partial(_compare_suffixes, rule=rule), from_arrow_schema(_MATCHES))
 
     words = span(F.col("position"), F.col("end"))

@@ -51,10 +51,19 @@ def test_fifty_words_are_a_passage_and_forty_nine_are_not(spark):
 
 
 @pytest.mark.parametrize(
-    "rule, vocabulary",
-    [(PassageRule(12, 3), 2), (PassageRule(6, 1), 4), (PassageRule(5, 5), 5), (PassageRule(20, 4), 99)],
+    "rule, vocabulary, per_bucket",
+    [
+        (PassageRule(12, 3), 2, 512),
+        (PassageRule(6, 1), 4, 512),
+        (PassageRule(5, 5), 5, 512),
+        (PassageRule(20, 4), 99, 512),
+        (PassageRule(20, 4), 99, 2),
+    ],
 )
-def test_matches_are_exact_however_suffixes_interleave_or_straddle_batches(spark, scattered, rule, vocabulary):
+def test_matches_are_exact_however_suffixes_interleave_or_straddle_batches_and_buckets(
+    spark, scattered, monkeypatch, rule, vocabulary, per_bucket
+):
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_BUCKET", per_bucket)
     rng, common = random.Random(vocabulary), prose(-1, 60, vocabulary).split()
 
     def text(seed):
