@@ -1,57 +1,74 @@
 """Exact top-k search by inner product with MaxScore (Turtle and Flood, 1995).
 
-Vectors are sparse lists of terms with integer weights of either sign. Each shard of them is indexed by term, in
-segments of ascending id. A term's bound is the most that it can add to a score. The weakest terms, which together
-cannot beat the current k-th score, are non-essential: only rows in the postings of the others are candidates, and
-the weak terms are probed for a candidate only while it can still win. The shards' lists are then merged.
-
-Queries meet shards in blocks, by a shuffle, so both sides may have any size.
+Vectors are sparse lists of terms with whole-number weights of either sign. They are indexed by term, in segments of
+ascending id. A term's bound is the most that it can add to a score. The weakest terms, which together cannot beat
+the current k-th score, are non-essential: only rows in the postings of the others are candidates, and the weak terms
+are probed for a candidate only while it can still win. The lists of all tasks are then merged.
+
+The index is built and stored once. Queries pass over it in blocks of bounded size, so no vector is shuffled again.
+A block visits the segments in growing waves and carries each query's k-th score along, so the later tasks start with
+a threshold and return next to nothing.
 """
 
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rxsieve.llm.batches import Batches, lists_of, map_stream, offsets_of
+from rxsieve.operators.common.ordered import scan_groups, sum_before
 from rxsieve.operators.common.ranks import top_per_group
-from rxsieve.session import shuffle_partitions
-from rxsieve.sources.folders import materialize
+from rxsieve.sources.folders import list_names, materialize, scratch_folder, store
+from rxsieve.sources.versions import new_version, require_version
+
+# A task holds one segment and one block of queries. Each has at most this many weights, and one vector more.
+WEIGHTS_PER_SEGMENT = 1_000_000
+WEIGHTS_PER_BLOCK = 2_000_000
+
+# The first segment that a task builds is this many times smaller. It gives the threshold that prunes the next.
+FIRST_SEGMENT_ONE_IN = 32
 
-# A task holds one shard and one block of queries, each with about this many weights.
-WEIGHTS_PER_SHARD = 1_000_000
+# Parquet is read many rows at a time, but never across files.
+SEGMENTS_PER_FILE = 4
 
-# Segments grow, so that a small first one gives the threshold that prunes the large ones.
-FIRST_SEGMENT = 512
-SEGMENT_GROWTH = 8
+# Each wave holds about this many times the segments of the one before.
+WAVE_GROWTH = 32
 
-_NO_THRESHOLD = -(2**62)
-_HITS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
+_LONG_LIMIT = 2**63
+_HITS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "overflow": pa.int32(), "score": pa.int64()})
 
 
 def quantise(embeddings: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
     """Dense vectors for ``top_k``: each dimension is one of the ``terms``, with the weight floor(scale * x).
 
-    A vector that is null or has a null or non-finite component is left out.
+    Weights stay doubles, which hold them exactly at any size. A vector that is null or has a null or non-finite
+    component is left out.
     """
+
+    def floor(x: Column) -> Column:
+        return F.rint(x) - (F.rint(x) > x).cast("int")
+
     vector = F.col(vector_column).cast("array<double>")
     finite = embeddings.where(F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False))))
     return finite.select(
         F.col(id_column).alias("id"),
         F.transform(vector, lambda _, dimension: dimension).alias("terms"),
-        F.transform(vector, lambda x: F.floor(x * scale)).alias("weights"),
+        F.transform(vector, lambda x: floor(x * scale)).alias("weights"),
     )
 
 
 class Postings(NamedTuple):
-    """One term's weights in a segment. A term that most rows have is stored for all, and needs no search."""
+    """One term's weights in a segment. A term that most rows have is held for all, and needs no search."""
 
     rows: np.ndarray | slice
     weights: np.ndarray
@@ -61,12 +78,14 @@ class Postings(NamedTuple):
     @classmethod
     def of(cls, rows: np.ndarray, weights: np.ndarray, size: int) -> "Postings":
         """From the ascending ``rows`` that have the term, among ``size`` rows."""
-        extremes = min(0, int(weights.min())), max(0, int(weights.max()))
+        lowest, highest = min(0, int(weights.min())), max(0, int(weights.max()))
+        fits = max(-lowest, highest) < _LONG_LIMIT
+        whole = weights.astype(np.int64) if fits else np.array(list(map(int, weights)), object)
         if 2 * len(rows) < size:
-            return cls(rows, weights, *extremes)
-        everywhere = np.zeros(size, np.int64)
-        everywhere[rows] = weights
-        return cls(slice(None), everywhere, *extremes)
+            return cls(rows, whole, lowest, highest)
+        everywhere = np.zeros(size, whole.dtype)
+        everywhere[rows] = whole
+        return cls(slice(None), everywhere, lowest, highest)
 
     def probe(self, rows: np.ndarray) -> np.ndarray:
         """The term's weight in each of ``rows``."""
@@ -82,36 +101,45 @@ class _Term(NamedTuple):
     postings: Postings
 
 
+def invert(vectors: pa.Table) -> pa.RecordBatch:
+    """Vectors of ascending id as one row of the index: their ``ids``, and term after term who has it and how much."""
+    term_lists = vectors["terms"].combine_chunks()
+    terms = term_lists.flatten().to_numpy()
+    order = np.argsort(terms, kind="stable")
+    distinct, starts = np.unique(terms[order], return_index=True)
+    columns = {
+        "ids": vectors["id"].to_numpy(),
+        "terms": distinct,
+        "starts": starts,
+        "rows": np.repeat(np.arange(len(vectors), dtype=np.int32), term_lists.value_lengths().to_numpy())[order],
+        "weights": vectors["weights"].combine_chunks().flatten().to_numpy()[order],
+    }
+    return pa.record_batch({name: lists_of(offsets_of([len(own)]), own) for name, own in columns.items()})
+
+
 class Segment:
-    """An inverted index over some vectors."""
-
-    def __init__(self, vectors: pa.Table) -> None:
-        self.ids = vectors["id"].to_numpy()
-        term_lists = vectors["terms"].combine_chunks()
-        terms, rows = term_lists.flatten().to_numpy(), term_lists.value_parent_indices().to_numpy()
-        weights = vectors["weights"].combine_chunks().flatten().to_numpy()
-        self.largest_weight = max(int(weights.max(initial=0)), -int(weights.min(initial=0)))
-        order = np.argsort(terms, kind="stable")
-        distinct, starts = np.unique(terms[order], return_index=True)
-        self.postings = {
-            term: Postings.of(rows[own], weights[own], len(self.ids))
-            for term, own in zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
-        }
-
-    def beating(self, query: dict[int, int], threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row of the index, ready to be searched."""
+
+    def __init__(self, row: pa.RecordBatch) -> None:
+        self.ids, terms, starts, rows, weights = (column.flatten().to_numpy() for column in row.columns)
+        parts = zip(terms.tolist(), np.split(rows, starts)[1:], np.split(weights, starts)[1:], strict=True)
+        self.postings = {term: Postings.of(*own, len(self.ids)) for term, *own in parts}
+        self.largest_weight = max(1, int(weights.max(initial=0)), -int(weights.min(initial=0)))
+
+    def beating(self, query: dict[int, int], threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the vectors that score above ``threshold``."""
-        if sum(map(abs, query.values())) * self.largest_weight >= -_NO_THRESHOLD:
-            raise OverflowError("these weights could make a score too large for a long")
         held = ((weight, self.postings[term]) for term, weight in query.items() if weight and term in self.postings)
         terms = [_Term(weight * (own.highest if weight > 0 else own.lowest), weight, own) for weight, own in held]
         terms.sort(key=attrgetter("bound"))
         ceilings = list(accumulate(term.bound for term in terms))
         weak = bisect_right(ceilings, threshold)
+        # Python's integers are slow, but never overflow.
+        exact = np.int64 if sum(map(abs, query.values())) * self.largest_weight < _LONG_LIMIT else object
 
         # Below a threshold of 0, even a row without any of the terms is a result.
-        scores, is_candidate = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), threshold < 0)
+        scores, is_candidate = np.zeros(len(self.ids), exact), np.full(len(self.ids), threshold < 0)
         for _, weight, essential in terms[weak:]:
-            scores[essential.rows] += weight * essential.weights
+            scores[essential.rows] += weight * essential.weights.astype(exact, copy=False)
             is_candidate[essential.rows] = True
         rows, scores = np.flatnonzero(is_candidate), scores[is_candidate]
 
@@ -120,80 +148,137 @@ class Segment:
             rows, scores = rows[competitive], scores[competitive]
             if not len(rows):
                 break
-            scores += terms[index].weight * terms[index].postings.probe(rows)
+            scores += terms[index].weight * terms[index].postings.probe(rows).astype(exact, copy=False)
         return self.ids[rows[scores > threshold]], scores[scores > threshold]
 
 
-def _segments(vectors: pa.Table) -> Iterator[Segment]:
-    ordered, start, size = vectors.sort_by("id"), 0, FIRST_SEGMENT
-    while start < ordered.num_rows:
-        yield Segment(ordered.slice(start, size))
-        start, size = start + size, size * SEGMENT_GROWTH
-
-
-def _best(segments: list[Segment], query: dict[int, int], k: int, excluded: int | None) -> list[tuple[int, int]]:
-    """The top ``k`` ids and scores. Ids ascend from segment to segment, so a later tie never gets in."""
-    ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-    for segment in segments:
-        new_ids, new_scores = segment.beating(query, int(scores[-1]) if len(scores) == k else _NO_THRESHOLD)
-        allowed = new_ids != excluded
-        ids, scores = np.append(ids, new_ids[allowed]), np.append(scores, new_scores[allowed])
-        top = np.lexsort((ids, -scores))[:k]
-        ids, scores = ids[top], scores[top]
-    return list(zip(ids.tolist(), scores.tolist(), strict=True))
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    weights = "array<double>" if dict(vectors.dtypes)["weights"] == "array<double>" else "array<long>"
+    types = {"id": "long", "terms": "array<long>", "weights": weights}
+    complete = vectors.select(*(F.col(name).cast(kind) for name, kind in types.items())).dropna()
+    return complete.groupBy("id").agg(F.max(F.struct("terms", "weights")).alias("vector")).select("id", "vector.*")
 
 
-def _one_per_id(vectors: DataFrame, weights_per_part: int) -> tuple[DataFrame, int]:
-    """The stored vectors, and how many parts they fill."""
-    vector = F.struct(F.col("terms").cast("array<long>"), F.col("weights").cast("array<long>"))
-    complete = vectors.select(F.col("id").cast("long"), "terms", "weights").dropna()
-    chosen = complete.groupBy("id").agg(F.max(vector).alias("vector")).select("id", "vector.*")
-    stored = materialize(chosen.toDF("id", "terms", "weights"))
-    weights = stored.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
-    return stored, math.ceil(weights / weights_per_part)
+def _build_segments(batches: Batches, weights_per_segment: int) -> Batches:
+    held, room = [], max(1, weights_per_segment // FIRST_SEGMENT_ONE_IN)
+    for batch in batches:
+        while batch.num_rows:
+            filled = offsets_of(batch["terms"].value_lengths().to_numpy() + 1)
+            taken = min(int(np.searchsorted(filled, room)), batch.num_rows)
+            held.append(batch[:taken])
+            batch, room = batch[taken:], room - filled[taken]
+            if room <= 0:
+                yield invert(pa.Table.from_batches(held))
+                held, room = [], weights_per_segment
+    if held:
+        yield invert(pa.Table.from_batches(held))
 
 
-def _own_part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+def write_index(vectors: DataFrame, folder: str, weights_per_segment: int = WEIGHTS_PER_SEGMENT) -> None:
+    """Index the vectors, which count as in ``top_k``, as a new version in ``folder``.
 
-
-def _every_part(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-
-def top_k(
-    queries: DataFrame,
-    vectors: DataFrame,
-    k: int,
-    *,
-    exclude_own_id: bool = False,
-    weights_per_shard: int = WEIGHTS_PER_SHARD,
+    As in a skip list, one segment in ``WAVE_GROWTH`` lies on a higher ``level`` than the others, and so on upwards.
+    """
+    distinct = _one_per_id(vectors).sortWithinPartitions("id")
+    weights = dict(distinct.dtypes)["weights"]
+    schema = f"ids array<long>, terms array<long>, starts array<long>, rows array<int>, weights {weights}"
+    segments = map_stream(distinct, partial(_build_segments, weights_per_segment=weights_per_segment), schema)
+    level = F.floor(F.log(float(WAVE_GROWTH), 2**32 / (F.shiftrightunsigned(F.xxhash64(F.col("ids")[0]), 32) + 1)))
+    writer = segments.withColumn("level", level).write.option("maxRecordsPerFile", SEGMENTS_PER_FILE)
+    with new_version(vectors.sparkSession, folder) as version:
+        writer.partitionBy("level").parquet(version.path("segments"))
+
+
+def _waves(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The index's levels from the top. Those that would hold less than a file for each core go together."""
+    if not any(name.startswith("level=") for name in list_names(spark, path)):
+        return []
+    index, level = spark.read.parquet(path), F.col("level")
+    files_per_core = len(index.inputFiles()) / spark.sparkContext.defaultParallelism
+    top = max(0, round(math.log(files_per_core, WAVE_GROWTH)))
+    chosen = [level >= top, *(level == lower for lower in reversed(range(top)))]
+    return [index.where(is_chosen).drop("level") for is_chosen in chosen]
+
+
+def _blocks(queries: DataFrame, weights_per_block: int) -> Iterator[pa.Table]:
+    """The queries, cut by a running sum of their sizes. Only one block is fetched at a time."""
+    spark, stored, size = queries.sparkSession, materialize(_one_per_id(queries)), F.size("terms") + 1
+    if stored.agg(F.zeroifnull(F.sum(size))).first()[0] <= weights_per_block:
+        yield stored.toArrow()
+        return
+    placed, path = scan_groups(stored, [], ["id"], {"block": sum_before(size)}), f"{scratch_folder(spark)}/blocks"
+    placed.withColumn("block", F.expr(f"block div {weights_per_block}")).write.partitionBy("block").parquet(path)
+    for name in list_names(spark, path):
+        if name.startswith("block="):
+            yield spark.read.schema(stored.schema).parquet(f"{path}/{name}").toArrow()
+
+
+def _search_segments(batches: Batches, block: Broadcast, known: Broadcast, k: int, exclude_own_id: bool) -> Batches:
+    """A task's best hits per query. A hit is its negated score and its id, and must come before the query's cutoff."""
+    ids, terms, weights = block.value["id"].to_pylist(), block.value["terms"], block.value["weights"]
+    cutoffs = {query_id: known.value.get(query_id, (math.inf, 0)) for query_id in ids}
+    best: dict[int, list[tuple[int, int]]] = {query_id: [] for query_id in ids}
+    for segment in (Segment(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows)):
+        for query_id, own_terms, own_weights in zip(ids, terms, weights, strict=True):
+            query = dict(zip(own_terms.values.to_pylist(), map(int, own_weights.values.to_pylist()), strict=True))
+            cutoff, excluded = cutoffs[query_id], query_id if exclude_own_id else None
+            can_win_a_tie = int(segment.ids[0]) < cutoff[1]
+            found, scores = segment.beating(query, -cutoff[0] - can_win_a_tie)
+            top = np.argsort(-scores, kind="stable")[: k + 1]
+            hits = zip((-scores[top]).tolist(), found[top].tolist(), strict=True)
+            best[query_id] = sorted(best[query_id] + [hit for hit in hits if hit < cutoff and hit[1] != excluded])[:k]
+            if len(best[query_id]) == k:
+                cutoffs[query_id] = best[query_id][-1]
+
+    def as_row(query_id: int, found: int, score: int) -> dict:
+        overflow = (score >= _LONG_LIMIT) - (score < -_LONG_LIMIT)
+        return {"query_id": query_id, "id": found, "overflow": overflow, "score": None if overflow else score}
+
+    rows = [as_row(query_id, found, -negated) for query_id, hits in best.items() for negated, found in hits]
+    yield pa.RecordBatch.from_pylist(rows, _HITS)
+
+
+def _search_block(queries: pa.Table, waves: list[DataFrame], k: int, exclude_own_id: bool, path: str) -> None:
+    """Store the block's ranked hits in ``path``. Each wave is merged with those before it."""
+    context = waves[0].sparkSession.sparkContext
+    block, best = context.broadcast(queries), None
+    for wave in waves:
+        last_hits = [] if best is None else best.where(F.col("rank") == k).dropna().collect()
+        known = context.broadcast({hit.query_id: (-hit.score, hit.id) for hit in last_hits})
+        work = partial(_search_segments, block=block, known=known, k=k, exclude_own_id=exclude_own_id)
+        hits = map_stream(wave, work, from_arrow_schema(_HITS))
+        both = hits if best is None else hits.unionByName(best.drop("rank"))
+        merged = top_per_group(both, ["query_id"], [F.desc("overflow"), F.desc("score"), "id"], k, "rank")
+        best = store(merged, path) if wave is waves[-1] else materialize(merged)
+        known.destroy()
+    block.destroy()
+
+
+def search_index(
+    queries: DataFrame, folder: str, k: int, *, exclude_own_id: bool = False, weights_per_block: int = WEIGHTS_PER_BLOCK
 ) -> DataFrame:
+    """``top_k`` among the vectors that ``write_index`` stored in ``folder``."""
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    spark, paths = queries.sparkSession, []
+    if waves := _waves(spark, require_version(spark, folder).path("segments")):
+        results = scratch_folder(spark)
+        for number, block in enumerate(_blocks(queries, weights_per_block)):
+            paths.append(f"{results}/{number}")
+            _search_block(block, waves, k, exclude_own_id, paths[-1])
+    too_large = F.raise_error(F.format_string("the score of %d for query %d is too large for a long", "id", "query_id"))
+    hits = spark.read.schema("query_id long, rank int, id long, score long").parquet(*paths)
+    return hits.withColumn("score", F.coalesce("score", too_large))
+
+
+def top_k(queries: DataFrame, vectors: DataFrame, k: int, *, exclude_own_id: bool = False) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank`` from 1, ``id``, ``score``.
 
-    Both tables have an ``id``, distinct ``terms`` and as many integer ``weights``; other columns are ignored. Ties go
+    Both tables have an ``id``, distinct ``terms`` and as many whole ``weights``; other columns are ignored. Ties go
     to the smaller id. A missing term weighs 0, so vectors may have any length, and an empty one scores 0. Rows with
     a null in these columns take no part. Of rows with the same id the greatest vector stands for all. An empty table
-    gives no rows. Weights whose products could overflow a long are an error.
+    gives no rows. Scores are exact for weights of any size; only one that is returned has to fit a long.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        segments, hits = list(_segments(shard)), []
-        for query_id, terms, weights in zip(block["id"].to_pylist(), block["terms"], block["weights"], strict=True):
-            query = dict(zip(terms.values.to_pylist(), weights.values.to_pylist(), strict=True))
-            best = _best(segments, query, k, query_id if exclude_own_id else None)
-            hits += ({"query_id": query_id, "id": found, "score": score} for found, score in best)
-        return pa.Table.from_pylist(hits, _HITS)
-
-    (asking, blocks), (offered, shards) = (_one_per_id(table, weights_per_shard) for table in (queries, vectors))
-    sides = (
-        asking.select("*", _own_part(blocks).alias("block"), _every_part(shards).alias("shard")),
-        offered.select("*", _every_part(blocks).alias("block"), _own_part(shards).alias("shard")),
-    )
-    tasks = shuffle_partitions(vectors.sparkSession)
-    by_block, by_shard = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in sides)
-    hits = by_block.cogroup(by_shard).applyInArrow(search, from_arrow_schema(_HITS))
-    merged = top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank")
-    return merged.select("query_id", "rank", "id", "score")
+    folder = f"{scratch_folder(vectors.sparkSession)}/index"
+    write_index(vectors, folder)
+    return search_index(queries, folder, k, exclude_own_id=exclude_own_id)

@@ -4,9 +4,11 @@ import math
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rxsieve.llm import max_score
+from rxsieve.llm.queries import nearest_embeddings
 from rxsieve.sources.tables import literal_table
 
 VECTORS = "id long, terms array<long>, weights array<long>"
@@ -33,17 +35,39 @@ def sparse_vectors(rng, count, weights):
     }
 
 
+def searched(spark, folder, queries, vectors, k, weights_per_segment, **options):
+    max_score.write_index(table(spark, vectors), f"{folder}/index", weights_per_segment)
+    return sorted(max_score.search_index(table(spark, queries), f"{folder}/index", k, **options).collect())
+
+
 @pytest.mark.parametrize(
-    "weights, k, weights_per_shard", [(range(1, 30), 5, 10**6), (range(-9, 10), 3, 8000), ((-1, 0, 1), 12, 150)]
+    "weights, k, weights_per_part", [(range(1, 30), 5, 10**6), (range(-9, 10), 3, 8000), ((-1, 0, 1), 12, 150)]
 )
-def test_results_are_exact_with_signs_ties_and_copies(spark, weights, k, weights_per_shard):
+def test_results_are_exact_with_signs_ties_and_copies(spark, tmp_path, weights, k, weights_per_part):
     rng = random.Random(k)
-    vectors = sparse_vectors(rng, 3000 if weights_per_shard > 150 else 300, weights)
+    vectors = sparse_vectors(rng, 3000 if weights_per_part > 150 else 300, weights)
     vectors |= dict.fromkeys(list(vectors)[::3], {1: 1, 2: 1})
     queries = dict(rng.sample(sorted(vectors.items()), 40)) | {10**6: {1: -5, 2: -5, 3: -5}, 10**6 + 1: {9999: 1}}
-    options = {"exclude_own_id": True, "weights_per_shard": weights_per_shard}
-    found = max_score.top_k(table(spark, queries), table(spark, vectors), k, **options)
-    assert sorted(found.collect()) == plain_top_k(queries, vectors, k, exclude_own_id=True)
+    options = {"exclude_own_id": True, "weights_per_block": weights_per_part}
+    found = searched(spark, tmp_path, queries, vectors, k, weights_per_part, **options)
+    assert found == plain_top_k(queries, vectors, k, exclude_own_id=True)
+
+
+def test_vectors_are_stored_once_and_later_waves_return_few_hits(spark, tmp_path, monkeypatch, scattered, configure):
+    rng, merged, merge = random.Random(7), [], max_score.top_per_group
+    vectors = sparse_vectors(rng, 3000, range(-3, 4))
+    vectors |= dict.fromkeys(list(vectors)[::3], {1: 3, 2: 3})
+    queries = dict(rng.sample(sorted(vectors.items()), 10))
+    configure({"spark.sql.files.maxPartitionBytes": "8m"})
+    monkeypatch.setattr(max_score, "WAVE_GROWTH", 4)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(max_score, "top_per_group", lambda *given: merged.append(given[0].count()) or merge(*given))
+
+    assert searched(spark, tmp_path, queries, vectors, 5, 60) == plain_top_k(queries, vectors, 5)
+    index = spark.read.parquet(f"{tmp_path}/index")
+    assert sorted(key for (ids,) in index.select("ids").collect() for key in ids) == sorted(vectors)
+    without_cutoffs = 5 * len(queries) * index.where("level = 0").rdd.getNumPartitions()
+    assert len(merged) > 1 and merged[-1] < without_cutoffs / 3
 
 
 def test_a_weak_term_is_probed_only_for_competitive_rows(monkeypatch):
@@ -52,7 +76,8 @@ def test_a_weak_term_is_probed_only_for_competitive_rows(monkeypatch):
     vectors += [{"id": key, "terms": [0, 1], "weights": [2, weight]} for key, weight in rare.items()]
     probed, probe = [], max_score.Postings.probe
     monkeypatch.setattr(max_score.Postings, "probe", lambda own, rows: probed.extend(rows) or probe(own, rows))
-    ids, scores = max_score.Segment(pa.Table.from_pylist(vectors).sort_by("id")).beating({0: 1, 1: 1}, threshold=48)
+    segment = max_score.Segment(max_score.invert(pa.Table.from_pylist(vectors).sort_by("id")))
+    ids, scores = segment.beating({0: 1, 1: 1}, threshold=48)
     assert (ids.tolist(), scores.tolist(), probed) == ([10, 20], [52, 49], [10, 20])
 
 
@@ -69,7 +94,7 @@ def test_odd_embeddings(spark):
     ]
     embeddings = literal_table(spark, rows, "vec_id long, embedding array<float>, id string")
     vectors = max_score.quantise(embeddings, "vec_id", "embedding", 256)
-    extended = vectors.withColumns(dict.fromkeys(["shard", "block", "score", "rank"], vectors["id"]))
+    extended = vectors.withColumns(dict.fromkeys(["level", "block", "score", "rank"], vectors["id"]))
     found = max_score.top_k(extended.where("id = 1"), extended, 9)
     expected = [(1, 1, 1, 128 * 128 + 1), (1, 2, 2, 128 * 64), (1, 3, 3, 0), (1, 4, 4, -128 * 256)]
     assert sorted(found.collect()) == expected
@@ -80,7 +105,34 @@ def test_an_empty_side_gives_no_rows(spark):
     assert max_score.top_k(some, none, 3).collect() == max_score.top_k(none, some, 3).collect() == []
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+@pytest.mark.parametrize(
+    "embeddings, k",
+    [
+        ([[1e7, 1.0], [0.5, 0.5], [0.25, 1.0]], 5),
+        ([[0.5, 0.5, 1.0], [2.0**100, -(2.0**100), 0.5], [-3e38, 0.0, 0.0], [0.0, 0.0, 0.25]], 2),
+    ],
+)
+def test_huge_components_are_exact_while_the_returned_scores_fit(spark, embeddings, k):
+    given = literal_table(spark, enumerate(embeddings), "id long, x array<double>")
+    vectors = max_score.quantise(given, "id", "x", 256)
+    plain = {key: dict(enumerate(math.floor(256 * x) for x in own)) for key, own in enumerate(embeddings)}
+    found = max_score.top_k(vectors.where("id = 0"), vectors, k, exclude_own_id=True)
+    assert sorted(found.collect()) == plain_top_k({0: plain[0]}, plain, k, exclude_own_id=True)
+
+
+def test_a_returned_score_beyond_a_long_is_refused(spark):
     huge = table(spark, {1: {0: 2**32}})
     with pytest.raises(Exception, match="too large for a long"):
         max_score.top_k(huge, huge, 1).collect()
+
+
+def test_a_folder_without_an_index_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        max_score.search_index(table(spark, {1: {0: 1}}), str(tmp_path), 1)
+
+
+def test_job_equals_the_plain_version(spark, larger_dir):
+    rows = pq.read_table(f"{larger_dir}/embeddings.parquet").to_pylist()
+    vectors = {row["vec_id"]: dict(enumerate(math.floor(256 * x) for x in row["embedding"])) for row in rows}
+    queries = {key: own for key, own in vectors.items() if key % 50 == 0}
+    assert sorted(nearest_embeddings(spark, larger_dir).collect()) == plain_top_k(queries, vectors, 5, True)
