@@ -109,10 +109,11 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, rule: line_dedup.LineRule = LINE_RULE) -> DataFrame:
-    """How many of each document's lines are dropped as shared with others, and a digest of the rest."""
+    """Which of each document's lines are dropped as shared with others, and a digest of the rest."""
     documents = read_documents(spark, data_dir)
     kept = line_dedup.apply_keep_bitmaps(documents, line_dedup.keep_bitmaps(documents, rule), report="lines")
-    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+    digest = F.sha2(text_or_empty(), 256).alias("kept_sha256")
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", digest, "lines.keep_runs")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,11 +24,18 @@ shared AS (
 judged AS (
     SELECT doc_id, place, line, coalesce(doc_id <> keeper, false) AS is_dropped
     FROM keyed LEFT JOIN shared USING (line_key)
+),
+summed AS (
+    SELECT
+        doc_id,
+        count(*) AS n_lines,
+        count(*) FILTER (is_dropped) AS n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), '')) AS kept_sha256,
+        string_agg(if(is_dropped, 'd', 'k'), '' ORDER BY place) AS bits
+    FROM judged
+    GROUP BY doc_id
 )
 SELECT
-    doc_id,
-    count(*) AS n_lines,
-    count(*) FILTER (is_dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), '')) AS kept_sha256
-FROM judged
-GROUP BY doc_id
+    * EXCLUDE (bits),
+    [length(run)::INT FOR run IN string_split(regexp_replace(bits, '(d+)', ',\1,', 'g'), ',')] AS keep_runs
+FROM summed
