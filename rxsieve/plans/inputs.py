@@ -5,18 +5,22 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.operators.explain.shapley import by_feature
+from rxsieve.operators.features.point_in_time import point_in_time_profiles
 from rxsieve.operators.features.table import Profiles, with_features
 from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.ensemble import with_ensemble
 from rxsieve.operators.models.forest import Forest
-from rxsieve.operators.models.inputs import Scaling, model_inputs
+from rxsieve.operators.models.inputs import MODEL_FEATURES, Scaling, model_inputs
 from rxsieve.operators.models.scorer import Scorer
+from rxsieve.operators.signals.scorecards import claim_pattern_flags
+from rxsieve.session import run_together
 from rxsieve.sources.folders import materialize
 from rxsieve.sources.schemas import LABEL
 from rxsieve.sources.tables import read_table, read_tables, spread
 from rxsieve.sources.versions import read_output, require_version
 
 FEATURE_SOURCES = ("claims", "drug_reference", "prescribers", "pharmacies")
+PATTERN_SOURCES = ("claims", "drug_reference", "class_diagnosis", "members", "condition_class")
 
 # The names under which jobs store what other jobs read.
 MODEL_FOLDERS = {Scorer: "models", Forest: "models/forest", BoostedModel: "models/boosted"}
@@ -53,6 +57,20 @@ def read_inputs(spark: SparkSession, data_dir: str, *, only: DataFrame | None =
     return model_inputs(read_features(spark, data_dir, only=only), "claim_id", LABEL)
 
 
+def read_extended_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_inputs`` with the anomaly type, and the point-in-time profiles and pattern flags as further inputs."""
+    builders = {
+        "features": lambda: read_features(spark, data_dir),
+        "profiles": lambda: point_in_time_profiles(read_table(spark, data_dir, "claims")),
+        "flags": lambda: claim_pattern_flags(*read_tables(spark, data_dir, *PATTERN_SOURCES)),
+    }
+    features, profiles, flags = run_together(spark, builders).values()
+    dates = (name for name, kind in profiles.dtypes if kind == "date")
+    further = profiles.drop(*dates).join(flags.drop("pattern_count"), "claim_id")
+    names = [*MODEL_FEATURES, *further.drop("claim_id").columns]
+    return model_inputs(features.join(further, "claim_id"), "claim_id", LABEL, "anomaly_type", names=names)
+
+
 def read_training_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaling]:
     """``read_inputs`` stored for the many passes of training, and their scaling."""
     inputs = materialize(read_inputs(spark, data_dir))
@@ -66,6 +84,15 @@ def read_model(kind: type[Model], spark: SparkSession, data_dir: str, models_dir
     return kind.load(spark, require_version(spark, models_dir).path(MODEL_FOLDERS[kind]))
 
 
+def read_classifier_and_inputs(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> tuple[BoostedModel, DataFrame]:
+    """The classifier of ``read_model``, and each claim's standard or extended inputs, whichever it was trained on."""
+    model = read_model(BoostedModel, spark, data_dir, models_dir)
+    read = read_inputs if set(model.scaling.features) <= set(MODEL_FEATURES) else read_extended_inputs
+    return model, read(spark, data_dir)
+
+
 def read_scored(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """The claims that a training or scoring run left in ``scores_dir``, or else the archived ones, blended."""
     if scores_dir is None:

@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.operators.evaluation.detectors import BOOSTED_THRESHOLD
 from rxsieve.operators.investigate import changes
-from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.ensemble import EnsembleSettings, with_ensemble
 from rxsieve.operators.models.forest import Forest
 from rxsieve.operators.models.scorer import Scorer
-from rxsieve.plans.inputs import MODEL_FOLDERS, SCORED_CLAIMS, read_features, read_inputs, read_model, read_scored
+from rxsieve.plans.inputs import (
+    MODEL_FOLDERS,
+    SCORED_CLAIMS,
+    read_classifier_and_inputs,
+    read_features,
+    read_inputs,
+    read_model,
+    read_scored,
+)
 from rxsieve.session import run_together
 from rxsieve.sources import feed
 from rxsieve.sources.folders import materialize, store
@@ -85,11 +92,17 @@ def saved_forest_scores(spark: SparkSession, data_dir: str, models_dir: str | No
 
 
 def saved_boosted_scores(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, threshold: float = BOOSTED_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    threshold: float = BOOSTED_THRESHOLD,
+    tree_count: int | None = None,
 ) -> DataFrame:
-    """Each claim's fraud probability from the saved classifier."""
-    model = read_model(BoostedModel, spark, data_dir, models_dir)
-    scores = model.with_scores(read_inputs(spark, data_dir), threshold)
+    """Each claim's fraud probability from the saved classifier, or from only its first ``tree_count`` trees."""
+    model, inputs = read_classifier_and_inputs(spark, data_dir, models_dir)
+    if tree_count is not None:
+        model = replace(model, trees=model.trees.first(tree_count))
+    scores = model.with_scores(inputs, threshold)
     return scores.select("claim_id", "margin", "xgb_probability", "xgb_prediction")
 
 
