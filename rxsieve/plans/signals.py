@@ -13,11 +13,12 @@ from rxsieve.operators.signals import (
     phantom,
     pricing,
     quantity,
+    rebilling,
     refills,
     scorecards,
     shopping,
 )
-from rxsieve.plans.inputs import read_scored
+from rxsieve.plans.inputs import PATTERN_SOURCES, read_scored
 from rxsieve.sources.tables import read_table, read_tables
 
 
@@ -156,10 +157,14 @@ def fills_within_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return refills.fills_within_supply(read_table(spark, data_dir, "claims"))
 
 
+def rebilled_claims(spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
+    """Rejected and reversed claims, each with the paid claim for the same member and drug that followed in 14 days."""
+    return rebilling.rebilled_claims(read_table(spark, data_dir, "claims"), **limits)
+
+
 def claim_pattern_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the pattern detectors hit each claim."""
-    tables = read_tables(spark, data_dir, "claims", "drug_reference", "class_diagnosis", "members", "condition_class")
-    return scorecards.claim_pattern_flags(*tables)
+    return scorecards.claim_pattern_flags(*read_tables(spark, data_dir, *PATTERN_SOURCES))
 
 
 def pharmacy_audit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxsieve.operators.common import ordered
 from rxsieve.operators.common.asof import asof_join
 from rxsieve.operators.features.point_in_time import point_in_time_profiles
+from rxsieve.operators.signals.rebilling import rebilled_claims
 from rxsieve.sources.tables import literal_table
 from tests.building import FIRST_DAY, claim, frame, odd_claims
 
@@ -69,6 +70,24 @@ def test_clashing_columns_and_unlike_times_are_refused(spark):
         asof_join(rows, literal_table(spark, [], "k int, u long"), "k", "t", "u")
 
 
+def test_a_failed_claim_meets_the_next_paid_one_within_two_weeks(spark):
+    claims = [
+        claim("before", -1),
+        claim("rejected", 0, claim_status="rejected"),
+        claim("other drug", 1, ndc="N2"),
+        claim("dearer", 14, pharmacy_id="P2", total_cost=50.0),
+        claim("reversed", 20, claim_status="reversed"),
+        *(claim(name, 20) for name in ("same day a", "same day b")),
+        claim("given up", 21, claim_status="rejected"),
+        claim("too late", 36),
+    ]
+    assert {row.claim_id: row[4:] for row in rebilled_claims(frame(spark, "claims", claims)).collect()} == {
+        "rejected": ("dearer", 14, True, 18.0),
+        "reversed": ("same day b", 0, False, 0.0),
+        "given up": (None, None, None, None),
+    }
+
+
 def profile_plainly(own, claims):
     def earlier(key):
         return [row for row in claims if row[key] == own[key] and row["service_date"] < own["service_date"]]
