@@ -2,7 +2,8 @@
 
 No claim is copied or scored again per value. With its other inputs fixed, a claim's margin is a step function of the
 varied one. One walk through each tree finds the steps: at a test of that input it follows both branches, each for its
-share of the values. A task returns one row of sums per step, however many claims it has.
+share of the values. A task returns one row of sums per step, however many claims it has. The same steps show
+for a single claim where its flag would tip.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxsieve.functions.numeric import logistic
 from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.trees import Node
 from rxsieve.sources.tables import literal_table
@@ -81,13 +83,32 @@ class _Curve:
             walk(root, np.ones(row_count, bool), 0, len(self.steps))
         return changes[:-1].cumsum(axis=0)
 
+    def nearest_values(self, own: np.ndarray) -> np.ndarray:
+        """Of each step's values the one nearest to each claim's ``own``, and of two the lower."""
+        values = np.array(self.values)
+        above = np.searchsorted(values[:-1], own)
+        below = np.maximum(above - 1, 0)
+        nearest = np.where(own - values[below] <= values[above] - own, below, above)
+        edges = np.searchsorted(self.step_of, np.arange(len(self.steps) + 1))
+        return values[np.clip(nearest, edges[:-1, None], edges[1:, None] - 1)]
+
+
+def _curves(model: BoostedModel, axes: Mapping[str, Sequence[float]]) -> list[_Curve]:
+    if not axes or not all(axes.values()) or not set(axes) <= set(model.scaling.features):
+        raise ValueError("name one or more of the model's features, each with one or more values")
+    return [_Curve(model, feature, values) for feature, values in axes.items()]
+
+
+def _in_parts(batches: Iterable[pa.RecordBatch], curves: list[_Curve]) -> Iterator[pa.RecordBatch]:
+    rows_at_once = max(1, MARGINS_AT_ONCE // max(len(curve.steps) for curve in curves))
+    return (batch.slice(start, rows_at_once) for batch in batches for start in range(0, len(batch), rows_at_once))
+
 
 def _sum_steps(
     batches: Iterable[pa.RecordBatch], model: BoostedModel, curves: list[_Curve]
 ) -> Iterator[pa.RecordBatch]:
     sums, claims = [np.zeros((3, len(curve.steps))) for curve in curves], 0
-    rows_at_once = max(1, MARGINS_AT_ONCE // max(len(curve.steps) for curve in curves))
-    for part in (batch.slice(start, rows_at_once) for batch in batches for start in range(0, len(batch), rows_at_once)):
+    for part in _in_parts(batches, curves):
         claims += part.num_rows
         inputs = model.scaling.standardise(part.columns)
         for curve, totals in zip(curves, sums, strict=True):
@@ -108,9 +129,7 @@ def dependence_curves(
     ``point_no`` counts a feature's values upwards from 1. Other inputs are not derived again. A feature that no tree
     tests has a flat curve, and no claims give no rows.
     """
-    if not axes or not all(axes.values()) or not set(axes) <= set(model.scaling.features):
-        raise ValueError("name one or more of the model's features, each with one or more values")
-    curves = [_Curve(model, feature, values) for feature, values in axes.items()]
+    curves = _curves(model, axes)
     points = [
         (curve.feature, point_no, value, step)
         for curve in curves
@@ -126,3 +145,36 @@ def dependence_curves(
     )
     named = literal_table(inputs.sparkSession, points, "feature string, point_no int, feature_value double, step long")
     return named.join(steps, ["feature", "step"]).drop("step")
+
+
+def _find_tipping_points(
+    batches: Iterable[pa.RecordBatch], model: BoostedModel, curves: list[_Curve]
+) -> Iterator[pa.RecordBatch]:
+    for part in _in_parts(batches, curves):
+        inputs, claims = model.scaling.standardise(part.drop_columns("claim_id").columns), np.arange(part.num_rows)
+        for curve in curves:
+            own, margins = part[curve.feature].to_numpy(), curve.margins(inputs, part.num_rows)
+            values, clears = curve.nearest_values(own), margins < -ROUNDING_NOISE
+            step, stays_flagged = np.where(clears, abs(values - own), np.inf).argmin(axis=0), ~clears.any(axis=0)
+            found = {
+                "raw_value": own,
+                "tipping_value": pa.array(values[step, claims], mask=stays_flagged),
+                "tipping": pa.array(margins[step, claims], mask=stays_flagged),
+                "lowest": margins.min(axis=0),
+            }
+            yield pa.record_batch({"claim_id": part["claim_id"], "feature": [curve.feature] * len(own), **found})
+
+
+def tipping_points(
+    flagged: DataFrame, model: BoostedModel, axes: Mapping[str, Sequence[float]] = CURVE_AXES
+) -> DataFrame:
+    """Per claim of these ``model_inputs`` and feature of ``axes``: how far that input alone is from clearing it.
+
+    ``tipping_value`` is the value nearest to the claim's ``raw_value`` at which its probability is below 0.5, and
+    ``tipping_probability`` that probability. Both are null if even the ``lowest_probability`` on the axis is not.
+    """
+    work = partial(_find_tipping_points, model=model, curves=_curves(model, axes))
+    schema = "claim_id string, feature string, raw_value double, tipping_value double, tipping double, lowest double"
+    margins = flagged.select("claim_id", *model.scaling.features).mapInArrow(work, schema)
+    probabilities = {f"{name}_probability": logistic(name) for name in ("tipping", "lowest")}
+    return margins.withColumns(probabilities).drop("tipping", "lowest")

@@ -22,6 +22,7 @@ from rxsieve.operators.models.boosted import BoostedModel, BoostingSettings, fit
 from rxsieve.plans.inputs import (
     EXPLANATIONS,
     FEATURE_SOURCES,
+    read_classifier_and_inputs,
     read_contributions,
     read_inputs,
     read_model,
@@ -91,14 +92,14 @@ def explain_flagged_claims(
         inputs, scaling = read_training_inputs(spark, data_dir)
         model = fit_boosted(sampling.training_claims(inputs, boosting.seed), scaling, boosting)
     else:
-        inputs, model = read_inputs(spark, data_dir), read_model(BoostedModel, spark, data_dir, models_dir)
+        model, inputs = read_classifier_and_inputs(spark, data_dir, models_dir)
     return reports.main_reasons(shapley.explain(_flagged_by(model, inputs), model), reasons)
 
 
 def feature_interactions(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """All pairs of model inputs, ranked by their Shapley interaction in the saved classifier over all claims."""
-    model = read_model(BoostedModel, spark, data_dir, models_dir)
-    return interactions.feature_interactions(read_inputs(spark, data_dir), model)
+    model, inputs = read_classifier_and_inputs(spark, data_dir, models_dir)
+    return interactions.feature_interactions(inputs, model)
 
 
 def what_if_scenarios(
@@ -114,8 +115,8 @@ def what_if_scenarios(
 
 def what_if_per_claim(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """For each claim that the saved classifier flags, its risk with one key feature at a time set to normal."""
-    model = read_model(BoostedModel, spark, data_dir, models_dir)
-    return what_if.normalise_each(_flagged_by(model, read_inputs(spark, data_dir)), model)
+    model, inputs = read_classifier_and_inputs(spark, data_dir, models_dir)
+    return what_if.normalise_each(_flagged_by(model, inputs), model)
 
 
 def what_if_curves(
@@ -125,8 +126,19 @@ def what_if_curves(
     axes: Mapping[str, Sequence[float]] = partial_dependence.CURVE_AXES,
 ) -> DataFrame:
     """How the saved classifier's mean risk over all claims moves as each key feature runs through its range."""
-    model = read_model(BoostedModel, spark, data_dir, models_dir)
-    return partial_dependence.dependence_curves(read_inputs(spark, data_dir), model, axes)
+    model, inputs = read_classifier_and_inputs(spark, data_dir, models_dir)
+    return partial_dependence.dependence_curves(inputs, model, axes)
+
+
+def what_if_tipping_points(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    axes: Mapping[str, Sequence[float]] = partial_dependence.CURVE_AXES,
+) -> DataFrame:
+    """For each claim that the saved classifier flags, the nearest value of each key feature that would clear it."""
+    model, inputs = read_classifier_and_inputs(spark, data_dir, models_dir)
+    return partial_dependence.tipping_points(_flagged_by(model, inputs), model, axes)
 
 
 def global_feature_importance(spark: SparkSession, data_dir: str, explanations_dir: str | None = None) -> DataFrame:

@@ -1,44 +1,9 @@
--- uses: input_values
-WITH RECURSIVE axes (changed, lowest, highest, per_unit) AS (
-    VALUES ('cost_vs_awp_ratio', 5, 50, 10), ('quantity_vs_typical', 5, 50, 10), ('opioid_mme_daily', 0, 2000, 10),
-           ('doctor_shopping_signal', 0, 5, 1), ('pharmacy_shopping_signal', 0, 5, 1), ('rule_flags_count', 0, 10, 1),
-           ('is_controlled', 0, 1, 1), ('is_after_hours', 0, 1, 1)
-), points AS (
-    SELECT changed, (n - lowest + 1)::INT AS point_no, n / per_unit AS feature_value
-    FROM axes, generate_series(lowest, highest) AS numbers (n)
-), stepped AS MATERIALIZED (
-    -- A value scores like the first threshold at or above it.
-    SELECT changed, point_no, feature_value, coalesce(min(threshold), 'inf') AS step
-    FROM points LEFT JOIN model_nodes ON model_name = 'boosted' AND feature = changed AND threshold >= feature_value
-    GROUP BY changed, point_no, feature_value
-), branches AS MATERIALIZED (
-    SELECT node_id, feature, threshold, unnest([true, false]) AS goes_left, unnest([left_id, right_id]) AS child_id
-    FROM model_nodes
-), walk AS (
-    SELECT claim_id, changed, node_id, '-inf'::DOUBLE AS above, 'inf'::DOUBLE AS up_to
-    FROM claims, axes, model_nodes
-    WHERE model_name = 'boosted' AND node_depth = 0
-    UNION ALL
-    SELECT claim_id, changed, child_id,
-           if(feature = changed AND NOT goes_left, greatest(above, threshold), above),
-           if(feature = changed AND goes_left, least(up_to, threshold), up_to)
-    FROM walk JOIN branches USING (node_id) JOIN input_values USING (claim_id, feature)
-    WHERE feature = changed OR goes_left = (value <= threshold)
-), reached AS (
-    SELECT claim_id, changed, above, up_to, sum(leaf_value) AS added
-    FROM walk JOIN model_nodes USING (node_id)
-    WHERE is_leaf
-    GROUP BY ALL
-), margins AS (
-    SELECT claim_id, changed, step, sum(added) AS margin
-    FROM reached JOIN (SELECT DISTINCT changed, step FROM stepped) USING (changed)
-    WHERE above < step AND step <= up_to
-    GROUP BY ALL
-), steps AS (
+-- uses: what_if_points, what_if_margins
+WITH steps AS (
     SELECT changed, step, count(*) AS claim_count, avg(margin) AS mean_margin,
            avg(1 / (1 + exp(-margin))) AS mean_probability, count(*) FILTER (margin >= -1e-12) AS flagged_claims
-    FROM margins
+    FROM what_if_margins
     GROUP BY changed, step
 )
 SELECT changed AS feature, point_no, feature_value, steps.* EXCLUDE (changed, step)
-FROM stepped JOIN steps USING (changed, step)
+FROM what_if_points JOIN steps USING (changed, step)

@@ -10,12 +10,12 @@ import pytest
 from rxsieve.operators.evaluation.detectors import BOOSTED
 from rxsieve.operators.evaluation.metrics import model_report
 from rxsieve.operators.evaluation.staged import figures_by_tree_count
-from rxsieve.operators.explain.partial_dependence import dependence_curves
+from rxsieve.operators.explain.partial_dependence import dependence_curves, tipping_points
 from rxsieve.operators.models.boosted import BoostedModel
 from rxsieve.operators.models.inputs import MODEL_FEATURES, Scaling
 from rxsieve.operators.models.sampling import is_training, with_split
 from rxsieve.operators.models.trees import Trees
-from rxsieve.plans import explanations, trials
+from rxsieve.plans import explanations, scoring, trials
 from rxsieve.plans.inputs import read_model, read_training_inputs
 from rxsieve.sources.versions import read_output, require_version
 from tests.building import random_trees
@@ -75,6 +75,22 @@ def test_dependence_equals_rescoring_also_exactly_on_thresholds(spark, table):
         dependence_curves(spark.createDataFrame(table), MODEL, {"unknown": [1]})
 
 
+def test_tipping_points_equal_trying_every_value(spark, table):
+    flagged = table.filter(margins_plainly(MODEL, table) >= 0)[:300]
+    axes, expected = {"a": np.arange(-2, 3, 0.25).tolist(), "b": [0.0, 3.0, 9.0], "unused": [1.0]}, {}
+    for feature, values in axes.items():
+        varied = (flagged.drop_columns(feature).append_column(feature, [[value] * len(flagged)]) for value in values)
+        by_claim = np.transpose([1 / (1 + np.exp(-margins_plainly(MODEL, one))) for one in varied])
+        for row, risks in zip(flagged.to_pylist(), by_claim, strict=True):
+            tried = zip(values, risks, strict=True)
+            clearing = [(abs(value - row[feature]), value, risk) for value, risk in tried if risk < 0.5]
+            _, *tipping = min(clearing, default=[None] * 3)
+            expected[row["claim_id"], feature] = pytest.approx((row[feature], *tipping, risks.min()))
+    found = tipping_points(spark.createDataFrame(flagged), MODEL, axes).collect()
+    assert {row[:2]: row[2:] for row in found} == expected
+    assert 0 < sum(row.tipping_value is not None for row in found) < 2 * len(flagged)
+
+
 def test_what_if_curves_of_the_saved_classifier(spark, sample_dir, sample_inputs):
     points = sorted(explanations.what_if_curves(spark, sample_dir).collect())
     assert len(points) == 2120
@@ -115,19 +131,26 @@ def test_the_saved_model_cut_short_gives_the_figures_of_its_row(spark, sample_di
         for name in ("true_positives", "false_positives", "f1_score", "pr_auc"):
             assert row[name] == pytest.approx(report[name])
     assert sorted(trials.boosting_round_curve(spark, sample_dir, models_dir=str(tmp_path)).collect()) == rows
+    scored = scoring.saved_boosted_scores(spark, sample_dir, str(tmp_path), tree_count=2).join(held_out, "claim_id")
+    assert scored.where("is_anomaly AND xgb_prediction = 1").count() == rows[1].true_positives
 
 
 def test_the_input_trial_judges_both_models_on_the_same_test_claims(spark, sample_dir, tmp_path):
     found = trials.extended_input_trial(spark, sample_dir, str(tmp_path), FEW_TREES).toPandas()
     assert len(found) == 3000 and found.notna().all(axis=None)
     tested = found[found.split_name == "test"]
-    for name, inputs in (("base", 36), ("extended", 65)):
+    for name, folder, inputs in (("base", "base", 36), ("extended", "boosted", 65)):
         scores, labels = tested[f"{name}_probability"].to_numpy(), tested.is_anomaly.to_numpy()
         f1_score = 2 * np.sum(scores[labels] >= 0.5) / (np.sum(scores >= 0.5) + labels.sum())
         assert found[f"{name}_f1"].unique() == pytest.approx([f1_score])
         assert found[f"{name}_pr_auc"].unique() == pytest.approx([average_precision(scores, labels)])
-        saved = BoostedModel.load(spark, require_version(spark, str(tmp_path)).path(f"models/{name}"))
+        saved = BoostedModel.load(spark, require_version(spark, str(tmp_path)).path(f"models/{folder}"))
         assert len(saved.importances) == inputs and saved.scaling.features[:36] == list(MODEL_FEATURES)
         assert not any("anomaly" in feature for feature in saved.scaling.features)
     rates = read_output(spark, str(tmp_path), "reports/detection_rate_by_type").collect()
     assert {row.model_name for row in rates} == {"base", "extended"}
+
+    scored = scoring.saved_boosted_scores(spark, sample_dir, str(tmp_path)).select("claim_id", "xgb_probability")
+    assert dict(scored.collect()) == pytest.approx(dict(zip(found.claim_id, found.extended_probability, strict=True)))
+    explained = explanations.explain_flagged_claims(spark, sample_dir, str(tmp_path)).collect()
+    assert {row.claim_id for row in explained} == set(found.claim_id[found.extended_probability >= 0.5])
