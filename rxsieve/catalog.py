@@ -80,6 +80,7 @@ _JOBS = (
     signals.refill_profile,
     signals.refill_acceleration,
     signals.fills_within_supply,
+    signals.rebilled_claims,
     signals.claim_pattern_flags,
     signals.pharmacy_audit_scorecard,
     signals.member_abuse_scorecard,
@@ -114,6 +115,7 @@ _JOBS = (
     dashboard.prescriber_pharmacy_links,
     dashboard.prescriber_peer_comparison,
     dashboard.dashboard_refresh,
+    search.index_archive,
     search.archive_search,
     upserts.stream_upsert_claims,
     live_scores.stream_score_claims,
@@ -127,6 +129,7 @@ _JOBS = (
     explanations.what_if_scenarios,
     explanations.what_if_per_claim,
     explanations.what_if_curves,
+    explanations.what_if_tipping_points,
     explanations.global_feature_importance,
     explanations.claim_waterfalls,
     explanations.explanation_text,
