@@ -40,9 +40,9 @@ def mergeable_period_profiles(
     a name of their own. With ``summaries_dir`` it answers from the summaries there instead, and reads no claims.
     """
     summaries = summary_table(spark, summaries_dir or output_dir or new_folder(spark, "period-profiles"))
-    if summaries_dir is None:
-        names = [f"{delivery_name}/{number + 1} of {deliveries}" for number in range(deliveries)]
-        if any(name.rpartition("/")[0] == delivery_name and name not in names for name in summaries.progress() or []):
+    merged, names = summaries.progress() or [], [f"{delivery_name}/{n + 1} of {deliveries}" for n in range(deliveries)]
+    if summaries_dir is None and not set(names) <= set(merged):
+        if any(name.rpartition("/")[0] == delivery_name and name not in names for name in merged):
             raise ValueError(f"{delivery_name} was cut into another number of deliveries before")
         claims = read_table(spark, data_dir, "claims").select("claim_id", *PAIR_MEMBER, "service_date", "total_cost")
         with scratch_scope(spark):

@@ -3,6 +3,8 @@
 The time of day is dropped, and an instant counts on its UTC day, whatever the session's time zone.
 """
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +21,20 @@ _TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _CLOCK_READING = rf"^\d{{4}}-\d\d-\d\d({_TIME})?$"
 _INSTANT = rf"^\d{{4}}-\d\d-\d\d{_TIME}(Z|[+-]\d\d:\d\d)$"
 
+log = logging.getLogger(__name__)
+
 
 def open_parquet(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame:
-    """``reader.parquet``, also for files with timestamps in nanoseconds."""
+    """``reader.parquet``, also for files with timestamps in nanoseconds.
+
+    Spark looks at ``NANOS_SETTING`` whenever it scans, so for such a file it is switched on for the session.
+    """
     try:
         return reader.parquet(*paths)
     except AnalysisException as error:
         if "TIMESTAMP(NANOS" not in str(error):
             raise
+    log.warning("%s has timestamps in nanoseconds, so %s is now on", paths[0], NANOS_SETTING)
     spark.conf.set(NANOS_SETTING, True)
     return reader.parquet(*paths)
 
