@@ -14,7 +14,13 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         # Tests run many small plans, which end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
+        # Without Hadoop's native library, the default manager starts several processes for each checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
