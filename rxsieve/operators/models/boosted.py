@@ -146,7 +146,7 @@ def from_mllib(spark: SparkSession, fitted: GBTClassificationModel, scaling: Sca
 
 def fit_boosted(claims: DataFrame, scaling: Scaling, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
     """Learn the label from stored ``model_inputs``, with the rare class weighted and, if set, oversampled."""
-    bound = settings.max_training_rows
+    bound, scaling = settings.max_training_rows, scaling.stabilised()
     train = materialize(claims if bound is None else stratified_sample(claims, bound, settings.seed))
     normal, anomalous = label_counts(train)
     if not normal or not anomalous:

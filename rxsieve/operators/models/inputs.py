@@ -50,6 +50,9 @@ MODEL_FEATURES = (
     "rule_flags_count",
 )
 
+# So many digits of a mean or deviation do not depend on the order in which Spark added the rows up.
+STABLE_DIGITS = 7
+
 
 def available_features(rows: DataFrame) -> list[str]:
     """The ``MODEL_FEATURES`` that ``rows`` has."""
@@ -91,6 +94,13 @@ class Scaling:
         """The scaling of a model that reads its features as they are."""
         return cls(list(features), [0.0] * len(features), [1.0] * len(features))
 
+    def stabilised(self) -> "Scaling":
+        """All but the same scaling, without the last bits that differ from run to run."""
+        deviations = [float(f"{deviation:.{STABLE_DIGITS}g}") for deviation in self.deviations]
+        pairs = zip(self.means, deviations, strict=True)
+        means = [round(mean / deviation, STABLE_DIGITS) * deviation if deviation else 0.0 for mean, deviation in pairs]
+        return Scaling(self.features, means, deviations)
+
     def _steps(self) -> Iterator[tuple[str, float, float]]:
         """Each feature with the mean to subtract and the factor to apply, which is 0 for a constant feature."""
         factors = (1 / deviation if deviation else 0.0 for deviation in self.deviations)

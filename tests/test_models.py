@@ -232,3 +232,10 @@ def test_weights_must_add_up_to_one(rules_weight):
     EnsembleSettings(rules_weight=0.205)
     with pytest.raises(ValueError, match="add up"):
         EnsembleSettings(rules_weight=rules_weight)
+
+
+def test_noise_in_the_last_bits_does_not_reach_a_classifiers_scaling():
+    one = Scaling(["a", "b", "constant"], [0.1 + 0.2, 1e-17, 5.0], [0.3980127226908994, 0.5, 0.0])
+    other = Scaling(["a", "b", "constant"], [0.3, -1e-17, 5.0], [0.3980127226908993, 0.49999999999999994, 0.0])
+    assert one.stabilised() == other.stabilised()
+    assert one.stabilised().standardise_one("a", np.array([1.0])) == pytest.approx([0.7 / 0.3980127226908994])
