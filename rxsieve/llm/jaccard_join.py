@@ -269,8 +269,11 @@ def _meeting_every_block(blocks: str) -> Column:
 
 
 def _with_block_counts(members: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Add each neighbourhood's ``blocks``, and its ``hub``: the set with the fewest shingles that nobody else has."""
     sizes = members.groupBy("leader").agg(
-        settings.blocks_for(F.col("size")).alias("blocks"), F.min("size").alias("smallest")
+        settings.blocks_for(F.col("size")).alias("blocks"),
+        F.min("size").alias("smallest"),
+        F.max(F.struct(F.col("reach") - F.col("size"), "size", "set_no"))["set_no"].alias("hub"),
     )
     # Stored, so that a rerun task cannot round a sum of fractions to another number of blocks.
     return lookup(members, materialize(sizes), "leader", "inner").where(_may_link(F.col("smallest"), settings))
@@ -303,12 +306,16 @@ def _links_of_outsiders(index: _Index, members: DataFrame, settings: JaccardSett
 def _roots(index: _Index, settings: JaccardSettings) -> DataFrame:
     """``component_roots`` of the sets, without listing the links inside a large group of near copies.
 
-    At first each block meets only the next, which connects such a group in linear time. After that, only the sets
-    that are still outside have to meet all the others.
+    At first each block meets only the next, and the hub, since copies may be near their original but not each other.
+    That connects such a group in linear time. After that, only the sets that are still outside meet all the others.
     """
     members, own = _with_block_counts(index.members, settings), _own_block("blocks")
-    with_next = F.when(F.col("blocks") > 2, F.array(own, (own + 1) % F.col("blocks"))).otherwise(F.lit([0]))
-    links = _links(index, members.withColumn("root", F.col("set_no")), with_next, settings)
+    cells = (
+        F.when(F.col("blocks") <= 2, F.lit([0]))
+        .when(F.col("set_no") == F.col("hub"), _each_block("blocks"))
+        .otherwise(F.array(own, (own + 1) % F.col("blocks")))
+    )
+    links = _links(index, members.withColumn("root", F.col("set_no")), cells, settings)
     roots = component_roots(links, "low", "high")
     # In a ring of up to three blocks, each has met all the others.
     unsettled = members.where("blocks > 3")
