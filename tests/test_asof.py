@@ -52,14 +52,31 @@ def test_the_tolerance_is_a_span_of_time(spark, time_type):
     assert dict(joined.select("t_no", "u_no").collect()) == {0: None, 3: 1, 4: None}
 
 
-def test_the_timeline_of_a_hot_key_is_cut_into_many_slices(spark, monkeypatch):
+@pytest.fixture
+def largest_slice(monkeypatch):
+    """After one join, the most rows of its timeline that had to be in the same task."""
     windows, scan = [], ordered.scan_small_groups
     monkeypatch.setattr(ordered, "scan_small_groups", lambda *given: windows.append(given[:2]) or scan(*given))
+
+    def measure():
+        ((rows, keys),) = windows
+        return rows.groupBy(keys).count().agg(F.max("count")).first()[0]
+
+    return measure
+
+
+def test_the_timeline_of_a_hot_key_is_cut_into_many_slices(spark, largest_slice):
     ticks = spark.range(30_000).select(F.lit("hot").alias("k"), F.col("id").alias("t"))
     joined = asof_join(ticks, ticks.where("t % 10000 = 0").withColumnRenamed("t", "u"), "k", "t", "u")
     assert joined.where("u = t - t % 10000").count() == 30_000
-    ((rows, keys),) = windows
-    assert rows.groupBy(keys).count().agg(F.max("count")).first()[0] < 30_000 / 5
+    assert largest_slice() < 30_000 / 5
+
+
+def test_a_history_that_is_all_of_one_key_and_time_is_cut_too(spark, largest_slice):
+    rows = spark.range(4, 7).select(F.lit("hot").alias("k"), F.col("id").alias("t"))
+    history = spark.range(30_000).selectExpr("'hot' AS k", "5L AS u", "id * 7919 % 30000 AS v")
+    assert dict(asof_join(rows, history, "k", "t", "u").select("t", "v").collect()) == {4: None, 5: 29_999, 6: 29_999}
+    assert largest_slice() < 30_000 / 5
 
 
 def test_clashing_columns_and_unlike_times_are_refused(spark):
