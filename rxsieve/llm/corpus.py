@@ -9,6 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxsieve.operators.common.joins import lookup, probably_in
+from rxsieve.sources.folders import materialize
+
 # ASCII white space separates words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -45,6 +48,16 @@ def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> tupl
     return documents.join(packed, row_key() == F.col(name)["row_key"], how), name
 
 
+def rows_with_ids(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``doc_id`` is among those of ``chosen``. A null id matches a null id.
+
+    A Bloom filter comes first, so if few are chosen, few texts are shuffled.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    ids, packed = materialize(chosen.select(doc_id).distinct()), documents.select(doc_id, F.struct("*").alias("row"))
+    return lookup(probably_in(packed, ids, "doc_id"), ids, "doc_id", "semi").select("row.*")
+
+
 def rewrite_texts(
     documents: DataFrame, finding: str, new_text: Callable[[Column], Column], report: str | None
 ) -> DataFrame:

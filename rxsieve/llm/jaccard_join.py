@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsieve.llm.batches import Batches, chunks, lists_of, map_batches, map_stream, offsets_of
-from rxsieve.llm.corpus import ids_and_texts, row_key
+from rxsieve.llm.corpus import ids_and_texts, row_key, rows_with_ids
 from rxsieve.llm.signature_trees import Components, build_tree, similar_sets
 from rxsieve.llm.words import hash_words, mix
 from rxsieve.operators.common.components import component_roots
@@ -342,6 +342,14 @@ def similarity_groups(documents: DataFrame, settings: JaccardSettings = JaccardS
     return named.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
 
 
+def first_of_each_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The deduplicated corpus: the rows, with all their columns, whose id names one of the ``similarity_groups``.
+
+    Rows that share an id all stay if it names a group. Rows without an id cannot be told apart, so they all stay.
+    """
+    return rows_with_ids(documents, groups.where("doc_id IS NULL OR doc_id = component_id"))
+
+
 def similar_pairs(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> tuple[DataFrame, DataFrame]:
     """Every link between two different sets, and which documents have each set.
 

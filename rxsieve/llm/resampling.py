@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.llm.batches import Batches, map_batches, map_stream, offsets_of
-from rxsieve.llm.corpus import ids_and_texts, text_or_empty
+from rxsieve.llm.corpus import ids_and_texts, rows_with_ids, text_or_empty
 from rxsieve.llm.words import folding, hash_each, split_words
 from rxsieve.operators.common.ordered import rows_before, scan_groups
 from rxsieve.sources.folders import materialize
@@ -46,7 +46,7 @@ _DRAWING_ORDER = ("shortfall", "has_no_id", "known_id", "n_features", "row_no")
 
 @dataclass(frozen=True)
 class ResamplingSettings:
-    """Features are the runs of 1 to ``longest_run`` words. Of the documents with ``min_words``, ``percent`` are drawn."""
+    """Features are runs of 1 to ``longest_run`` words. Of the documents with ``min_words``, ``percent`` are drawn."""
 
     longest_run: int = 1
     buckets: int = 10_000
@@ -177,3 +177,11 @@ def resample(documents: DataFrame, target: DataFrame, settings: ResamplingSettin
     is_drawn = is_eligible & _reaches_cutoff(stored.where(is_eligible), settings.percent)
     drawn = _with_places(stored.where(is_drawn)).select(*scores.columns, (F.col("place") + 1).alias("rank"))
     return drawn.unionByName(stored.where(~is_drawn).select(scores.columns), allowMissingColumns=True)
+
+
+def drawn_documents(documents: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The resampled corpus: the rows, with all their columns, whose id has a rank in the result of ``resample``.
+
+    Rows that share an id all stay if one of them is drawn, and so do those without an id.
+    """
+    return rows_with_ids(documents, ranked.where(F.col("rank").isNotNull()))

@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rxsieve.llm.resampling import ResamplingSettings, bracket_cutoff, resample
-from tests.llm.building import documents, in_order, odd_rows, prose
+from rxsieve.llm.resampling import ResamplingSettings, bracket_cutoff, drawn_documents, resample
+from tests.llm.building import documents, in_order, odd_rows, prose, texts_after
 
 
 def words_of(text):
@@ -79,5 +79,15 @@ def test_the_bracket_holds_the_cutoff_even_if_the_sketch_is_poor(spark, wanted,
     assert accuracy == 2 or bracket.highest - bracket.lowest < 20
 
 
+@pytest.mark.parametrize("percent", [30, 100])
+def test_the_drawn_documents_keep_their_texts_and_all_columns(spark, scattered, percent):
+    rows = [*odd_rows(), *((100 + n, prose(n, 30, vocabulary=40 + n)) for n in range(200))]
+    table, settings = documents(spark, rows), ResamplingSettings(percent=percent)
+    drawn = {row[0] for row in resample_plainly(rows, TARGET, settings) if row[5]}
+    found = drawn_documents(table, resample(table, documents(spark, TARGET), settings))
+    assert texts_after(found) == in_order(row for row in rows if row[0] in drawn)
+
+
 def test_no_documents_give_no_rows(spark):
-    assert resample(documents(spark, []), documents(spark, TARGET)).collect() == []
+    ranked = resample(documents(spark, []), documents(spark, TARGET))
+    assert ranked.collect() == drawn_documents(documents(spark, []), ranked).collect() == []
