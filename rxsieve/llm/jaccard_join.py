@@ -153,12 +153,6 @@ def _with_prefixes(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     return map_batches(texts, describe, schema)
 
 
-def _may_link(partner_size: Column, settings: JaccardSettings) -> Column:
-    """Whether a set of which at most ``reach`` shingles are shared can be similar to one of at least this size."""
-    reach = F.col("reach")
-    return 100 * reach >= settings.min_percent * (F.col("size") + F.greatest(partner_size, reach) - reach)
-
-
 def _shared_rare_shingles(prefixes: DataFrame) -> DataFrame:
     """Per ``tag``, a short form of a set's digest: the rare shingles that are in another set's prefix too."""
     entries = prefixes.select(F.xxhash64("digest").alias("tag"), F.explode("rare").alias("token"))
@@ -168,18 +162,21 @@ def _shared_rare_shingles(prefixes: DataFrame) -> DataFrame:
 
 
 def _contenders(prefixes: DataFrame, classes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The sets that may have a link, with the ``tokens`` of their prefix that may be shared, and their ``reach``.
+    """The sets that may have a link, with the ``tokens`` of their prefix that may be shared, and the ``tail`` after it.
 
-    Only rare shingles are brought together. Common ones, which could crowd a task, are taken to be shared.
+    Only rare shingles are brought together. Common ones, which could crowd a task, are taken to be shared. The
+    prefixes of two similar sets share more shingles than the smaller set's has to spare.
     """
-    described = prefixes.withColumn("looked_up", F.size("rare")).drop("rare").withColumnRenamed("row_no", "set_no")
-    found = F.coalesce("shared", F.array())
-    reach = F.col("size") - F.col("looked_up") + F.size(found)
+    tail = F.col("size") - F.size("rare") - F.size("common")
+    described = prefixes.withColumn("tail", tail).drop("rare").withColumnRenamed("row_no", "set_no")
+    tokens = F.concat(F.coalesce("shared", F.array()), "common")
+    least_spare = F.floor(F.col("size") * settings.min_percent / (100 * SPARE_ONE_IN))
     return (
         described.join(classes.hint("merge"), "set_no", "semi")
         .join(_shared_rare_shingles(prefixes).hint("merge"), F.xxhash64("digest") == F.col("tag"), "left")
-        .select("set_no", "row_key", "size", reach.alias("reach"), F.concat(found, "common").alias("tokens"))
-        .where(_may_link(F.lit(0), settings))
+        .select("set_no", "row_key", "size", "tail", tokens.alias("tokens"))
+        .withColumn("matches", F.size("tokens"))
+        .where(F.col("matches") > least_spare)
     )
 
 
@@ -269,14 +266,29 @@ def _meeting_every_block(blocks: str) -> Column:
 
 
 def _with_block_counts(members: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Add each neighbourhood's ``blocks``, and its ``hub``: the set with the fewest shingles that nobody else has."""
+    """The members that may have a link, with their neighbourhood's ``blocks`` and ``hub``, its most widely shared set.
+
+    Two sets share at most the ``matches`` in either prefix plus the longer ``tail``. So in every link, the set with
+    the longer tail is an anchor: it passes that bound on its own. The other may need the anchor's tail to pass,
+    as a text does that is quoted whole in a longer one.
+    """
+    percent, size, reach = settings.min_percent, F.col("size"), F.col("matches") + F.col("tail")
+    is_anchor = 100 * reach >= percent * (size + F.greatest("smallest", reach) - reach)
+
+    def credit(shingles: str) -> Column:
+        """One set's side of the condition for a link: (100 + percent) * overlap >= percent * both sizes."""
+        return (100 + percent) * F.col(shingles).cast("long") - percent * size
+
     sizes = members.groupBy("leader").agg(
-        settings.blocks_for(F.col("size")).alias("blocks"),
+        settings.blocks_for(size).alias("blocks"),
         F.min("size").alias("smallest"),
-        F.max(F.struct(F.col("reach") - F.col("size"), "size", "set_no"))["set_no"].alias("hub"),
+        F.max(F.struct(reach - size, "size", "set_no"))["set_no"].alias("hub"),
     )
+    anchors = lookup(members, sizes, "leader", "inner").where(is_anchor)
+    figures = (F.max(name).alias(name) for name in ("blocks", "smallest", "hub"))
     # Stored, so that a rerun task cannot round a sum of fractions to another number of blocks.
-    return lookup(members, materialize(sizes), "leader", "inner").where(_may_link(F.col("smallest"), settings))
+    anchored = materialize(anchors.groupBy("leader").agg(*figures, F.max(credit("tail")).alias("best_tail")))
+    return lookup(members, anchored, "leader", "inner").where(is_anchor | (credit("matches") + F.col("best_tail") >= 0))
 
 
 def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
