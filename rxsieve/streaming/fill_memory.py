@@ -5,8 +5,8 @@ many fills they count as crowded, and their fills are handed over to a table, wh
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,9 +16,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rxsieve.functions.claims import date_of, service_day
 from rxsieve.operators.signals.refills import MEMBER_DRUG
+from rxsieve.streaming.shards import FILL, as_table, in_fill_order, pack, same_as_next, shard_of, unpack
 
 MAX_REMEMBERED_FILLS = 256
 
+# From this many rows on, a shard's crowds are collapsed while its arrivals are still being read.
+MIN_COLLAPSED_ROWS = 100_000
+
 # The roles of the rows that come out: a fill of this batch, an earlier one beside it, an earlier one that leaves the
 # state, and a mark that says that this member and drug are crowded.
 NEW, NEIGHBOUR, HANDED_OVER, CROWDED = "new", "neighbour", "handed_over", "crowded"
@@ -26,47 +30,71 @@ NEW, NEIGHBOUR, HANDED_OVER, CROWDED = "new", "neighbour", "handed_over", "crowd
 _FILL = ["day", "claim_id", "days_supply"]
 _ARRIVALS = "member_id string, ndc string, day long, claim_id string, days_supply int, fills long"
 _RECALLED = "member_id string, ndc string, day long, claim_id string, days_supply int, role string"
-_MEMORY = "is_crowded boolean, days array<long>, claim_ids array<string>, supplies array<int>"
+_MEMORY = "fills binary"
+
+# A row stands for one fill, or for all ``fills`` of a crowd.
+_COUNTED = FILL.append(pa.field("fills", pa.int64()))
+
+
+def _collapsed(rows: pa.Table) -> pa.Table:
+    """Let one row stand for all ``fills`` of a member and drug that crowd these rows on their own."""
+    totals = rows.group_by(MEMBER_DRUG).aggregate([*((name, "max") for name in _FILL), ("fills", "sum")])
+    crowds = totals.rename_columns(rows.column_names).filter(pc.field("fills") > MAX_REMEMBERED_FILLS)
+    others = rows.join(crowds.select(MEMBER_DRUG), MEMBER_DRUG, join_type="left anti")
+    return pa.concat_tables([others.cast(crowds.schema), crowds])
 
 
 def _collapse_crowds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle, let one row stand for all ``fills`` of a member and drug that crowd a batch on their own."""
+    """Before the shuffle, so that a crowd does not fill one task."""
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        totals = rows.group_by(MEMBER_DRUG).aggregate([*((name, "max") for name in _FILL), ("fills", "sum")])
-        crowds = totals.rename_columns(rows.column_names).filter(pc.field("fills") > MAX_REMEMBERED_FILLS)
-        others = rows.join(crowds.select(MEMBER_DRUG), MEMBER_DRUG, join_type="left anti")
-        yield from (*others.cast(crowds.schema).to_batches(), *crowds.to_batches())
+        yield from _collapsed(pa.Table.from_batches([batch])).to_batches()
 
 
-def recall_fills(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember one member's new fills of a drug, and emit the earlier ones that now come just before or after one."""
-    is_crowded, *columns = state.getOption or (False, [], [], [])
-    known, new = set(zip(*columns, strict=True)), set()
+def _gathered(arrivals: Iterable[pd.DataFrame]) -> pa.Table:
+    new, limit = _COUNTED.empty_table(), MIN_COLLAPSED_ROWS
     for rows in arrivals:
-        is_crowded = is_crowded or len(known) + len(new) + sum(rows["fills"].tolist()) > MAX_REMEMBERED_FILLS
-        if not is_crowded:
-            new.update(zip(*(rows[name].tolist() for name in _FILL), strict=True))
-
-    if is_crowded:
-        state.update((True, [], [], []))
-        recalled = [(0, "", 0, CROWDED), *((*fill, HANDED_OVER) for fill in known)]
-    else:
-        fills = sorted(known | new)
-        state.update((False, *map(list, zip(*fills, strict=True))))
-        beside = {fill for pair in pairwise(fills) if new.intersection(pair) for fill in pair}
-        recalled = [(*fill, NEIGHBOUR) for fill in beside - new]
-    if recalled:
-        yield pd.DataFrame([(*key, *row) for row in recalled], columns=[*MEMBER_DRUG, *_FILL, "role"])
-
-
-def with_recalled_fills(claims: DataFrame) -> DataFrame:
+        new = pa.concat_tables([new, as_table(rows, _COUNTED)])
+        if new.num_rows > limit:
+            new = _collapsed(new)
+            limit = max(limit, 2 * new.num_rows)
+    return new
+
+
+def recall_fills(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember a shard's new fills, and emit the earlier ones that now come just before or after one."""
+    known, new = unpack(*state.get) if state.exists else _COUNTED.empty_table(), _gathered(arrivals)
+    rows = pa.concat_tables([known, new])
+    rows = in_fill_order(rows.append_column("is_new", pa.array(np.arange(rows.num_rows) >= known.num_rows)))
+    # Of a fill that is sent again, the newest copy stays.
+    rows = rows.filter(~same_as_next(rows, _COUNTED.names))
+
+    is_new, fills, goes_on = rows["is_new"].to_numpy(), rows["fills"].to_numpy(), same_as_next(rows, MEMBER_DRUG)
+    is_first = ~np.roll(goes_on, 1)
+    owner = np.cumsum(is_first) - 1
+    totals = np.bincount(owner, fills).astype(np.int64)[owner]
+    is_crowded = totals > MAX_REMEMBERED_FILLS
+    remembered = rows.select(FILL.names).append_column("fills", pa.array(np.where(is_crowded, totals, fills)))
+    state.update((pack(remembered.filter(is_first | ~is_crowded)),))
+
+    is_beside_new = (goes_on & np.roll(is_new, -1)) | (~is_first & np.roll(is_new, 1))
+    roles = {
+        NEIGHBOUR: ~is_crowded & ~is_new & is_beside_new,
+        HANDED_OVER: is_crowded & ~is_new & (fills == 1),
+        CROWDED: is_crowded & is_first & (np.bincount(owner, is_new)[owner] > 0),
+    }
+    for role, has_role in roles.items():
+        if has_role.any():
+            yield rows.select(FILL.names).filter(has_role).to_pandas(use_threads=False).assign(role=role)
+
+
+def with_recalled_fills(claims: DataFrame, shards: int) -> DataFrame:
     """A stream's fills, and in the same micro-batch what ``recall_fills`` emits for them, each with its ``role``."""
     fills = claims.select(*MEMBER_DRUG, service_day().alias("day"), "claim_id", "days_supply")
     recalled = (
         fills.withColumn("fills", F.lit(1).cast("long"))
         .mapInArrow(_collapse_crowds, _ARRIVALS)
-        .groupBy(MEMBER_DRUG)
+        .withColumn("shard", shard_of(shards))
+        .groupBy("shard")
         .applyInPandasWithState(recall_fills, _RECALLED, _MEMORY, "append", GroupStateTimeout.NoTimeout)
     )
     both = fills.withColumn("role", F.lit(NEW)).unionByName(recalled)

@@ -19,6 +19,7 @@ from rxsieve.sources.merged_table import MergedTable
 from rxsieve.sources.tables import stream_table
 from rxsieve.streaming.batches import BYTES_PER_BATCH, add_once, drain
 from rxsieve.streaming.fill_memory import CROWDED, NEW, with_recalled_fills
+from rxsieve.streaming.shards import shard_count
 
 PERIOD_DAYS = 32
 
@@ -91,9 +92,16 @@ def new_verdicts(fills: DataFrame, batch_id: int) -> DataFrame:
 
 
 def stream_early_refills(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    shards: int | None = None,
 ) -> DataFrame:
-    """Take in the claim files not seen yet, raise, change or withdraw alerts, and return those that stand."""
+    """Take in the claim files not seen yet, raise, change or withdraw alerts, and return those that stand.
+
+    Give a stream that will far outgrow its first run one of its ``shards`` per 40,000 claims to come.
+    """
     folder = output_dir or new_folder(spark, "refill-alerts")
     fills, verdicts = fill_table(spark, folder), verdict_table(spark, folder)
 
@@ -113,5 +121,6 @@ def stream_early_refills(
                 relevant = materialize(others.drop("role").unionByName(stored))
             add_once(verdicts, batch_id, new_verdicts(relevant, batch_id))
 
-    drain(with_recalled_fills(stream_table(spark, data_dir, "claims", bytes_per_batch)), folder, update_alerts)
+    claims = stream_table(spark, data_dir, "claims", bytes_per_batch)
+    drain(with_recalled_fills(claims, shard_count(spark, data_dir, folder, shards)), folder, update_alerts)
     return standing_alerts(spark, folder)
