@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -64,18 +65,33 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the Spark stages that ``action`` starts read from files."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
-    def stages() -> dict[int, int]:
+    def stages() -> dict[int, object]:
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         newest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
-        return {(stage := newest.apply(index)).stageId(): stage.inputRecords() for index in range(newest.size())}
+        return {(stage := newest.apply(index)).stageId(): stage for index in range(newest.size())}
 
     last_before = max(stages(), default=-1)
     action()
     after = stages()
     assert min(after) <= last_before + 1
-    return sum(rows for stage, rows in after.items() if stage > last_before)
+    return [stage for number, stage in after.items() if number > last_before]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark stages that ``action`` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+class Shuffled(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """What the Spark stages that ``action`` starts write to shuffles."""
+    written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in _stages_of(spark, action)]
+    return Shuffled(*map(sum, zip(*written, strict=True)))
