@@ -25,3 +25,9 @@ def test_shopping_and_duplication_share_one_search_for_candidates(spark, sample_
     monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
     report(spark, sample_dir)
     assert sum("claims.parquet" in plan for plan in written) == 1
+
+
+def test_findings_by_claim_id_share_one_shuffle_of_the_claims(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(signals.claim_pattern_flags(spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning(coalesce(claim_id") == 1
