@@ -3,6 +3,7 @@
 import pytest
 
 from rxsieve.catalog import JOBS
+from rxsieve.plans.inputs import read_features
 from tests.comparing import physical_plan
 
 
@@ -17,3 +18,9 @@ def test_claims_stay_in_place_when_only_their_summary_could_be_broadcast(spark,
 def test_contributions_are_scanned_and_shuffled_once(spark, sample_dir, name):
     plan = physical_plan(JOBS[name](spark, sample_dir))
     assert (plan.count("contributions.parquet"), plan.count("Exchange hashpartitioning")) == (1, 1)
+
+
+def test_few_cost_ranks_spare_the_claims_a_shuffle(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(read_features(spark, sample_dir)).splitlines()
+    assert not [line for line in plan if "Exchange hashpartitioning" in line and "total_cost" in line]
