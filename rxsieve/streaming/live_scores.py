@@ -64,7 +64,7 @@ def stream_score_claims(
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         # The first batch is the backlog, which is too large to cache and needs most of the profiles anyway.
         if batch_id == 0:
-            score(batch, profiles, batch_id)
+            score(batch, profiles.measured(), batch_id)
             return
         with cached(batch) as claims:
             score(claims, narrowed_to(claims), batch_id)
