@@ -35,24 +35,30 @@ def _feature_name(names: Sequence[str]) -> Column:
 
 
 def distributions_by_pattern(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per feature and anomaly type: its nulls, moments, range and sketched quantiles, in one pass."""
-    pattern = F.coalesce("anomaly_type", F.lit("none")).alias("anomaly_type")
-    # Sorted, because a sketch does not promise that its estimates ascend.
-    estimates = F.sort_array(F.percentile_approx("value", double_array(QUANTILES.values()), QUANTILE_ACCURACY))
-    described = (
-        _one_row_per_value(features, names, pattern)
-        .groupBy("number", "anomaly_type")
-        .agg(
+    """Per feature and anomaly type: its nulls, moments, range and sketched quantiles, in one pass.
+
+    The features stay columns until they are aggregated. With a group for each feature and type, Spark would give up
+    hashing the sketches and sort every value.
+    """
+
+    def describe(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(
             F.count("*").alias("claim_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+            (F.count("*") - F.count(value)).alias("null_count"),
+            F.avg(value).alias("mean_value"),
+            F.stddev_samp(value).alias("std_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.percentile_approx(value, double_array(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
         )
-    )
-    return described.select(_feature_name(names), *described.columns[1:])
+
+    pattern = F.coalesce("anomaly_type", F.lit("none")).alias("anomaly_type")
+    by_pattern = features.groupBy(pattern).agg(F.array(*map(describe, names)).alias("features"))
+    described = by_pattern.select("anomaly_type", F.posexplode("features").alias("number", "figures"))
+    # Sorted, because a sketch does not promise that its estimates ascend.
+    quantiles = (F.sort_array("figures.estimates")[index].alias(name) for index, name in enumerate(QUANTILES))
+    return described.select(_feature_name(names), "anomaly_type", "figures.*", *quantiles).drop("estimates")
 
 
 def _stability_index() -> Column:
