@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxsieve.operators.common.joins import probably_in
 from rxsieve.operators.common.ranks import top_per_group
 from rxsieve.operators.models.ensemble import is_flagged
+from rxsieve.sources.folders import materialize
 
 
 def latest_versions(claims: DataFrame) -> DataFrame:
@@ -13,8 +15,13 @@ def latest_versions(claims: DataFrame) -> DataFrame:
 
 
 def with_delivery(claims: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The claims with the ``latest_versions`` of a delivery added or put in their place."""
-    return claims.join(delivered, "claim_id", "anti").unionByName(delivered.select(claims.columns))
+    """The claims with the stored ``latest_versions`` of a delivery added or put in their place.
+
+    Only the claims that may have been replaced are joined, and only once, however often the result is read.
+    """
+    spared = probably_in(claims, delivered, "claim_id").join(delivered, "claim_id", "anti")
+    touched = materialize(spared.unionByName(delivered.select(claims.columns)))
+    return probably_in(claims, delivered, "claim_id", "anti").unionByName(touched)
 
 
 def alert_changes(before: DataFrame, after: DataFrame, delivered: DataFrame) -> DataFrame:

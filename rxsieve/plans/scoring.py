@@ -12,7 +12,7 @@ from rxsieve.operators.evaluation.detectors import BOOSTED_THRESHOLD
 from rxsieve.operators.investigate import changes
 from rxsieve.operators.models.ensemble import EnsembleSettings, with_ensemble
 from rxsieve.operators.models.forest import Forest
-from rxsieve.operators.models.scorer import Scorer
+from rxsieve.operators.models.scorer import CLAIM_DETAILS, Scorer
 from rxsieve.plans.inputs import (
     MODEL_FOLDERS,
     SCORED_CLAIMS,
@@ -68,7 +68,10 @@ def rescore_after_feed(
     scorer, claims = read_model(Scorer, spark, data_dir, models_dir), read_table(spark, data_dir, "claims")
 
     def scores_before() -> DataFrame:
-        return read_scored(spark, data_dir, scores_dir) if scores_dir else scorer.score(read_features(spark, data_dir))
+        if scores_dir:
+            return read_scored(spark, data_dir, scores_dir)
+        unreported = (name for name in CLAIM_DETAILS if name != "claim_id")
+        return scorer.score(read_features(spark, data_dir).drop(*unreported))
 
     def scores_after() -> DataFrame:
         features = read_features(spark, data_dir, claims=changes.with_delivery(claims, delivered))
