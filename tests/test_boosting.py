@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD, cloudpickle
 
+from rxsieve.operators.models import boosting
 from rxsieve.operators.models.boosted import BoostingSettings, fit_boosted
 from rxsieve.operators.models.inputs import Scaling
 from rxsieve.sources.folders import materialize
@@ -52,3 +54,32 @@ def test_each_leaf_is_the_newton_step_of_all_its_rows_after_all_earlier_trees(fi
             assert (leaf.cover, leaf.leaf_value) == (own.sum(), pytest.approx(step, abs=1e-6))
         margins += trees.leaf_values(root, columns)
     assert ((margins > 0) == labels).mean() > 0.9
+
+
+def test_a_trees_job_carries_trees_but_not_the_code_of_the_trainer(spark, table, monkeypatch):
+    sizes, map_partitions = [], RDD.mapPartitions
+
+    def measure(blocks, function, *options):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return map_partitions(blocks, function, *options)
+
+    monkeypatch.setattr(RDD, "mapPartitions", measure)
+    stumps = BoostingSettings(tree_count=15, max_depth=1, oversample_to=0)
+    fit_boosted(materialize(spark.createDataFrame(table)), Scaling.identity(FEATURES), stumps)
+    assert len(sizes) > stumps.tree_count and np.median(sizes) < 5000
+
+
+@pytest.mark.parametrize("row_count", [7, 50_000])
+def test_trees_that_share_a_pass_get_their_own_histograms(row_count):
+    rng, bin_counts, leaf_counts = np.random.default_rng(0), [32, 2, 1, 32, 7, 2, 31, 16], [300, 32, 16, 8, 4, 2, 1]
+    bins = np.array([rng.integers(count, size=row_count) for count in bin_counts], np.uint8)
+    slopes = rng.normal(size=row_count) + 1j * rng.random(row_count)
+    trees = [boosting._Tree({}, np.sort(rng.permutation(8)[:6]), 1) for _ in leaf_counts]
+    leaves = [rng.integers(count + 1, size=row_count) for count in leaf_counts]
+    sums = [np.zeros((6, count, boosting.BINS), complex) for count in leaf_counts]
+    boosting._add_up(sums, trees, leaves, bins, bin_counts, slopes)
+    for own, tree, reached in zip(sums, trees, leaves, strict=True):
+        expected = np.zeros((6, own.shape[1] + 1, boosting.BINS), complex)
+        for line, feature in enumerate(tree.features):
+            np.add.at(expected[line], (reached, bins[feature]), slopes)
+        np.testing.assert_allclose(own, expected[:, 1:], atol=1e-9)
