@@ -7,12 +7,13 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from rxsieve.operators.common import ordered
+from rxsieve.operators.common import ordered, trailing
 from rxsieve.operators.common.asof import asof_join
 from rxsieve.operators.features.point_in_time import point_in_time_profiles
 from rxsieve.operators.signals.rebilling import rebilled_claims
 from rxsieve.sources.tables import literal_table
 from tests.building import FIRST_DAY, claim, frame, odd_claims
+from tests.comparing import assert_same_rows, shuffled
 
 
 @pytest.mark.parametrize(
@@ -152,3 +153,20 @@ def test_profiles_equal_brute_force_and_later_claims_change_none(spark):
     so_far += [row for row in claims if row["service_date"] == today][::2]
     earlier = point_in_time_profiles(frame(spark, "claims", so_far)).collect()
     assert len(earlier) == len(so_far) and all(tuple(row) == found[row.claim_id] for row in earlier)
+
+
+def test_profiles_are_the_same_when_some_keys_are_too_large_to_gather(spark, monkeypatch):
+    keys = ("member_id", "prescriber_id", "pharmacy_id")
+    unknown = [claim(f"U{day}", day) | {keys[day % 3]: None} for day in range(90)]
+    claims = frame(spark, "claims", [*odd_claims(random.Random(3), 300), *unknown])
+    gathered = point_in_time_profiles(claims).toArrow()
+    monkeypatch.setattr(trailing, "MAX_CLAIMS_PER_KEY", 25)
+    assert_same_rows(point_in_time_profiles(claims).toArrow(), gathered)
+
+
+def test_profiles_shuffle_few_rows_for_each_claim(spark):
+    count = 2000
+    keys = {"member_id": 101, "prescriber_id": 23, "pharmacy_id": 17}
+    ids = ({key: str(n % values) for key, values in keys.items()} for n in range(count))
+    claims = frame(spark, "claims", [claim(f"C{n}", n % 365, **own) for n, own in enumerate(ids)])
+    assert shuffled(spark, lambda: point_in_time_profiles(claims).toArrow()).rows < 14 * count
