@@ -203,6 +203,17 @@ def test_search_prefers_the_simplest_of_the_best(inputs, scaling):
     assert [(row.tree_count, row.max_depth) for row in rows if row.is_best] == [(1, 3)]
 
 
+def test_all_candidates_are_judged_in_one_pass(inputs, scaling, monkeypatch):
+    passes, count = [], selection.confusion_counts
+    monkeypatch.setattr(selection, "confusion_counts", lambda *given: passes.append(1) or count(*given))
+    candidates = [selection.Candidate(*values) for values in [(1, 1, 0.1), (2, 1, 0.1), (2, 3, 0.3)]]
+    settings = replace(FEW_TREES, max_training_rows=200)
+    rows = selection.search_parameters(inputs, scaling, candidates, settings).collect()
+    assert (len(rows), len(passes)) == (3, 1)
+    (alone,) = selection.search_parameters(inputs, scaling, candidates[-1:], settings).collect()
+    assert alone[:-1] == rows[-1][:-1]
+
+
 @pytest.mark.parametrize("bound", [200, None])
 def test_the_search_job_learns_from_as_many_claims_as_it_is_told(spark, inputs, scaling, monkeypatch, bound):
     fitted, fit = [], selection.fit_boosted
