@@ -1,13 +1,15 @@
 """How the model inputs are distributed: within each fraud pattern, and from month to month."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.functions.arrays import double_array
-from rxsieve.functions.numeric import flag
+from rxsieve.operators.common.joins import stack
 from rxsieve.operators.common.ranks import exact_cuts
 from rxsieve.sources.folders import materialize
 
@@ -18,6 +20,9 @@ QUANTILE_ACCURACY = 5000
 
 BINS = 10
 
+# Spark compiles no aggregate of over 100 fields, and a variable takes one for each edge.
+VARIABLES_PER_SCAN = 8
+
 # A value counts as above a bin's edge only beyond floating-point noise.
 EDGE_TOLERANCE = 1e-9
 
@@ -25,9 +30,9 @@ EDGE_TOLERANCE = 1e-9
 MIN_SHARE = 1e-4
 
 
-def _one_row_per_value(rows: DataFrame, names: Sequence[str], *keep: Column | str) -> DataFrame:
+def _one_row_per_value(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each ``value`` of the columns ``names``, under the ``number`` of its column."""
-    return rows.select(*keep, F.posexplode(F.array(*names).cast("array<double>")).alias("number", "value"))
+    return rows.select(F.posexplode(F.array(*names).cast("array<double>")).alias("number", "value"))
 
 
 def _feature_name(names: Sequence[str]) -> Column:
@@ -69,22 +74,36 @@ def _stability_index() -> Column:
     return sum((now - then) * F.log(now / then) for now, then in shares)
 
 
+def _monthly_histograms(rows: DataFrame, names: Sequence[str], edges: Mapping[int, Sequence[float]]) -> DataFrame:
+    """Per variable ``number`` and ``month``: its ``claims``, and their counts in the ``bins`` between its edges.
+
+    The variables stay columns, so that no claim becomes a row for each of them.
+    """
+
+    def bin_counts(number: int) -> str:
+        cuts = edges.get(number, [math.inf] * (BINS - 1))
+        above = (f"count_if(double({names[number]}) - double('{cut}') > {EDGE_TOLERANCE}d)" for cut in cuts)
+        counts = ", ".join(f"{wider} - {narrower}" for wider, narrower in pairwise(["count(*)", *above, "0"]))
+        return f"struct({number} AS number, count(*) AS claims, array({counts}) AS bins)"
+
+    def scan(start: int) -> DataFrame:
+        some = ", ".join(map(bin_counts, range(len(names))[start : start + VARIABLES_PER_SCAN]))
+        by_month = rows.groupBy("month").agg(F.expr(f"array({some})").alias("variables"))
+        return by_month.select("month", F.inline("variables")).select("number", "month", "claims", "bins")
+
+    return stack(*map(scan, range(0, len(names), VARIABLES_PER_SCAN)))
+
+
 def monthly_drift(rows: DataFrame, names: Sequence[str], baseline_end: date, max_psi: float) -> DataFrame:
     """Per variable and month from ``baseline_end`` on, the population stability index against the time before.
 
     The bins are the baseline's exact deciles. ``rows`` is read twice, so it should be a stored table.
     """
     month = F.when(F.col("service_date") >= baseline_end, F.trunc("service_date", "month")).alias("month")
-    values = _one_row_per_value(rows.withColumn("month", month), names, "month")
-    edges = materialize(exact_cuts(values.where("month IS NULL"), ["number"], "value", BINS))
-    own_bin = sum(flag(F.col("value") - F.col("cuts")[index] > EDGE_TOLERANCE) for index in range(BINS - 1))
-    histograms = materialize(
-        values.join(edges, "number")
-        .groupBy("number", "month", own_bin.alias("bin"))
-        .count()
-        .groupBy("number", "month")
-        .agg(F.sum("count").alias("claims"), F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins"))
-    )
+    dated = rows.withColumn("month", month)
+    baseline = _one_row_per_value(dated.where("month IS NULL"), names)
+    edges = dict(exact_cuts(baseline, ["number"], "value", BINS).collect())
+    histograms = materialize(_monthly_histograms(dated, names, edges))
     baselines = histograms.where("month IS NULL").drop("month").toDF("number", "baseline_claims", "baseline_bins")
     months = histograms.where("month IS NOT NULL").toDF("number", "month", "month_claims", "month_bins")
     return months.join(baselines, "number").select(

@@ -41,3 +41,15 @@ def test_drift_is_zero_for_the_same_shares_and_an_empty_bin_counts_a_little(spar
         ("cost", "2025-08", 10, 1, pytest.approx(all_in_last_bin), True),
     ]
     assert distributions.monthly_drift(rows, ["cost"], date(2025, 1, 1), 0.2).collect() == []
+
+
+def test_drift_makes_a_row_of_each_value_only_for_the_baseline(spark, monkeypatch):
+    names, listed, as_rows = [f"v{n}" for n in range(10)], [], distributions._one_row_per_value
+    day = "if(id < 100, date'2025-01-01', date'2025-07-01') AS service_date"
+    columns = (f"double(id % 100 + if(id < 100, 0, {n} * 100)) AS v{n}" for n in range(10))
+    rows = spark.range(300).selectExpr(day, *columns)
+    monkeypatch.setattr(distributions, "_one_row_per_value", lambda *own: listed.append(as_rows(*own)) or listed[-1])
+    found = {row.feature: row.psi for row in distributions.monthly_drift(rows, names, date(2025, 7, 1), 0.2).collect()}
+    moved = 9 * (1e-4 - 0.1) * math.log(1e-4 / 0.1) + 0.9 * math.log(10)
+    assert found == pytest.approx({"v0": 0, **dict.fromkeys(names[1:], moved)})
+    assert sum(values.count() for values in listed) == 100 * len(names)
