@@ -13,7 +13,8 @@ from rxsieve.sources.folders import materialize
 
 def feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model input's distribution among normal claims and within each labelled fraud pattern."""
-    return distributions.distributions_by_pattern(read_features(spark, data_dir), MODEL_FEATURES)
+    features = read_features(spark, data_dir, columns=("anomaly_type", *MODEL_FEATURES))
+    return distributions.distributions_by_pattern(features, MODEL_FEATURES)
 
 
 def feature_drift(
@@ -25,6 +26,7 @@ def feature_drift(
 ) -> DataFrame:
     """How far the classifier's inputs and output drift each month from the claims before ``baseline_end``."""
     model, variables = read_model(BoostedModel, spark, data_dir, models_dir), [*MODEL_FEATURES, "xgb_probability"]
-    scored = model.with_scores(model_inputs(read_features(spark, data_dir), "service_date"))
+    features = read_features(spark, data_dir, columns=("service_date", *MODEL_FEATURES))
+    scored = model.with_scores(model_inputs(features, "service_date"))
     stored = materialize(scored.select("service_date", *variables))
     return distributions.monthly_drift(stored, variables, date.fromisoformat(baseline_end), max_psi)
