@@ -5,6 +5,7 @@ of the ``model_nodes`` table.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from rxsieve.operators.models.ensemble import EnsembleSettings, with_ensemble
 from rxsieve.operators.models.forest import Forest
 from rxsieve.operators.models.scorer import CLAIM_DETAILS, Scorer
 from rxsieve.plans.inputs import (
+    INPUT_COLUMNS,
     MODEL_FOLDERS,
     SCORED_CLAIMS,
     read_classifier_and_inputs,
@@ -28,6 +30,9 @@ from rxsieve.sources.folders import materialize, store
 from rxsieve.sources.tables import read_table
 from rxsieve.sources.versions import job_output
 
+# The columns of the feature table that the scored table is made from.
+_READ = (*CLAIM_DETAILS, *INPUT_COLUMNS)
+
 
 def score_with_saved_models(
     spark: SparkSession,
@@ -48,7 +53,8 @@ def score_with_saved_models(
             scorer.save(spark, output.path(MODEL_FOLDERS[Scorer]))
             return scorer
 
-        ready = run_together(spark, {"scorer": take_over_models, "features": lambda: read_features(spark, data_dir)})
+        features = partial(read_features, spark, data_dir, columns=_READ)
+        ready = run_together(spark, {"scorer": take_over_models, "features": features})
         return store(ready["scorer"].score(ready["features"]), output.path(SCORED_CLAIMS))
 
 
@@ -71,10 +77,10 @@ def rescore_after_feed(
         if scores_dir:
             return read_scored(spark, data_dir, scores_dir)
         unreported = (name for name in CLAIM_DETAILS if name != "claim_id")
-        return scorer.score(read_features(spark, data_dir).drop(*unreported))
+        return scorer.score(read_features(spark, data_dir, columns=INPUT_COLUMNS).drop(*unreported))
 
     def scores_after() -> DataFrame:
-        features = read_features(spark, data_dir, claims=changes.with_delivery(claims, delivered))
+        features = read_features(spark, data_dir, claims=changes.with_delivery(claims, delivered), columns=_READ)
         return store(scorer.score(features), output.path(SCORED_CLAIMS))
 
     with job_output(spark, output_dir, "rescoring") as output:
